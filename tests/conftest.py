@@ -41,6 +41,11 @@ def strained_spark(spark):
     return session
 
 
+@pytest.fixture(params=["spark", "strained_spark"])
+def any_spark(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,12 +1,18 @@
 """Writing small tables, running SQL over them and comparing results."""
 
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from stargauge.sources.files import Folder
+
 _ID, _REAL, _TEXT = pa.int64(), pa.float64(), pa.string()
 _RATING = {"user_id": _ID, "item_id": _ID, "rating": _REAL, "ts": _ID}
 _LINE = {"line_no": _ID, "line": _TEXT}
@@ -59,7 +65,8 @@ def assert_rows(actual, expected, tolerance=1e-9):
     actual, expected = rows_of(actual), sorted(map(tuple, expected), key=_sort_key)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
-        assert got == wanted or got == pytest.approx(wanted, rel=0, abs=tolerance), f"{got} instead of {wanted}"
+        same = all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
+        assert same, f"{got} instead of {wanted}"
 
 
 def assert_same_rows(actual, expected):
@@ -69,5 +76,38 @@ def assert_same_rows(actual, expected):
     assert_rows(actual, rows_of(expected))
 
 
+def plan_of(df):
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
+class Interrupted(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def interrupt_commit(table_name, after=0, committed=False):
+    """Make the job inside stop at a commit of a table, skipping ``after`` of them: just before it, or just after."""
+    publish, commits = Folder.publish_text, count()
+
+    def publish_or_stop(folder, name, text):
+        stop = folder.path.endswith(f"/{table_name}") and next(commits) >= after
+        if committed or not stop:
+            publish(folder, name, text)
+        if stop:
+            raise Interrupted("Interrupted")
+
+    with patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(Exception, match="Interrupted"):
+        yield
+
+
+def _close(got, wanted, tolerance):
+    if isinstance(got, float) and wanted is not None:
+        return abs(got - wanted) <= tolerance
+    return got == wanted
+
+
 def _sort_key(row):
     return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
