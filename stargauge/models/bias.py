@@ -42,6 +42,10 @@ class BiasModel:
         """The terms, in the order of fitting."""
         return tuple(self.effects)
 
+    def first_terms(self, count: int) -> BiasModel:
+        """The model that fitting only the first ``count`` terms would have given."""
+        return replace(self, effects={term: self.effects[term] for term in self.terms[:count]})
+
     def attach_effects(self, rows: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
         """Add each term's effect and support, null for a key that training lacks.
 

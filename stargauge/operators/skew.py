@@ -65,7 +65,8 @@ class HotKeys:
         keys = tuple(keys)
         if keys not in self._found:
             own = extended is None or set(keys) <= set(self._rows.columns)
-            self._found[keys] = _plan_salting(self._rows if own else extended, keys)
+            rows = self._rows if own else extended
+            self._found[keys] = find_salting(rows, keys, shuffle_partitions(rows.sparkSession))
         return self._found[keys]
 
 
@@ -77,9 +78,8 @@ def cluster_by(rows: DataFrame, key: str, hot_keys: HotKeys | None = None) -> Da
     return rows.withColumn("_salt", salting.salt).repartition(key, "_salt").drop("_salt")
 
 
-def _plan_salting(rows: DataFrame, keys: Sequence[str]) -> Salting:
-    """A key is hot if it would fill over half a partition, so there are under two per partition."""
-    partitions = shuffle_partitions(rows.sparkSession)
+def find_salting(rows: DataFrame, keys: Sequence[str], partitions: int) -> Salting:
+    """Find the keys that would fill over half of one of the ``partitions``. So there are under two per partition."""
     key_types = dict(rows.select(*keys).dtypes)
     probed = rows.select(*keys).sample(_PROBED_SHARE, seed=0).selectExpr(f"{_key_hash(key_types)} AS hash")
     heaviest = probed.rollup("hash").count().orderBy(F.desc("count")).limit(2 * partitions + 1)

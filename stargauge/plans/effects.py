@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import double, squared_error
 from stargauge.models.backfit import fit_jointly
-from stargauge.models.bias import DEFAULT_LAM, BiasModel, fit_bias_model, labelled, shrunk_mean
+from stargauge.models.bias import DEFAULT_LAM, BiasModel, fit_bias_model, labelled, predict_with_each, shrunk_mean
 from stargauge.models.terms import FOUR_TERMS, ITEM, ITEM_USER, USER, Term
-from stargauge.operators.features import with_week
+from stargauge.models.tuning import fit_candidates
+from stargauge.operators.features import enrich_ratings, with_week
 from stargauge.operators.ordering import top_k
 from stargauge.operators.recommend import by_score
 from stargauge.plans.inputs import Inputs
@@ -82,6 +83,13 @@ def probe_predictions(spark: SparkSession, data_dir: str, lam: float = DEFAULT_L
     )
 
 
+def model_predictions(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
+    """Predict every probe rating with all six models side by side, to see where they disagree."""
+    data = Inputs(spark, data_dir)
+    models = fit_candidates(data.train, lam, data.years)
+    return predict_with_each(models, enrich_ratings(data.probe, data.years)).select(*RATING_COLUMNS, *models)
+
+
 def converged_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAM, tolerance: float = 0.005
 ) -> DataFrame:

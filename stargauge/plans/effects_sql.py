@@ -49,6 +49,17 @@ SELECT user_id, item_id, rating, ts, item_effect, user_effect, year_effect, week
 FROM scored WHERE is_test
 """
 
+_NUMBERED_PROBE = "(SELECT *, row_number() OVER (ORDER BY user_id, item_id, rating, ts) AS id FROM probe_ratings)"
+
+PREDICTIONS_OF_SIX_MODELS = f"""
+{fitted(experiment(_NUMBERED_PROBE, lam="unnest([0, 5])"), FOUR_KEYS)}
+SELECT p.user_id, p.item_id, p.rating, p.ts,
+    p.mu AS mean, mean + p.item_effect AS item, item + p.user_effect AS item_user,
+    s.mu + s.item_effect + s.user_effect AS shrunk_item_user,
+    shrunk_item_user + s.year_effect AS shrunk_item_user_year, s.prediction AS shrunk_item_user_year_week
+FROM scored p JOIN scored s ON p.id = s.id AND p.lam = 0 AND s.lam = 5
+"""
+
 _ORDER_KEYS = ("l_partkey", "l_suppkey", "l_returnflag")
 _ORDER_LINES = "(SELECT *, l_quantity AS rating, false AS is_test, 5 AS lam FROM lineitem WHERE isfinite(l_quantity))"
 

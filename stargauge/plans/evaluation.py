@@ -9,7 +9,7 @@ from stargauge.functions.numeric import add_up, double
 from stargauge.models import evaluation, tuning
 from stargauge.models.backfit import Backfitter, errors_by_round
 from stargauge.models.bias import DEFAULT_LAM, labelled, predict_with_each
-from stargauge.models.evaluation import rmse_of, testable
+from stargauge.models.evaluation import measurable, rmse_of
 from stargauge.models.terms import FOUR_TERMS, GENRE, ITEM_USER
 from stargauge.operators.copies import tally, with_tickets
 from stargauge.operators.features import with_release_year
@@ -21,7 +21,7 @@ def final_evaluation(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LA
     """Fit all four effects to the whole log, and score the probe ratings of known users and movies once."""
     data = Inputs(spark, data_dir)
     model = data.fit(lam=lam)
-    return evaluation.final_score(model, testable(data.scored_probe(model)))
+    return evaluation.final_score(model, measurable(data.scored_probe(model)))
 
 
 def error_by_coverage(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
@@ -35,7 +35,7 @@ def error_by_support(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LA
     data = Inputs(spark, data_dir)
     shrinkages = {"plain": 0.0, "shrunk": lam}
     models = run_concurrently(spark, lambda value: data.fit(ITEM_USER, value), shrinkages.values())
-    scored = testable(predict_with_each(dict(zip(shrinkages, models)), data.probe))
+    scored = measurable(predict_with_each(dict(zip(shrinkages, models)), data.probe))
     supports = [_power_of_ten(term.support).alias(f"{term.name}_support") for term in ITEM_USER]
     errors = [rmse_of(prediction=name).alias(f"{name}_rmse") for name in shrinkages]
     return scored.groupBy(*supports).agg(F.count("*").alias("n"), *errors)
@@ -44,20 +44,20 @@ def error_by_support(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LA
 def prediction_calibration(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
     """Compare predicted with actual ratings at each half star of the prediction."""
     data = Inputs(spark, data_dir)
-    return evaluation.calibration(testable(data.scored_probe(data.fit(lam=lam)), FOUR_TERMS))
+    return evaluation.calibration(measurable(data.scored_probe(data.fit(lam=lam)), FOUR_TERMS))
 
 
 def effect_blend_weights(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
     """Learn from the probe ratings how much weight each of the four effects deserves."""
     data = Inputs(spark, data_dir)
-    return evaluation.blend_weights(testable(data.scored_probe(data.fit(lam=lam)), FOUR_TERMS), FOUR_TERMS)
+    return evaluation.blend_weights(measurable(data.scored_probe(data.fit(lam=lam)), FOUR_TERMS), FOUR_TERMS)
 
 
 def rmse_confidence_interval(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM, seed: int = 1) -> DataFrame:
     """Put a 95% bootstrap interval on the test errors of the mean alone and with one and two effects."""
     data = Inputs(spark, data_dir)
     model = data.fit(ITEM_USER, lam)
-    scored = testable(model.predict(with_tickets(*tally(data.table("probe_ratings")), seed, "ticket")))
+    scored = measurable(model.predict(with_tickets(*tally(data.table("probe_ratings")), seed, "ticket")))
     parts = [double(model.mu), *(F.col(term.effect) for term in ITEM_USER)]
     predictions = {n_effects: add_up(parts[: n_effects + 1]) for n_effects in range(len(parts))}
     return evaluation.bootstrap_rmse(scored, predictions, "ticket").withColumnRenamed("model", "n_effects")
@@ -66,14 +66,14 @@ def rmse_confidence_interval(spark: SparkSession, data_dir: str, lam: float = DE
 def effect_ablation(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
     """Measure what each effect is worth, by fitting the model without it."""
     data = Inputs(spark, data_dir)
-    return tuning.ablate(data.train, data.probe, lam=lam, catalogue=data.years)
+    return tuning.ablate(data.train, data.probe_in_known_weeks(), lam=lam, catalogue=data.years)
 
 
 def genre_effect_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find out, at every shrinkage, whether a fifth effect for a movie's combination of genres helps."""
     data = Inputs(spark, data_dir)
     catalogue = with_release_year(data.table("movies")).drop("title")
-    tuned = tuning.lambda_sweep(data.train, data.probe, (*FOUR_TERMS, GENRE), seen=FOUR_TERMS, catalogue=catalogue)
+    tuned = tuning.lambda_sweep(data.train, data.probe_in_known_weeks(), (*FOUR_TERMS, GENRE), catalogue=catalogue)
     compared = tuned.curves.groupBy("lam").pivot("n_effects", [4, 5]).agg(F.first("rmse"))
     return compared.toDF("lam", "rmse_without", "rmse_with")
 

@@ -38,6 +38,16 @@ def title_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.most_rated(titles(spark, data_dir).select("item_id", "title", "n"))
 
 
+def most_rated(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """List the most often rated movies with their mean ratings, without sorting the whole catalogue."""
+    return summaries.most_rated(titles(spark, data_dir).select("item_id", "title", "n", "avg_rating"), k)
+
+
+def centered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every rating's distance from the overall mean."""
+    return summaries.center(read_table(spark, data_dir, "ratings"))
+
+
 def rating_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each star value is given, telling whole stars from half stars."""
     return summaries.rating_frequency(read_table(spark, data_dir, "ratings"))

@@ -15,6 +15,13 @@ FROM ratings
 
 TITLE_RANKING = f"SELECT item_id, title, n, row_number() OVER (ORDER BY n DESC, item_id) AS position FROM {TITLES}"
 
+MOST_RATED = f"""
+SELECT item_id, title, n, avg_rating, row_number() OVER (ORDER BY n DESC, item_id) AS position
+FROM {TITLES} QUALIFY position <= 10
+"""
+
+CENTERED_RATINGS = "SELECT *, rating - avg(rating) OVER () AS centered FROM ratings"
+
 RATING_FREQUENCY = """
 SELECT rating, count(*) AS n, count(*) / sum(count(*)) OVER () AS share,
     CASE WHEN rating IN (1, 2, 3, 4, 5) THEN 'whole' WHEN rating * 2 IN (1, 3, 5, 7, 9) THEN 'half'

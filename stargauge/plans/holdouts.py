@@ -18,13 +18,20 @@ def stratified_sample(spark: SparkSession, data_dir: str, p: float = splits.VALI
     return stratified_flag(read_table(spark, data_dir, "ratings"), p=p, seed=seed)
 
 
+def holdout_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, p: float = splits.VALIDATION_SHARE, seed: int = 1
+) -> DataFrame:
+    """Store a stratified split of the log as ``dev`` and ``validation``, with cold rows going back to ``dev``."""
+    parts = splits.holdout_split(read_table(spark, data_dir, "ratings"), p, seed)
+    return _store_split(parts, output_folder(spark, output_dir, "holdout_split"))
+
+
 def train_test_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, p: float = splits.TEST_SHARE, seed: int = 2
 ) -> DataFrame:
     """Store a stratified split of the log as ``train``, ``test`` and the cold rows ``dropped`` from the test."""
     parts = splits.train_test_split(read_table(spark, data_dir, "ratings"), p, seed)
-    stored = store_tables(parts, output_folder(spark, output_dir, "train_test_split"))
-    return stack({name: table.read() for name, table in stored.items()}, "split")
+    return _store_split(parts, output_folder(spark, output_dir, "train_test_split"))
 
 
 def cold_start_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +42,19 @@ def cold_start_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select(*RATING_COLUMNS, status.otherwise("known").alias("status"))
 
 
+def unscored_probe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the probe rows that the test errors leave out: without a rating, or with a user or movie that has none."""
+    ratings, probe = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "probe_ratings")
+    return splits.removed_rows(probe, splits.keep_known(probe.dropna(subset="rating"), ratings.dropna(subset="rating")))
+
+
 def restore_cold_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move probe ratings of unknown users or movies into training. Stores both tables and returns the former."""
     ratings = read_table(spark, data_dir, "ratings")
     known, cold = split_by_flag(splits.mark_cold(read_table(spark, data_dir, "probe_ratings"), ratings), "is_cold")
     parts = {"train": splits.restore_rows(ratings, cold.drop("is_cold")), "holdout": known.drop("is_cold")}
     return store_tables(parts, output_folder(spark, output_dir, "restore_cold_rows"))["train"].read()
+
+
+def _store_split(parts: dict[str, DataFrame], folder: str) -> DataFrame:
+    return stack({name: table.read() for name, table in store_tables(parts, folder).items()}, "split")

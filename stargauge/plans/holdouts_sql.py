@@ -16,3 +16,10 @@ SELECT *, false AS restored FROM ratings
 UNION ALL
 SELECT * EXCLUDE status, true FROM ({COLD_START_STATUS}) WHERE status != 'known'
 """
+
+UNSCORED_PROBE_RATINGS = """
+SELECT * FROM probe_ratings p
+WHERE rating IS NULL
+    OR NOT EXISTS (FROM ratings r WHERE r.rating IS NOT NULL AND r.item_id IS NOT DISTINCT FROM p.item_id)
+    OR NOT EXISTS (FROM ratings r WHERE r.rating IS NOT NULL AND r.user_id IS NOT DISTINCT FROM p.user_id)
+"""

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stargauge.models.bias import DEFAULT_LAM, BiasModel, fit_bias_model, model_table
-from stargauge.models.terms import FOUR_TERMS, YEAR, Term
+from stargauge.models.bias import DEFAULT_LAM, BiasModel, fit_bias_model, labelled, model_table
+from stargauge.models.terms import FOUR_TERMS, WEEK, YEAR, Term
 from stargauge.operators.features import release_years, with_week
-from stargauge.operators.lookup import Lookup, attach
+from stargauge.operators.splits import keep_known
 from stargauge.sources.tables import read_table, table_path
 
 
@@ -44,9 +44,9 @@ class Inputs:
         """Where some of the tables lie."""
         return [table_path(self.data_dir, name) for name in names]
 
-    def with_years(self, rows: DataFrame) -> DataFrame:
-        """Add the ``release_year`` to each row."""
-        return attach(rows, Lookup.stored(self.years, "item_id"))
+    def probe_in_known_weeks(self) -> DataFrame:
+        """The probe ratings of the weeks in which the log has a rating."""
+        return keep_known(self.probe, labelled(self.train), [WEEK.key])
 
     def fit(self, terms: Sequence[Term] = FOUR_TERMS, lam: float | None = DEFAULT_LAM) -> BiasModel:
         """Fit the bias model to the whole log."""

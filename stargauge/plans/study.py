@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import double
 from stargauge.models.bias import BiasModel, fit_bias_model
-from stargauge.models.evaluation import final_score, select_predictions, testable
+from stargauge.models.evaluation import final_score, measurable, select_predictions
+from stargauge.models.terms import ITEM_USER
 from stargauge.models.tuning import best_lambda, compare_models, lambda_sweep
-from stargauge.operators.features import with_release_year, with_week
+from stargauge.operators.distributions import box_stats, histogram, log_histogram
+from stargauge.operators.features import with_features, with_week
+from stargauge.operators.joins import stack
 from stargauge.operators.splits import holdout_split, train_test_split
-from stargauge.operators.summaries import activity, weekly_mean
+from stargauge.operators.summaries import activity, rating_rate, weekly_mean
+from stargauge.operators.trends import local_trend, spline_trend
 from stargauge.plans.ingest import ARCHIVE_TABLES, check_adds_up, load_archive
 from stargauge.plans.inputs import Inputs
 from stargauge.session import output_folder
@@ -25,15 +29,40 @@ from stargauge.sources.stages import StagedRun
 
 _SETS = ("dev", "validation", "train", "test")
 
+SUMMARIES = {
+    "exploration/titles": lambda dev: activity(dev, "item_id", "title"),
+    "exploration/stars": lambda dev: activity(dev, "rating"),
+    "exploration/users": lambda dev: activity(dev, "user_id"),
+    "exploration/years": lambda dev: activity(dev, "release_year"),
+    "exploration/weeks": weekly_mean,
+}
+
+CHARTS = {
+    "charts/item_activity": lambda dev: log_histogram(activity(dev, "item_id"), "n"),
+    "charts/user_activity": lambda dev: log_histogram(activity(dev, "user_id"), "n"),
+    "charts/user_means": lambda dev: histogram(activity(dev, "user_id"), "avg_rating"),
+    "charts/effects": lambda dev: _effect_histograms(dev),
+    "charts/release_years": lambda dev: box_stats(_titles(dev), "release_year", "n"),
+    "charts/popularity_trend": lambda dev: spline_trend(rating_rate(_titles(dev)), "rate", "avg_rating"),
+    "charts/weekly_trend": lambda dev: local_trend(weekly_mean(dev), "week", "avg_rating"),
+}
+
 
 def rating_study(
-    spark: SparkSession, ratings_path: str, movies_path: str, output_dir: str | None = None, seed: int = 1
+    spark: SparkSession,
+    ratings_path: str,
+    movies_path: str,
+    output_dir: str | None = None,
+    seed: int = 1,
+    charts: bool = False,
 ) -> DataFrame:
     """Go from an archive's two text files to a validated model.
 
     A tenth of the ratings is locked away as ``validation``. The rest, ``dev``, is summarised and split into
     ``train`` and ``test``, on which the six models are tuned and compared. The four-effect model is refitted on
     all of ``dev`` and scored once. The result is one row: the sizes of the sets, ``lam``, ``mu`` and ``rmse``.
+
+    With ``charts``, the histograms, box plots and trend lines of ``dev`` are stored as well.
     """
     run = StagedRun(spark, output_folder(spark, output_dir, "rating_study"), [ratings_path, movies_path], seed=seed)
     ratings, *_ = run.stage(ARCHIVE_TABLES, lambda: load_archive(spark, ratings_path, movies_path))
@@ -42,9 +71,8 @@ def rating_study(
     # With the same seed, the second draw would take just the rows that the first one narrowly missed.
     train, test = run.stage(["train", "test"], lambda: train_test_split(dev.drop("band", "drawn"), seed=seed + 1))
 
-    dev, validation, train, test = (with_week(with_release_year(rows)) for rows in (dev, validation, train, test))
-    summaries = _summaries(dev)
-    run.stage(list(summaries), lambda: summaries)
+    dev, validation, train, test = map(with_features, (dev, validation, train, test))
+    run.independent_stages(dev, SUMMARIES | CHARTS if charts else SUMMARIES)
     lam = _tune(run, train, test)["lam"]
     model = _refit(run, lambda: fit_bias_model(dev, lam=lam))
     (predictions,) = run.stage(["predictions"], lambda: {"predictions": select_predictions(model.predict(validation))})
@@ -62,18 +90,17 @@ def tune_refit_validate(spark: SparkSession, data_dir: str, output_dir: str | No
     train, test = run.stage(["train", "test"], lambda: train_test_split(data.table("ratings"), seed=seed))
     chosen = _tune(run, with_week(train), with_week(test), data.years)
     model = _refit(run, lambda: data.fit(lam=chosen["lam"]))
-    score = final_score(model, testable(data.scored_probe(model)))
+    score = final_score(model, measurable(data.scored_probe(model)))
     return score.select("lam", double(chosen["rmse"]).alias("test_rmse"), "mu", "n", "rmse")
 
 
-def _summaries(dev: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "exploration/titles": activity(dev, "item_id", "title"),
-        "exploration/stars": activity(dev, "rating"),
-        "exploration/users": activity(dev, "user_id"),
-        "exploration/years": activity(dev, "release_year"),
-        "exploration/weeks": weekly_mean(dev),
-    }
+def _titles(dev: DataFrame) -> DataFrame:
+    return activity(dev, "item_id", "title", "release_year")
+
+
+def _effect_histograms(dev: DataFrame) -> DataFrame:
+    effects = fit_bias_model(dev, ITEM_USER, lam=0.0).effects
+    return stack({term.name: histogram(table.frame, "effect") for term, table in effects.items()}, "term")
 
 
 def _tune(run: StagedRun, train: DataFrame, test: DataFrame, catalogue: DataFrame | None = None) -> Row:

@@ -31,6 +31,11 @@ def _best_lam(known: str) -> str:
 
 LAMBDA_CURVES = f"SELECT * FROM ({_ERRORS_BY_DEPTH}) WHERE n_effects >= 2"
 
+BEST_LAMBDAS = f"""
+SELECT n_effects, CASE WHEN rmse IS NOT NULL THEN curves.lam END AS lam, rmse FROM ({LAMBDA_CURVES}) AS curves
+QUALIFY row_number() OVER (PARTITION BY n_effects ORDER BY round(rmse, 12), curves.lam) = 1
+"""
+
 LEADERBOARD = f"""
 SELECT *, {is_best("step")} AS is_best
 FROM (

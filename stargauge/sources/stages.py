@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stargauge.session import run_concurrently
 from stargauge.sources.files import Folder
 from stargauge.sources.store import Table, store_tables
 
@@ -46,3 +47,11 @@ class StagedRun:
             built = build()
             store_tables({name: built[name] for name in missing}, self.output_dir, fingerprint=self.fingerprint)
         return [self.table(name).read() for name in names]
+
+    def independent_stages(self, source: DataFrame, builders: Mapping[str, Callable[[DataFrame], DataFrame]]) -> None:
+        """Run one stage per entry, side by side. Each derives its table from ``source`` alone."""
+
+        def run(name: str) -> None:
+            self.stage([name], lambda: {name: builders[name](source)})
+
+        run_concurrently(self.spark, run, builders)

@@ -3,8 +3,8 @@ import pytest
 
 from stargauge.models import tuning
 from stargauge.models.bias import BiasModel, fit_bias_model, model_table
-from stargauge.models.evaluation import rmse
-from stargauge.models.sweep import as_experiment, sweep
+from stargauge.models.evaluation import measurable, rmse
+from stargauge.models.sweep import sweep_holdout
 from stargauge.models.terms import FOUR_TERMS, ITEM, ITEM_USER, USER, WEEK, YEAR, Term
 from stargauge.plans import effects, evaluation
 from stargauge.plans import tuning as tuning_jobs
@@ -63,14 +63,16 @@ def test_an_unseen_week_nulls_the_error_instead_of_being_skipped(spark, train):
     assert_rows(board.where("rmse IS NULL").drop("model"), [(6, None, None, False)])
 
 
-def test_a_hot_users_test_rows_find_the_effect_from_any_partition(spark):
-    def ratings(n_rows):
-        columns = ["id % 7 AS item_id", "if(id % 2 = 0, 0, id % 50) AS user_id", "id % 5 AS rating"]
-        return spark.range(n_rows, numPartitions=2).selectExpr(*columns)
+def test_a_sweep_with_hot_users_equals_a_direct_fit(strained_spark):
+    def ratings(n_rows, hot):
+        user = f"CASE id % 3 WHEN 0 THEN {hot} WHEN 1 THEN NULL ELSE id % 50 END AS user_id"
+        columns = ["id % 7 AS item_id", user, "id % 2 AS release_year", "id % 11 AS week", "sin(id) AS rating"]
+        return strained_spark.range(n_rows, numPartitions=2).selectExpr(*columns)
 
-    scores = tuning.lambda_sweep(ratings(5000), ratings(300), ITEM_USER, grid=[5.0]).scores.where("n_effects = 2")
-    direct = rmse(fit_bias_model(ratings(5000), ITEM_USER).predict(ratings(300)))
-    assert_rows(scores.select("n", "rmse"), rows_of(direct.select("n", "rmse")))
+    train, holdout = ratings(6000, hot=0), ratings(300, hot=0).union(ratings(6000, hot=-1))
+    swept = sweep_holdout(train, holdout, FOUR_TERMS, [[0.0] * 4, [5.0] * 4])
+    direct = rmse(measurable(fit_bias_model(train).predict(holdout)))
+    assert_rows(direct, [(swept.n_test.sum(), 0, swept.rmse(4, 1))], tolerance=1e-12)
 
 
 def test_ties_go_to_the_smallest_shrinkage_and_nulls_never_win(spark):
@@ -94,7 +96,7 @@ def test_bad_parameters_are_refused(train, holdout):
     with pytest.raises(ValueError, match="negative"):
         fit_bias_model(train, lam=-1)
     with pytest.raises(ValueError, match="settings"):
-        sweep(as_experiment(train, holdout), ITEM_USER, [[1.0]])
+        sweep_holdout(train, holdout, ITEM_USER, [[1.0]])
 
 
 @pytest.mark.parametrize("terms", [(), FOUR_TERMS], ids=["mean", "four"])

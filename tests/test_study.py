@@ -72,7 +72,7 @@ def test_a_split_that_loses_rows_is_reported(spark, tmp_path):
 def test_the_study_resumes_and_follows_from_its_stored_sets(spark, archive, awkward_dir, tmp_path):
     with interrupt_commit("test"):
         study.rating_study(spark, *archive, str(tmp_path))
-    result = study.rating_study(spark, *archive, str(tmp_path))
+    result = study.rating_study(spark, *archive, str(tmp_path), charts=True)
     assert not list(tmp_path.rglob("_commit-00000002.json"))
 
     dev, validation, train, test = sets = [
@@ -87,6 +87,7 @@ def test_the_study_resumes_and_follows_from_its_stored_sets(spark, archive, awkw
     assert written == {"curves": 123, "leaderboard": 6, "predictions": len(validation)}
     for name in ("titles", "stars", "users", "years", "weeks"):
         assert sum(row.n for row in Table(spark, f"{tmp_path}/exploration/{name}").read().collect()) == len(dev)
+    assert all(Table(spark, f"{tmp_path}/{name}").count() for name in study.CHARTS)
 
 
 def test_a_study_whose_test_weeks_are_unseen_chooses_nothing(spark, tmp_path):
