@@ -11,7 +11,7 @@ import logging
 import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import squared_error
@@ -19,7 +19,7 @@ from stargauge.models.bias import DEFAULT_LAM, BiasModel, fit_bias_model, labell
 from stargauge.models.terms import FOUR_TERMS, ITEM, USER, WEEK, YEAR
 from stargauge.operators.joins import null_safe_join, stack
 from stargauge.operators.lookup import Lookup, attach
-from stargauge.operators.materialize import materialize
+from stargauge.operators.materialize import spool
 from stargauge.operators.skew import HotKeys, cluster_by
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ class Backfitter:
     def __init__(self, rows: DataFrame, years: DataFrame, lam: float = DEFAULT_LAM):
         self.years, self.lam = Lookup.stored(years, ITEM.key), lam
         narrow = attach(labelled(rows), self.years).select("rating", *[term.key for term in FOUR_TERMS])
-        self.rows = materialize(cluster_by(narrow, USER.key, HotKeys(rows)))
+        self.rows = spool(cluster_by(narrow, USER.key, HotKeys(rows)))
         self._hot_keys = HotKeys(self.rows)
 
     def step(self, model: BiasModel | None) -> BiasModel:
@@ -84,14 +84,13 @@ def errors_by_round(fitter: Backfitter, test: DataFrame, rounds: int) -> DataFra
 
     sets = {"train": fitter.rows, "test": attach(labelled(test), fitter.years)}
     scored = predict_with_each(models, stack(sets, "set"))
+
+    def error(column: str, name: str) -> Column:
+        squares = F.when(F.col("set") == name, squared_error(F.col("rating"), F.col(column)))
+        return F.sqrt(F.avg(squares)).alias(f"{name}_rmse")
+
     errors = [
-        F.struct(
-            F.lit(number).alias("round_no"),
-            *[
-                F.sqrt(F.avg(F.when(F.col("set") == name, squared_error(F.col("rating"), F.col(column))))).alias(f"{name}_rmse")
-                for name in sets
-            ],
-        )
+        F.struct(F.lit(number).alias("round_no"), *[error(column, name) for name in sets])
         for number, column in enumerate(models, start=1)
     ]
     return scored.agg(F.array(*errors).alias("errors")).select(F.inline("errors"))

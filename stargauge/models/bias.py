@@ -163,7 +163,7 @@ def predict_with_each(models: Mapping[str, BiasModel], rows: DataFrame) -> DataF
 
     def merged(term: Term) -> Lookup:
         tables = {name: model.effects[term].frame for name, model in models.items() if term in model.effects}
-        effects = [F.expr(f"max(if(_model = '{name}', effect, NULL))").alias(f"_{name}_{term.effect}") for name in tables]
+        effects = [F.expr(f"max(if(_model = '{name}', effect, NULL)) AS `_{name}_{term.effect}`") for name in tables]
         side_by_side = stack(tables, "_model").groupBy(term.key).agg(F.max("n").alias(term.support), *effects)
         return Lookup.computed(side_by_side, term.key)
 

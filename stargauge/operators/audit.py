@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,10 +39,11 @@ def offending_rows(ratings: DataFrame, items: DataFrame) -> DataFrame:
     """
     listed = Lookup.stored(release_years(items).withColumn("_listed", F.lit(True)), "item_id")
     shared_pairs = ratings.groupBy(*_PAIR).agg((F.count("*") > 1).alias("_shared")).where("_shared")
-    checked = attach(ratings, listed, Lookup.computed(shared_pairs, *_PAIR)).withColumn("rules", _broken(_row_rules()))
+    checked, rules = attach(ratings, listed, Lookup.computed(shared_pairs, *_PAIR)), _row_rules()
 
     # Only the few suspects go on to have their repeats numbered.
-    suspects, most = tally(checked.where("_shared OR size(rules) > 0").select(*RATING_COLUMNS, "rules"))
+    is_suspect = reduce(or_, rules.values(), F.col("_shared"))
+    suspects, most = tally(checked.where(is_suspect).select(*RATING_COLUMNS, _broken(rules).alias("rules")))
     moment = F.struct("ts", "rating")
     originals = Lookup.computed(suspects.groupBy(*_PAIR).agg(F.min(moment).alias("_original")), *_PAIR)
     rows = repeat_rows(attach(suspects, originals), COPIES, most, "_copy")

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.materialize import materialize_with
+from stargauge.operators.materialize import materialize_with, spool
 from stargauge.session import shuffle_partitions, task_rows
 
 COPIES = "_copies"
@@ -16,7 +16,7 @@ COPIES = "_copies"
 def tally(df: DataFrame) -> tuple[DataFrame, int]:
     """The distinct rows with their number of ``COPIES``, and the greatest such number."""
     counted = df.groupBy(*df.columns).agg(F.count("*").alias(COPIES))
-    counted, measured = materialize_with(counted, most=F.max(COPIES))
+    counted, measured = materialize_with(counted, spool, most=F.max(COPIES))
     return counted, measured["most"] or 0
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericT
 
 from stargauge.operators.joins import null_safe_join
 from stargauge.operators.materialize import materialize_with
-from stargauge.operators.skew import HotKeys
+from stargauge.operators.skew import HotKeys, Salting
 from stargauge.session import broadcast_bytes, shuffle_partitions
 
 _ROW_OVERHEAD_BYTES = 24
@@ -59,23 +59,24 @@ class Lookup:
         return replace(self, frame=self.frame.select(*self.keys, *values))
 
 
-def attach(rows: DataFrame, *lookups: Lookup, hot_keys: HotKeys | None = None) -> DataFrame:
+def attach(rows: DataFrame, *lookups: Lookup, hot_keys: HotKeys | None = None, skewed: bool = True) -> DataFrame:
     """Left-join each lookup to ``rows`` in turn, null matching null.
 
-    Pass ``hot_keys`` when the same rows are joined repeatedly, so that their skew is examined only once.
+    Finding the hot keys costs a pass over the rows. Give ``hot_keys`` to share that pass between joins of the same
+    rows, or ``skewed=False`` to skip it for rows that have only a few of each key.
     """
     hot_keys = hot_keys or HotKeys(rows)
     for lookup in lookups:
         if lookup.fits_broadcast:
             rows = null_safe_join(rows, F.broadcast(lookup.frame), lookup.keys, "left")
         else:
-            rows = _shuffle_join(rows, lookup, hot_keys)
+            rows = _shuffle_join(rows, lookup, hot_keys.salting(lookup.keys, rows) if skewed else None)
     return rows
 
 
-def keep_matching(rows: DataFrame, keys: Lookup) -> DataFrame:
+def keep_matching(rows: DataFrame, keys: Lookup, skewed: bool = True) -> DataFrame:
     """The rows whose key is in ``keys``, which must hold each key once. This is a semi join that bears skew."""
-    return attach(rows, keys.select(F.lit(True).alias("_matched"))).where("_matched").drop("_matched")
+    return attach(rows, keys.select(F.lit(True).alias("_matched")), skewed=skewed).where("_matched").drop("_matched")
 
 
 def size_in_bytes(frame: DataFrame) -> Column:
@@ -94,11 +95,10 @@ def _field_bytes(name: str, data_type: DataType) -> str:
     return "8"
 
 
-def _shuffle_join(rows: DataFrame, lookup: Lookup, hot_keys: HotKeys) -> DataFrame:
+def _shuffle_join(rows: DataFrame, lookup: Lookup, salting: Salting | None) -> DataFrame:
     spark = rows.sparkSession
     # Hashing the table saves sorting the rows, but cannot spill, so each partition's share has to be small.
     strategy = "shuffle_hash" if lookup.n_bytes / shuffle_partitions(spark) <= broadcast_bytes(spark) else "merge"
-    salting = hot_keys.salting(lookup.keys, rows)
     if not salting:
         return null_safe_join(rows, lookup.frame.hint(strategy), lookup.keys, "left")
     table = lookup.frame.withColumn("_salt", salting.every_salt).hint(strategy)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
 from stargauge.session import shared_dir
+from stargauge.sources.files import Folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -15,8 +17,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_with(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``df``, and compute some table-wide aggregates in the same pass."""
+def spool(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a scratch Parquet table that lasts until the application ends.
+
+    It takes longer to set up, but is several times smaller and faster to read. Use it for tables as long as the log.
+    """
+    spark = df.sparkSession
+    path = Folder(spark, shared_dir(spark)).new_scratch_folder()
+    df.write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_with(
+    df: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Compute ``df`` once, and some table-wide aggregates in the same pass."""
     observation = Observation()
     observed = df.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
-    return materialize(observed), observation.get
+    return keep(observed), observation.get

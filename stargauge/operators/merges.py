@@ -12,6 +12,8 @@ from stargauge.sources.tables import RATING_COLUMNS
 
 PAIR = ("user_id", "item_id")
 
+_RECENCY = ("ts", "event_id", "rating")
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last in ``order``. As an aggregate, it shrinks hot keys before the shuffle."""
@@ -27,14 +29,14 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     if "event_id" not in ratings.columns:
         ratings = ratings.withColumn("event_id", F.lit(None).cast("bigint"))
     complete = ratings.select(*RATING_COLUMNS, "event_id").dropna(subset=RATING_COLUMNS)
-    return latest_per_key(complete, PAIR, ["ts", "event_id", "rating"])
+    return latest_per_key(complete, PAIR, _RECENCY)
 
 
 def superseding_ratings(current: DataFrame, events: DataFrame) -> DataFrame:
     """The events that would enter a table of :func:`current_ratings`, each with the ``replaced_rating``, if any."""
     offered = Lookup.computed(current_ratings(events), *PAIR)
-    rivals = keep_matching(current, offered).select(*PAIR, F.struct("ts", "event_id", "rating").alias("_rival"))
-    is_newer = F.col("_rival").isNull() | (F.struct("ts", "event_id", "rating") > F.col("_rival"))
+    rivals = keep_matching(current, offered, skewed=False).select(*PAIR, F.struct(*_RECENCY).alias("_rival"))
+    is_newer = F.col("_rival").isNull() | (F.struct(*_RECENCY) > F.col("_rival"))
     winners = offered.frame.join(rivals, list(PAIR), "left").where(is_newer)
     return winners.withColumn("replaced_rating", F.col("_rival.rating")).drop("_rival")
 
@@ -42,7 +44,7 @@ def superseding_ratings(current: DataFrame, events: DataFrame) -> DataFrame:
 def add_to_stored(stored: DataFrame, gains: DataFrame, key: str) -> DataFrame:
     """The new totals of the keys in ``gains``. Both tables have one row per key, and all else in ``gains`` adds up."""
     changed = Lookup.computed(gains, key)
-    both = keep_matching(stored.select(*gains.columns), changed).unionByName(changed.frame)
+    both = keep_matching(stored.select(*gains.columns), changed, skewed=False).unionByName(changed.frame)
     return both.groupBy(key).agg(*[F.sum(name).alias(name) for name in gains.columns if name != key])
 
 

@@ -87,7 +87,8 @@ def heavy_keys(df: DataFrame, keys: Mapping[str, str], share: float = 0.01) -> D
         F.sum("n_rows").alias("n_rows"),
         *[F.expr(f"approx_top_k_combine(`{key}`, {tracked})").alias(key) for key in keys.values()],
     )
-    counts = merged.select("n_rows", F.inline(F.array(*found))).select("kind", F.inline("found").alias("id", "n"), "n_rows")
+    kinds = merged.select("n_rows", F.inline(F.array(*found)))
+    counts = kinds.select("kind", F.inline("found").alias("id", "n"), "n_rows")
     return counts.where(F.col("id").isNotNull() & (F.col("n") / F.col("n_rows") >= share)).drop("n_rows")
 
 

@@ -12,10 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import annual_rate, double, or_zero, star_kind
-from stargauge.functions.text import genre_list
 from stargauge.operators.features import with_release_year, with_week
-from stargauge.operators.joins import null_safe_join
-from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.materialize import materialize_with
 from stargauge.operators.ordering import with_position
 
@@ -114,37 +111,6 @@ def with_tile(df: DataFrame, order: Sequence[str], tiles: int, name: str) -> Dat
     return numbered.withColumn(name, F.expr(f"int(1 + {tiles} * (`{name}` - 1) div {max(numbered.count(), 1)})"))
 
 
-def genre_summary(ratings: DataFrame, items: DataFrame) -> DataFrame:
-    """Per ``genre``: ``n`` ratings, distinct ``n_items`` and ``n_users``, ``avg_rating`` and ``sd_rating``.
-
-    A rating counts under each genre of its movie, or under a null genre if there is none.
-    """
-    rated = ratings.where(F.col("rating").isNotNull())
-    per_item = rated.groupBy("item_id").agg(
-        F.count("*").alias("n"), F.avg("rating").alias("mean"), F.var_pop("rating").alias("variance")
-    )
-    listed = per_item.join(items.select("item_id", "genres"), "item_id", "left")
-    genres = Lookup.computed(listed.withColumn("genres", genre_list(F.col("genres"))), "item_id")
-    genre = F.explode_outer("genres").alias("genre")
-
-    by_item = genres.frame.select(genre, "item_id", "n", "mean", "variance")
-    means = by_item.groupBy("genre").agg(F.expr("sum(n * mean) / sum(n)").alias("avg_rating"))
-    squares = "sum(n * (variance + pow(mean - avg_rating, 2)))"
-    spread = (
-        attach(by_item, Lookup.computed(means, "genre"))
-        .groupBy("genre", "avg_rating")
-        .agg(
-            F.sum("n").alias("n"),
-            F.count("item_id").alias("n_items"),
-            F.expr(f"sqrt(try_divide({squares}, sum(n) - 1))").alias("sd_rating"),
-        )
-    )
-    viewers = attach(rated, genres.select("genres")).select(genre, "user_id")
-    audience = viewers.groupBy("genre").agg(F.count_distinct("user_id").alias("n_users"))
-    summary = null_safe_join(spread, audience, ["genre"])
-    return summary.select("genre", "n", "n_items", "n_users", "avg_rating", "sd_rating")
-
-
 def _dimensions(df: DataFrame) -> list[Column]:
     return [F.count("*").alias("n_rows"), F.lit(len(df.columns)).alias("n_cols")]
 

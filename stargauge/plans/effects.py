@@ -91,7 +91,11 @@ def model_predictions(spark: SparkSession, data_dir: str, lam: float = DEFAULT_L
 
 
 def converged_effects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAM, tolerance: float = 0.005
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lam: float = DEFAULT_LAM,
+    tolerance: float = 0.005,
 ) -> DataFrame:
     """Fit the four effects jointly, until none would move given the others. A rerun continues a stopped fit."""
     data = Inputs(spark, data_dir)

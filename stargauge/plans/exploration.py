@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import or_zero
-from stargauge.operators import summaries
+from stargauge.operators import genres, summaries
 from stargauge.operators.features import with_week
 from stargauge.operators.joins import stack
 from stargauge.operators.materialize import materialize
@@ -92,7 +92,7 @@ def weekly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare genres by their ratings, movies, audience, mean rating and spread."""
-    return summaries.genre_summary(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+    return genres.genre_summary(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
 
 
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

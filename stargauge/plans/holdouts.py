@@ -13,7 +13,9 @@ from stargauge.sources.store import store_tables
 from stargauge.sources.tables import RATING_COLUMNS, read_table
 
 
-def stratified_sample(spark: SparkSession, data_dir: str, p: float = splits.VALIDATION_SHARE, seed: int = 1) -> DataFrame:
+def stratified_sample(
+    spark: SparkSession, data_dir: str, p: float = splits.VALIDATION_SHARE, seed: int = 1
+) -> DataFrame:
     """Flag an exact, repeatable share of the ratings in each band of stars."""
     return stratified_flag(read_table(spark, data_dir, "ratings"), p=p, seed=seed)
 

@@ -54,7 +54,9 @@ def fitted(rows: str, keys: Mapping[str, str], by: str = "lam", left_out: str =
     """
     groups = ", ".join(dict.fromkeys(["lam", by]))
     steps = [
-        f"means AS (SELECT {groups}, count(*) AS n_train, avg(rating) AS mu FROM {rows} WHERE NOT is_test GROUP BY ALL)",
+        f"""means AS (
+            SELECT {groups}, count(*) AS n_train, avg(rating) AS mu FROM {rows} WHERE NOT is_test GROUP BY ALL
+        )""",
         f"""scored_0 AS (
             SELECT *, mu AS prediction, mu AS fallback, 0 AS n_missing FROM {rows} LEFT JOIN means USING ({groups})
         )""",

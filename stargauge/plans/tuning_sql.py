@@ -85,5 +85,7 @@ _FOLDS = f"""(
 CROSS_VALIDATED_ERRORS = f"""
 {fitted(_FOLDS, FOUR_KEYS, by="fold")}
 SELECT *, {is_best("lam")} AS is_best
-FROM (SELECT lam, {rmse("fallback")} AS rmse FROM {_GRID} LEFT JOIN (FROM scored WHERE is_test) USING (lam) GROUP BY lam)
+FROM (
+    SELECT lam, {rmse("fallback")} AS rmse FROM {_GRID} LEFT JOIN (FROM scored WHERE is_test) USING (lam) GROUP BY lam
+)
 """

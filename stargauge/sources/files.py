@@ -40,6 +40,13 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"Could not create {self.path}/{name}; is another writer at work?")
 
+    def new_scratch_folder(self) -> str:
+        """Create a uniquely named subfolder, which Hadoop removes again when the application ends."""
+        name = f"stargauge-scratch-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        self._fs.deleteOnExit(self._child(name))
+        return f"{self.path}/{name}"
+
     def signature(self) -> list[tuple]:
         """Name, age, size and file count of what the path matches. They change when its data does."""
         matches = []

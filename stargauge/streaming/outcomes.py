@@ -43,7 +43,7 @@ def start_request_outcomes(
 def _nearby(timeline: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The stored requests that an arrival might answer, and all stored ratings that those or it might need."""
     keys = ("user_id", "item_id", "period")
-    reach = arrivals.select("*", F.explode(F.lit([-1, 0, 1])).alias("step")).withColumn("period", F.expr("period + step"))
+    reach = arrivals.withColumn("step", F.explode(F.lit([-1, 0, 1]))).withColumn("period", F.expr("period + step"))
     touched = Lookup.computed(reach.groupBy(*keys).agg(F.expr("min(step) <= 0 AS rematch")), *keys)
     # Naming the periods lets the scan skip the files of all others.
     periods = touched.frame.agg(F.collect_set("period")).first()[0]

@@ -61,6 +61,7 @@ ODD_MOVIE_LINES = [
     " 005 ::Padded (1977)::Drama",
     '6::"Quoted" One (1995)::Drama::More',
     "7:::Colon (2000):::",
+    "300::New (2015)::",
     "8::Again (2003)::Farce",
     "99999999999999999999::Too Large (2000)::Drama",
 ]
@@ -77,7 +78,8 @@ def awkward_tables():
         user = mostly(HOT_USER if rng.random() < 0.2 else int(users ** rng.random()), ODD_IDS)
         item = mostly(HOT_ITEM if rng.random() < 0.2 else rng.randint(1, items), ODD_IDS)
         stars = min(10, max(1, round(7 + (item or 0) % 5 - (user or 0) % 4 + rng.gauss(-1, 1.5)))) / 2
-        return user, item, mostly(stars, ODD_RATINGS), mostly(NEW_YEAR + rng.randint(-6 * WEEK, weeks * WEEK), ODD_TIMES)
+        stars = mostly(stars, ODD_RATINGS)
+        return user, item, stars, mostly(NEW_YEAR + rng.randint(-6 * WEEK, weeks * WEEK), ODD_TIMES)
 
     titles = ODD_TITLES + [f"Film {number} ({rng.choice([1980, 1992, 1993, 2005, 2017])})" for number in range(80)]
     genres = ["Drama", "Farce", "Drama|Farce", "Saga"]
@@ -95,7 +97,7 @@ def awkward_tables():
     ]
 
     rating_lines = ["::".join(map(str, rating(weeks=0))) for _ in range(1500)]
-    movie_lines = [f"{item}::{title or ''}::{names or ''}" for item, title, names in movies[:60]] + ["300::New (2015)::"]
+    movie_lines = [f"{item}::{title or ''}::{names or ''}" for item, title, names in movies[:60]]
     return {
         "ratings": [rating() for _ in range(4000)] + [(HOT_USER, HOT_ITEM, 4.0, TURNOVER)] * 800,
         "probe_ratings": [rating(users=200, items=110) for _ in range(600)] + [(999, 2, 3.0, NEW_YEAR + 40 * WEEK)],

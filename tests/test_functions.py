@@ -84,8 +84,8 @@ def test_vector_helpers(spark):
     assert apply(spark, lambda v: vectors.dot(v, vectors.scaled(v, 2.0)), "ARRAY<DOUBLE>", [[1.0, -2.0]]) == [10.0]
 
 
-@pytest.mark.parametrize("dimensions", [1, 4, 40])
-def test_z_order_runs_from_corner_to_corner(spark, dimensions):
-    points = [[value] * dimensions for value in (-1.0, -0.2, 0.4, 1.0)]
-    codes = apply(spark, lambda _: vectors.z_order("value", dimensions), "ARRAY<DOUBLE>", points)
-    assert codes[0] == 0 and codes == sorted(set(codes))
+@pytest.mark.parametrize("dimensions", [2, 4, 40])
+def test_direction_order_ignores_length(spark, dimensions):
+    points = [[first] + [rest] * (dimensions - 1) for first, rest in [(-1.0, -1.0), (0.0, 0.0), (1.0, 0.5), (8.0, 4.0)]]
+    codes = apply(spark, lambda _: vectors.direction_order("value", dimensions), "ARRAY<DOUBLE>", points)
+    assert 0 == codes[0] < codes[1] < codes[2] == codes[3]

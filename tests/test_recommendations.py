@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -48,7 +49,8 @@ def test_top_unseen_finds_the_gaps_however_deep(any_spark, n_items, k):
         4: list(range(55)),
         5: [0, 63, 64] * 200,
     }
-    history = local_frame(any_spark, [(user, item) for user in rated for item in rated[user]], "user_id INT, item_id BIGINT")
+    pairs = [(user, item) for user in rated for item in rated[user]]
+    history = local_frame(any_spark, pairs, "user_id INT, item_id BIGINT")
     lists = top_unseen(any_spark.range(n_items).toDF("item_id"), [F.col("item_id")], history, k)
     unrated = {user: [item for item in range(n_items) if item not in rated[user]][:k] for user in rated}
     assert_rows(lists, [(user, at + 1, item) for user in rated for at, item in enumerate(unrated[user])])
@@ -62,23 +64,26 @@ def test_inner_product_search_is_exact_across_blocks(any_spark):
     barred[1], barred[2, 4:] = True, True
     pairs = local_frame(any_spark, np.argwhere(barred).tolist() * 2 + [[3, 999]], "query BIGINT, target BIGINT")
 
-    result = top_inner_products(vector_frame(any_spark, queries), vector_frame(any_spark, targets), 7, pairs, min_block=5)
+    result = top_inner_products(vector_frame(any_spark, queries), vector_frame(any_spark, targets), 7, pairs)
     assert_best_scores(result, np.where(barred, -np.inf, queries @ targets.T), 7)
 
 
-def test_a_block_with_many_visitors_is_shared_between_tasks(spark):
+def test_pruning_inside_a_block_loses_nothing(spark):
     rng = np.random.default_rng(4)
-    queries, targets = rng.normal(size=(9000, 2)), rng.normal(size=(6, 2))
-    result = top_inner_products(vector_frame(spark, queries), vector_frame(spark, targets), 1)
-    assert_rows(result.select("query", "target"), enumerate((queries @ targets.T).argmax(axis=1)))
+    queries, targets = rng.normal(size=(5000, 5)), rng.normal(size=(1500, 5))
+    scores = queries @ targets.T
+    barred = (scores > 1) & (np.arange(len(queries)) % 500 == 0)[:, None]
+    pairs = local_frame(spark, np.argwhere(barred).tolist(), "query BIGINT, target BIGINT")
+    result = top_inner_products(vector_frame(spark, queries), vector_frame(spark, targets), 3, pairs)
+    assert_best_scores(result, np.where(barred, -np.inf, scores), 3)
 
 
-def test_cosine_search_is_exact_with_copies_and_zero_vectors(spark):
+def test_cosine_search_is_exact_with_copies_and_zero_vectors(any_spark):
     vectors = np.random.default_rng(2).normal(size=(450, 4))
     vectors[:150], vectors[150:153] = vectors[0], 0
     units = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
     cosines = np.where(np.eye(len(vectors)), -np.inf, units @ units.T)
-    assert_best_scores(most_similar(vector_frame(spark, vectors), 5, min_block=5), cosines, 5)
+    assert_best_scores(most_similar(vector_frame(any_spark, vectors), 5), cosines, 5)
 
 
 def test_item_vectors_solve_their_ridge_regressions(strained_spark, awkward_dir):
@@ -86,7 +91,8 @@ def test_item_vectors_solve_their_ridge_regressions(strained_spark, awkward_dir)
     users, items = tables_of(model)
     rows = defaultdict(list)
     for row in brute_force.load(awkward_dir):
-        rows[row.item].append([*users[row.user][1], row.rating - model.biases.mu - users[row.user][0] - items[row.item][0]])
+        (user_bias, taste), (item_bias, _) = users[row.user], items[row.item]
+        rows[row.item].append([*taste, row.rating - model.biases.mu - user_bias - item_bias])
     for item, (_, vector) in items.items():
         design, residuals = np.array(rows[item])[:, :-1], np.array(rows[item])[:, -1]
         expected = np.linalg.solve(design.T @ design + 0.1 * len(design) * np.eye(3), design.T @ residuals)
@@ -97,7 +103,8 @@ def test_tastes_beat_the_biases_on_held_out_ratings(spark, sample_dir):
     biases = brute_force.Model(brute_force.load(sample_dir), terms=("item", "user")).fit_round()
     holdout = biases.known(brute_force.load(sample_dir, "probe_ratings"))
     result = recommendations.latent_factor_predictions(spark, sample_dir)
-    assert_rows(result.drop("ts", "prediction"), [(row.user, row.item, row.rating, biases.predict(row)) for row in holdout])
+    baselines = [(row.user, row.item, row.rating, biases.predict(row)) for row in holdout]
+    assert_rows(result.drop("ts", "prediction"), baselines)
     errors = [rating - prediction for rating, prediction in result.select("rating", "prediction").collect()]
     assert np.sqrt(np.mean(np.square(errors))) < 0.97 * biases.rmse(holdout)
 
@@ -128,7 +135,7 @@ def test_similar_items_recover_two_camps_of_taste(spark, tmp_path):
     odd_rows = [(None, 1, 3.0, 0), (1, None, 3.0, 0), (1, 77, None, 0), (None, 88, 4.0, None)]
     folder = write_tables(tmp_path, {"ratings": ratings + odd_rows, "movies": [(0, "Only Listed (2000)", None)]})
     result = recommendations.similar_items(spark, folder).collect()
-    assert sorted((row.item_id, row.position) for row in result) == [(i, at + 1) for i in [*range(30), 88] for at in range(10)]
+    assert sorted((row.item_id, row.position) for row in result) == list(product([*range(30), 88], range(1, 11)))
     for row in result:
         assert row.item_id != row.similar_id and (row.title is not None) == (row.item_id == 0)
         assert 88 in (row.item_id, row.similar_id) or row.item_id % 2 == row.similar_id % 2
@@ -137,7 +144,7 @@ def test_similar_items_recover_two_camps_of_taste(spark, tmp_path):
 @pytest.mark.parametrize(("direct_limit", "tolerance"), [(4096, 1e-9), (0, 1e-6)], ids=["direct", "iterative"])
 def test_cold_item_estimates_match_ridge_regression(spark, awkward_dir, monkeypatch, direct_limit, tolerance):
     monkeypatch.setattr(content, "_MAX_DIRECT_FEATURES", direct_limit)
-    sql = "SELECT item_id, title, genres, count(rating), avg(rating) FROM movies LEFT JOIN ratings USING (item_id) GROUP BY ALL"
+    sql = "SELECT movies.*, count(rating), avg(rating) FROM movies LEFT JOIN ratings USING (item_id) GROUP BY ALL"
     items = rows_of(run_sql(sql, awkward_dir))
 
     def features(title, genres):
@@ -148,7 +155,8 @@ def test_cold_item_estimates_match_ridge_regression(spark, awkward_dir, monkeypa
     design = np.array([[1.0, *[name in features(title, genres) for name in names]] for _, title, genres, *_ in items])
     rated = np.array([n > 0 for *_, n, _ in items])
     means = np.array([mean for *_, n, mean in items if n])
-    weights = np.linalg.solve(design[rated].T @ design[rated] + np.diag([0] + [5] * len(names)), design[rated].T @ means)
+    penalty = np.diag([0] + [5] * len(names))
+    weights = np.linalg.solve(design[rated].T @ design[rated] + penalty, design[rated].T @ means)
     expected = [(item, n, estimate) for (item, _, _, n, _), estimate in zip(items, design @ weights)]
     assert_rows(recommendations.cold_item_estimates(spark, awkward_dir), expected, tolerance)
 

@@ -53,7 +53,8 @@ def test_weekly_audience_is_close_and_ignores_repeats(large):
 def test_heavy_keys_include_one_that_comes_last_and_sits_on_the_threshold(large):
     rows = rows_of(large)
     truth = Counter((kind, row[column]) for row in rows for column, kind in enumerate(["user", "item"]))
-    found = {(kind, key): n for kind, key, n in sketches.heavy_keys(large, {"item": "item_id", "user": "user_id"}).collect()}
+    heavy = sketches.heavy_keys(large, {"item": "item_id", "user": "user_id"})
+    found = {(kind, key): n for kind, key, n in heavy.collect()}
     assert ("item", -3) in found
     assert {key for key, n in truth.items() if n * 100 >= len(rows) and key[1] is not None} <= set(found)
     for key, n in found.items():
@@ -65,8 +66,11 @@ def test_activity_quantiles_lie_at_their_ranks(spark, sample_dir):
     for row in brute_force.load(sample_dir):
         items[row.item] += 1
         users[row.user].append(row.rating)
-    truth = {"item_count": items.values(), "user_count": map(len, users.values()), "user_mean": map(np.mean, users.values())}
-    truth = {measure: np.sort(list(numbers)) for measure, numbers in truth.items()}
+    truth = {
+        "item_count": sorted(items.values()),
+        "user_count": sorted(map(len, users.values())),
+        "user_mean": sorted(map(np.mean, users.values())),
+    }
 
     result = rows_of(estimates.approx_activity_quantiles(spark, sample_dir))
     assert len(result) == 18

@@ -40,7 +40,8 @@ def test_the_draw_depends_on_the_seed_and_on_nothing_else(spark, strained_spark,
 def test_quotas_are_exact_when_the_search_starts_badly(spark, monkeypatch, n_rows, label):
     monkeypatch.setattr(sampling, "_BUCKETS", 16)
     monkeypatch.setattr(sampling, "_likely_range", lambda size, p: (2**60, 2**60 + 100))
-    _, ratings, bands, drawn = zip(*rows_of(stratified_flag(spark.range(n_rows).selectExpr("id", f"{label} AS rating"))))
+    flagged = stratified_flag(spark.range(n_rows).selectExpr("id", f"{label} AS rating"))
+    _, ratings, bands, drawn = zip(*rows_of(flagged))
     assert_exact_quotas(ratings, bands, drawn, 10)
 
 
