@@ -14,31 +14,37 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.functions.numeric import squared_error
-from stargauge.models.bias import DEFAULT_LAM, BiasModel, fit_bias_model, labelled, model_table, predict_with_each
+from stargauge.functions.numeric import or_zero
+from stargauge.models.bias import DEFAULT_LAM, BiasModel, labelled, model_table, predict_with_each
 from stargauge.models.terms import FOUR_TERMS, ITEM, USER, WEEK, YEAR
 from stargauge.operators.joins import null_safe_join, stack
 from stargauge.operators.lookup import Lookup, attach
-from stargauge.operators.materialize import spool
+from stargauge.operators.materialize import materialize_with, spool
 from stargauge.operators.skew import HotKeys, cluster_by
 
 log = logging.getLogger(__name__)
 
+_MOMENTS = {"n": "1L", "total": "rating", "squares": "rating * rating"}
+
 
 class Backfitter:
     """Training rows, laid out once for any number of rounds. ``years`` has each item's ``release_year``."""
 
     def __init__(self, rows: DataFrame, years: DataFrame, lam: float = DEFAULT_LAM):
         self.years, self.lam = Lookup.stored(years, ITEM.key), lam
-        narrow = attach(labelled(rows), self.years).select("rating", *[term.key for term in FOUR_TERMS])
-        self.rows = spool(cluster_by(narrow, USER.key, HotKeys(rows)))
-        self._hot_keys = HotKeys(self.rows)
+        # Ratings with equal keys are summed once, and each user's sums are put side by side.
+        alike = labelled(rows).groupBy(USER.key, ITEM.key, WEEK.key).agg(
+            *[F.expr(f"sum({value}) AS {name}") for name, value in _MOMENTS.items()]
+        )
+        hot_keys = HotKeys(rows)
+        laid_out = cluster_by(attach(alike, self.years, hot_keys=hot_keys), USER.key, hot_keys)
+        self.sums, overall = materialize_with(laid_out, spool, n=or_zero(F.sum("n")), mu=F.expr("sum(total) / sum(n)"))
+        self._hot_keys = HotKeys(self.sums)
+        self._mean_only = BiasModel(rows.sparkSession, overall["mu"], overall["n"], lam, {})
 
     def step(self, model: BiasModel | None) -> BiasModel:
         """The model after one more round. The first round, from no model, is the ordinary fit."""
-        if model is None:
-            return fit_bias_model(self.rows, FOUR_TERMS, self.lam)
-        return model.refit(self.rows, hot_keys=self._hot_keys)
+        return (model or self._mean_only).refit(self.sums, FOUR_TERMS, self._hot_keys)
 
     def rebalance(self, model: BiasModel) -> BiasModel:
         """Move effect from term to term in the ways that change no prediction, to where it is penalised least.
@@ -82,12 +88,13 @@ def errors_by_round(fitter: Backfitter, test: DataFrame, rounds: int) -> DataFra
     for number in range(1, rounds + 1):
         model = models[f"round_{number}"] = fitter.step(model)
 
-    sets = {"train": fitter.rows, "test": attach(labelled(test), fitter.years)}
-    scored = predict_with_each(models, stack(sets, "set"))
+    test = labelled(test).withColumns({name: F.expr(value) for name, value in _MOMENTS.items()})
+    sets = {"train": fitter.sums, "test": attach(test, fitter.years)}
+    scored = predict_with_each(models, stack(sets, "part")).dropna(subset=list(models))
 
-    def error(column: str, name: str) -> Column:
-        squares = F.when(F.col("set") == name, squared_error(F.col("rating"), F.col(column)))
-        return F.sqrt(F.avg(squares)).alias(f"{name}_rmse")
+    def error(prediction: str, name: str) -> Column:
+        squares, rows = f"squares - {prediction} * (2 * total - n * {prediction})", f"FILTER (WHERE part = '{name}')"
+        return F.expr(f"sqrt(abs(sum({squares}) {rows}) / sum(n) {rows}) AS {name}_rmse")
 
     errors = [
         F.struct(F.lit(number).alias("round_no"), *[error(column, name) for name in sets])

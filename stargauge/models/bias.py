@@ -46,7 +46,9 @@ class BiasModel:
         """The model that fitting only the first ``count`` terms would have given."""
         return replace(self, effects={term: self.effects[term] for term in self.terms[:count]})
 
-    def attach_effects(self, rows: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+    def attach_effects(
+        self, rows: DataFrame, catalogue: DataFrame | None = None, hot_keys: HotKeys | None = None
+    ) -> DataFrame:
         """Add each term's effect and support, null for a key that training lacks.
 
         ``catalogue`` supplies keys that the rows lack, as in :func:`fit_bias_model`.
@@ -55,16 +57,18 @@ class BiasModel:
         if catalogue is not None and lookups:
             key = self.terms[0].key
             lookups[0] = Lookup.computed(lookups[0].frame.join(catalogue, key, "full"), key)
-        return attach(rows, *lookups)
+        return attach(rows, *lookups, hot_keys=hot_keys)
 
-    def predict(self, rows: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+    def predict(
+        self, rows: DataFrame, catalogue: DataFrame | None = None, hot_keys: HotKeys | None = None
+    ) -> DataFrame:
         """Attach the effects and add them up. Nothing is clipped or rounded.
 
         ``prediction`` is null if an effect is missing, ``fallback`` takes such effects as zero, and
         ``n_missing`` counts them.
         """
         mu, effects = double(self.mu), [F.col(term.effect) for term in self.terms]
-        return self.attach_effects(rows, catalogue).withColumns(
+        return self.attach_effects(rows, catalogue, hot_keys).withColumns(
             {
                 "prediction": add_up([mu, *effects]),
                 "fallback": add_up([mu, *map(or_zero, effects)]),
@@ -72,10 +76,13 @@ class BiasModel:
             }
         )
 
-    def refit(self, rows: DataFrame, label: str = "rating", hot_keys: HotKeys | None = None) -> BiasModel:
-        """Fit each term again on its training rows, this time against all the other terms."""
-        residuals = rows.withColumn("_residual", F.col(label) - double(self.mu))
-        return replace(self, effects=_fit_terms(residuals, self.terms, self.effects, self.lam, hot_keys))
+    def refit(self, sums: DataFrame, terms: Sequence[Term], hot_keys: HotKeys | None = None) -> BiasModel:
+        """Fit each of the ``terms`` against the latest effects of all the others, keeping the mean.
+
+        Each row of ``sums`` stands for ``n`` training ratings that add up to ``total``.
+        """
+        residuals = sums.withColumns({"_n": F.col("n"), "_residual": F.col("total") - F.col("n") * double(self.mu)})
+        return replace(self, effects=_fit_terms(residuals, terms, self.effects, self.lam, hot_keys))
 
     def to_frame(self) -> DataFrame:
         """The model as one table: ``term, n, effect`` and a column per key. The term ``mean`` holds ``mu``."""
@@ -150,7 +157,7 @@ def fit_bias_model(
     if later:
         hot_keys = HotKeys(rows)
         rows = attach(rows, _named(first, table), hot_keys=hot_keys)
-        rows = rows.withColumn("_residual", F.col(label) - double(mu) - F.col(first.effect))
+        rows = rows.withColumns({"_n": F.lit(1), "_residual": F.col(label) - double(mu) - F.col(first.effect)})
         effects |= _fit_terms(rows, later, {}, lam, hot_keys)
     return BiasModel(spark, mu, overall["n"], lam, effects)
 
@@ -202,7 +209,7 @@ def _fit_terms(
     lam: float | None,
     hot_keys: HotKeys | None,
 ) -> dict[Term, Lookup]:
-    """Fit each term in turn to ``_residual`` less the latest effects of the other terms."""
+    """Fit each term in turn to ``_residual``, a sum over ``_n`` ratings, less the latest effects of the others."""
     effects = dict(start)
 
     def without(sums: DataFrame, others: Sequence[Term], hot: HotKeys | None) -> DataFrame:
@@ -212,7 +219,7 @@ def _fit_terms(
         return attached.withColumn("_residual", F.col("_residual") - explained)
 
     for together in _passes(terms):
-        sums = without(rows.withColumn("_n", F.lit(1)), [term for term in terms if term not in together], hot_keys)
+        sums = without(rows, [term for term in terms if term not in together], hot_keys)
         if len(together) > 1:
             cells = sums.groupBy(*[term.key for term in together])
             sums = materialize(cells.agg(F.sum("_n").alias("_n"), F.sum("_residual").alias("_residual")))

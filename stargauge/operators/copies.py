@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +37,13 @@ def repeat_rows(df: DataFrame, times: str, most: int, name: str) -> DataFrame:
     return short.unionByName(spread.withColumn(name, F.explode(numbers)).drop("_first"))
 
 
-def with_tickets(tallied: DataFrame, most: int, seed: int, name: str) -> DataFrame:
+def with_tickets(tallied: DataFrame, most: int, columns: Sequence[str], seed: int, name: str) -> DataFrame:
     """Expand a :func:`tally`, giving every row a pseudo-random 64-bit number.
 
-    The number depends on the seed, the row's values and which copy it is. So copies are independent of each
+    The number depends on the seed, the row's ``columns`` and which copy it is. So copies are independent of each
     other, and neither row order, partitioning nor a repeated task changes anything.
     """
     # xxhash64 passes over nulls, which would make (null, 5) and (5, null) alike.
-    values = [f"`{column}`, `{column}` IS NULL" for column in tallied.columns if column != COPIES]
+    values = [f"`{column}`, `{column}` IS NULL" for column in columns]
     ticket = F.expr(f"xxhash64({int(seed)}L, {', '.join(values)}, `{name}`)")
     return repeat_rows(tallied, COPIES, most, name).withColumn(name, ticket).drop(COPIES)

@@ -35,7 +35,7 @@ def stratified_flag(
         raise ValueError(f"p must lie between 0 and 1, not {p}.")
     tallied, most = tally(df.where(F.col(label).isNotNull()))
     band, sizes = _bands(tallied, label)
-    rows = with_tickets(tallied, most, seed, "_ticket").withColumns(
+    rows = with_tickets(tallied, most, df.columns, seed, "_ticket").withColumns(
         {"band": band, "_ticket": F.shiftrightunsigned("_ticket", 64 - _TICKET_BITS)}
     )
     cutoffs = _cutoffs(rows, sizes, p)

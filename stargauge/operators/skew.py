@@ -73,8 +73,6 @@ class HotKeys:
 def cluster_by(rows: DataFrame, key: str, hot_keys: HotKeys | None = None) -> DataFrame:
     """Bring the rows of each value of ``key`` together in one partition, or in several if the value is hot."""
     salting = (hot_keys or HotKeys(rows)).salting([key])
-    if not salting:
-        return rows.repartition(key)
     return rows.withColumn("_salt", salting.salt).repartition(key, "_salt").drop("_salt")
 
 

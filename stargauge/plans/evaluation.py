@@ -15,6 +15,7 @@ from stargauge.operators.copies import tally, with_tickets
 from stargauge.operators.features import with_release_year
 from stargauge.plans.inputs import Inputs
 from stargauge.session import run_concurrently
+from stargauge.sources.tables import RATING_COLUMNS
 
 
 def final_evaluation(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
@@ -57,7 +58,8 @@ def rmse_confidence_interval(spark: SparkSession, data_dir: str, lam: float = DE
     """Put a 95% bootstrap interval on the test errors of the mean alone and with one and two effects."""
     data = Inputs(spark, data_dir)
     model = data.fit(ITEM_USER, lam)
-    scored = measurable(model.predict(with_tickets(*tally(data.table("probe_ratings")), seed, "ticket")))
+    distinct, most = tally(data.table("probe_ratings"))
+    scored = with_tickets(measurable(model.predict(distinct)), most, RATING_COLUMNS, seed, "ticket")
     parts = [double(model.mu), *(F.col(term.effect) for term in ITEM_USER)]
     predictions = {n_effects: add_up(parts[: n_effects + 1]) for n_effects in range(len(parts))}
     return evaluation.bootstrap_rmse(scored, predictions, "ticket").withColumnRenamed("model", "n_effects")
