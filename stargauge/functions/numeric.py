@@ -59,3 +59,8 @@ def or_zero(value: Column | str) -> Column:
 def double(value: float | None) -> Column:
     """A literal that is a double even when it is null."""
     return F.lit(value).cast("double")
+
+
+def array_of(numbers: Iterable[float], element_type: str = "double") -> Column:
+    """A literal array. Unlike ``lit``, it reaches the JVM in one call however long it is."""
+    return F.expr(f"array({', '.join(f'{element_type}({str(number)!r})' for number in numbers)})")

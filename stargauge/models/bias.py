@@ -46,6 +46,10 @@ class BiasModel:
         """The model that fitting only the first ``count`` terms would have given."""
         return replace(self, effects={term: self.effects[term] for term in self.terms[:count]})
 
+    def restricted_to(self, rows: DataFrame) -> BiasModel:
+        """A model that scores a few rows alike, but without shuffling its large tables for them."""
+        return replace(self, effects={term: table.restricted_to(rows) for term, table in self.effects.items()})
+
     def attach_effects(
         self, rows: DataFrame, catalogue: DataFrame | None = None, hot_keys: HotKeys | None = None
     ) -> DataFrame:
@@ -98,7 +102,8 @@ class BiasModel:
 
     def save(self, path: str, **properties: Any) -> None:
         """Publish the model. Readers see the previous one until all of this one is written."""
-        model_table(self.spark, path).replace(self.to_frame(), **self._described(), **properties)
+        sizes = {term.name: table.n_bytes for term, table in self.effects.items()}
+        model_table(self.spark, path).replace(self.to_frame(), sizes=sizes, **self._described(), **properties)
 
     def merge_into(self, path: str, **properties: Any) -> None:
         """Update a stored model with this mean and these keys, leaving its other keys as they are."""
@@ -111,11 +116,10 @@ class BiasModel:
         stored, described = model_table(spark, path).snapshot()
         terms = [Term(*fields) for fields in described["terms"]]
         values = stored.drop("term", *[term.key for term in terms]).columns
-
-        def table_of(term: Term) -> Lookup:
-            return Lookup.stored(stored.where(F.col("term") == term.name).select(term.key, *values), term.key)
-
-        effects = dict(zip(terms, run_concurrently(spark, table_of, terms)))
+        effects, sizes = {}, described.get("sizes")
+        for term in terms:
+            frame = stored.where(F.col("term") == term.name).select(term.key, *values)
+            effects[term] = Lookup(frame, (term.key,), sizes[term.name]) if sizes else Lookup.stored(frame, term.key)
         return cls(spark, described["mu"], described["n"], described["lam"], effects)
 
     def _described(self) -> dict[str, Any]:
@@ -183,7 +187,7 @@ def predict_with_each(models: Mapping[str, BiasModel], rows: DataFrame) -> DataF
 
 def model_table(spark: SparkSession, path: str) -> Table:
     """The table that stores a model, with a subfolder for each term."""
-    return Table(spark, path, partition_by=["term"])
+    return Table(spark, path, folders_by="term")
 
 
 def fit_effect(rows: DataFrame, key: str, residual: Column, lam: float | None = 0.0, n: str | None = None) -> DataFrame:

@@ -18,20 +18,18 @@ from stargauge.models.bias import BiasModel, labelled
 from stargauge.models.terms import Term
 from stargauge.operators.lookup import Lookup, size_in_bytes
 from stargauge.operators.materialize import materialize, materialize_with
-from stargauge.operators.ordering import SLICE, in_slices, running_totals
+from stargauge.operators.ordering import in_slices, running_totals
 
 _RUNNING = ("_n_before", "_n_all", "_sum_before", "_sum_all")
 
 
-def learn_in_order(
-    model: BiasModel, events: DataFrame, order: Sequence[str], catalogue: DataFrame | None = None
-) -> tuple[DataFrame, BiasModel]:
+def learn_in_order(model: BiasModel, events: DataFrame, order: Sequence[str]) -> tuple[DataFrame, BiasModel]:
     """Take in the rated events in a total ``order``.
 
     Returns the events with the ``prediction`` made just before each, and a model of the new mean and the
     changed keys, for :meth:`BiasModel.merge_into`. An unseen key starts with an effect of zero.
     """
-    rows = in_slices(model.attach_effects(labelled(events), catalogue), order)
+    rows = in_slices(model.attach_effects(labelled(events)), order)
     known_total = model.n * (model.mu or 0.0)
     mean_so_far = F.try_divide(known_total + F.col("_sum_before"), model.n + F.col("_n_before"))
     rows = _running(rows, [], order, F.col("rating")).withColumn("prediction", mean_so_far).drop(*_RUNNING)
@@ -49,7 +47,7 @@ def learn_in_order(
     }
     n = model.n + batch["n"]
     changes = replace(model, n=n, mu=(known_total + batch["total"]) / n if n else None, effects=changed)
-    return rows.drop(SLICE).select(*events.columns, "prediction"), changes
+    return rows.select(*events.columns, "prediction"), changes
 
 
 def _learn_term(rows: DataFrame, term: Term, order: Sequence[str], lam: float) -> DataFrame:

@@ -58,6 +58,13 @@ class Lookup:
         """The same table with fewer or renamed value columns."""
         return replace(self, frame=self.frame.select(*self.keys, *values))
 
+    def restricted_to(self, rows: DataFrame) -> Lookup:
+        """Cut a large table down to the keys of a few rows, so that it is only scanned and not shuffled for them."""
+        if self.fits_broadcast:
+            return self
+        needed = Lookup.computed(rows.select(*self.keys).distinct(), *self.keys)
+        return Lookup.computed(keep_matching(self.frame, needed), *self.keys) if needed.fits_broadcast else self
+
 
 def attach(rows: DataFrame, *lookups: Lookup, hot_keys: HotKeys | None = None, skewed: bool = True) -> DataFrame:
     """Left-join each lookup to ``rows`` in turn, null matching null.

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.lookup import Lookup, keep_matching
+from stargauge.operators.lookup import Lookup
+from stargauge.sources.store import Table
 from stargauge.sources.tables import RATING_COLUMNS
 
 PAIR = ("user_id", "item_id")
@@ -32,19 +33,19 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return latest_per_key(complete, PAIR, _RECENCY)
 
 
-def superseding_ratings(current: DataFrame, events: DataFrame) -> DataFrame:
+def superseding_ratings(current: Table, events: DataFrame) -> DataFrame:
     """The events that would enter a table of :func:`current_ratings`, each with the ``replaced_rating``, if any."""
     offered = Lookup.computed(current_ratings(events), *PAIR)
-    rivals = keep_matching(current, offered, skewed=False).select(*PAIR, F.struct(*_RECENCY).alias("_rival"))
+    rivals = _stored(current, offered).select(*PAIR, F.struct(*_RECENCY).alias("_rival"))
     is_newer = F.col("_rival").isNull() | (F.struct(*_RECENCY) > F.col("_rival"))
     winners = offered.frame.join(rivals, list(PAIR), "left").where(is_newer)
     return winners.withColumn("replaced_rating", F.col("_rival.rating")).drop("_rival")
 
 
-def add_to_stored(stored: DataFrame, gains: DataFrame, key: str) -> DataFrame:
+def add_to_stored(totals: Table, gains: DataFrame, key: str) -> DataFrame:
     """The new totals of the keys in ``gains``. Both tables have one row per key, and all else in ``gains`` adds up."""
     changed = Lookup.computed(gains, key)
-    both = keep_matching(stored.select(*gains.columns), changed, skewed=False).unionByName(changed.frame)
+    both = _stored(totals, changed).union(changed.frame)
     return both.groupBy(key).agg(*[F.sum(name).alias(name) for name in gains.columns if name != key])
 
 
@@ -55,3 +56,8 @@ def catalogue_changes(catalogue: DataFrame, entries: DataFrame) -> DataFrame:
     action = F.when(F.col("_stored").isNull(), "inserted").when(text == F.col("_stored"), "same").otherwise("updated")
     compared = latest_per_key(entries, ["item_id"], ["line_no"]).join(stored, "item_id", "left")
     return compared.select("item_id", "title", "genres", action.alias("action"))
+
+
+def _stored(table: Table, offered: Lookup) -> DataFrame:
+    """The stored counterparts of some offered rows. There are none before the first write."""
+    return table.matching(offered).select(*offered.frame.columns) if table.exists() else offered.frame.limit(0)

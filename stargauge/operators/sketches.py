@@ -83,6 +83,7 @@ def heavy_keys(df: DataFrame, keys: Mapping[str, str], share: float = 0.01) -> D
         F.struct(F.lit(kind).alias("kind"), F.expr(f"approx_top_k_estimate(`{key}`, {listed})").alias("found"))
         for kind, key in keys.items()
     ]
+    # Grouping by a constant leaves no row for an empty input, where there would be no sketch to read.
     merged = partial.groupBy(F.lit("all")).agg(
         F.sum("n_rows").alias("n_rows"),
         *[F.expr(f"approx_top_k_combine(`{key}`, {tracked})").alias(key) for key in keys.values()],

@@ -76,17 +76,21 @@ def cluster_by(rows: DataFrame, key: str, hot_keys: HotKeys | None = None) -> Da
     return rows.withColumn("_salt", salting.salt).repartition(key, "_salt").drop("_salt")
 
 
-def find_salting(rows: DataFrame, keys: Sequence[str], partitions: int) -> Salting:
-    """Find the keys that would fill over half of one of the ``partitions``. So there are under two per partition."""
+def find_salting(rows: DataFrame, keys: Sequence[str], partitions: int, n_rows: int = 0) -> Salting:
+    """Find the keys that would fill over half of one of the ``partitions``. So there are under two per partition.
+
+    ``n_rows``, if the caller knows it, rules out the merely frequent keys before they are collected.
+    """
     key_types = dict(rows.select(*keys).dtypes)
     probed = rows.select(*keys).sample(_PROBED_SHARE, seed=0).selectExpr(f"{_key_hash(key_types)} AS hash")
-    heaviest = probed.rollup("hash").count().orderBy(F.desc("count")).limit(2 * partitions + 1)
-    counts = dict(heaviest.collect())
+    least = max(_MIN_PROBED_ROWS, n_rows * _PROBED_SHARE / partitions / 2)
+    frequent = probed.rollup("hash").count().where(F.col("count") >= least)
+    counts = dict(frequent.orderBy(F.desc("count")).take(2 * partitions + 1))
     per_partition = counts.pop(None, 0) / partitions
 
     hashes_by_pieces = defaultdict(list)
     for key_hash, count in counts.items():
-        if count >= _MIN_PROBED_ROWS and count > per_partition / 2:
+        if count > per_partition / 2:
             pieces = 2 ** math.ceil(math.log2(count / per_partition * _PIECES_PER_PARTITION))
             hashes_by_pieces[pieces].append(key_hash)
     return Salting(key_types, dict(hashes_by_pieces))

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stargauge.functions.numeric import add_up, is_finite
+from stargauge.functions.numeric import add_up, array_of, is_finite
 from stargauge.operators.materialize import materialize_with
 from stargauge.operators.ordering import in_slices, quantiles, running_totals
 from stargauge.operators.splines import fit_spline
@@ -114,7 +114,7 @@ def _local_sums(scatter: _Scatter, neighbours: int) -> list[Row]:
     Powers are taken about the nearest observation, which keeps the equations well conditioned at points that
     lie in a gap of the data.
     """
-    pairs = scatter.rows.select("x", "y", F.posexplode(F.lit(np.array(scatter.grid))).alias("point", "at"))
+    pairs = scatter.rows.select("x", "y", F.posexplode(array_of(scatter.grid)).alias("point", "at"))
     pairs = in_slices(pairs.withColumn("distance", F.expr("abs(x - at)")), ["point", "distance", "x"])
     windows = (
         running_totals(pairs, ["point"], ["distance", "x"], {"rank": F.lit(1)})
@@ -122,6 +122,7 @@ def _local_sums(scatter: _Scatter, neighbours: int) -> list[Row]:
         .groupBy("point")
         .agg(F.max("distance").alias("radius"), F.min_by("x", "rank_before").alias("nearest"))
     )
+    # There is one window per point of the curve, whatever the data.
     weighted = (
         pairs.join(F.broadcast(windows), "point")
         .where("distance < radius")
@@ -140,7 +141,7 @@ def _local_sums(scatter: _Scatter, neighbours: int) -> list[Row]:
 
 def _interval_sums(rows: DataFrame, knots: list[float]) -> tuple[np.ndarray, np.ndarray, float]:
     """What :func:`stargauge.operators.splines.fit_spline` needs to know of the observations."""
-    edges, interval = F.lit(np.array(knots)), F.col("interval")
+    edges, interval = array_of(knots), F.col("interval")
     placed = rows.withColumn("interval", add_up((F.col("x") >= knot).cast("int") for knot in knots[1:-1]))
     placed = placed.withColumn("s", (F.col("x") - edges[interval]) / (edges[interval + 1] - edges[interval]))
     sums = placed.groupBy("interval").agg(

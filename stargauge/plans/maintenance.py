@@ -27,7 +27,7 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str |
     current = Table(spark, f"{output_folder(spark, output_dir, 'upsert_latest_ratings')}/current_ratings")
     if not current.exists():
         current.replace(current_ratings(read_table(spark, data_dir, "ratings")))
-    newer = superseding_ratings(current.read(), read_table(spark, data_dir, "rating_feed"))
+    newer = superseding_ratings(current, read_table(spark, data_dir, "rating_feed"))
     current.upsert(newer.drop("replaced_rating"), PAIR)
     source = F.when(F.col("event_id").isNull(), "log").otherwise("feed")
     return current.read().select(*RATING_COLUMNS, source.alias("source"))

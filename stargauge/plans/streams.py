@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stargauge.models.terms import ITEM
+from stargauge.operators.lookup import Lookup
 from stargauge.plans.inputs import Inputs
 from stargauge.session import output_folder
 from stargauge.sources.store import Table
@@ -55,14 +56,14 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
     """Answer prediction requests from the stored model as they arrive."""
     data, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "stream_score_requests")
     requests = stream_table(spark, data_dir, "score_requests")
-    query = scoring.start_scoring(requests, data.stored_model(folder), data.years, folder)
+    query = scoring.start_scoring(requests, data.stored_model(folder), _years(data), folder)
     return _finish(spark, query, f"{folder}/predictions")
 
 
 def stream_weekly_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch a frozen model's error on arriving ratings week by week, to see when it needs a refit."""
     data, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "stream_weekly_error")
-    query = scoring.start_error_monitor(_feed(spark, data_dir), data.stored_model(folder), data.years, folder)
+    query = scoring.start_error_monitor(_feed(spark, data_dir), data.stored_model(folder), _years(data), folder)
     return _finish(spark, query, f"{folder}/weekly_error").drop("total", "squares")
 
 
@@ -77,7 +78,7 @@ def stream_request_outcomes(spark: SparkSession, data_dir: str, output_dir: str
 def stream_online_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict each arriving rating with the model so far, then update the mean and all four effects with it."""
     data, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "stream_online_model")
-    query = scoring.start_online_model(_feed(spark, data_dir), data.publish_once(folder), data.years, folder)
+    query = scoring.start_online_model(_feed(spark, data_dir), data.publish_once(folder), _years(data), folder)
     return _finish(spark, query, f"{folder}/predictions")
 
 
@@ -85,6 +86,10 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "rating_feed")
 
 
+def _years(data: Inputs) -> Lookup:
+    return Lookup.computed(data.years, ITEM.key)
+
+
 def _finish(spark: SparkSession, query: StreamingQuery, table_path: str) -> DataFrame:
     try:
         query.awaitTermination()

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stargauge.operators.joins import null_safe_join
+from stargauge.operators.lookup import Lookup, keep_matching
 from stargauge.session import run_concurrently
 from stargauge.sources.files import Folder
 
@@ -43,13 +43,13 @@ class Table:
     """A stored table with one writer at a time and any number of readers.
 
     Keyword arguments of the writing methods are JSON values that are committed together with the rows, and
-    come back as :attr:`properties`.
+    come back as :attr:`properties`. With ``folders_by``, each value of that column gets its own files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, folders_by: str | None = None):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._partition_by = list(partition_by)
+        self._folders_by = folders_by
 
     @property
     def path(self) -> str:
@@ -70,10 +70,9 @@ class Table:
         """The rows of the latest version. Later writes do not change the returned DataFrame."""
         return self._rows_of(self._required())
 
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The rows of the latest version, or before the first write no rows with the columns of ``like``."""
-        commit = self._latest()
-        return self._rows_of(commit) if commit else like.limit(0)
+    def matching(self, keys: Lookup) -> DataFrame:
+        """The rows of a keyed table that have one of the given keys. All others are dropped before any shuffle."""
+        return self._rows_of(self._required(), lambda rows: keep_matching(rows, keys, skewed=False))
 
     def snapshot(self) -> tuple[DataFrame, dict[str, Any]]:
         """The rows and the properties of one and the same version."""
@@ -147,25 +146,34 @@ class Table:
     def _write(self, rows: DataFrame, version: int) -> tuple[str, int]:
         name, written = f"v{version:08d}-{uuid.uuid4().hex[:8]}", Observation()
         counted = rows.observe(written, F.count("*").alias("n"))
-        counted.write.parquet(f"{self.path}/{name}", partitionBy=self._partition_by or None)
+        if self._folders_by:
+            # The column stays in the files, whose statistics let a filter on it skip the other folders.
+            counted = counted.withColumn("part", F.col(self._folders_by))
+        counted.write.parquet(f"{self.path}/{name}", partitionBy="part" if self._folders_by else None)
         return name, written.get["n"]
 
     def _commit(self, commit: Commit) -> Table:
         self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
         return self
 
-    def _rows_of(self, commit: Commit) -> DataFrame:
+    def _rows_of(self, commit: Commit, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
 
         def scan(*names: str) -> DataFrame:
-            paths = [f"{self.path}/{name}" for name in names]
-            return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+            # Subfolder names start with their version, so a later write has a greater file path.
+            reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+            rows = reader.parquet(*[f"{self.path}/{name}" for name in names])
+            return rows.withColumn("_file", F.col("_metadata.file_path"))
 
-        base = scan(*commit.base)
+        base = narrow(scan(*commit.base))
         if not commit.upserts:
-            return base
-        changed = _last_of_each_key([scan(name) for name in commit.upserts], commit.keys)
-        return null_safe_join(base, changed.select(*commit.keys), commit.keys, "left_anti").unionByName(changed)
+            return base.select(*schema.names)
+        changed = narrow(scan(*commit.upserts))
+        unchanged = null_safe_join(base, changed.select(*commit.keys), commit.keys, "left_anti")
+        if len(commit.upserts) > 1:
+            age = F.row_number().over(Window.partitionBy(*commit.keys).orderBy(F.desc("_file")))
+            changed = changed.withColumn("_age", age).where("_age = 1")
+        return unchanged.select(*schema.names).union(changed.select(*schema.names))
 
 
 def store_tables(tables: Mapping[str, DataFrame], output_dir: str, **properties: Any) -> dict[str, Table]:
@@ -180,12 +188,3 @@ def store_tables(tables: Mapping[str, DataFrame], output_dir: str, **properties:
 
 def _commit_name(version: int) -> str:
     return f"_commit-{version:08d}.json"
-
-
-def _last_of_each_key(upserts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    if len(upserts) == 1:
-        return upserts[0]
-    numbered = [rows.withColumn("_upsert", F.lit(number)) for number, rows in enumerate(upserts)]
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_upsert")))
-    stacked = reduce(DataFrame.unionByName, numbered)
-    return stacked.withColumn("_age", age).where("_age = 1").drop("_upsert", "_age")

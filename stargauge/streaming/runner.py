@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
 from stargauge.operators.materialize import materialize
@@ -13,6 +15,7 @@ from stargauge.sources.store import Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
 
 
 def start_query(
@@ -26,11 +29,13 @@ def start_query(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Computing the batch here commits its state exactly once, however often the handler reads it.
-        handle(materialize(batch), batch_id)
+        # The union takes it out of the query's private session, in which adaptive execution is off.
+        no_rows = spark.createDataFrame(to_arrow_schema(batch.schema).empty_table(), batch.schema)
+        handle(no_rows.union(materialize(batch)), batch_id)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output_dir}/progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(spark):
+    with _STARTING, _state_on_disk(spark):
         return writer.foreachBatch(on_batch).start()
 
 

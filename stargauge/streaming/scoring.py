@@ -1,7 +1,8 @@
 """Serving a model, watching it and updating it as requests and ratings arrive.
 
-Effects are looked up batch by batch and not in a stream-static join. That way each batch's own hot keys are
-found and spread, including a new blockbuster that training never saw.
+Effects are looked up batch by batch and not in a stream-static join. That way a huge model is cut down to the
+batch's keys instead of being shuffled, and the batch's own hot keys are found, even if training never saw them.
+``catalogue`` is a lookup of each item's ``release_year``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from stargauge.functions.numeric import double, root_mean
 from stargauge.models.bias import BiasModel, labelled, model_table, shrunk_mean
 from stargauge.models.online import learn_in_order
 from stargauge.operators.features import with_week
+from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.merges import add_to_stored
 from stargauge.sources.store import Table
 from stargauge.sources.tables import RATING_COLUMNS
@@ -21,21 +23,21 @@ from stargauge.streaming.runner import first_deliveries, is_behind, start_query
 
 
 def start_scoring(
-    requests: DataFrame, model: BiasModel, catalogue: DataFrame, output_dir: str, every: str | None = None
+    requests: DataFrame, model: BiasModel, catalogue: Lookup, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append ``request_id, prediction, n_missing`` to the table ``predictions``. A missing effect adds nothing."""
     table = Table(requests.sparkSession, f"{output_dir}/predictions")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if is_behind(table, batch_id):
-            scored = model.predict(with_week(batch), catalogue)
+            scored = _predict(model, _with_keys(batch, catalogue))
             table.append(scored.selectExpr("request_id", "fallback AS prediction", "n_missing"), batch_id=batch_id)
 
     return start_query(requests, output_dir, handle, every)
 
 
 def start_error_monitor(
-    feed: DataFrame, model: BiasModel, catalogue: DataFrame, output_dir: str, every: str | None = None
+    feed: DataFrame, model: BiasModel, catalogue: Lookup, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``weekly_error`` of a frozen model: ``week, n, n_cold, bias, rmse`` and their running sums."""
     table = Table(feed.sparkSession, f"{output_dir}/weekly_error")
@@ -44,13 +46,14 @@ def start_error_monitor(
         if not is_behind(table, batch_id):
             return
         error, n = F.col("rating") - F.col("fallback"), F.col("n")
-        gains = model.predict(with_week(events), catalogue).groupBy("week").agg(
+        scored = _predict(model, _with_keys(events, catalogue))
+        gains = scored.groupBy("week").agg(
             F.count("*").alias("n"),
             F.count_if(F.col("n_missing") > 0).alias("n_cold"),
             F.sum(error).alias("total"),
             F.sum(error * error).alias("squares"),
         )
-        sums = add_to_stored(table.read_or_empty(gains), gains, "week")
+        sums = add_to_stored(table, gains, "week")
         weeks = sums.withColumns({"bias": F.col("total") / n, "rmse": root_mean(F.col("squares"), n)})
         table.upsert(weeks, ["week"], batch_id=batch_id)
 
@@ -68,24 +71,26 @@ def start_user_effects(
     table = Table(feed.sparkSession, f"{output_dir}/user_effects")
     effect = shrunk_mean(F.col("total"), F.col("n"), double(model.lam))
 
-    def user_sums(ratings: DataFrame) -> DataFrame:
-        return model.predict(labelled(ratings)).groupBy("user_id").agg(
+    def user_sums(scored: DataFrame) -> DataFrame:
+        per_user = labelled(scored).groupBy("user_id")
+        return per_user.agg(
             F.count("*").alias("n"), F.count("event_id").alias("n_events"), F.expr("sum(rating - fallback) AS total")
         )
 
     def handle(events: DataFrame, batch_id: int) -> None:
         if is_behind(table, batch_id):
-            sums = add_to_stored(table.read(), user_sums(events), "user_id")
+            sums = add_to_stored(table, user_sums(_predict(model, events)), "user_id")
             table.upsert(sums.withColumn("effect", effect), ["user_id"], batch_id=batch_id)
 
     if not table.exists():
-        table.replace(user_sums(history.withColumn("event_id", F.lit(None))).withColumn("effect", effect))
+        scored_history = model.predict(history.withColumn("event_id", F.lit(None)))
+        table.replace(user_sums(scored_history).withColumn("effect", effect))
     events = first_deliveries(feed.select("event_id", "user_id", "item_id", "rating"))
     return start_query(events, output_dir, handle, every)
 
 
 def start_online_model(
-    feed: DataFrame, model_path: str, catalogue: DataFrame, output_dir: str, every: str | None = None
+    feed: DataFrame, model_path: str, catalogue: Lookup, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Predict each rating from all that came before it, then let it update the model at ``model_path``.
 
@@ -98,10 +103,19 @@ def start_online_model(
         # Predictions are worked out from the stored model, which is therefore written last.
         if not is_behind(model_table(spark, model_path), batch_id):
             return
-        model = BiasModel.load(spark, model_path)
-        predicted, changes = learn_in_order(model, with_week(events), ["logged_at", "event_id"], catalogue)
+        events = _with_keys(events, catalogue)
+        model = BiasModel.load(spark, model_path).restricted_to(events)
+        predicted, changes = learn_in_order(model, events, ["logged_at", "event_id"])
         if is_behind(predictions, batch_id):
             predictions.append(predicted.select("event_id", *RATING_COLUMNS, "prediction"), batch_id=batch_id)
         changes.merge_into(model_path, batch_id=batch_id)
 
     return start_query(first_deliveries(labelled(feed)), output_dir, handle, every)
+
+
+def _with_keys(batch: DataFrame, catalogue: Lookup) -> DataFrame:
+    return attach(with_week(batch), catalogue.restricted_to(batch))
+
+
+def _predict(model: BiasModel, batch: DataFrame) -> DataFrame:
+    return model.restricted_to(batch).predict(batch)

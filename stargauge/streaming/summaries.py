@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stargauge.operators.features import with_week
+from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.materialize import materialize
 from stargauge.operators.merges import PAIR, add_to_stored, superseding_ratings
 from stargauge.operators.ordering import top_k
@@ -36,13 +37,16 @@ def start_weekly_chart(
     Counts only grow, so an item can be on the new chart only if it was on the old one or has just changed.
     """
     table = Table(feed.sparkSession, f"{output_dir}/chart")
+    titles = Lookup.stored(items.select("item_id", "title"), "item_id")
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         if not is_behind(table, batch_id):
             return
-        contenders = table.read_or_empty(changed).select(*changed.columns).union(changed)
-        counts = contenders.groupBy("week", "item_id").agg(F.max("n").alias("n"))
-        chart = top_k(counts, ["week"], [F.desc("n"), "item_id"], k).join(items, "item_id", "left")
+        if table.exists():
+            contenders = table.read().select(*changed.columns).union(changed)
+            changed = contenders.groupBy("week", "item_id").agg(F.max("n").alias("n"))
+        chart = materialize(top_k(changed, ["week"], [F.desc("n"), "item_id"], k))
+        chart = attach(chart, titles.restricted_to(chart))
         table.replace(chart.select("week", "position", "item_id", "title", "n"), batch_id=batch_id)
 
     events = with_week(first_deliveries(feed.select("event_id", "item_id", "ts").dropna()))
@@ -61,13 +65,13 @@ def start_current_item_means(feed: DataFrame, output_dir: str, every: str | None
         # The changes are worked out against the current ratings, which are therefore written last.
         if not is_behind(current, batch_id):
             return
-        newer = materialize(superseding_ratings(current.read_or_empty(events), events))
+        newer = materialize(superseding_ratings(current, events))
         if is_behind(means, batch_id):
             gains = newer.groupBy("item_id").agg(
                 F.count_if(F.col("replaced_rating").isNull()).alias("n_users"),
                 F.expr("sum(rating - coalesce(replaced_rating, 0)) AS total"),
             )
-            sums = add_to_stored(means.read_or_empty(gains), gains, "item_id")
+            sums = add_to_stored(means, gains, "item_id")
             means.upsert(sums.withColumn("avg_rating", F.expr("total / n_users")), ["item_id"], batch_id=batch_id)
         current.upsert(newer.drop("replaced_rating"), PAIR, batch_id=batch_id)
 
