@@ -181,7 +181,9 @@ def predict_with_each(models: Mapping[str, BiasModel], rows: DataFrame) -> DataF
     terms = dict.fromkeys(term for model in models.values() for term in model.terms)
     effects = {name: [f"_{name}_{term.effect}" for term in model.terms] for name, model in models.items()}
     predictions = {name: add_up([double(model.mu), *map(F.col, effects[name])]) for name, model in models.items()}
-    attached = attach(rows, *run_concurrently(rows.sparkSession, merged, terms))
+    # Large tables go first, so that their shuffles do not carry the many columns of the small ones.
+    lookups = sorted(run_concurrently(rows.sparkSession, merged, terms), key=lambda lookup: lookup.fits_broadcast)
+    attached = attach(rows, *lookups)
     return attached.withColumns(predictions).drop(*chain.from_iterable(effects.values()))
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# The columns that a stored model has besides its keys.
+MODEL_COLUMNS = ("term", "n", "effect", "vector", "part")
+
 
 @dataclass(frozen=True)
 class Term:
@@ -17,6 +20,10 @@ class Term:
     key: str
     coarse: bool = False
 
+    def __post_init__(self) -> None:
+        if self.name == "mean" or self.key.lower() in MODEL_COLUMNS:
+            raise ValueError(f"A term cannot be called mean, nor have one of {MODEL_COLUMNS} as its key.")
+
     @property
     def effect(self) -> str:
         """The column of a scored row that holds its effect."""

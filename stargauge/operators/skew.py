@@ -71,9 +71,9 @@ class HotKeys:
 
 
 def cluster_by(rows: DataFrame, key: str, hot_keys: HotKeys | None = None) -> DataFrame:
-    """Bring the rows of each value of ``key`` together in one partition, or in several if the value is hot."""
+    """Put the rows of each value of ``key`` side by side in one partition, or in several if the value is hot."""
     salting = (hot_keys or HotKeys(rows)).salting([key])
-    return rows.withColumn("_salt", salting.salt).repartition(key, "_salt").drop("_salt")
+    return rows.withColumn("_salt", salting.salt).repartition(key, "_salt").drop("_salt").sortWithinPartitions(key)
 
 
 def find_salting(rows: DataFrame, keys: Sequence[str], partitions: int, n_rows: int = 0) -> Salting:

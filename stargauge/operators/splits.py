@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.operators.lookup import Lookup, attach
+from stargauge.operators.materialize import spool
 from stargauge.operators.sampling import split_by_flag, stratified_flag
 from stargauge.session import run_concurrently
 
@@ -24,23 +25,30 @@ VALIDATION_SHARE = 0.1
 TEST_SHARE = 0.2
 
 
-def mark_unseen(holdout: DataFrame, train: DataFrame, keys: Sequence[str] = GUARDED_KEYS) -> DataFrame:
-    """Add ``new_<key>`` for each key: whether ``train`` lacks the row's value of it. Null matches null."""
+def mark_unseen(
+    holdout: DataFrame, train: DataFrame, keys: Sequence[str] = GUARDED_KEYS, includes_holdout: bool = False
+) -> DataFrame:
+    """Add ``new_<key>`` for each key: whether ``train`` lacks the row's value of it. Null matches null.
+
+    With ``includes_holdout``, ``train`` is the table that the holdout was taken from, and only its other rows count.
+    """
 
     # Looking up the unseen values, which are few, is much cheaper than looking up the known ones.
     def unseen(key: str) -> Lookup:
-        name = f"new_{key}"
-        both = holdout.select(key, F.lit(True).alias(name)).union(train.select(key, F.lit(False)))
-        return Lookup.computed(both.groupBy(key).agg(F.bool_and(name).alias(name)).where(F.col(name)), key)
+        held_out = holdout.select(key, F.lit(-1 if includes_holdout else 0))
+        counts = train.select(key, F.lit(1).alias("n")).union(held_out).groupBy(key).agg(F.sum("n").alias("n"))
+        return Lookup.computed(counts.where("n = 0").select(key, F.lit(True).alias(f"new_{key}")), key)
 
     marked = attach(holdout, *run_concurrently(holdout.sparkSession, unseen, keys))
-    return marked.withColumns({f"new_{key}": F.col(f"new_{key}").isNotNull() for key in keys})
+    return marked.fillna({f"new_{key}": False for key in keys})
 
 
-def mark_cold(holdout: DataFrame, train: DataFrame, keys: Sequence[str] = GUARDED_KEYS) -> DataFrame:
+def mark_cold(
+    holdout: DataFrame, train: DataFrame, keys: Sequence[str] = GUARDED_KEYS, includes_holdout: bool = False
+) -> DataFrame:
     """Add ``is_cold``: whether ``train`` lacks any of the row's keys. They need not occur there together."""
-    flags = [f"new_{key}" for key in keys]
-    return mark_unseen(holdout, train, keys).withColumn("is_cold", reduce(or_, map(F.col, flags))).drop(*flags)
+    marked, flags = mark_unseen(holdout, train, keys, includes_holdout), [f"new_{key}" for key in keys]
+    return marked.withColumn("is_cold", reduce(or_, map(F.col, flags))).drop(*flags)
 
 
 def keep_known(holdout: DataFrame, train: DataFrame, keys: Sequence[str] = GUARDED_KEYS) -> DataFrame:
@@ -77,6 +85,7 @@ def train_test_split(df: DataFrame, p: float = TEST_SHARE, seed: int = 2) -> dic
 
 def _draw(df: DataFrame, p: float, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The undrawn rows, the drawn rows that are known from them, and the drawn rows that are cold."""
-    undrawn, drawn = split_by_flag(stratified_flag(df, p=p, seed=seed, flag="drawn"), "drawn")
-    known, cold = split_by_flag(mark_cold(drawn, undrawn), "is_cold")
+    flagged = stratified_flag(df, p=p, seed=seed, flag="drawn")
+    undrawn, drawn = split_by_flag(flagged, "drawn")
+    known, cold = split_by_flag(mark_cold(spool(drawn), flagged, includes_holdout=True), "is_cold")
     return undrawn, known.drop("is_cold"), cold.drop("is_cold")

@@ -19,7 +19,12 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern below the folder."""
-        return sorted(status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or ())
+        return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or ()]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of the :meth:`names`, if any, without fetching the others from the JVM."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

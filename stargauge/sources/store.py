@@ -128,8 +128,8 @@ class Table:
         return [f"{self.path}/{name}" for name in [*folders, *commits] if name not in live]
 
     def _latest(self) -> Commit | None:
-        names = self._folder.names("_commit-*")
-        return Commit(**json.loads(self._folder.read_text(names[-1]))) if names else None
+        name = self._folder.last_name("_commit-*")
+        return Commit(**json.loads(self._folder.read_text(name))) if name else None
 
     def _required(self) -> Commit:
         commit = self._latest()

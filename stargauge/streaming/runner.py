@@ -35,13 +35,16 @@ def start_query(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output_dir}/progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _STARTING, _state_on_disk(spark):
+    with _STARTING, _state_settings(spark):
         return writer.foreachBatch(on_batch).start()
 
 
 def is_behind(table: Table, batch_id: int) -> bool:
     """Whether the table has yet to take in a batch. Writers commit ``batch_id`` together with their rows."""
-    return table.properties.get("batch_id", -1) < batch_id
+    written = table.properties.get("batch_id", -1)
+    if written > batch_id:
+        raise RuntimeError(f"{table.path} is ahead of the stream, whose saved progress must have been lost.")
+    return written < batch_id
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -50,13 +53,17 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start a query with its state in RocksDB, not on the executors' heaps, unless the session has chosen."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Defaults for a query's state, which it fixes when it starts. Whatever the session has set is respected."""
+    # State grows with the events, so it is kept on disk and not on the executors' heaps.
+    defaults = {_STATE_STORE: _ROCKSDB}
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

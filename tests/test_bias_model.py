@@ -95,6 +95,8 @@ def test_marking_terms_as_coarse_changes_no_result(train):
 def test_bad_parameters_are_refused(train, holdout):
     with pytest.raises(ValueError, match="negative"):
         fit_bias_model(train, lam=-1)
+    with pytest.raises(ValueError, match="key"):
+        Term("size", "n")
     with pytest.raises(ValueError, match="settings"):
         sweep_holdout(train, holdout, ITEM_USER, [[1.0]])
 
