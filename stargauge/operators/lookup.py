@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericT
 
 from stargauge.operators.joins import null_safe_join
 from stargauge.operators.materialize import materialize_with
-from stargauge.operators.skew import HotKeys, Salting
+from stargauge.operators.skew import SALT, HotKeys, Salting
 from stargauge.session import broadcast_bytes, shuffle_partitions
 
 _ROW_OVERHEAD_BYTES = 24
@@ -108,6 +108,5 @@ def _shuffle_join(rows: DataFrame, lookup: Lookup, salting: Salting | None) -> D
     strategy = "shuffle_hash" if lookup.n_bytes / shuffle_partitions(spark) <= broadcast_bytes(spark) else "merge"
     if not salting:
         return null_safe_join(rows, lookup.frame.hint(strategy), lookup.keys, "left")
-    table = lookup.frame.withColumn("_salt", salting.every_salt).hint(strategy)
-    salted = rows.withColumn("_salt", salting.salt)
-    return null_safe_join(salted, table, [*lookup.keys, "_salt"], "left").drop("_salt")
+    table = salting.replicated(lookup.frame).hint(strategy)
+    return null_safe_join(salting.salted(rows), table, [*lookup.keys, SALT], "left").drop(SALT)

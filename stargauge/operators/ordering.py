@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stargauge.functions.numeric import or_zero
+from stargauge.functions.numeric import array_of, or_zero
 from stargauge.operators.joins import null_safe_join
 from stargauge.operators.materialize import materialize
 
@@ -24,11 +24,9 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     The rows are sorted into ranges. Each range numbers its own rows, and adds the size of those before it.
     """
     numbered = materialize(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = f"int(shiftright(`{name}`, {_ROW_BITS}))"
-    sizes = dict(numbered.groupBy(F.expr(partition)).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = f"array({', '.join(f'{value}L' for value in starts)})[{partition}]"
-    return numbered.withColumn(name, F.expr(f"{start} + (`{name}` & {2**_ROW_BITS - 1})"))
+    sliced = numbered.withColumn(SLICE, F.expr(f"int(shiftright(`{name}`, {_ROW_BITS}))"))
+    carried = _carry_overall(sliced, sliced.groupBy(SLICE).agg(F.count("*").alias("_rows")))
+    return carried.select(*df.columns, F.expr(f"1 + _rows_before + (`{name}` & {2**_ROW_BITS - 1})").alias(name))
 
 
 def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -56,25 +54,17 @@ def running_totals(
 ) -> DataFrame:
     """Add each value's sum over the earlier rows of the group, ``<name>_before``, and over all, ``<name>_all``.
 
-    ``sliced`` comes from :func:`in_slices` with a matching order. One window runs inside each slice of a
-    group, and another carries the slices' totals forward, so neither sees more than a slice's worth of rows.
+    ``sliced`` comes from :func:`in_slices` with a matching order. The window runs inside each slice of a
+    group, and only the slices' totals are carried forward, so no task sees more than a slice's worth of rows.
     """
-    across = Window.partitionBy(*by).orderBy(SLICE)
-    earlier = (Window.unboundedPreceding, -1)
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
     totals = sliced.groupBy(*by, SLICE).agg(*[F.sum(value).alias(name) for name, value in values.items()])
-    carried = totals.select(
-        *by,
-        SLICE,
-        *[F.sum(name).over(across.rowsBetween(*earlier)).alias(f"{name}_before") for name in values],
-        *[F.sum(name).over(across.rowsBetween(*everything)).alias(f"{name}_all") for name in values],
-    )
-    within = Window.partitionBy(*by, SLICE).orderBy(*order).rowsBetween(*earlier)
+    carried = _carry_per_group(sliced, totals, by) if by else _carry_overall(sliced, totals)
+    within = Window.partitionBy(*by, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     before = {
         f"{name}_before": or_zero(f"{name}_before") + or_zero(F.sum(value).over(within))
         for name, value in values.items()
     }
-    return null_safe_join(sliced, carried, [*by, SLICE]).withColumns(before)
+    return carried.withColumns(before)
 
 
 def quantiles(
@@ -101,3 +91,22 @@ def quantiles(
         or_zero(F.sum("_rows")).alias("n"),
         F.expr(f"array({', '.join(map(interpolated, shares))})").alias("quantiles"),
     )
+
+
+def _carry_overall(sliced: DataFrame, totals: DataFrame) -> DataFrame:
+    """Give each row the totals of the earlier slices and of all. They are one row per partition, so are collected."""
+    per_slice, carried = {row[SLICE]: row for row in totals.collect()}, {}
+    for name, kind in totals.drop(SLICE).dtypes:
+        amounts = [per_slice[at][name] or 0 if at in per_slice else 0 for at in range(max(per_slice, default=0) + 1)]
+        *earlier, overall = accumulate(amounts, initial=0)
+        carried |= {f"{name}_before": array_of(earlier, kind)[F.col(SLICE)], f"{name}_all": F.lit(overall).cast(kind)}
+    return sliced.withColumns(carried)
+
+
+def _carry_per_group(sliced: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same within groups, of which there may be any number."""
+    everything = Window.partitionBy(*by)
+    frames = {"before": everything.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1), "all": everything}
+    names = totals.drop(*by, SLICE).columns
+    sums = [F.sum(name).over(frame).alias(f"{name}_{extent}") for name in names for extent, frame in frames.items()]
+    return null_safe_join(sliced, totals.select(*by, SLICE, *sums), [*by, SLICE])

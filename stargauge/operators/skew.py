@@ -9,9 +9,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from stargauge.session import shuffle_partitions
 
+SALT = "_salt"
+
 # Key frequencies are estimated from this share of the rows. They steer partitioning and never a result.
 _PROBED_SHARE = 0.01
 _MIN_PROBED_ROWS = 5
@@ -38,19 +41,19 @@ class Salting:
         ]
         return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1")
 
-    @property
-    def salt(self) -> Column:
-        """The piece that a row belongs to.
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Add each row's piece as ``SALT``.
 
-        It follows the row's input partition. Unlike a hash of the row, that also spreads exact copies, and
-        unlike a random number it is the same when a lost task runs again.
+        It follows from the row's first other integer column and from its input partition, which spreads even exact
+        copies. Unlike a random number, it is the same when a lost task runs again.
         """
-        return F.pmod(F.spark_partition_id(), self.pieces)
+        integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+        spare = [name for name in integers if name not in self.key_types][:1]
+        return rows.withColumn(SALT, F.pmod(F.spark_partition_id() + F.hash(F.lit(0), *spare) % 2**30, self.pieces))
 
-    @property
-    def every_salt(self) -> Column:
-        """A generator that repeats a row of the other side of a join once for each piece of its key."""
-        return F.explode(F.sequence(F.lit(0), self.pieces - 1))
+    def replicated(self, table: DataFrame) -> DataFrame:
+        """Repeat each row of the other side of a join once for every ``SALT`` of its key."""
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.pieces - 1)))
 
 
 class HotKeys:
@@ -73,7 +76,7 @@ class HotKeys:
 def cluster_by(rows: DataFrame, key: str, hot_keys: HotKeys | None = None) -> DataFrame:
     """Put the rows of each value of ``key`` side by side in one partition, or in several if the value is hot."""
     salting = (hot_keys or HotKeys(rows)).salting([key])
-    return rows.withColumn("_salt", salting.salt).repartition(key, "_salt").drop("_salt").sortWithinPartitions(key)
+    return salting.salted(rows).repartition(key, SALT).drop(SALT).sortWithinPartitions(key)
 
 
 def find_salting(rows: DataFrame, keys: Sequence[str], partitions: int, n_rows: int = 0) -> Salting:

@@ -42,7 +42,7 @@ class StagedRun:
     def stage(self, names: Sequence[str], build: Callable[[], Mapping[str, DataFrame]]) -> list[DataFrame]:
         """The named tables as stored. ``build`` is called only if some of them are still to be written."""
         missing = [name for name in names if not self.finished(name)]
-        log.info("Stage %s: %s to write", ", ".join(names), ", ".join(missing) or "nothing")
+        log.info("%s %s", "Writing" if missing else "Reusing", ", ".join(missing or names))
         if missing:
             built = build()
             store_tables({name: built[name] for name in missing}, self.output_dir, fingerprint=self.fingerprint)
