@@ -27,6 +27,8 @@ def build_session(app_name: str = "stargauge") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Observed counts arrive as listener events, which a large job must not crowd out.
+        .config("spark.scheduler.listenerbus.eventqueue.capacity", "200000")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

@@ -89,13 +89,15 @@ def test_cosine_search_is_exact_with_copies_and_zero_vectors(any_spark):
 def test_item_vectors_solve_their_ridge_regressions(strained_spark, awkward_dir):
     model = fit_factor_model(read_table(strained_spark, awkward_dir, "ratings"), rank=3, iterations=1)
     users, items = tables_of(model)
-    rows = defaultdict(list)
+    pairs, rows = defaultdict(list), defaultdict(list)
     for row in brute_force.load(awkward_dir):
-        (user_bias, taste), (item_bias, _) = users[row.user], items[row.item]
-        rows[row.item].append([*taste, row.rating - model.biases.mu - user_bias - item_bias])
+        pairs[row.user, row.item].append(row.rating)
+    for (user, item), ratings in pairs.items():
+        (user_bias, taste), (item_bias, _) = users[user], items[item]
+        rows[item].append([*taste, np.mean(ratings) - model.biases.mu - user_bias - item_bias])
     for item, (_, vector) in items.items():
         design, residuals = np.array(rows[item])[:, :-1], np.array(rows[item])[:, -1]
-        expected = np.linalg.solve(design.T @ design + 0.1 * len(design) * np.eye(3), design.T @ residuals)
+        expected = np.linalg.solve(design.T @ design + 0.1 * (len(design) + 10) * np.eye(3), design.T @ residuals)
         assert vector == pytest.approx(expected, abs=1e-9)
 
 
