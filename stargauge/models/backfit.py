@@ -8,7 +8,6 @@ joint minimum.
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -31,28 +30,39 @@ class Backfitter:
     """Training rows, laid out once for any number of rounds. ``years`` has each item's ``release_year``."""
 
     def __init__(self, rows: DataFrame, years: DataFrame, lam: float = DEFAULT_LAM):
-        self.years, self.lam = Lookup.stored(years, ITEM.key), lam
+        self.years = Lookup.computed(years, ITEM.key)
         # Ratings with equal keys are summed once, and each user's sums are put side by side.
-        alike = labelled(rows).groupBy(USER.key, ITEM.key, WEEK.key).agg(
-            *[F.expr(f"sum({value}) AS {name}") for name, value in _MOMENTS.items()]
-        )
+        moments = [F.expr(f"sum({value}) AS {name}") for name, value in _MOMENTS.items()]
+        alike = labelled(rows).groupBy(USER.key, ITEM.key, WEEK.key).agg(*moments)
         hot_keys = HotKeys(rows)
         laid_out = cluster_by(attach(alike, self.years, hot_keys=hot_keys), USER.key, hot_keys)
         self.sums, overall = materialize_with(laid_out, spool, n=or_zero(F.sum("n")), mu=F.expr("sum(total) / sum(n)"))
         self._hot_keys = HotKeys(self.sums)
         self._mean_only = BiasModel(rows.sparkSession, overall["mu"], overall["n"], lam, {})
+        self.is_empty = overall["n"] == 0
 
     def step(self, model: BiasModel | None) -> BiasModel:
         """The model after one more round. The first round, from no model, is the ordinary fit."""
         return (model or self._mean_only).refit(self.sums, FOUR_TERMS, self._hot_keys)
 
-    def rebalance(self, model: BiasModel) -> BiasModel:
+    def fast_step(self, model: BiasModel, tolerance: float) -> tuple[BiasModel, bool]:
+        """A round from a better start, and whether every effect is then within ``tolerance`` of its best value."""
+        start = self._rebalanced(model)
+        model = self.step(start)
+        # An effect was at its best when it was fitted, and later terms disturb it by no more than they move.
+        # That settles all but the item effects, which take a pass to check.
+        if _greatest_move(start, model, YEAR) + _greatest_move(start, model, WEEK) >= tolerance:
+            return model, False
+        return model, _greatest_move(model, model.refit(self.sums, [ITEM], self._hot_keys), ITEM) < tolerance
+
+    def _rebalanced(self, model: BiasModel) -> BiasModel:
         """Move effect from term to term in the ways that change no prediction, to where it is penalised least.
 
         A year can take over what all its movies share, and any term can hand a constant to another. Plain rounds
-        creep along these directions, and take dozens of passes over the log for what this does in none.
+        creep along these directions, and take dozens of passes over the log for what this does in none. The item
+        effects are not adjusted, since a round begins by replacing them.
         """
-        items = attach(model.effects[ITEM].frame, self.years)
+        items = attach(model.effects[ITEM].frame, self.years, skewed=False)
         per_year = items.groupBy(YEAR.key).agg(F.count("*").alias("movies"), F.sum("effect").alias("shared"))
         years = Lookup.collected(
             null_safe_join(model.effects[YEAR].frame, per_year, [YEAR.key]).selectExpr(
@@ -68,17 +78,10 @@ class Backfitter:
         common = sum(total / count for _, total, count in sums) / sum(1 / count for *_, count in sums)
         level = {name: (common - total) / count for name, total, count in sums}
 
-        to_year = F.col("taken") + F.col("share") * level[YEAR.name]
-        shifts = {
-            ITEM: (attach(items, years.select("taken", "share")), level[YEAR.name] - to_year),
-            USER: (model.effects[USER].frame, level[USER.name]),
-            YEAR: (years.frame, to_year),
-            WEEK: (model.effects[WEEK].frame, level[WEEK.name]),
-        }
-        effects = {
-            term: replace(model.effects[term], frame=frame).select("n", (F.col("effect") + shift).alias("effect"))
-            for term, (frame, shift) in shifts.items()
-        }
+        moved = F.col("effect") + F.col("taken") + F.col("share") * level[YEAR.name]
+        effects = {**model.effects, YEAR: years.select("n", moved.alias("effect"))}
+        for term in (USER, WEEK):
+            effects[term] = effects[term].select("n", (F.col("effect") + level[term.name]).alias("effect"))
         return replace(model, effects=effects)
 
 
@@ -123,29 +126,15 @@ def fit_jointly(
         return model
 
     fitter = Backfitter(rows, years, lam)
-    for _ in range(max_rounds):
-        start = fitter.rebalance(model) if model else None
-        model = fitter.step(start)
-        drift = _drift(start, model) if start else math.inf
-        converged = drift < tolerance or model.n == 0
-        log.info("No effect is further than %.6f from its best value", drift)
+    for number in range(1, max_rounds + 1):
+        model, converged = fitter.fast_step(model, tolerance) if model else (fitter.step(None), fitter.is_empty)
+        log.info("Round %d: the effects %s", number, "have settled" if converged else "are still moving")
         model.save(path, fingerprint=fingerprint, converged=converged)
         if converged:
             return model
     raise RuntimeError(f"The effects have not settled after {max_rounds} rounds; run again to continue from {path}.")
 
 
-def _drift(before: BiasModel, after: BiasModel) -> float:
-    """A bound on how far any effect is from its best value after a round.
-
-    Each effect was at its best when it was fitted. Only the terms fitted after it can have disturbed that, and
-    each by no more than its own greatest move.
-    """
-    later = FOUR_TERMS[1:]
-    both = after.to_frame().unionByName(before.to_frame().withColumn("effect", -F.col("effect")))
-    moves = (
-        both.where(F.col("term").isin(*[term.name for term in later]))
-        .groupBy("term", *[term.key for term in later])
-        .agg(F.abs(F.sum("effect")).alias("move"))
-    )
-    return sum(move for _, move in moves.groupBy("term").agg(F.max("move")).collect())
+def _greatest_move(before: BiasModel, after: BiasModel, term: Term) -> float:
+    old = before.effects[term].select(F.col("effect").alias("old"))
+    return attach(after.effects[term].frame, old, skewed=False).selectExpr("max(abs(effect - old))").first()[0]

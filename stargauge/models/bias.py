@@ -18,9 +18,9 @@ from stargauge.functions.numeric import add_up, double, is_finite, or_zero
 from stargauge.models.terms import FOUR_TERMS, Term
 from stargauge.operators.joins import append_results, stack
 from stargauge.operators.lookup import Lookup, attach, size_in_bytes
-from stargauge.operators.materialize import materialize, materialize_with
+from stargauge.operators.materialize import materialize_with
 from stargauge.operators.skew import HotKeys
-from stargauge.session import run_concurrently
+from stargauge.session import run_concurrently, task_rows
 from stargauge.sources.store import Table
 from stargauge.sources.tables import local_frame
 
@@ -218,24 +218,31 @@ def _fit_terms(
     """Fit each term in turn to ``_residual``, a sum over ``_n`` ratings, less the latest effects of the others."""
     effects = dict(start)
 
-    def without(sums: DataFrame, others: Sequence[Term], hot: HotKeys | None) -> DataFrame:
-        fitted = [term for term in others if term in effects]
+    def without(sums: DataFrame, fitted: Sequence[Term], hot: HotKeys | None) -> DataFrame:
+        if not fitted:
+            return sums
         attached = attach(sums, *[_named(term, effects[term]) for term in fitted], hot_keys=hot)
-        explained = F.col("_n") * add_up(F.col(term.effect) for term in fitted)
-        return attached.withColumn("_residual", F.col("_residual") - explained)
+        explained = " + ".join(f"`{term.effect}`" for term in fitted)
+        return attached.withColumn("_residual", F.expr(f"_residual - _n * ({explained})"))
 
     for together in _passes(terms):
-        sums = without(rows, [term for term in terms if term not in together], hot_keys)
+        sums = without(rows, [term for term in effects if term not in together], hot_keys)
         if len(together) > 1:
-            cells = sums.groupBy(*[term.key for term in together])
-            sums = materialize(cells.agg(F.sum("_n").alias("_n"), F.sum("_residual").alias("_residual")))
+            sums = _cells(sums, together)
         for term in together:
-            remaining = without(sums, [other for other in together if other != term], None)
+            remaining = without(sums, [other for other in together if other != term and other in effects], None)
             keep = Lookup.collected if term.coarse else Lookup.computed
             effects[term] = keep(fit_effect(remaining, term.key, F.col("_residual"), lam, "_n"), term.key)
     return effects
 
 
+def _cells(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
+    """Sum the rows per combination of the terms' keys. A few such cells are then handled without shuffles."""
+    sums = [F.sum(name).alias(name) for name in ("_n", "_residual")]
+    cells, measured = materialize_with(rows.groupBy(*[term.key for term in terms]).agg(*sums), n=F.count("*"))
+    return cells.coalesce(1) if measured["n"] <= task_rows(rows.sparkSession) else cells
+
+
 def _passes(terms: Sequence[Term]) -> Iterator[list[Term]]:
     """Group the terms by the pass over the ratings that fits them."""
     for coarse, run in groupby(terms, key=lambda term: term.coarse):

@@ -66,12 +66,12 @@ def rating_study(
     """
     run = StagedRun(spark, output_folder(spark, output_dir, "rating_study"), [ratings_path, movies_path], seed=seed)
     ratings, *_ = run.stage(ARCHIVE_TABLES, lambda: load_archive(spark, ratings_path, movies_path))
-    dev, validation = run.stage(["dev", "validation"], lambda: holdout_split(ratings, seed=seed))
+    dev, validation = run.stage(["dev", "validation"], lambda: _featured_holdout(ratings, seed))
     check_adds_up([run.table("dev"), run.table("validation")], run.table("ratings").count())
     # With the same seed, the second draw would take just the rows that the first one narrowly missed.
-    train, test = run.stage(["train", "test"], lambda: train_test_split(dev.drop("band", "drawn"), seed=seed + 1))
+    inner = dev.drop("band", "drawn", "rated_at")
+    train, test = run.stage(["train", "test"], lambda: train_test_split(inner, seed=seed + 1))
 
-    dev, validation, train, test = map(with_features, (dev, validation, train, test))
     run.independent_stages(dev, SUMMARIES | CHARTS if charts else SUMMARIES)
     lam = _tune(run, train, test)["lam"]
     model = _refit(run, lambda: fit_bias_model(dev, lam=lam))
@@ -94,6 +94,10 @@ def tune_refit_validate(spark: SparkSession, data_dir: str, output_dir: str | No
     return score.select("lam", double(chosen["rmse"]).alias("test_rmse"), "mu", "n", "rmse")
 
 
+def _featured_holdout(ratings: DataFrame, seed: int) -> dict[str, DataFrame]:
+    return {name: with_features(rows) for name, rows in holdout_split(ratings, seed=seed).items()}
+
+
 def _titles(dev: DataFrame) -> DataFrame:
     return activity(dev, "item_id", "title", "release_year")
 
