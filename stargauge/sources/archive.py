@@ -20,9 +20,10 @@ SEPARATOR = "::"
 MOVIE_COLUMNS = ("item_id", "title", "genres")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """The ``line``s of a text file, folder or glob, compressed or not, each with its ``file``."""
-    return spark.read.schema("line STRING").text(path).select(F.col("_metadata.file_path").alias("file"), "line")
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema("line STRING").text(path).select(F.col("_metadata.file_path").alias("file"), "line")
 
 
 def apply_schema(df: DataFrame, fields: Column, schema: str) -> DataFrame:

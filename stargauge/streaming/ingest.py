@@ -12,10 +12,14 @@ from stargauge.streaming.runner import is_behind, start_query
 
 
 def start_ingest(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Append well-formed lines to the table ``ratings``, and the others with a reason to ``quarantine``."""
+    """Append well-formed lines to the table ``ratings``, and the others with a reason to ``quarantine``.
+
+    ``lines`` has the ``line`` and one more column that says where it came from, such as its number or its file.
+    """
+    (origin,) = lines.drop("line").columns
 
     def handle(parsed: DataFrame, batch_id: int) -> None:
-        parts = {"ratings": accepted(parsed, "line_no", *RATING_COLUMNS), "quarantine": rejected(parsed, "line_no")}
+        parts = {"ratings": accepted(parsed, origin, *RATING_COLUMNS), "quarantine": rejected(parsed, origin)}
         for name, rows in parts.items():
             table = Table(lines.sparkSession, f"{output_dir}/{name}")
             if is_behind(table, batch_id):

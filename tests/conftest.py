@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 from pyspark.sql import SparkSession
@@ -56,6 +58,57 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(), files=3)
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in awkward_tables()})
+
+
+SHARED_FIXTURES = {"spark", "strained_spark", "sample_dir", "awkward_dir", "empty_dir"}
+OUTCOME = pytest.StashKey[Future]()
+
+
+def parameters_of(item):
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def is_independent(item):
+    """Whether a test needs nothing but shared fixtures, its parameters and a folder of its own."""
+    return set(signature(item.obj).parameters) <= {*SHARED_FIXTURES, *parameters_of(item), "tmp_path"}
+
+
+def pytest_collection_modifyitems(items):
+    """Tests that patch or capture anything wait until the independent ones are over."""
+    items.sort(key=lambda item: not is_independent(item))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request, tmp_path_factory):
+    """Run the independent tests side by side. On tables this small the time goes into planning, on one core each."""
+
+    def argument(item, name):
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        if name in SHARED_FIXTURES or name in ("any_spark", "any_dir"):
+            return request.getfixturevalue(parameters_of(item).get(name, name))
+        return parameters_of(item)[name]
+
+    pool = ThreadPoolExecutor(min(8, os.cpu_count()))
+    for item in filter(is_independent, request.session.items):
+        if OUTCOME not in item.stash:
+            arguments = {name: argument(item, name) for name in signature(item.obj).parameters}
+            item.stash[OUTCOME] = pool.submit(item.obj, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that had a head start, instead of running it again."""
+    if OUTCOME in pyfuncitem.stash:
+        pyfuncitem.stash[OUTCOME].result()
+        return True
+    return None

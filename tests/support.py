@@ -1,10 +1,8 @@
 """Writing small tables, running SQL over them and comparing results."""
 
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -78,9 +76,7 @@ def assert_same_rows(actual, expected):
 
 def plan_of(df):
     """The physical plan as text."""
-    with redirect_stdout(StringIO()) as text:
-        df.explain()
-    return text.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 class Interrupted(Exception):
@@ -88,19 +84,28 @@ class Interrupted(Exception):
 
 
 @contextmanager
-def interrupt_commit(table_name, after=0, committed=False):
+def interrupt_commit(table_path, after=0, committed=False):
     """Make the job inside stop at a commit of a table, skipping ``after`` of them: just before it, or just after."""
-    publish, commits = Folder.publish_text, count()
+    commits = count()
 
     def publish_or_stop(folder, name, text):
-        stop = folder.path.endswith(f"/{table_name}") and next(commits) >= after
+        stop = next(commits) >= after
         if committed or not stop:
-            publish(folder, name, text)
+            _publish(folder, name, text)
         if stop:
             raise Interrupted("Interrupted")
 
-    with patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(Exception, match="Interrupted"):
-        yield
+    _publishers[str(table_path)] = publish_or_stop
+    try:
+        with pytest.raises(Exception, match="Interrupted"):
+            yield
+    finally:
+        del _publishers[str(table_path)]
+
+
+# Tests run side by side, so interruptions are looked up by table.
+_publish, _publishers = Folder.publish_text, {}
+Folder.publish_text = lambda folder, name, text: _publishers.get(folder.path, _publish)(folder, name, text)
 
 
 def _close(got, wanted, tolerance):

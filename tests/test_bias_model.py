@@ -105,7 +105,7 @@ def test_bad_parameters_are_refused(train, holdout):
 def test_a_stored_model_survives_an_interrupted_replacement(spark, train, holdout, tmp_path, terms):
     path, model = str(tmp_path / "model"), fit_bias_model(train, terms, 1.0)
     model.save(path)
-    with interrupt_commit("model"):
+    with interrupt_commit(tmp_path / "model"):
         fit_bias_model(holdout, [ITEM]).save(path)
     loaded = BiasModel.load(spark, path)
     assert (loaded.mu, loaded.n, loaded.lam, loaded.terms) == (3, 6, 1, terms)
@@ -120,7 +120,7 @@ def test_backfit_rounds_match_plain_loops(spark, awkward_dir):
 
 
 def test_an_interrupted_joint_fit_resumes_and_reaches_the_ridge_solution(spark, awkward_dir, tmp_path):
-    with interrupt_commit("model", after=2):
+    with interrupt_commit(tmp_path / "model", after=2):
         effects.converged_effects(spark, awkward_dir, str(tmp_path))
     assert not model_table(spark, str(tmp_path / "model")).properties["converged"]
     result = rows_of(effects.converged_effects(spark, awkward_dir, str(tmp_path)))

@@ -1,10 +1,16 @@
-"""The command line and the ``pyspark.ml`` stage."""
+"""The command line, the ``pyspark.ml`` stage and what executors need."""
+
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 
 from stargauge import cli
 from stargauge.models.estimator import BiasEstimator
+from stargauge.models.sweep_task import SweepTask
+from stargauge.operators.neighbours_task import Boxes, search_block
 from stargauge.sources.tables import local_frame
 from tests import brute_force
 from tests.support import assert_rows
@@ -44,3 +50,8 @@ def test_the_estimator_works_in_a_saved_pipeline(spark, tmp_path):
     assert_rows(predicted, [("a", None, 2.0, 2.5), ("c", None, None, 3.0)])
     with pytest.raises(ValueError, match="onMissing"):
         plain.fit(train, {plain.onMissing: "skip"})
+
+
+def test_task_code_loads_where_the_package_is_not_installed():
+    load = "import pickle, sys; sys.modules['stargauge'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps([SweepTask, Boxes, search_block]), check=True)

@@ -18,7 +18,7 @@ from tests.support import assert_rows, assert_same_rows, interrupt_commit, rows_
 )
 def test_the_feed_is_merged_once_and_without_the_log(spark, awkward_dir, tmp_path, job, table, sql):
     feed, output = awkward_tables()["rating_feed"], str(tmp_path / "out")
-    with interrupt_commit(table, after=1):
+    with interrupt_commit(f"{output}/{table}", after=1):
         job(spark, awkward_dir, output)
 
     job(spark, write_tables(tmp_path / "feed_only", {"rating_feed": feed[::2]}), output)

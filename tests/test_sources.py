@@ -51,12 +51,12 @@ def test_replace_leaves_earlier_readers_alone(table, frame):
 
 
 def test_an_interrupted_write_changes_nothing(table, frame):
-    with interrupt_commit("things"):
+    with interrupt_commit(table.path):
         table.replace(frame((0, "lost")))
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(frame((1, "a")))
-    with interrupt_commit("things"):
+    with interrupt_commit(table.path):
         table.upsert(frame((1, "lost")), ["id"])
     assert_rows(table.append(frame((2, "b"))).read(), [(1, "a"), (2, "b")])
 

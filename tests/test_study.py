@@ -70,7 +70,7 @@ def test_a_split_that_loses_rows_is_reported(spark, tmp_path):
 
 
 def test_the_study_resumes_and_follows_from_its_stored_sets(spark, archive, awkward_dir, tmp_path):
-    with interrupt_commit("test"):
+    with interrupt_commit(tmp_path / "test"):
         study.rating_study(spark, *archive, str(tmp_path))
     result = study.rating_study(spark, *archive, str(tmp_path), charts=True)
     assert not list(tmp_path.rglob("_commit-00000002.json"))
@@ -96,7 +96,7 @@ def test_a_study_whose_test_weeks_are_unseen_chooses_nothing(spark, tmp_path):
 
 
 def test_tune_refit_validate_resumes_and_follows_from_its_stored_sets(spark, awkward_dir, tmp_path):
-    with interrupt_commit("model"):
+    with interrupt_commit(tmp_path / "model"):
         study.tune_refit_validate(spark, awkward_dir, str(tmp_path))
     result = study.tune_refit_validate(spark, awkward_dir, str(tmp_path))
     assert not list(tmp_path.rglob("_commit-00000002.json"))
