@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -95,10 +96,10 @@ def quantiles(
 
 def _carry_overall(sliced: DataFrame, totals: DataFrame) -> DataFrame:
     """Give each row the totals of the earlier slices and of all. They are one row per partition, so are collected."""
-    per_slice, carried = {row[SLICE]: row for row in totals.collect()}, {}
+    slices, carried = totals.collect(), {}
     for name, kind in totals.drop(SLICE).dtypes:
-        amounts = [per_slice[at][name] or 0 if at in per_slice else 0 for at in range(max(per_slice, default=0) + 1)]
-        *earlier, overall = accumulate(amounts, initial=0)
+        amounts = Counter({row[SLICE]: row[name] or 0 for row in slices})
+        *earlier, overall = accumulate((amounts[at] for at in range(max(amounts, default=0) + 1)), initial=0)
         carried |= {f"{name}_before": array_of(earlier, kind)[F.col(SLICE)], f"{name}_all": F.lit(overall).cast(kind)}
     return sliced.withColumns(carried)
 

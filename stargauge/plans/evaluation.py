@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.functions.numeric import add_up, double
+from stargauge.functions.numeric import double
 from stargauge.models import evaluation, tuning
 from stargauge.models.backfit import Backfitter, errors_by_round
 from stargauge.models.bias import DEFAULT_LAM, labelled, predict_with_each
@@ -61,7 +63,7 @@ def rmse_confidence_interval(spark: SparkSession, data_dir: str, lam: float = DE
     distinct, most = tally(data.table("probe_ratings"))
     scored = with_tickets(measurable(model.predict(distinct)), most, RATING_COLUMNS, seed, "ticket")
     parts = [double(model.mu), *(F.col(term.effect) for term in ITEM_USER)]
-    predictions = {n_effects: add_up(parts[: n_effects + 1]) for n_effects in range(len(parts))}
+    predictions = list(accumulate(parts))
     return evaluation.bootstrap_rmse(scored, predictions, "ticket").withColumnRenamed("model", "n_effects")
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -60,12 +62,15 @@ def shared_dir(spark: SparkSession) -> str:
     A cluster has to name it in ``spark.checkpoint.dir``. Only a local session falls back to a temporary one.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder is None:
+    folder, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if not folder:
+        if in_use:
+            return posixpath.dirname(in_use)
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="stargauge-")
-    if context.getCheckpointDir() is None:
+    # Spark checkpoints to a subfolder of the setting as it was at start-up, so it misses a later change.
+    if not in_use or not posixpath.dirname(in_use).endswith(posixpath.normpath(urlparse(folder).path)):
         context.setCheckpointDir(folder)
     return folder
 

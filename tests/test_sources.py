@@ -119,3 +119,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_dir(cluster)
+
+
+@pytest.mark.parametrize(("setting", "changes"), [("hdfs://main/scratch/", 0), ("/scratch", 0), ("/other", 1)])
+def test_checkpoints_follow_the_setting(setting, changes):
+    cluster = Mock(**{"conf.get.return_value": setting})
+    cluster.sparkContext.getCheckpointDir.return_value = "hdfs://main/scratch/0123"
+    assert shared_dir(cluster) == setting
+    assert cluster.sparkContext.setCheckpointDir.call_count == changes
