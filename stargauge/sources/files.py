@@ -17,6 +17,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern below the folder."""
         return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or ()]
@@ -45,6 +50,13 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"Could not create {self.path}/{name}; is another writer at work?")
 
+    def create_empty(self) -> str:
+        """Create the folder, which must hold nothing yet, and return its :attr:`uri`."""
+        if self.last_name("*"):
+            raise FileExistsError(f"{self.path} is not empty.")
+        self._fs.mkdirs(self._root)
+        return self.uri
+
     def new_scratch_folder(self) -> str:
         """Create a uniquely named subfolder, which Hadoop removes again when the application ends."""
         name = f"stargauge-scratch-{uuid.uuid4().hex}"

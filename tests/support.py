@@ -41,10 +41,8 @@ def write_tables(folder, tables, files=1):
 def run_sql(sql, folder):
     """Run DuckDB SQL with the tables of a folder as views."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
-        for name in COLUMNS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql))
 
 
