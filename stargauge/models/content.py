@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.text import genre_list, release_year
+from stargauge.operators.linear import solve
 from stargauge.operators.lookup import Lookup, attach
-from stargauge.operators.materialize import materialize_with
-from stargauge.sources.tables import local_frame
+from stargauge.operators.materialize import materialize
+from stargauge.operators.ordering import with_position
 
 INTERCEPT = "intercept"
 
-# A catalogue has some dozens of genres and decades. More than this many means that the column is not genres.
-MAX_FEATURES = 1_000_000
-# Up to this many features Spark solves the normal equations, and beyond it iterates.
-_MAX_DIRECT_FEATURES = 4096
-
 
 def with_item_features(items: DataFrame) -> DataFrame:
     """Add ``features``: the intercept, the release decade, which may be ``unknown``, and each genre."""
@@ -33,31 +27,23 @@ def fit_feature_weights(items: DataFrame, label: str, penalty: float = 5.0) -> D
 
     Items without a label are left out, and the intercept is not penalised. Without any label there are no rows.
     """
-    train, seen = materialize_with(
-        items.select("features", label).dropna(),
-        n=F.count("*"),
-        mean=F.avg(label),
-        direct_scale=F.stddev_pop(label),
-        iterative_scale=F.stddev_samp(label),
-    )
-    weights = {INTERCEPT: seen["mean"]} if seen["n"] else {}
-    features = _informative_features(train, seen["n"])
-    if features and seen["direct_scale"]:
-        # Spark averages the squared error and divides the penalty by the label's spread. Undo both.
-        direct = len(features) <= _MAX_DIRECT_FEATURES
-        regression = LinearRegression(
-            featuresCol="indicators",
-            labelCol=label,
-            regParam=penalty * seen["direct_scale" if direct else "iterative_scale"] / seen["n"],
-            standardization=False,
-            solver="normal" if direct else "l-bfgs",
-            tol=1e-15,
-            maxIter=1000,
-        )
-        encoder = CountVectorizerModel.from_vocabulary(features, "features", "indicators", binary=True)
-        model = regression.fit(encoder.transform(train))
-        weights = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
-    return local_frame(items.sparkSession, weights.items(), "feature STRING, weight DOUBLE")
+    if penalty <= 0:
+        raise ValueError(f"penalty must be positive, not {penalty}.")
+    # Items with the same features enter the normal equations as one.
+    alike = items.select("features", label).dropna().groupBy("features")
+    uses = alike.agg(F.count("*").alias("n"), F.sum(label).alias("total")).withColumn("feature", F.explode("features"))
+    pairs = uses.withColumn("other", F.explode("features")).groupBy("feature", "other")
+    pairs = materialize(pairs.agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+
+    # Frequent features interact most, and the solver is quickest if they are neighbours.
+    features = with_position(pairs.where("feature = other"), [F.desc("n"), "feature"])
+    features = features.selectExpr("feature", "position - 1 AS row", "total AS value")
+    rows = Lookup.stored(features.drop("value"), "feature")
+    columns = Lookup(rows.frame.toDF("other", "column"), ("other",), rows.n_bytes)
+    is_penalised = (F.col("feature") == F.col("other")) & (F.col("feature") != INTERCEPT)
+    entry = (F.col("n") + F.when(is_penalised, float(penalty)).otherwise(0.0)).alias("entry")
+    weights = solve(attach(pairs, rows, columns).select("row", "column", entry), features.select("row", "value"))
+    return weights.toDF("row", "weight").join(rows.frame, "row").select("feature", "weight")
 
 
 def estimate_from_features(items: DataFrame, weights: DataFrame) -> DataFrame:
@@ -65,12 +51,3 @@ def estimate_from_features(items: DataFrame, weights: DataFrame) -> DataFrame:
     kept = [name for name in items.columns if name != "features"]
     weighted = attach(items.select(*kept, F.explode("features").alias("feature")), Lookup.stored(weights, "feature"))
     return weighted.groupBy(*kept).agg(F.sum("weight").alias("estimate"))
-
-
-def _informative_features(train: DataFrame, n_items: int) -> list[str]:
-    """The features that some items lack. One that all have only repeats the intercept, and weighs nothing."""
-    counts = train.select(F.explode("features").alias("feature")).groupBy("feature").count()
-    features = counts.where(F.col("count") < n_items).take(MAX_FEATURES + 1)
-    if len(features) > MAX_FEATURES:
-        raise ValueError(f"The catalogue has more than {MAX_FEATURES} distinct genres.")
-    return sorted(row["feature"] for row in features)

@@ -1,3 +1,4 @@
+import os
 from collections import defaultdict
 from itertools import product
 
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from stargauge.models import content
 from stargauge.models.factors import FactorModel, fit_factor_model
 from stargauge.models.terms import ITEM, USER
-from stargauge.operators.neighbours import most_similar, top_inner_products
+from stargauge.operators.linear import solve
+from stargauge.operators.neighbours import in_groups, most_similar, top_inner_products
 from stargauge.operators.recommend import top_unseen
 from stargauge.plans import recommendations
+from stargauge.session import TASK_ROWS
 from stargauge.sources.store import Table
 from stargauge.sources.tables import local_frame, read_table
 from tests import brute_force
@@ -86,6 +89,38 @@ def test_cosine_search_is_exact_with_copies_and_zero_vectors(any_spark):
     assert_best_scores(most_similar(vector_frame(any_spark, vectors), 5), cosines, 5)
 
 
+@pytest.mark.parametrize("rows_per_task", [7, 60, 100_000])
+def test_ties_go_to_the_smaller_id_however_the_search_is_cut(spark, rows_per_task):
+    spark = spark.newSession()
+    spark.conf.set(TASK_ROWS, str(rows_per_task))
+    rng = np.random.default_rng(5)
+    # Small whole numbers, and queries whose lengths are powers of two, make many scores exactly equal.
+    queries = np.concatenate([rng.choice([-1.0, 1.0], (20, 4)), np.eye(4), -2 * np.eye(4), np.zeros((2, 4))])
+    targets, barred = rng.integers(-1, 2, (700, 4)).astype(float), rng.random((30, 700)) < 0.2
+    pairs = local_frame(spark, np.argwhere(barred).tolist(), "query BIGINT, target BIGINT")
+    expected = [
+        (query, at, target, scores[target])
+        for query, scores in enumerate(np.where(barred, -np.inf, queries @ targets.T))
+        for at, target in enumerate(np.argsort(-scores, kind="stable")[:12], 1)
+    ]
+    assert_rows(top_inner_products(vector_frame(spark, queries), vector_frame(spark, targets), 12, pairs), expected)
+
+
+def test_queries_are_spread_evenly_over_the_cores(spark):
+    vectors, cores = np.random.default_rng(7).normal(size=(9000, 4)), spark.sparkContext.defaultParallelism
+    vectors[::3] = vectors[0]
+    sizes = dict(in_groups(vector_frame(spark, vectors).toDF("query", "vector"), 4).groupBy("group").count().collect())
+    assert sorted(sizes) == list(range(cores)) and max(sizes.values()) == -(-9000 // cores)
+
+
+def test_well_rated_movies_get_much_the_same_neighbours_under_another_seed(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    well_rated = read_table(spark, folder, "ratings").groupBy("item_id").count().where("count >= 50")
+    lists = [recommendations.similar_items(spark, folder, seed=seed).join(well_rated, "item_id") for seed in (1, 2)]
+    first, second = (set(rows_of(pairs.select("item_id", "similar_id"))) for pairs in lists)
+    assert len(first & second) >= 0.8 * len(first)
+
+
 def test_item_vectors_solve_their_ridge_regressions(strained_spark, awkward_dir):
     model = fit_factor_model(read_table(strained_spark, awkward_dir, "ratings"), rank=3, iterations=1)
     users, items = tables_of(model)
@@ -143,9 +178,7 @@ def test_similar_items_recover_two_camps_of_taste(spark, tmp_path):
         assert 88 in (row.item_id, row.similar_id) or row.item_id % 2 == row.similar_id % 2
 
 
-@pytest.mark.parametrize(("direct_limit", "tolerance"), [(4096, 1e-9), (0, 1e-6)], ids=["direct", "iterative"])
-def test_cold_item_estimates_match_ridge_regression(spark, awkward_dir, monkeypatch, direct_limit, tolerance):
-    monkeypatch.setattr(content, "_MAX_DIRECT_FEATURES", direct_limit)
+def test_cold_item_estimates_match_ridge_regression(any_spark, awkward_dir):
     sql = "SELECT movies.*, count(rating), avg(rating) FROM movies LEFT JOIN ratings USING (item_id) GROUP BY ALL"
     items = rows_of(run_sql(sql, awkward_dir))
 
@@ -160,7 +193,28 @@ def test_cold_item_estimates_match_ridge_regression(spark, awkward_dir, monkeypa
     penalty = np.diag([0] + [5] * len(names))
     weights = np.linalg.solve(design[rated].T @ design[rated] + penalty, design[rated].T @ means)
     expected = [(item, n, estimate) for (item, _, _, n, _), estimate in zip(items, design @ weights)]
-    assert_rows(recommendations.cold_item_estimates(spark, awkward_dir), expected, tolerance)
+    assert_rows(recommendations.cold_item_estimates(any_spark, awkward_dir), expected)
+
+
+def test_weights_of_thousands_of_features_match_a_direct_solve(spark):
+    rng, n_features = np.random.default_rng(8), 4200
+    uses = [[0, int(rng.integers(1, 12)), *(12 + rng.choice(n_features - 12, 3, False)).tolist()] for _ in range(9000)]
+    labels, normal, totals = rng.normal(3, 1, len(uses)), np.diag([0] + [5.0] * (n_features - 1)), np.zeros(n_features)
+    for used, label in zip(uses, labels):
+        normal[np.ix_(used, used)] += 1
+        totals[used] += label
+    names = [content.INTERCEPT, *map(str, range(1, n_features))]
+    expected = [(names[at], weight) for at, weight in enumerate(np.linalg.solve(normal, totals)) if totals[at]]
+    assert len(expected) > 4096
+
+    rows = [([names[at] for at in used], label) for used, label in zip(uses, labels)]
+    assert_rows(content.fit_feature_weights(local_frame(spark, rows, "features ARRAY<STRING>, y DOUBLE"), "y"), expected)
+
+
+def test_a_system_that_is_not_solved_in_time_is_an_error(spark):
+    matrix = local_frame(spark, [(0, 0, 2.0)], "row BIGINT, column BIGINT, entry DOUBLE")
+    with pytest.raises(RuntimeError, match="not been solved"):
+        solve(matrix, local_frame(spark, [(0, 1.0)], "row BIGINT, value DOUBLE"), max_steps=1)
 
 
 def test_estimates_without_variation_or_without_any_rating(spark):
