@@ -13,6 +13,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.operators.joins import append_results
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.materialize import spool
 from stargauge.operators.sampling import split_by_flag, stratified_flag
@@ -71,10 +72,11 @@ def restore_rows(train: DataFrame, removed: DataFrame) -> DataFrame:
 def holdout_split(df: DataFrame, p: float = VALIDATION_SHARE, seed: int = 1) -> dict[str, DataFrame]:
     """Split into ``dev`` and ``validation``, adding ``band`` and ``drawn``.
 
-    Cold drawn rows return to ``dev``, so no rated row is lost.
+    No row is lost: cold drawn rows return to ``dev``, and rows without a rating stay there, with a null band.
     """
     undrawn, known, cold = _draw(df, p, seed)
-    return {"dev": undrawn.unionByName(cold), "validation": known}
+    unrated = df.where(F.col("rating").isNull()).withColumn("drawn", F.lit(False))
+    return {"dev": append_results(undrawn, cold, unrated), "validation": known}
 
 
 def train_test_split(df: DataFrame, p: float = TEST_SHARE, seed: int = 2) -> dict[str, DataFrame]:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stargauge.operators import splits
 from stargauge.operators.joins import stack
 from stargauge.operators.sampling import split_by_flag, stratified_flag
+from stargauge.plans.ingest import check_adds_up
 from stargauge.session import output_folder
-from stargauge.sources.store import store_tables
+from stargauge.sources.store import Table, store_tables
 from stargauge.sources.tables import RATING_COLUMNS, read_table
 
 
@@ -23,9 +24,11 @@ def stratified_sample(
 def holdout_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, p: float = splits.VALIDATION_SHARE, seed: int = 1
 ) -> DataFrame:
-    """Store a stratified split of the log as ``dev`` and ``validation``, with cold rows going back to ``dev``."""
-    parts = splits.holdout_split(read_table(spark, data_dir, "ratings"), p, seed)
-    return _store_split(parts, output_folder(spark, output_dir, "holdout_split"))
+    """Store a stratified split of the whole log as ``dev`` and ``validation``. Cold and unrated rows are ``dev``."""
+    ratings = read_table(spark, data_dir, "ratings")
+    stored = store_tables(splits.holdout_split(ratings, p, seed), output_folder(spark, output_dir, "holdout_split"))
+    check_adds_up(list(stored.values()), ratings.count())
+    return _stacked(stored)
 
 
 def train_test_split(
@@ -33,7 +36,7 @@ def train_test_split(
 ) -> DataFrame:
     """Store a stratified split of the log as ``train``, ``test`` and the cold rows ``dropped`` from the test."""
     parts = splits.train_test_split(read_table(spark, data_dir, "ratings"), p, seed)
-    return _store_split(parts, output_folder(spark, output_dir, "train_test_split"))
+    return _stacked(store_tables(parts, output_folder(spark, output_dir, "train_test_split")))
 
 
 def cold_start_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +61,5 @@ def restore_cold_rows(spark: SparkSession, data_dir: str, output_dir: str | None
     return store_tables(parts, output_folder(spark, output_dir, "restore_cold_rows"))["train"].read()
 
 
-def _store_split(parts: dict[str, DataFrame], folder: str) -> DataFrame:
-    return stack({name: table.read() for name, table in store_tables(parts, folder).items()}, "split")
+def _stacked(parts: dict[str, Table]) -> DataFrame:
+    return stack({name: table.read() for name, table in parts.items()}, "split")

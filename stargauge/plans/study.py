@@ -7,6 +7,8 @@ the finished stages, unless the input files or the seed have changed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +21,22 @@ from stargauge.models.tuning import best_lambda, compare_models, lambda_sweep
 from stargauge.operators.distributions import box_stats, histogram, log_histogram
 from stargauge.operators.features import with_features, with_week
 from stargauge.operators.joins import stack
+from stargauge.operators.ordering import preview
 from stargauge.operators.splits import holdout_split, train_test_split
-from stargauge.operators.summaries import activity, rating_rate, weekly_mean
+from stargauge.operators.summaries import activity, matrix_density, rating_rate, weekly_mean
 from stargauge.operators.trends import local_trend, spline_trend
-from stargauge.plans.ingest import ARCHIVE_TABLES, check_adds_up, load_archive
+from stargauge.plans.ingest import ARCHIVE_TABLES, check_adds_up, load_archive, with_text
 from stargauge.plans.inputs import Inputs
-from stargauge.session import output_folder
+from stargauge.session import output_folder, run_concurrently
 from stargauge.sources.stages import StagedRun
+from stargauge.sources.tables import RATING_COLUMNS
 
 _SETS = ("dev", "validation", "train", "test")
+_JOINED = (*RATING_COLUMNS, "title", "genres")
 
 SUMMARIES = {
+    "exploration/overview": lambda dev: matrix_density(dev.select(*_JOINED)),
+    "exploration/preview": lambda dev: preview(dev.select(*_JOINED), _JOINED),
     "exploration/titles": lambda dev: activity(dev, "item_id", "title"),
     "exploration/stars": lambda dev: activity(dev, "rating"),
     "exploration/users": lambda dev: activity(dev, "user_id"),
@@ -37,16 +44,19 @@ SUMMARIES = {
     "exploration/weeks": weekly_mean,
 }
 
-CHARTS = {
+DEV_CHARTS = {
     "charts/item_activity": lambda dev: log_histogram(activity(dev, "item_id"), "n"),
     "charts/user_activity": lambda dev: log_histogram(activity(dev, "user_id"), "n"),
-    "charts/user_means": lambda dev: histogram(activity(dev, "user_id"), "avg_rating"),
-    "charts/effects": lambda dev: _effect_histograms(dev),
     "charts/release_years": lambda dev: box_stats(_titles(dev), "release_year", "n"),
     "charts/popularity_trend": lambda dev: spline_trend(rating_rate(_titles(dev)), "rate", "avg_rating"),
     "charts/weekly_trend": lambda dev: local_trend(weekly_mean(dev), "week", "avg_rating"),
 }
 
+TRAIN_CHARTS = {
+    "charts/user_means": lambda train: histogram(activity(train, "user_id"), "avg_rating"),
+    "charts/effects": lambda train: _effect_histograms(train),
+}
+
 
 def rating_study(
     spark: SparkSession,
@@ -62,18 +72,25 @@ def rating_study(
     ``train`` and ``test``, on which the six models are tuned and compared. The four-effect model is refitted on
     all of ``dev`` and scored once. The result is one row: the sizes of the sets, ``lam``, ``mu`` and ``rmse``.
 
-    With ``charts``, the histograms, box plots and trend lines of ``dev`` are stored as well.
+    With ``charts``, histograms, box plots and trend lines are stored as well. Those of the effects and the users'
+    means show ``train``, which the models learn from, and the others ``dev``.
     """
     run = StagedRun(spark, output_folder(spark, output_dir, "rating_study"), [ratings_path, movies_path], seed=seed)
-    ratings, *_ = run.stage(ARCHIVE_TABLES, lambda: load_archive(spark, ratings_path, movies_path))
-    dev, validation = run.stage(["dev", "validation"], lambda: _featured_holdout(ratings, seed))
+    ratings, catalogue, *_ = run.stage(ARCHIVE_TABLES, lambda: load_archive(spark, ratings_path, movies_path))
+    dev, validation = run.stage(["dev", "validation"], lambda: _featured(holdout_split(ratings, seed=seed), catalogue))
     check_adds_up([run.table("dev"), run.table("validation")], run.table("ratings").count())
-    # With the same seed, the second draw would take just the rows that the first one narrowly missed.
-    inner = dev.drop("band", "drawn", "rated_at")
-    train, test = run.stage(["train", "test"], lambda: train_test_split(inner, seed=seed + 1))
 
-    run.independent_stages(dev, SUMMARIES | CHARTS if charts else SUMMARIES)
-    lam = _tune(run, train, test)["lam"]
+    def explore() -> None:
+        run.independent_stages(dev, SUMMARIES | DEV_CHARTS if charts else SUMMARIES)
+
+    def tune() -> float | None:
+        # With the same seed, the second draw would take just the rows that the first one narrowly missed.
+        split = partial(train_test_split, dev.select(*ratings.columns), seed=seed + 1)
+        train, test = run.stage(["train", "test"], lambda: _featured(split(), catalogue))
+        run.independent_stages(train, TRAIN_CHARTS if charts else {})
+        return _tune(run, train, test)["lam"]
+
+    _, lam = run_concurrently(spark, call, [explore, tune])
     model = _refit(run, lambda: fit_bias_model(dev, lam=lam))
     (predictions,) = run.stage(["predictions"], lambda: {"predictions": select_predictions(model.predict(validation))})
 
@@ -94,8 +111,8 @@ def tune_refit_validate(spark: SparkSession, data_dir: str, output_dir: str | No
     return score.select("lam", double(chosen["rmse"]).alias("test_rmse"), "mu", "n", "rmse")
 
 
-def _featured_holdout(ratings: DataFrame, seed: int) -> dict[str, DataFrame]:
-    return {name: with_features(rows) for name, rows in holdout_split(ratings, seed=seed).items()}
+def _featured(parts: dict[str, DataFrame], catalogue: DataFrame) -> dict[str, DataFrame]:
+    return {name: with_features(rows) for name, rows in with_text(parts, catalogue).items()}
 
 
 def _titles(dev: DataFrame) -> DataFrame:

@@ -63,10 +63,11 @@ def test_train_test_split_drops_exactly_the_cold_rows(any_spark, awkward_dir, tm
     assert Table(any_spark, str(tmp_path / "test")).count() == parts.count("test")
 
 
-def test_holdout_split_returns_cold_rows_to_dev(spark, awkward_dir):
+def test_holdout_split_loses_no_row_and_returns_cold_ones_to_dev(spark, awkward_dir):
     rows = holdouts.holdout_split(spark, awkward_dir, p=0.5).collect()
-    assert_rows(read_table(spark, awkward_dir, "ratings").dropna(subset="rating"), [row[:4] for row in rows])
-    users, items = ({row[column] for row in rows if not row.drawn} for column in (0, 1))
+    assert_rows(read_table(spark, awkward_dir, "ratings"), [row[:4] for row in rows])
+    assert {(row.band, row.drawn, row.split) for row in rows if row.rating is None} == {(None, False, "dev")}
+    users, items = ({row[column] for row in rows if not row.drawn and row.rating is not None} for column in (0, 1))
     assert any(row.drawn and row.split == "dev" for row in rows)
     for row in rows:
         assert (row.split == "validation") == (row.drawn and row.user_id in users and row.item_id in items)

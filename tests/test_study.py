@@ -1,15 +1,17 @@
+import re
 from collections import Counter
 
 import pytest
 
 from stargauge.models.tuning import DEFAULT_GRID
+from stargauge.operators import copies, sampling
 from stargauge.plans import ingest, study
 from stargauge.plans.ingest_sql import PARSED_MOVIE_LINES, PARSED_RATING_LINES
 from stargauge.sources.store import Table
 from stargauge.sources.tables import read_table
 from tests import brute_force
 from tests.awkward import WEEK, awkward_tables
-from tests.support import assert_rows, interrupt_commit, rows_of, run_sql
+from tests.support import assert_rows, interrupt_commit, plan_of, rows_of, run_sql
 
 JOINED = f"""
 SELECT user_id, item_id, rating, ts, title, genres
@@ -87,7 +89,25 @@ def test_the_study_resumes_and_follows_from_its_stored_sets(spark, archive, awkw
     assert written == {"curves": 123, "leaderboard": 6, "predictions": len(validation)}
     for name in ("titles", "stars", "users", "years", "weeks"):
         assert sum(row.n for row in Table(spark, f"{tmp_path}/exploration/{name}").read().collect()) == len(dev)
-    assert all(Table(spark, f"{tmp_path}/{name}").count() for name in study.CHARTS)
+    assert all(Table(spark, f"{tmp_path}/{name}").count() for name in study.DEV_CHARTS | study.TRAIN_CHARTS)
+    overview = Table(spark, f"{tmp_path}/exploration/overview").read().first()
+    assert overview[:4] == (len(dev), 6, len({row.item for row in dev}), len({row.user for row in dev}))
+    user_means = Table(spark, f"{tmp_path}/charts/user_means").read()
+    assert sum(row.n for row in user_means.collect()) == len({row.user for row in train})
+
+
+def test_splitting_an_archive_shuffles_no_catalogue_text(spark, archive, monkeypatch):
+    tallies = []
+
+    def recording_tally(rows):
+        tallies.append(plan_of(rows.distinct()))
+        return copies.tally(rows)
+
+    monkeypatch.setattr(sampling, "tally", recording_tally)
+    ingest.prepare_holdout(spark, *archive)
+    study.rating_study(spark, *archive)
+    keys = [re.search(r"Exchange hashpartitioning\((.*)", plan)[1] for plan in tallies]
+    assert len(keys) == 3 and not re.search("title|genres", "".join(keys))
 
 
 def test_a_study_whose_test_weeks_are_unseen_chooses_nothing(spark, tmp_path):
