@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import or_zero
 from stargauge.models.bias import DEFAULT_LAM, BiasModel, labelled, model_table, predict_with_each
-from stargauge.models.terms import FOUR_TERMS, ITEM, USER, WEEK, YEAR
+from stargauge.models.terms import FOUR_TERMS, ITEM, USER, WEEK, YEAR, Term
 from stargauge.operators.joins import null_safe_join, stack
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.materialize import materialize_with, spool

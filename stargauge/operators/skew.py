@@ -79,15 +79,19 @@ def cluster_by(rows: DataFrame, key: str, hot_keys: HotKeys | None = None) -> Da
     return salting.salted(rows).repartition(key, SALT).drop(SALT).sortWithinPartitions(key)
 
 
-def find_salting(rows: DataFrame, keys: Sequence[str], partitions: int, n_rows: int = 0) -> Salting:
-    """Find the keys that would fill over half of one of the ``partitions``. So there are under two per partition.
+def hot_pieces(rows: DataFrame, key: str, parts: int, n_rows: int) -> DataFrame:
+    """Like :func:`find_salting`, but as a table of ``key, pieces``, for when there may be any number of ``parts``."""
+    per_part = max(n_rows, 1) * _PROBED_SHARE / parts
+    counts = rows.select(key).sample(_PROBED_SHARE, seed=0).groupBy(key).count()
+    pieces = F.least(F.ceil(F.col("count") / per_part * _PIECES_PER_PARTITION), F.lit(parts)).alias("pieces")
+    return counts.where(F.col("count") > max(_MIN_PROBED_ROWS - 1, per_part / 2)).select(key, pieces)
 
-    ``n_rows``, if the caller knows it, rules out the merely frequent keys before they are collected.
-    """
+
+def find_salting(rows: DataFrame, keys: Sequence[str], partitions: int) -> Salting:
+    """Find the keys that would fill over half of one of the ``partitions``. So there are under two per partition."""
     key_types = dict(rows.select(*keys).dtypes)
     probed = rows.select(*keys).sample(_PROBED_SHARE, seed=0).selectExpr(f"{_key_hash(key_types)} AS hash")
-    least = max(_MIN_PROBED_ROWS, n_rows * _PROBED_SHARE / partitions / 2)
-    frequent = probed.rollup("hash").count().where(F.col("count") >= least)
+    frequent = probed.rollup("hash").count().where(F.col("count") >= _MIN_PROBED_ROWS)
     counts = dict(frequent.orderBy(F.desc("count")).take(2 * partitions + 1))
     per_partition = counts.pop(None, 0) / partitions
 
