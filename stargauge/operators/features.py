@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.dates import epoch_to_timestamp, nearest_week
 from stargauge.functions.text import release_year
-from stargauge.operators.lookup import Lookup, attach
+from stargauge.operators.lookup import Lookup, attach, keep_matching
 
 
 def enrich_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
@@ -15,6 +17,13 @@ def enrich_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
     return attach(ratings, Lookup.stored(items, "item_id"))
 
 
+def with_titles(few: DataFrame, items: DataFrame) -> DataFrame:
+    """Like :func:`enrich_ratings`, for a short list. The catalogue is cut down to its items and is not shuffled."""
+    few = Lookup.computed(few, "item_id")
+    listed = keep_matching(items, replace(few, frame=few.frame.select("item_id").distinct()), skewed=False)
+    return few.frame.join(listed, "item_id", "left")
+
+
 def with_release_year(df: DataFrame) -> DataFrame:
     """Add the ``release_year`` that ends the ``title``."""
     return df.withColumn("release_year", release_year(F.col("title")))

@@ -12,7 +12,7 @@ from stargauge.models.backfit import fit_jointly
 from stargauge.models.bias import DEFAULT_LAM, BiasModel, fit_bias_model, labelled, predict_with_each, shrunk_mean
 from stargauge.models.terms import FOUR_TERMS, ITEM, ITEM_USER, USER, Term
 from stargauge.models.tuning import fit_candidates
-from stargauge.operators.features import enrich_ratings, with_week
+from stargauge.operators.features import enrich_ratings, with_titles, with_week
 from stargauge.operators.ordering import top_k
 from stargauge.operators.recommend import by_score
 from stargauge.plans.inputs import Inputs
@@ -42,7 +42,7 @@ def best_and_worst_items(spark: SparkSession, data_dir: str, lam: float = DEFAUL
         .selectExpr("*", "stack(2, 'best', effect, 'worst', -effect) AS (side, extremity)")
     )
     extremes = top_k(shrunk, ["lam", "side"], by_score("extremity"), k)
-    titled = extremes.join(read_table(spark, data_dir, "movies"), "item_id", "left")
+    titled = with_titles(extremes, read_table(spark, data_dir, "movies"))
     return titled.select("lam", "side", "position", "item_id", "title", "n", "effect")
 
 
@@ -55,10 +55,13 @@ def publish_final_model(
     return BiasModel.load(spark, path).listing()
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAM
+) -> DataFrame:
     """Answer every prediction request from the stored model, and store the answers."""
     data, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "score_with_saved_model")
-    scored = data.stored_model(folder).predict(with_week(data.table("score_requests")), data.years)
+    model = data.stored_model(f"{folder}/model", lam=lam)
+    scored = model.predict(with_week(data.table("score_requests")), data.years)
     answers = scored.select("request_id", "prediction", "fallback", "n_missing")
     return Table(spark, f"{folder}/predictions").replace(answers).read()
 

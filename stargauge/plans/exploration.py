@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import or_zero
 from stargauge.operators import genres, summaries
-from stargauge.operators.features import with_week
+from stargauge.operators.features import with_titles, with_week
 from stargauge.operators.joins import stack
 from stargauge.operators.materialize import materialize
 from stargauge.operators.ordering import preview
@@ -24,7 +24,7 @@ def titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Show the first ratings by user, movie, time and stars, with their titles."""
     first = preview(read_table(spark, data_dir, "ratings"), ["user_id", "item_id", "ts", "rating"], n)
-    titled = first.join(read_table(spark, data_dir, "movies"), "item_id", "left")
+    titled = with_titles(first, read_table(spark, data_dir, "movies"))
     return titled.select("position", *RATING_COLUMNS, "title", "genres")
 
 
@@ -40,7 +40,9 @@ def title_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_rated(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """List the most often rated movies with their mean ratings, without sorting the whole catalogue."""
-    return summaries.most_rated(titles(spark, data_dir).select("item_id", "title", "n", "avg_rating"), k)
+    top = summaries.most_rated(summaries.activity(read_table(spark, data_dir, "ratings"), "item_id"), k)
+    titled = with_titles(top, read_table(spark, data_dir, "movies"))
+    return titled.select("item_id", "title", "n", "avg_rating", "position")
 
 
 def centered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,16 +52,21 @@ class Inputs:
         """Fit the bias model to the whole log."""
         return fit_bias_model(self.train, terms, lam, catalogue=self.years if YEAR in terms else None)
 
-    def publish_once(self, folder: str, terms: Sequence[Term] = FOUR_TERMS) -> str:
-        """The path of the model under ``folder``, which is first fitted to the log if there is none yet."""
-        path = f"{folder}/model"
-        if not model_table(self.spark, path).exists():
-            self.fit(terms).save(path)
+    def publish_once(self, path: str, terms: Sequence[Term] = FOUR_TERMS, lam: float = DEFAULT_LAM) -> str:
+        """Fit a model to the log and store it at ``path``, unless it is there. Any other model there is refused."""
+        stored = model_table(self.spark, path).properties
+        if not stored:
+            self.fit(terms, lam).save(path)
+        elif (found := [Term(*fields) for fields in stored["terms"]]) != list(terms) or stored["lam"] != lam:
+            raise ValueError(
+                f"{path} holds a model of {[term.name for term in found]} with lam {stored['lam']},"
+                f" but this job needs {[term.name for term in terms]} with lam {lam}."
+            )
         return path
 
-    def stored_model(self, folder: str, terms: Sequence[Term] = FOUR_TERMS) -> BiasModel:
+    def stored_model(self, path: str, terms: Sequence[Term] = FOUR_TERMS, lam: float = DEFAULT_LAM) -> BiasModel:
         """Load the model of :meth:`publish_once`."""
-        return BiasModel.load(self.spark, self.publish_once(folder, terms))
+        return BiasModel.load(self.spark, self.publish_once(path, terms, lam))
 
     def scored_probe(self, model: BiasModel) -> DataFrame:
         """Every probe row with the model's effects and predictions."""

@@ -1,6 +1,6 @@
 """Jobs that run a streaming query over all input that has arrived, and return the table that it keeps.
 
-Run again with the same ``output_dir``, each takes in only the files that are new.
+Run again with the same ``output_dir``, each takes in only the files that are new. Different jobs may share a folder.
 """
 
 from __future__ import annotations
@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stargauge.models.bias import DEFAULT_LAM
 from stargauge.models.terms import ITEM
 from stargauge.operators.lookup import Lookup
 from stargauge.plans.inputs import Inputs
 from stargauge.session import output_folder
 from stargauge.sources.store import Table
-from stargauge.sources.tables import read_table, stream_table
+from stargauge.sources.tables import read_table, stream_table, with_delivery
 from stargauge.streaming import ingest, outcomes, scoring, summaries
 
 
@@ -45,25 +46,33 @@ def stream_current_item_means(spark: SparkSession, data_dir: str, output_dir: st
     return _finish(spark, query, f"{folder}/item_means").drop("total")
 
 
-def stream_user_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_user_effects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAM
+) -> DataFrame:
     """Update users' effects as they rate, with the mean and the movie effects frozen. Lists the changed users."""
     data, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "stream_user_effects")
-    query = scoring.start_user_effects(_feed(spark, data_dir), data.train, data.stored_model(folder, [ITEM]), folder)
+    model = data.stored_model(f"{folder}/item_model", [ITEM], lam)
+    query = scoring.start_user_effects(_feed(spark, data_dir), data.train, model, folder)
     return _finish(spark, query, f"{folder}/user_effects").where("n_events > 0").select("user_id", "n", "effect")
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAM
+) -> DataFrame:
     """Answer prediction requests from the stored model as they arrive."""
     data, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "stream_score_requests")
-    requests = stream_table(spark, data_dir, "score_requests")
-    query = scoring.start_scoring(requests, data.stored_model(folder), _years(data), folder)
-    return _finish(spark, query, f"{folder}/predictions")
+    model = data.stored_model(f"{folder}/model", lam=lam)
+    query = scoring.start_scoring(stream_table(spark, data_dir, "score_requests"), model, _years(data), folder)
+    return _finish(spark, query, f"{folder}/answers")
 
 
-def stream_weekly_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_weekly_error(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAM
+) -> DataFrame:
     """Watch a frozen model's error on arriving ratings week by week, to see when it needs a refit."""
     data, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "stream_weekly_error")
-    query = scoring.start_error_monitor(_feed(spark, data_dir), data.stored_model(folder), _years(data), folder)
+    model = data.stored_model(f"{folder}/model", lam=lam)
+    query = scoring.start_error_monitor(_feed(spark, data_dir), model, _years(data), folder)
     return _finish(spark, query, f"{folder}/weekly_error").drop("total", "squares")
 
 
@@ -75,11 +84,14 @@ def stream_request_outcomes(spark: SparkSession, data_dir: str, output_dir: str
     return _finish(spark, query, f"{folder}/outcomes")
 
 
-def stream_online_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_online_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAM
+) -> DataFrame:
     """Predict each arriving rating with the model so far, then update the mean and all four effects with it."""
     data, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "stream_online_model")
-    query = scoring.start_online_model(_feed(spark, data_dir), data.publish_once(folder), _years(data), folder)
-    return _finish(spark, query, f"{folder}/predictions")
+    model_path = data.publish_once(f"{folder}/online_model", lam=lam)
+    query = scoring.start_online_model(with_delivery(_feed(spark, data_dir)), model_path, _years(data), folder)
+    return _finish(spark, query, f"{folder}/online_predictions")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,9 @@ class Folder:
         return self._fs.makeQualified(self._root).toString()
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob pattern below the folder."""
-        return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or ()]
+        """The sorted relative paths of the entries that match a glob pattern below the folder."""
+        paths = [status.getPath().toString() for status in self._fs.globStatus(self._child(pattern)) or ()]
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
 
     def last_name(self, pattern: str) -> str | None:
         """The last of the :meth:`names`, if any, without fetching the others from the JVM."""

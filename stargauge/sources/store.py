@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -22,13 +22,10 @@ from stargauge.operators.lookup import Lookup, keep_matching
 from stargauge.session import run_concurrently
 from stargauge.sources.files import Folder
 
-# Upserts are kept beside the table until there are this many, and then folded into it.
-MAX_PENDING_UPSERTS = 16
-
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. ``n_rows`` counts the rows in ``base``; ``upserts`` override them by ``keys``."""
+    """One version of a table. The ``n_upserted`` rows in ``upserts`` override the ``n_rows`` in ``base`` by key."""
 
     version: int
     schema: dict
@@ -37,6 +34,7 @@ class Commit:
     properties: dict[str, Any]
     upserts: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
+    n_upserted: int = 0
 
 
 class Table:
@@ -70,6 +68,19 @@ class Table:
         """The rows of the latest version. Later writes do not change the returned DataFrame."""
         return self._rows_of(self._required())
 
+    def read_folders(self, values: Sequence[str]) -> DataFrame:
+        """The appended rows that have one of some plain words in ``folders_by``. No other file is opened."""
+        commit = self._unkeyed(self._required())
+        found = self._folder.names("v*/part={" + ",".join(values) + "}") if values else []
+        live = [name for name in found if name.partition("/")[0] in commit.base]
+        return self._rows_of(replace(commit, base=live))
+
+    def read_as_stream(self) -> DataFrame:
+        """The rows of a table that was written once, as a stream that delivers them in its first batch."""
+        commit = self._unkeyed(self._required())
+        (name,) = commit.base
+        return self.spark.readStream.schema(StructType.fromJson(commit.schema)).parquet(f"{self.path}/{name}")
+
     def matching(self, keys: Lookup) -> DataFrame:
         """The rows of a keyed table that have one of the given keys. All others are dropped before any shuffle."""
         return self._rows_of(self._required(), lambda rows: keep_matching(rows, keys, skewed=False))
@@ -96,9 +107,7 @@ class Table:
         last = self._latest()
         if last is None:
             return self.replace(rows, **properties)
-        if last.upserts:
-            raise ValueError(f"{self.path} is keyed by {last.keys}; use upsert.")
-        name, n_rows = self._write(self._conformed(rows, last), last.version + 1)
+        name, n_rows = self._write(self._conformed(rows, self._unkeyed(last)), last.version + 1)
         base = [*last.base, name]
         return self._commit(Commit(last.version + 1, last.schema, base, last.n_rows + n_rows, properties))
 
@@ -106,16 +115,17 @@ class Table:
         """Insert rows, replacing stored ones with equal keys. ``rows`` must hold each key once.
 
         Only the given rows are written, so the cost follows the size of the change and not that of the table.
+        Changes are folded into the table once they outnumber its rows, which at most triples that cost.
         """
         last = self._latest()
         if last is None:
             return self.replace(rows, **properties)
         if last.upserts and last.keys != list(keys):
             raise ValueError(f"{self.path} is keyed by {last.keys}, not by {list(keys)}.")
-        name, _ = self._write(self._conformed(rows, last), last.version + 1)
-        upserts = [*last.upserts, name]
-        commit = Commit(last.version + 1, last.schema, last.base, last.n_rows, properties, upserts, list(keys))
-        if len(upserts) > MAX_PENDING_UPSERTS:
+        name, n_rows = self._write(self._conformed(rows, last), last.version + 1)
+        pending = [*last.upserts, name], list(keys), last.n_upserted + n_rows
+        commit = Commit(last.version + 1, last.schema, last.base, last.n_rows, properties, *pending)
+        if commit.n_upserted > commit.n_rows:
             return self.replace(self._rows_of(commit), **properties)
         return self._commit(commit)
 
@@ -137,6 +147,11 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         return commit
 
+    def _unkeyed(self, commit: Commit) -> Commit:
+        if commit.upserts:
+            raise ValueError(f"{self.path} is keyed by {commit.keys}; use upsert and read.")
+        return commit
+
     def _conformed(self, rows: DataFrame, commit: Commit) -> DataFrame:
         stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(commit.schema)}
         if dict(rows.dtypes) != stored:

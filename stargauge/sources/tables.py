@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +45,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
+def with_delivery(files: DataFrame) -> DataFrame:
+    """Add each row's ``delivery``: the time and path of its file. A stream takes files in order of that time."""
+    return files.withColumn("delivery", F.struct("_metadata.file_modification_time", "_metadata.file_path"))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows computed locally. Going through Arrow spares it any Python workers."""
     struct = StructType.fromDDL(schema)

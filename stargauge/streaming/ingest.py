@@ -17,12 +17,12 @@ def start_ingest(lines: DataFrame, output_dir: str, every: str | None = None) ->
     ``lines`` has the ``line`` and one more column that says where it came from, such as its number or its file.
     """
     (origin,) = lines.drop("line").columns
+    ratings, quarantine = (Table(lines.sparkSession, f"{output_dir}/{name}") for name in ("ratings", "quarantine"))
 
     def handle(parsed: DataFrame, batch_id: int) -> None:
-        parts = {"ratings": accepted(parsed, origin, *RATING_COLUMNS), "quarantine": rejected(parsed, origin)}
-        for name, rows in parts.items():
-            table = Table(lines.sparkSession, f"{output_dir}/{name}")
+        parts = {ratings: accepted(parsed, origin, *RATING_COLUMNS), quarantine: rejected(parsed, origin)}
+        for table, rows in parts.items():
             if is_behind(table, batch_id):
                 table.append(rows, batch_id=batch_id)
 
-    return start_query(parse_ratings(lines), output_dir, handle, every)
+    return start_query(parse_ratings(lines), ratings, handle, every)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stargauge.functions.dates import WEEK_SECONDS
-from stargauge.operators.joins import append_results
-from stargauge.operators.lookup import Lookup, attach
+from stargauge.operators.joins import stack
+from stargauge.operators.lookup import Lookup, keep_matching
 from stargauge.operators.materialize import materialize
+from stargauge.operators.merges import PAIR
 from stargauge.operators.outcomes import MOMENT, first_answers, period_of
 from stargauge.sources.store import Table
 from stargauge.streaming.runner import is_behind, start_query
@@ -22,30 +23,36 @@ def start_request_outcomes(
 
     Either side may be late by any amount, and a late rating may displace an earlier answer. A stream-stream
     join would have to hold both sides for ever and emit every pair. So both are appended to a ``timeline``
-    table, and each batch matches again only the stretches of it that it touches.
+    table, which has a folder for each side and period. A batch opens only the folders in which its ratings might
+    find a request, and then those in which its requests, or the ones just found, might find a rating.
     """
     spark = feed.sparkSession
-    timeline, outcomes = Table(spark, f"{output_dir}/timeline"), Table(spark, f"{output_dir}/outcomes")
+    timeline, outcomes = Table(spark, f"{output_dir}/timeline", "shelf"), Table(spark, f"{output_dir}/outcomes")
 
     def handle(arrivals: DataFrame, batch_id: int) -> None:
         if is_behind(outcomes, batch_id):
-            rows = arrivals.unionByName(_nearby(timeline.read(), arrivals)) if timeline.exists() else arrivals
-            answers = first_answers(rows.dropna(subset="request_id"), rows.dropna(subset="event_id"), patience)
-            outcomes.upsert(answers, ["request_id"], batch_id=batch_id)
+            asked, rated = arrivals.dropna(subset="request_id"), arrivals.dropna(subset="event_id")
+            if timeline.exists():
+                asked = asked.unionByName(_stored_near(timeline, rated, "request", [-1, 0]))
+                rated = rated.unionByName(_stored_near(timeline, asked, "rating", [0, 1]))
+            outcomes.upsert(first_answers(asked, rated, patience), ["request_id"], batch_id=batch_id)
         if is_behind(timeline, batch_id):
-            timeline.append(arrivals, batch_id=batch_id)
+            timeline.append(arrivals.hint("rebalance", "shelf"), batch_id=batch_id)
 
     events = feed.select(*MOMENT, "event_id", "rating").dropna(subset="rating")
-    both = append_results(requests.select(*MOMENT, "request_id"), events).dropna(subset=MOMENT)
-    return start_query(both.withColumn("period", period_of(F.col("ts"), patience)), output_dir, handle, every)
-
-
-def _nearby(timeline: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The stored requests that an arrival might answer, and all stored ratings that those or it might need."""
-    keys = ("user_id", "item_id", "period")
-    reach = arrivals.withColumn("step", F.explode(F.lit([-1, 0, 1]))).withColumn("period", F.expr("period + step"))
-    touched = Lookup.computed(reach.groupBy(*keys).agg(F.expr("min(step) <= 0 AS rematch")), *keys)
-    # Naming the periods lets the scan skip the files of all others.
-    periods = touched.frame.agg(F.collect_set("period")).first()[0]
-    stored = attach(timeline.where(F.col("period").isin(periods)), touched)
-    return materialize(stored.where("rematch OR (rematch IS NOT NULL AND event_id IS NOT NULL)").drop("rematch"))
+    both = stack({"request": requests.select(*MOMENT, "request_id"), "rating": events}, "side").dropna(subset=MOMENT)
+    both = both.withColumn("period", period_of(F.col("ts"), patience))
+    return start_query(both.withColumn("shelf", _shelf(F.col("side"), F.col("period"))), outcomes, handle, every)
+
+
+def _shelf(side: Column, period: Column) -> Column:
+    return F.concat_ws("_", side, period)
+
+
+def _stored_near(timeline: Table, rows: DataFrame, side: str, steps: list[int]) -> DataFrame:
+    """The stored rows of one side that share a user and movie with any of ``rows``, so many periods later."""
+    reach = rows.withColumn("step", F.explode(F.lit(steps)))
+    reach = reach.select(*PAIR, _shelf(F.lit(side), F.expr("period + step")).alias("shelf"))
+    wanted = Lookup.computed(reach.distinct(), *PAIR, "shelf")
+    shelves = wanted.frame.agg(F.collect_set("shelf")).first()[0]
+    return materialize(keep_matching(timeline.read_folders(shelves), wanted))

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,10 +20,11 @@ _STARTING = Lock()
 
 
 def start_query(
-    stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None], every: str | None = None
+    stream: DataFrame, table: Table, handle: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
     """Call ``handle`` with the new or changed rows of each micro-batch, and the batch's number.
 
+    Progress is saved inside the ``table`` that the query keeps, so that queries can share an output folder.
     After a stop Spark delivers the last batch again, so ``handle`` guards each write with :func:`is_behind`.
     """
     spark = stream.sparkSession
@@ -33,7 +35,7 @@ def start_query(
         no_rows = spark.createDataFrame(to_arrow_schema(batch.schema).empty_table(), batch.schema)
         handle(no_rows.union(materialize(batch)), batch_id)
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output_dir}/progress")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _STARTING, _state_settings(spark):
         return writer.foreachBatch(on_batch).start()
@@ -52,6 +54,27 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["event_id"])
 
 
+def earliest_deliveries(feed: DataFrame) -> DataFrame:
+    """Like :func:`first_deliveries`, but it is sure to be the copy with the least ``delivery`` that stays.
+
+    Copies are reduced before the shuffle. An event is new if no earlier batch has left its time on it.
+    """
+    copy = F.struct("delivery", *feed.drop("delivery").columns)
+    events = feed.withColumn("_batch", F.current_timestamp()).groupBy("event_id")
+    events = events.agg(F.min(copy).alias("copy"), (F.min("_batch") == F.max("_batch")).alias("is_new"))
+    return events.where("is_new").select("copy.*")
+
+
+def start_upserts(changes: DataFrame, table: Table, key: str, every: str | None = None) -> StreamingQuery:
+    """Mirror a streaming aggregate in a table. Its state lies with Spark, so a batch never reads the table."""
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        if is_behind(table, batch_id):
+            table.upsert(changed, [key], batch_id=batch_id)
+
+    return start_query(changes, table, handle, every)
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Defaults for a query's state, which it fixes when it starts. Whatever the session has set is respected."""

@@ -17,23 +17,24 @@ from stargauge.models.online import learn_in_order
 from stargauge.operators.features import with_week
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.merges import add_to_stored
+from stargauge.operators.skew import HotKeys
 from stargauge.sources.store import Table
 from stargauge.sources.tables import RATING_COLUMNS
-from stargauge.streaming.runner import first_deliveries, is_behind, start_query
+from stargauge.streaming.runner import earliest_deliveries, first_deliveries, is_behind, start_query, start_upserts
 
 
 def start_scoring(
     requests: DataFrame, model: BiasModel, catalogue: Lookup, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append ``request_id, prediction, n_missing`` to the table ``predictions``. A missing effect adds nothing."""
-    table = Table(requests.sparkSession, f"{output_dir}/predictions")
+    """Append ``request_id, prediction, n_missing`` to the table ``answers``. A missing effect adds nothing."""
+    table = Table(requests.sparkSession, f"{output_dir}/answers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if is_behind(table, batch_id):
             scored = _predict(model, _with_keys(batch, catalogue))
             table.append(scored.selectExpr("request_id", "fallback AS prediction", "n_missing"), batch_id=batch_id)
 
-    return start_query(requests, output_dir, handle, every)
+    return start_query(requests, table, handle, every)
 
 
 def start_error_monitor(
@@ -58,7 +59,7 @@ def start_error_monitor(
         table.upsert(weeks, ["week"], batch_id=batch_id)
 
     events = labelled(feed.select("event_id", *RATING_COLUMNS)).dropna(subset="ts")
-    return start_query(first_deliveries(events), output_dir, handle, every)
+    return start_query(first_deliveries(events), table, handle, every)
 
 
 def start_user_effects(
@@ -66,27 +67,22 @@ def start_user_effects(
 ) -> StreamingQuery:
     """Keep the table ``user_effects`` on top of a frozen item ``model``: ``user_id, n, n_events, total, effect``.
 
-    The first start fills the table from the ratings in ``history``. After that only changed users are written.
+    Each user's sums lie in Spark's state, so a batch reads and writes only the users that it has. The sums of
+    ``history`` are stored on the first start, and enter the state as a second stream.
     """
-    table = Table(feed.sparkSession, f"{output_dir}/user_effects")
-    effect = shrunk_mean(F.col("total"), F.col("n"), double(model.lam))
+    spark, effect = feed.sparkSession, shrunk_mean(F.col("total"), F.col("n"), double(model.lam))
+    table, past = Table(spark, f"{output_dir}/user_effects"), Table(spark, f"{output_dir}/user_history")
+    hot_keys, sums = HotKeys(history), [F.sum(name).alias(name) for name in ("n", "n_events", "total")]
 
-    def user_sums(scored: DataFrame) -> DataFrame:
-        per_user = labelled(scored).groupBy("user_id")
-        return per_user.agg(
-            F.count("*").alias("n"), F.count("event_id").alias("n_events"), F.expr("sum(rating - fallback) AS total")
-        )
-
-    def handle(events: DataFrame, batch_id: int) -> None:
-        if is_behind(table, batch_id):
-            sums = add_to_stored(table, user_sums(_predict(model, events)), "user_id")
-            table.upsert(sums.withColumn("effect", effect), ["user_id"], batch_id=batch_id)
+    def residuals(ratings: DataFrame, n_events: int) -> DataFrame:
+        scored = model.predict(labelled(ratings), hot_keys=hot_keys)
+        return scored.selectExpr("user_id", "1L AS n", f"{n_events}L AS n_events", "rating - fallback AS total")
 
-    if not table.exists():
-        scored_history = model.predict(history.withColumn("event_id", F.lit(None)))
-        table.replace(user_sums(scored_history).withColumn("effect", effect))
-    events = first_deliveries(feed.select("event_id", "user_id", "item_id", "rating"))
-    return start_query(events, output_dir, handle, every)
+    if not past.exists():
+        past.replace(residuals(history, 0).groupBy("user_id").agg(*sums))
+    events = residuals(first_deliveries(feed.select("event_id", "user_id", "item_id", "rating")), 1)
+    users = events.union(past.read_as_stream()).groupBy("user_id").agg(*sums)
+    return start_upserts(users.withColumn("effect", effect), table, "user_id", every)
 
 
 def start_online_model(
@@ -94,10 +90,11 @@ def start_online_model(
 ) -> StreamingQuery:
     """Predict each rating from all that came before it, then let it update the model at ``model_path``.
 
-    The events go to the table ``predictions``. Within a batch they are taken in the order they were logged.
+    The events go to the table ``online_predictions``. They are taken by the ``delivery`` of their earliest copy,
+    then by ``logged_at`` and ``event_id``. A batch holds whole deliveries in their order, so its size changes nothing.
     """
     spark = feed.sparkSession
-    predictions = Table(spark, f"{output_dir}/predictions")
+    predictions = Table(spark, f"{output_dir}/online_predictions")
 
     def handle(events: DataFrame, batch_id: int) -> None:
         # Predictions are worked out from the stored model, which is therefore written last.
@@ -105,12 +102,12 @@ def start_online_model(
             return
         events = _with_keys(events, catalogue)
         model = BiasModel.load(spark, model_path).restricted_to(events)
-        predicted, changes = learn_in_order(model, events, ["logged_at", "event_id"])
+        predicted, changes = learn_in_order(model, events, ["delivery", "logged_at", "event_id"])
         if is_behind(predictions, batch_id):
             predictions.append(predicted.select("event_id", *RATING_COLUMNS, "prediction"), batch_id=batch_id)
         changes.merge_into(model_path, batch_id=batch_id)
 
-    return start_query(first_deliveries(labelled(feed)), output_dir, handle, every)
+    return start_query(earliest_deliveries(labelled(feed)), predictions, handle, every)
 
 
 def _with_keys(batch: DataFrame, catalogue: Lookup) -> DataFrame:

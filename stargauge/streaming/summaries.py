@@ -9,24 +9,24 @@ from pyspark.sql.streaming import StreamingQuery
 from stargauge.operators.features import with_week
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.materialize import materialize
-from stargauge.operators.merges import PAIR, add_to_stored, superseding_ratings
+from stargauge.operators.merges import PAIR
 from stargauge.operators.ordering import top_k
 from stargauge.operators.summaries import weekly_mean
+from stargauge.session import shuffle_partitions
+from stargauge.sources.files import Folder
 from stargauge.sources.store import Table
 from stargauge.sources.tables import RATING_COLUMNS
-from stargauge.streaming.runner import first_deliveries, is_behind, start_query
+from stargauge.streaming.latest_task import drop_superseded, follow_ratings
+from stargauge.streaming.runner import first_deliveries, is_behind, start_query, start_upserts
+
+_SLOTS_PER_PARTITION = 512
 
 
 def start_weekly_mean(feed: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``weekly_mean``: ``week, n, avg_rating``."""
     table = Table(feed.sparkSession, f"{output_dir}/weekly_mean")
-
-    def handle(changed_weeks: DataFrame, batch_id: int) -> None:
-        if is_behind(table, batch_id):
-            table.upsert(changed_weeks, ["week"], batch_id=batch_id)
-
     events = first_deliveries(feed.select("event_id", "rating", "ts").dropna())
-    return start_query(weekly_mean(events), output_dir, handle, every)
+    return start_upserts(weekly_mean(events), table, "week", every)
 
 
 def start_weekly_chart(
@@ -50,29 +50,29 @@ def start_weekly_chart(
         table.replace(chart.select("week", "position", "item_id", "title", "n"), batch_id=batch_id)
 
     events = with_week(first_deliveries(feed.select("event_id", "item_id", "ts").dropna()))
-    return start_query(events.groupBy("week", "item_id").agg(F.count("*").alias("n")), output_dir, handle, every)
+    return start_query(events.groupBy("week", "item_id").agg(F.count("*").alias("n")), table, handle, every)
 
 
-def start_current_item_means(feed: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def start_current_item_means(
+    feed: DataFrame, output_dir: str, every: str | None = None, state_slots: int | None = None
+) -> StreamingQuery:
     """Keep the table ``item_means`` over each user's current rating: ``item_id, n_users, total, avg_rating``.
 
-    The table ``current_ratings`` remembers which rating a new one replaces, so that it can be taken off again.
+    Spark's state remembers which rating a new one replaces, so that it can be taken off again. A batch reads only
+    the slots of its own user and movie pairs. More ``state_slots`` mean fewer pairs in each, and more calls into
+    Python. The first start fixes their number, by default from the shuffle partitions.
     """
     spark = feed.sparkSession
-    current, means = Table(spark, f"{output_dir}/current_ratings"), Table(spark, f"{output_dir}/item_means")
-
-    def handle(events: DataFrame, batch_id: int) -> None:
-        # The changes are worked out against the current ratings, which are therefore written last.
-        if not is_behind(current, batch_id):
-            return
-        newer = materialize(superseding_ratings(current, events))
-        if is_behind(means, batch_id):
-            gains = newer.groupBy("item_id").agg(
-                F.count_if(F.col("replaced_rating").isNull()).alias("n_users"),
-                F.expr("sum(rating - coalesce(replaced_rating, 0)) AS total"),
-            )
-            sums = add_to_stored(means, gains, "item_id")
-            means.upsert(sums.withColumn("avg_rating", F.expr("total / n_users")), ["item_id"], batch_id=batch_id)
-        current.upsert(newer.drop("replaced_rating"), PAIR, batch_id=batch_id)
-
-    return start_query(feed.select("event_id", *RATING_COLUMNS), output_dir, handle, every)
+    table = Table(spark, f"{output_dir}/item_means")
+    folder = Folder(spark, table.path)
+    if not folder.last_name("_state_slots"):
+        folder.publish_text("_state_slots", str(state_slots or _SLOTS_PER_PARTITION * shuffle_partitions(spark)))
+    slot = F.pmod(F.xxhash64(*PAIR), F.lit(int(folder.read_text("_state_slots"))))
+
+    events = feed.select("event_id", *RATING_COLUMNS).dropna()
+    slots = events.mapInArrow(drop_superseded, events.schema).withColumn("slot", slot).groupBy("slot")
+    changes = slots.applyInPandasWithState(
+        follow_ratings, "item_id BIGINT, n_users BIGINT, total DOUBLE", "ratings BINARY", "append", "NoTimeout"
+    )
+    sums = changes.groupBy("item_id").agg(F.sum("n_users").alias("n_users"), F.sum("total").alias("total"))
+    return start_upserts(sums.withColumn("avg_rating", F.expr("total / n_users")), table, "item_id", every)

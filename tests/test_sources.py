@@ -5,7 +5,6 @@ from unittest.mock import Mock
 import pytest
 
 from stargauge.session import CHECKPOINT_DIR, output_folder, shared_dir
-from stargauge.sources import store
 from stargauge.sources.archive import read_items, read_ratings
 from stargauge.sources.files import Folder
 from stargauge.sources.stages import StagedRun
@@ -61,11 +60,10 @@ def test_an_interrupted_write_changes_nothing(table, frame):
     assert_rows(table.append(frame((2, "b"))).read(), [(1, "a"), (2, "b")])
 
 
-def test_upserts_override_in_order_and_are_folded_in(table, frame, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
+def test_upserts_override_in_order_and_are_folded_in(table, frame):
     expected = {1: "base", 2: "base", None: "base", -1: "base"}
     table.replace(frame(*expected.items()))
-    for changes in ({1: "first", 3: "first"}, {1: "second", None: "second"}, {}, {3: None}):
+    for changes in ({1: "first", 3: "first"}, {1: "second", None: "second"}, {}, {3: None}, {2: "last"}):
         table.upsert(frame(*changes.items()), ["id"])
         expected |= changes
         assert_rows(table.read(), expected.items())
@@ -76,6 +74,13 @@ def test_upserts_override_in_order_and_are_folded_in(table, frame, monkeypatch):
     assert {str(path) for path in Path(table.path).glob("v*")} - set(table.superseded()) == in_use
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(table, frame):
+    files = set(table.replace(frame(*[(key, "base") for key in range(100)])).read().inputFiles())
+    for key in range(20):
+        table.upsert(frame((key, "changed")), ["id"])
+    assert files < set(table.read().inputFiles()) and table.count() == 100
+
+
 def test_mismatched_writes_are_refused(table, frame):
     table.replace(frame((1, "a"))).upsert(frame((1, "b")), ["id"])
     with pytest.raises(ValueError, match="keyed"):
