@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import posixpath
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -59,7 +61,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, made ready for ``DataFrame.checkpoint``.
 
-    A cluster has to name it in ``spark.checkpoint.dir``. Only a local session falls back to a temporary one.
+    A cluster has to name it in ``spark.checkpoint.dir``. A local session without that setting gets a temporary
+    folder, which is removed when the program ends.
     """
     context = spark.sparkContext
     folder, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
@@ -69,6 +72,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="stargauge-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     # Spark checkpoints to a subfolder of the setting as it was at start-up, so it misses a later change.
     if not in_use or not posixpath.dirname(in_use).endswith(posixpath.normpath(urlparse(folder).path)):
         context.setCheckpointDir(folder)
