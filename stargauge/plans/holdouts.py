@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.operators import splits
+from stargauge.operators.drift import compare_sets, leaked_rows
+from stargauge.operators.features import release_years
 from stargauge.operators.joins import stack
+from stargauge.operators.ordering import preview
 from stargauge.operators.sampling import split_by_flag, stratified_flag
+from stargauge.operators.summaries import shape
+from stargauge.plans.charts import TRAIN_CHARTS
 from stargauge.plans.ingest import check_adds_up
 from stargauge.session import output_folder
 from stargauge.sources.store import Table, store_tables
@@ -61,5 +66,36 @@ def restore_cold_rows(spark: SparkSession, data_dir: str, output_dir: str | None
     return store_tables(parts, output_folder(spark, output_dir, "restore_cold_rows"))["train"].read()
 
 
+def holdout_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train: str = "ratings",
+    holdout: str = "probe_ratings",
+) -> DataFrame:
+    """Compare a holdout with its training set: their distinct values, what they share and how far they differ.
+
+    The sets are input tables or stored results in ``data_dir``, such as a study's ``dev`` and ``validation``.
+    Stored beside the audit are their shapes and first rows, the training set's histograms and the leaked ratings.
+    """
+    sets = {"train": _read_set(spark, data_dir, train), "holdout": _read_set(spark, data_dir, holdout)}
+    has_titles = all("title" in rows.columns for rows in sets.values())
+    years = None if has_titles else release_years(read_table(spark, data_dir, "movies"))
+    order = ["user_id", "item_id", "ts", "rating"]
+    tables = {
+        "audit": compare_sets(*sets.values(), years),
+        "leaked": leaked_rows(*sets.values()),
+        "shapes": stack({name: shape(rows) for name, rows in sets.items()}, "set"),
+        "first_rows": stack({name: preview(rows, order) for name, rows in sets.items()}, "set"),
+        **{name: chart(sets["train"]) for name, chart in TRAIN_CHARTS.items()},
+    }
+    return store_tables(tables, output_folder(spark, output_dir, "holdout_audit"))["audit"].read()
+
+
+def _read_set(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    stored = Table(spark, f"{folder}/{name}")
+    return stored.read() if stored.exists() else read_table(spark, folder, name)
+
+
 def _stacked(parts: dict[str, Table]) -> DataFrame:
     return stack({name: table.read() for name, table in parts.items()}, "split")

@@ -1,4 +1,4 @@
-"""End-to-end runs: split, tune, refit and validate.
+"""End-to-end runs: split, tune, refit, validate and promote.
 
 Every stage is stored, and reads only the stored results of earlier ones. A rerun into the same folder skips
 the finished stages, unless the input files or the seed have changed.
@@ -14,17 +14,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import double
-from stargauge.models.bias import BiasModel, fit_bias_model
-from stargauge.models.evaluation import final_score, measurable, select_predictions
-from stargauge.models.terms import ITEM_USER
+from stargauge.models.bias import DEFAULT_LAM, BiasModel, fit_bias_model
+from stargauge.models.evaluation import challenge, final_score, measurable, select_predictions
 from stargauge.models.tuning import best_lambda, compare_models, lambda_sweep
-from stargauge.operators.distributions import box_stats, histogram, log_histogram
+from stargauge.operators.distributions import box_stats, log_histogram
 from stargauge.operators.features import with_features, with_week
-from stargauge.operators.joins import stack
 from stargauge.operators.ordering import preview
 from stargauge.operators.splits import holdout_split, train_test_split
 from stargauge.operators.summaries import activity, matrix_density, rating_rate, weekly_mean
 from stargauge.operators.trends import local_trend, spline_trend
+from stargauge.plans.charts import TRAIN_CHARTS
 from stargauge.plans.ingest import ARCHIVE_TABLES, check_adds_up, load_archive, with_text
 from stargauge.plans.inputs import Inputs
 from stargauge.session import output_folder, run_concurrently
@@ -52,11 +51,6 @@ DEV_CHARTS = {
     "charts/weekly_trend": lambda dev: local_trend(weekly_mean(dev), "week", "avg_rating"),
 }
 
-TRAIN_CHARTS = {
-    "charts/user_means": lambda train: histogram(activity(train, "user_id"), "avg_rating"),
-    "charts/effects": lambda train: _effect_histograms(train),
-}
-
 
 def rating_study(
     spark: SparkSession,
@@ -111,6 +105,30 @@ def tune_refit_validate(spark: SparkSession, data_dir: str, output_dir: str | No
     return score.select("lam", double(chosen["rmse"]).alias("test_rmse"), "mu", "n", "rmse")
 
 
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAM
+) -> DataFrame:
+    """Retrain with the feed's new ratings, and put the result live only if it predicts the probe ratings better.
+
+    The model of the log is stored as ``models/current``, and that of log and feed as ``models/candidate``. The live
+    one, which the scoring jobs load, is ``model``; it changes in one step. A missing effect counts as zero.
+    """
+    data, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "retrain_and_promote")
+    run = StagedRun(spark, folder, data.paths("ratings", "rating_feed", "probe_ratings", "movies"), lam=lam)
+    live, models = run.table("model"), {"current": _refit(run, lambda: data.fit(lam=lam), "models/current")}
+    if not live.exists():
+        models["current"].save(live.path, origin=[run.fingerprint, "current"])
+    events = data.table("rating_feed").select("event_id", *RATING_COLUMNS).distinct().drop("event_id")
+    retrain = partial(fit_bias_model, data.train.union(with_week(events)), lam=lam, catalogue=data.years)
+    models["candidate"] = _refit(run, retrain, "models/candidate")
+
+    (comparison,) = run.stage(["comparison"], lambda: {"comparison": challenge(models, data.probe, data.years)})
+    winner = comparison.where("is_live").first()["model"]
+    if live.properties.get("origin") != [run.fingerprint, winner]:
+        models[winner].save(live.path, origin=[run.fingerprint, winner])
+    return comparison
+
+
 def _featured(parts: dict[str, DataFrame], catalogue: DataFrame) -> dict[str, DataFrame]:
     return {name: with_features(rows) for name, rows in with_text(parts, catalogue).items()}
 
@@ -119,11 +137,6 @@ def _titles(dev: DataFrame) -> DataFrame:
     return activity(dev, "item_id", "title", "release_year")
 
 
-def _effect_histograms(dev: DataFrame) -> DataFrame:
-    effects = fit_bias_model(dev, ITEM_USER, lam=0.0).effects
-    return stack({term.name: histogram(table.frame, "effect") for term, table in effects.items()}, "term")
-
-
 def _tune(run: StagedRun, train: DataFrame, test: DataFrame, catalogue: DataFrame | None = None) -> Row:
     """Store the error curves and the leaderboard. Returns the four-effect model's best ``lam`` and ``rmse``."""
 
@@ -136,8 +149,8 @@ def _tune(run: StagedRun, train: DataFrame, test: DataFrame, catalogue: DataFram
     return chosen.first()
 
 
-def _refit(run: StagedRun, fit: Callable[[], BiasModel]) -> BiasModel:
-    path = run.table("model").path
-    if not run.finished("model"):
+def _refit(run: StagedRun, fit: Callable[[], BiasModel], name: str = "model") -> BiasModel:
+    path = run.table(name).path
+    if not run.finished(name):
         fit().save(path, fingerprint=run.fingerprint)
     return BiasModel.load(run.spark, path)

@@ -6,10 +6,14 @@ from datetime import UTC, datetime
 from itertools import product
 from statistics import fmean, stdev
 
-from stargauge.plans import effects, evaluation, exploration, ingest, recommendations, streams, tuning
+import pytest
+
+from stargauge.models.bias import BiasModel
+from stargauge.plans import effects, evaluation, exploration, holdouts, ingest, recommendations, streams, study, tuning
+from stargauge.sources.store import Table
 from tests.awkward import WEEK, awkward_tables
 from tests.brute_force import TERMS, keyed, week_of, year_of
-from tests.support import assert_rows
+from tests.support import assert_rows, interrupt_commit, write_tables
 
 TABLES = awkward_tables()
 RATINGS, PROBE = TABLES["ratings"], TABLES["probe_ratings"]
@@ -204,6 +208,52 @@ def test_recommendation_hit_rate(spark, awkward_dir):
     assert_rows(recommendations.recommendation_hit_rate(spark, awkward_dir), expected)
 
 
+def test_holdout_audit(spark, awkward_dir, tmp_path):
+    facets = {
+        "rating": lambda row: row[2],
+        "item": lambda row: row[1],
+        "user": lambda row: row[0],
+        "year": lambda row: year_of(TITLES.get(row[1])),
+        "week": lambda row: week_of(row[3]),
+        "pair": lambda row: row[:2],
+        "row": lambda row: row,
+    }
+    expected = []
+    for facet, value in facets.items():
+        a, b = Counter(map(value, RATINGS)), Counter(map(value, PROBE))
+        distance = sum(abs(a[key] / len(RATINGS) - b[key] / len(PROBE)) for key in a | b) / 2
+        expected.append((facet, len(RATINGS), len(PROBE), len(a), len(b), sum(b[key] for key in a), distance))
+    assert_rows(holdouts.holdout_audit(spark, awkward_dir, str(tmp_path)), expected)
+
+    pairs = {row[:2] for row in RATINGS}
+    assert_rows(Table(spark, f"{tmp_path}/leaked").read(), [row for row in PROBE if row[:2] in pairs])
+    assert_rows(Table(spark, f"{tmp_path}/shapes").read(), [(len(RATINGS), 4, "train"), (len(PROBE), 4, "holdout")])
+    assert Table(spark, f"{tmp_path}/first_rows").count() == 10
+
+
+@pytest.mark.parametrize(
+    ("events", "winner"),
+    [(PROBE, "candidate"), ([(user, item, 50.0, ts) for user, item, _, ts in PROBE], "current"), ([], "current")],
+    ids=["better", "worse", "the same"],
+)
+def test_retrain_and_promote(spark, tmp_path, events, winner):
+    feed = 2 * [(event_id, *event, datetime(2018, 1, 1)) for event_id, event in enumerate(events)]
+    data, out = write_tables(tmp_path / "data", TABLES | {"rating_feed": feed}), str(tmp_path / "out")
+    with interrupt_commit(f"{out}/comparison"):
+        study.retrain_and_promote(spark, data, out)
+    assert BiasModel.load(spark, f"{out}/model").n == len(TRAIN)
+
+    trained_on, expected = {"current": TRAIN, "candidate": TRAIN + with_keys(events)}, []
+    for name, rows in trained_on.items():
+        fit = Fit(rows)
+        n_cold = len(TEST) - len(fit.known())
+        expected.append((name, len(rows), fit.mu, len(TEST), n_cold, fit.rmse(TEST), name == winner))
+    for _ in range(2):
+        assert_rows(study.retrain_and_promote(spark, data, out), expected)
+    stored = [BiasModel.load(spark, f"{out}/{name}").n for name in ("models/current", "models/candidate", "model")]
+    assert stored == [len(trained_on[name]) for name in ("current", "candidate", winner)]
+
+
 def test_weekly_streams_and_outcomes_share_a_folder(spark, awkward_dir, tmp_path):
     means, chart = [], []
     for week, events in grouped((e for e in EVENTS.values() if e[3] is not None), lambda e: week_of(e[3])).items():

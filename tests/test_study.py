@@ -5,7 +5,7 @@ import pytest
 
 from stargauge.models.tuning import DEFAULT_GRID
 from stargauge.operators import copies, sampling
-from stargauge.plans import ingest, study
+from stargauge.plans import holdouts, ingest, study
 from stargauge.plans.ingest_sql import PARSED_MOVIE_LINES, PARSED_RATING_LINES
 from stargauge.sources.store import Table
 from stargauge.sources.tables import read_table
@@ -94,6 +94,8 @@ def test_the_study_resumes_and_follows_from_its_stored_sets(spark, archive, awkw
     assert overview[:4] == (len(dev), 6, len({row.item for row in dev}), len({row.user for row in dev}))
     user_means = Table(spark, f"{tmp_path}/charts/user_means").read()
     assert sum(row.n for row in user_means.collect()) == len({row.user for row in train})
+    audit = holdouts.holdout_audit(spark, str(tmp_path), train="dev", holdout="validation")
+    assert_rows(audit.where("facet IN ('item', 'user')").select("n_seen"), [(len(validation),)] * 2)
 
 
 def test_splitting_an_archive_shuffles_no_catalogue_text(spark, archive, monkeypatch):
@@ -131,3 +133,8 @@ def test_tune_refit_validate_resumes_and_follows_from_its_stored_sets(spark, awk
 
 def test_tuning_on_an_empty_log(spark, empty_dir):
     assert_rows(study.tune_refit_validate(spark, empty_dir), [(None, None, None, 0, None)])
+
+
+def test_without_ratings_the_current_model_stays(spark, empty_dir):
+    expected = [("current", 0, None, 0, 0, None, True), ("candidate", 0, None, 0, 0, None, False)]
+    assert_rows(study.retrain_and_promote(spark, empty_dir), expected)
