@@ -34,8 +34,11 @@ def with_tiles(entries: DataFrame) -> DataFrame:
 
 
 def deal_tiles(entries: DataFrame, bucket: Sequence[str]) -> DataFrame:
-    """Put the entries of each tile side by side, those of its lower block first."""
-    return entries.repartition(*bucket, *TILE).sortWithinPartitions(*bucket, *TILE, "block")
+    """Put the entries of each tile side by side, those of its lower block first.
+
+    The order is total, so that a task that runs again picks the same spanning edges as the attempt that was lost.
+    """
+    return entries.repartition(*bucket, *TILE).sortWithinPartitions(*bucket, *TILE, "block", "node")
 
 
 def partners(tiles: pa.RecordBatch, bucket: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
