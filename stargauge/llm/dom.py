@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -32,7 +32,9 @@ _INVISIBLE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 # The open elements that a start tag ends, and those beyond which it does not look for them.
+_END_OF_PARAGRAPH = ({"p"}, _INVISIBLE)
 _IMPLIED_ENDS = {
+    "a": ({"a"}, set()),
     "li": ({"li"}, {"ul", "ol", "menu"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
@@ -117,7 +119,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self._nodes, self._texts = nodes, texts
         self._stack = [_Open("", self._add(-1, 0, CONTAINER), 0, False, False)]
-        self._n_open, self._parts, self._link_chars = Counter(), [], 0
+        self._places, self._parts, self._link_chars = defaultdict(list), [], 0
 
     def build(self, html: str) -> None:
         self.feed(html)
@@ -125,46 +127,45 @@ class _TreeBuilder(HTMLParser):
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _VOID:
-            if tag in ("br", "hr") and not self._stack[-1].is_hidden:
-                self._end_block()
-            return
         kind = _KIND_OF_TAG.get(tag)
-        if kind is not None and not self._stack[-1].is_hidden:
+        if (kind is not None or tag in ("br", "hr")) and not self._stack[-1].is_hidden:
             self._end_block()
-        if kind is not None:
-            self._end_implied(tag)
-        elif tag == "a":
-            self.handle_endtag("a")
+        if tag in _VOID:
+            return
+        self._end_implied(tag)
         _, node, depth, is_hidden, is_link = self._stack[-1]
         attributes = {name: value or "" for name, value in attrs}
         is_hidden = is_hidden or tag in _INVISIBLE or _is_hidden(attributes)
         if kind is not None and not is_hidden:
             node, depth = self._add(node, depth + 1, kind, _cue(tag, attributes)), depth + 1
+        self._places[tag].append(len(self._stack))
         self._stack.append(_Open(tag, node, depth, is_hidden, is_link or (tag == "a" and "href" in attributes)))
-        self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        while self._n_open[tag]:
-            top = self._stack[-1]
-            if top.tag in _KIND_OF_TAG and not top.is_hidden:
+        place = self._innermost(tag)
+        # An inline element cannot end a block that began inside it.
+        if not place or (tag not in _KIND_OF_TAG and self._stack[place].node != self._stack[-1].node):
+            return
+        while len(self._stack) > place:
+            if self._stack[-1].tag in _KIND_OF_TAG and not self._stack[-1].is_hidden:
                 self._end_block()
-            self._n_open[self._stack.pop().tag] -= 1
-            if top.tag == tag:
-                break
+            self._places[self._stack.pop().tag].pop()
 
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].is_hidden:
             self._parts.append(data)
             self._link_chars += len(data) * self._stack[-1].is_link
 
+    def _innermost(self, tag: str) -> int:
+        """Where on the stack an element is open, or zero."""
+        places = self._places[tag]
+        return places[-1] if places else 0
+
     def _end_implied(self, tag: str) -> None:
-        self.handle_endtag("p")
-        siblings, limits = _IMPLIED_ENDS.get(tag, ((), ()))
-        if any(self._n_open[sibling] for sibling in siblings):
-            nearest = next(item.tag for item in reversed(self._stack) if item.tag in siblings or item.tag in limits)
-            if nearest in siblings:
-                self.handle_endtag(nearest)
+        for ended, limits in filter(None, [tag in _KIND_OF_TAG and _END_OF_PARAGRAPH, _IMPLIED_ENDS.get(tag)]):
+            place = max(map(self._innermost, ended))
+            if place and place > max(map(self._innermost, limits), default=0):
+                self.handle_endtag(self._stack[place].tag)
 
     def _end_block(self) -> None:
         if self._parts:
@@ -188,7 +189,7 @@ def _cue(tag: str, attributes: dict[str, str]) -> int:
     if attributes:
         marks |= {attributes.get("role", "").lower(), attributes.get("itemprop", "").lower()}
         names = [word.lower() for name in ("class", "id") for word in _NAME_WORD.findall(attributes.get(name, ""))]
-    if not (_FURNITURE_MARKS.isdisjoint(marks) and _FURNITURE_NAMES.isdisjoint(names)):
+    if "main" not in marks and not (_FURNITURE_MARKS.isdisjoint(marks) and _FURNITURE_NAMES.isdisjoint(names)):
         return FURNITURE
     if not _MAIN_MARKS.isdisjoint(marks):
         return DECLARED_MAIN

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from stargauge.llm.dom import CONTAINER, DECLARED_MAIN, FURNITURE, HEADING, NAMED_CONTENT, PARAGRAPH, TEXT, Forest
+from stargauge.llm.dom import CONTAINER, DECLARED_MAIN, FURNITURE, HEADING, LIST, NAMED_CONTENT, PARAGRAPH, TEXT, Forest
 
 # Each feature with its weight before training, in log odds of content. Training moves a weight only as far as the
 # labelled pages give reason to, so a cue that they happen to lack still counts.
@@ -30,17 +30,21 @@ PRIOR_WEIGHTS = {
 
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 _TYPICAL_BLOCK_CHARS = 40
-# A container rivals the richest of its page from this share of its prose.
+# A list is a menu if over this share of its text is links.
+_MENU_LINKS = 0.8
+# A declared article counts beside the largest of its page from this share of that one's prose.
 _RIVAL_SHARE = 0.5
 
 
 class Markup:
-    """The regions that the tags, roles and classes of some pages mark out."""
+    """The regions that the tags, roles, classes and links of some pages mark out."""
 
     def __init__(self, forest: Forest, cue: np.ndarray):
         self.is_named = cue == NAMED_CONTENT
         prose = forest.chars - forest.link_chars
-        self.is_furniture = (cue == FURNITURE) & ~_is_wrapper(forest, cue == FURNITURE, prose)
+        self.link_share = forest.sum_below(forest.link_chars) / np.maximum(forest.sum_below(forest.chars), 1)
+        is_menu = (forest.kind == LIST) & (self.link_share > _MENU_LINKS) & (forest.sum_below(forest.kind == TEXT) > 1)
+        self.is_furniture = is_menu | ((cue == FURNITURE) & ~_is_wrapper(forest, cue == FURNITURE, prose))
         self.in_furniture = forest.is_within(self.is_furniture)
         self.prose = np.where(self.in_furniture, 0, prose)
 
@@ -55,11 +59,10 @@ class Markup:
 def node_features(forest: Forest, markup: Markup) -> np.ndarray:
     """One row per node, with the features in the order of :data:`PRIOR_WEIGHTS`."""
     is_text, parent_kind = forest.kind == TEXT, forest.kind[forest.parent]
-    link_share = forest.sum_below(forest.link_chars) / np.maximum(forest.sum_below(forest.chars), 1)
     is_rich = _is_prose_container(forest, markup.prose)
     of_elements = {
         "element": 1,
-        "element_link_share": link_share,
+        "element_link_share": markup.link_share,
         "furniture": markup.is_furniture,
         "declared_main": markup.is_main,
         "named_content": markup.is_named,
@@ -68,7 +71,7 @@ def node_features(forest: Forest, markup: Markup) -> np.ndarray:
     of_texts = {
         "text": 1,
         "text_log_length": np.log(np.maximum(forest.chars, 1) / _TYPICAL_BLOCK_CHARS).clip(-2, 2),
-        "text_link_share": link_share,
+        "text_link_share": markup.link_share,
         "text_ends_sentence": np.array([text.endswith(_SENTENCE_ENDS) for text in forest.texts], bool),
         "text_in_paragraph": parent_kind == PARAGRAPH,
         "text_in_heading": parent_kind == HEADING,

@@ -13,6 +13,7 @@ from stargauge.llm.arrays import Batches, in_portions
 from stargauge.llm.dom import KINDS, NO_CUE, TEXT, Forest
 from stargauge.llm.dom_features import PRIOR_WEIGHTS, Markup, node_features
 from stargauge.llm.tree_model import UNLABELLED, TreeModel
+from stargauge.operators.materialize import materialize
 
 # Before training, a child is some seven times likelier to share its parent's state than not.
 PRIOR_MODEL = TreeModel(np.array(list(PRIOR_WEIGHTS.values())), np.tile(2.0 * np.eye(2), (len(KINDS), 1, 1)))
@@ -34,7 +35,7 @@ def self_labelled(pages: DataFrame, max_pages: int = 500) -> DataFrame:
             main_texts = pa.array(forest.joined(markup.in_main & ~markup.in_furniture), pa.string())
             yield batch.append_column("main_text", main_texts).filter(markup.has_main[forest.roots])
 
-    return _drawn(pages.select("html"), max_pages).mapInArrow(label, "html STRING, main_text STRING")
+    return materialize(_drawn(pages.select("html"), max_pages).mapInArrow(label, "html STRING, main_text STRING"))
 
 
 def fit_content_model(labelled: DataFrame, max_pages: int = 500) -> TreeModel:

@@ -25,6 +25,9 @@ LAYOUTS = {
     "<form><label>{short}</label><button>Send</button></form><div class=comments><p>{long}</p></div></article>",
     "wrapped": "<form><div class=menu>{links}</div><div id=content>{article}</div><div id=footer>{short}</div></form>",
     "bare": "<div>{links}</div><div><div>{article}</div><div>{links}</div></div><div>{short}</div>",
+    "anonymous": "<div class=x1><p>{short}</p>{links}</div><div class=x2><div class=x3>{article}{links}</div>"
+    "<div class=x4><h3>{short}</h3><p>{long}</p>{links}</div></div><div class=x5><h3>{short}</h3>"
+    "<div><div><a href=/u>{short}</a></div><p>{long}</p></div><div><b>{short}</b><p>{long}</p></div></div>",
     "table": "<table><tr><td>{links}<td>{article}<tr><td>{short}</table>",
 }
 SCHEMA = "page_id BIGINT, url STRING, html STRING"
@@ -33,7 +36,7 @@ SCHEMA = "page_id BIGINT, url STRING, html STRING"
 def labelled_pages(n, seed):
     rng = random.Random(seed)
     for _, (name, layout) in product(range(n), LAYOUTS.items()):
-        title, lead = prose(rng, 5), prose(rng, 40) + "."
+        title, lead = prose(rng, 5), prose(rng, 80) + "."
         paragraphs = [lead, *[prose(rng, rng.choice([2, 20, 60])) + "." for _ in range(rng.randint(1, 6))]]
         article = f"<h1>{title}</h1>" + "".join(f"<p>{text}</p>" for text in paragraphs)
         links = "<ul>" + "".join(f"<li><a href=/x>{prose(rng, 2)}</a>" for _ in range(rng.randint(2, 8))) + "</ul>"
@@ -100,8 +103,8 @@ def test_a_model_trained_on_one_layout_carries_over_to_others(spark, sample_dir)
 def test_labels_can_overrule_the_prior(spark):
     _, pages, texts = zip(*labelled_pages(80, seed=1))
     untitled = [text.partition("\n")[2] for text in texts]
-    model = fit_content_model(frame(spark, zip(pages[6:], untitled[6:]), "html STRING, main_text STRING"))
-    assert extracted(spark, pages[:6], model) == untitled[:6]
+    model = fit_content_model(frame(spark, zip(pages[7:], untitled[7:]), "html STRING, main_text STRING"))
+    assert extracted(spark, pages[:7], model) == untitled[:7]
 
 
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
@@ -121,6 +124,7 @@ def test_odd_markup(spark):
         "<nav><a href=/>Home</a></nav><footer>All rights reserved.</footer>": "",
         "<article><p> a &amp;\n <b>b</b>c &#x1F600;&eacute; <p>d<br>e</div></span> f": "a & bc 😀é\nd\ne f",
         "<article><script>x='</p>'</script><style>p{}</style><!-- c --><p hidden>no<p>yes<svg><text>no": "yes",
+        "<b><main class=with-sidebar><p>a</b><noscript><div>no</div></noscript> b<p>c</main><p>no": "a b\nc",
         "<article>" + "<div>" * 3000 + "deep": "deep",
         "<article>" + "<p>many" * 20_000: "\n".join(["many"] * 20_000),
         "<main><ul><li>one<ul><li>two</ul><li>three</ul><p>See <a href=x>this</a>.": "one\ntwo\nthree\nSee this.",
