@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame
@@ -43,11 +44,11 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of :mod:`stargauge.plans` that return a DataFrame, by name."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that return a DataFrame, by name; by default those of :mod:`stargauge.plans`."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -56,11 +57,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="stargauge", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -71,14 +72,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one job, and show or export its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     name, export, file_format, rows = (options.pop(key) for key in ("job", "export", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stargauge").setLevel(logging.INFO)
 
-    result = jobs()[name](build_session(f"stargauge {name}"), **options)
+    result = jobs(modules)[name](build_session(f"stargauge {name}"), **options)
     if export:
         write_results({name: result}, export, file_format)
     else:
