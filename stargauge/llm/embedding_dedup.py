@@ -24,6 +24,7 @@ from stargauge.llm.frames import spread_join
 from stargauge.llm.tiles import TILE, blocks_needed, deal_tiles, partners, with_tiles
 from stargauge.operators.materialize import spool
 
+_COPY_KEY = ("hash_high", "hash_low")
 _BUCKET = ("label", "width", "table", "code")
 _COMPONENTS_AT_ONCE = 1 << 17
 
@@ -33,7 +34,7 @@ def find_similar_embeddings(
     threshold: float = 0.98,
     within: str | None = None,
     hashing: CrossPolytope = CrossPolytope(),
-    block_rows: int = 256,
+    block_rows: int = 64,
 ) -> DataFrame:
     """One row per row of ``embeddings`` (``vec_id, embedding``): ``vec_id, n_links, component_id, kept``.
 
@@ -49,11 +50,14 @@ def find_similar_embeddings(
     label = F.col(within) if within else F.lit(0)
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     is_usable = label.isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
-    rows = embeddings.select(
-        F.col("vec_id").cast("long"), label.alias("label"), F.when(is_usable, F.col("embedding")).alias("embedding")
-    )
-    distinct = rows.where("embedding IS NOT NULL").groupBy("label", "embedding").agg(
-        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
+    # Copies are recognised by a 128-bit hash, so that their verdict finds them without another shuffle of vectors.
+    # The hash passes over null components, which the length does not.
+    identity = label, F.array_size("embedding"), "embedding"
+    copy_key = [F.xxhash64(F.lit(name), *identity).alias(name) for name in _COPY_KEY]
+    vec_id = F.col("vec_id").cast("long").alias("vec_id")
+    usable = embeddings.where(is_usable).select(vec_id, *copy_key, label.alias("label"), "embedding")
+    distinct = usable.groupBy(*_COPY_KEY, "label").agg(
+        F.first("embedding").alias("embedding"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
     )
     numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "width": F.size("embedding")})
     coded = StructType([*numbered.schema, StructField("codes", ArrayType(LongType()))])
@@ -63,12 +67,11 @@ def find_similar_embeddings(
     found = _candidate_tiles(nodes, hashing, block_rows).mapInArrow(verify, "node BIGINT, parent BIGINT, links BIGINT")
     found = spool(found)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    components = with_components(nodes.select("node", "first_id"), found.where("parent < node").drop("links"))
-    classes = nodes.join(components.join(links, "node", "left"), "node").select(
-        "label", "embedding", "component_id", F.expr("copies - 1 + coalesce(links, 0)").alias("n_links")
-    )
+    linked = nodes.select("node", "first_id", "copies", *_COPY_KEY).join(links, "node", "left")
+    classes = with_components(linked, found.where("parent < node").drop("links"))
+    classes = classes.selectExpr(*_COPY_KEY, "component_id", "copies - 1 + coalesce(links, 0) AS n_links")
     return (
-        spread_join(rows, classes, ["label", "embedding"])
+        spread_join(embeddings.select(vec_id, *copy_key), classes, _COPY_KEY)
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
@@ -79,9 +82,18 @@ def _candidate_tiles(nodes: DataFrame, hashing: CrossPolytope, block_rows: int)
     entries = nodes.select("node", "label", "width", F.posexplode("codes").alias("slot", "code")).withColumns(
         {"table": F.expr(f"int(slot DIV {hashing.probes})"), "is_home": F.col("slot") % hashing.probes == 0}
     )
-    has_pairs = ((F.count("*") > 1) & F.bool_or("is_home")).alias("has_pairs")
-    buckets = entries.groupBy(*_BUCKET).agg(blocks_needed(block_rows), has_pairs).where("has_pairs")
-    placed = with_tiles(spread_join(entries, buckets, _BUCKET, "inner"))
+    sizes = entries.groupBy(*_BUCKET).agg(F.count("*").alias("n"), F.count_if("is_home").alias("homes"))
+    visitors = F.when(F.col("n") > block_rows, F.col("n") - F.col("homes")).otherwise(0)
+    buckets = sizes.where("n > 1 AND homes > 0").select(
+        *_BUCKET,
+        blocks_needed(F.col("homes"), block_rows).alias("home_blocks"),
+        blocks_needed(visitors, block_rows).alias("visitor_blocks"),
+    )
+    # In a crowded bucket the visitors have blocks of their own, which need not meet each other.
+    is_apart = "NOT is_home AND visitor_blocks > 0"
+    block = F.expr(f"if({is_apart}, home_blocks + pmod(hash(node), visitor_blocks), pmod(hash(node), home_blocks))")
+    met = F.expr(f"home_blocks + if({is_apart}, 0, visitor_blocks)")
+    placed = with_tiles(spread_join(entries, buckets, _BUCKET, "inner").withColumn("blocks", met), block)
     placed = placed.select("node", "is_home", "block", *_BUCKET, *TILE)
     return deal_tiles(placed.join(nodes.select("node", "copies", "embedding", "codes"), "node"), _BUCKET)
 

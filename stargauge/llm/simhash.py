@@ -100,7 +100,8 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, block_rows: int) -> D
     cell = F.xxhash64("mask", F.col("point").bitwiseAND(F.col("mask"))).alias("cell")
     entries = nodes.select("node", point, F.explode(masks).alias("mask")).select("node", "point", cell)
 
-    crowded = Lookup.computed(entries.groupBy("cell").agg(blocks_needed(block_rows)).where("blocks > 1"), "cell")
+    cells = entries.groupBy("cell").agg(blocks_needed(F.count("*"), block_rows).alias("blocks"))
+    crowded = Lookup.computed(cells.where("blocks > 1"), "cell")
     tiles = deal_tiles(with_tiles(attach(entries, crowded).fillna({"blocks": 1})), ["cell"])
     return tiles.mapInArrow(partial(_link_within_tiles, max_distance), EDGE_SCHEMA)
 

@@ -17,16 +17,25 @@ from stargauge.llm.arrays import group_offsets
 
 TILE = ("low_block", "high_block")
 
+_LARGEST_BLOCK = 1024
 
-def blocks_needed(block_rows: int) -> Column:
-    """An aggregate for the number of ``blocks`` that a bucket is cut into."""
-    return F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")
 
+def blocks_needed(members: Column, block_rows: int) -> Column:
+    """Into how many blocks to cut some members.
 
-def with_tiles(entries: DataFrame) -> DataFrame:
-    """Repeat each entry, a ``node`` in a bucket of so many ``blocks``, for every tile that its ``block`` is in."""
+    Each is copied once per block, so in a very large bucket the blocks grow beyond ``block_rows``, up to a limit.
+    """
+    most, fewest = members / block_rows, members / max(block_rows, _LARGEST_BLOCK)
+    return F.ceil(F.greatest(F.least(most, 2 * F.sqrt(most)), fewest)).cast("int")
+
+
+def with_tiles(entries: DataFrame, block: Column | None = None) -> DataFrame:
+    """Repeat each entry, a ``node`` in a bucket, for the tiles that its ``block`` forms with the first ``blocks``.
+
+    Unless it is given, the entry's block is one of those.
+    """
     return (
-        entries.withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
+        entries.withColumn("block", F.pmod(F.hash("node"), F.col("blocks")) if block is None else block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
         .drop("other", "blocks")

@@ -31,7 +31,8 @@ def test_a_long_chain_and_a_large_star_are_found_over_many_partitions(spark):
 
 def test_every_pair_of_a_bucket_meets_in_exactly_one_small_tile(spark):
     entries = spark.range(130).selectExpr("id AS node", "if(id < 120, 0, id % 3 + 1) AS bucket")
-    tiled = with_tiles(entries.join(entries.groupBy("bucket").agg(blocks_needed(10)), "bucket"))
+    sizes = entries.groupBy("bucket").agg(blocks_needed(F.count("*"), 4).alias("blocks"))
+    tiled = with_tiles(entries.join(sizes, "bucket"))
     tiles = tiled.orderBy("bucket", *TILE, "block").toArrow().combine_chunks().to_batches()[0]
     nodes, buckets = tiles["node"].to_pylist(), dict(entries.collect())
     met = [
