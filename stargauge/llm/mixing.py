@@ -127,7 +127,8 @@ def _place(rows: DataFrame, recipe: Recipe) -> tuple[Lookup, DataFrame]:
     block_words = max(recipe.block_words, math.ceil(2 * sum(targets.values()) / MAX_BLOCKS))
     quotas = tuple(math.ceil(target / block_words) for target in targets.values())
     tree = SplittingTree(quotas, _n_shards(rows, recipe), recipe.seed)
-    placed = _line_up(rows, sources, block_words).join(_dealt_blocks(spark, tree), ["number", "block"])
+    # Spark would take the dealt blocks to be as few as the shards that they come from, and broadcast them.
+    placed = _line_up(rows, sources, block_words).join(_dealt_blocks(spark, tree).hint("merge"), ["number", "block"])
     return sources, placed.select("row_id", "shard", F.xxhash64("ticket", "epoch").alias("position"))
 
 
