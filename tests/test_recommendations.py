@@ -208,7 +208,8 @@ def test_weights_of_thousands_of_features_match_a_direct_solve(spark):
     assert len(expected) > 4096
 
     rows = [([names[at] for at in used], label) for used, label in zip(uses, labels)]
-    assert_rows(content.fit_feature_weights(local_frame(spark, rows, "features ARRAY<STRING>, y DOUBLE"), "y"), expected)
+    items = local_frame(spark, rows, "features ARRAY<STRING>, label DOUBLE")
+    assert_rows(content.fit_feature_weights(items, "label"), expected)
 
 
 def test_a_system_that_is_not_solved_in_time_is_an_error(spark):
