@@ -61,5 +61,4 @@ def find_exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, normalize: Expression | None = None, keep: str = "smallest") -> DataFrame:
     """The row that stays of each group of equal texts, with all its columns. Of repeated rows one stays."""
-    keepers = find_exact_duplicates(docs, normalize, keep).where("kept")
-    return one_per_group(docs, keepers, ["keep_id", "text_sha256"])
+    return one_per_group(docs, find_exact_duplicates(docs, normalize, keep), ["keep_id", "text_sha256"])

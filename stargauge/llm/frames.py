@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.operators.joins import null_safe_join
+from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.materialize import spool
 from stargauge.operators.skew import SALT, find_salting
 from stargauge.session import shuffle_partitions
@@ -61,16 +62,24 @@ def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return null_safe_join(salting.salted(rows), salting.replicated(table), [*keys, SALT], how).drop(SALT)
 
 
-def one_per_group(docs: DataFrame, keepers: DataFrame, group: Sequence[str]) -> DataFrame:
+def one_per_group(docs: DataFrame, verdicts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Exactly one row of ``docs`` for each group, with all its columns.
 
-    ``keepers`` lists the :data:`DOCUMENT_KEY` and ``group`` of each row that may stay. Where rows share an id a
-    group has several, and the smallest text hash decides.
+    ``verdicts`` has every row's :data:`DOCUMENT_KEY` and ``group``, and whether it is ``kept``. Where rows share an
+    id a group has several of those, and the smallest text hash decides. Only the rows that go or tie are looked up,
+    so the texts are not shuffled as long as that list is measured to be small.
     """
-    chosen = keepers.groupBy(*group).agg(F.min(F.struct(*DOCUMENT_KEY)).alias("key"), F.count("*").alias("rows"))
-    chosen = spool(chosen.select("key.*", "rows"))
+    verdicts, key = spool(verdicts.select(*DOCUMENT_KEY, *group, "kept")), F.struct(*DOCUMENT_KEY)
+    keepers, losers = verdicts.where("kept"), verdicts.where("NOT kept")
+    ties = spool(keepers.groupBy(*group).agg(F.min(key).alias("chosen"), F.count("*").alias("n")).where("n > 1"))
+    contested, has_ties = losers.select(*DOCUMENT_KEY, "kept"), not ties.isEmpty()
+    if has_ties:
+        tied = spread_join(keepers, ties, group, "inner")
+        contested = contested.union(tied.select(*DOCUMENT_KEY, key == F.col("chosen")))
+
     keyed = docs.select("doc_id", text_hash(), packed(docs))
-    if not chosen.where("rows > 1").isEmpty():
-        # Repeats collapse before the shuffle, which the join then reuses.
-        keyed = keyed.dropDuplicates(list(DOCUMENT_KEY))
-    return null_safe_join(keyed, chosen, DOCUMENT_KEY, "left_semi").select("row.*")
+    marked = attach(keyed, Lookup.computed(contested.distinct(), *DOCUMENT_KEY))
+    staying = marked.where("kept IS NULL")
+    if has_ties:
+        staying = staying.union(marked.where("kept").dropDuplicates(list(DOCUMENT_KEY)))
+    return staying.select("row.*")

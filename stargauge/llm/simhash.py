@@ -29,6 +29,7 @@ from stargauge.llm.frames import one_per_group, spread_join, text_hash
 from stargauge.llm.tiles import TILE, blocks_needed, deal_tiles, partners, with_tiles
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.materialize import spool
+from stargauge.session import shuffle_partitions
 
 HASH_SEED = 42
 
@@ -98,7 +99,9 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, block_rows: int) -> D
     point = F.expr(f"({low} | {high}) | shiftleft({low} & {high}, 1)").alias("point")
     masks = F.array(*[F.lit(mask).cast("long") for mask in grid_masks(nodes.count(), max_distance)])
     cell = F.xxhash64("mask", F.col("point").bitwiseAND(F.col("mask"))).alias("cell")
-    entries = nodes.select("node", point, F.explode(masks).alias("mask")).select("node", "point", cell)
+    # Fingerprints are tiny and fan out over all grids, so they must not stay in their few input splits.
+    spread = nodes.select("node").repartition(shuffle_partitions(nodes.sparkSession), "node")
+    entries = spread.select("node", point, F.explode(masks).alias("mask")).select("node", "point", cell)
 
     cells = entries.groupBy("cell").agg(blocks_needed(F.count("*"), block_rows).alias("blocks"))
     crowded = Lookup.computed(cells.where("blocks > 1"), "cell")
@@ -127,8 +130,8 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The row with the smallest id of each component, with all its columns. Of repeated rows one stays."""
-    keepers = find_near_duplicates(docs, shingle_words, max_distance).where("doc_id <=> component_id")
-    return one_per_group(docs, keepers, ["root"])
+    found = find_near_duplicates(docs, shingle_words, max_distance)
+    return one_per_group(docs, found.withColumn("kept", F.expr("doc_id <=> component_id")), ["root"])
 
 
 def _link_within_tiles(max_distance: int, batches: Batches) -> Iterator[pa.RecordBatch]:
