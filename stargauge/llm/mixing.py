@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import Batches
-from stargauge.llm.frames import packed, text_hash, text_or_empty
+from stargauge.llm.frames import packed, spread_join, text_hash, text_or_empty
 from stargauge.llm.splitting_tree import MAX_BLOCKS, SplittingTree
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.materialize import spool
@@ -96,17 +96,25 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Each shard lies within one partition, in its shuffled order.
     """
-    rows = spool(docs.select(*_described(recipe), packed(docs)))
-    _, placements = _place(rows.drop("row"), recipe)
-    mixed = rows.select("row_id", "row").join(placements, "row_id").repartitionById(_n_shards(docs, recipe), "shard")
+    others = F.xxhash64(F.struct(docs.drop("text")["*"]).cast("string")).alias("others_hash")
+    rows, key = spool(docs.select(*_described(recipe), others)), ["ticket", "others_hash"]
+    placements = spool(_place(rows, recipe)[1].select(*key, "shard", "position"))
+    whole = docs.select(_ticket(recipe), others, packed(docs))
+    if not rows.groupBy(*key).count().where("count > 1").isEmpty():
+        # Repeated rows have their own placements, for all of which one of them stands in.
+        whole = whole.dropDuplicates(key)
+    mixed = spread_join(placements, whole, key, "inner").repartitionById(_n_shards(docs, recipe), "shard")
     return mixed.sortWithinPartitions("shard", "position").select("row.*")
 
 
+def _ticket(recipe: Recipe) -> Column:
+    return F.xxhash64(F.lit(recipe.seed), "doc_id", text_hash()).alias("ticket")
+
+
 def _described(recipe: Recipe) -> list[Column | str]:
     """What planning needs of a row. The ``row_id`` tells repeated rows apart, and is fixed by storing it."""
-    ticket = F.xxhash64(F.lit(recipe.seed), "doc_id", text_hash()).alias("ticket")
     row_id = F.monotonically_increasing_id().alias("row_id")
-    return [row_id, "doc_id", F.col("source").cast("string"), word_count(), ticket]
+    return [row_id, "doc_id", F.col("source").cast("string"), word_count(), _ticket(recipe)]
 
 
 def _n_shards(df: DataFrame, recipe: Recipe) -> int:
@@ -114,7 +122,7 @@ def _n_shards(df: DataFrame, recipe: Recipe) -> int:
 
 
 def _place(rows: DataFrame, recipe: Recipe) -> tuple[Lookup, DataFrame]:
-    """Each source's size and target, and ``row_id, shard, position`` for every time that a row is taken."""
+    """Each source's size and target, and a row with its ``shard`` and ``position`` for every time that it is taken."""
     spark = rows.sparkSession
     totals = rows.groupBy("source").agg(F.sum("size")).collect()
     sizes = dict(sorted(totals, key=lambda total: (total.source is None, total.source)))
@@ -129,7 +137,7 @@ def _place(rows: DataFrame, recipe: Recipe) -> tuple[Lookup, DataFrame]:
     tree = SplittingTree(quotas, _n_shards(rows, recipe), recipe.seed)
     # Spark would take the dealt blocks to be as few as the shards that they come from, and broadcast them.
     placed = _line_up(rows, sources, block_words).join(_dealt_blocks(spark, tree).hint("merge"), ["number", "block"])
-    return sources, placed.select("row_id", "shard", F.xxhash64("ticket", "epoch").alias("position"))
+    return sources, placed.withColumn("position", F.xxhash64("ticket", "middle"))
 
 
 def _line_up(rows: DataFrame, sources: Lookup, block_words: int) -> DataFrame:
@@ -138,13 +146,13 @@ def _line_up(rows: DataFrame, sources: Lookup, block_words: int) -> DataFrame:
     All sources stand in one line that is summed slice by slice, so a large source is spread like any other rows.
     """
     order = ["number", "ticket", "row_id"]
-    line = attach(rows.where("size > 0"), sources).select(*order, "size", "source_start", "source_size", "target")
+    line = attach(rows.where("size > 0"), sources).drop("doc_id", "source")
     line = running_totals(in_slices(line, order), [], order, {"words": F.col("size")})
     return (
         line.withColumn("epoch", F.explode(F.expr("sequence(0, floor(target / source_size))")))
         .withColumn("middle", F.expr("epoch * source_size + words_before - source_start + size / 2"))
         .where("middle < target")
-        .select("row_id", "ticket", "epoch", "number", F.floor(F.col("middle") / block_words).alias("block"))
+        .withColumn("block", F.floor(F.col("middle") / block_words))
     )
 
 

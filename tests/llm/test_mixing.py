@@ -74,9 +74,9 @@ def test_shards_hold_the_planned_rows_well_shuffled(spark):
     assert sum(one.source != other.source for one, other in zip(mixed, mixed[1:])) > len(mixed) / 2
 
 
-def test_odd_rows_are_mixed_whole(spark):
-    rows = odd_documents()
-    docs = documents(spark, rows)
+def test_odd_rows_are_mixed_whole(any_spark):
+    rows = [*odd_documents(), (3, "a hot row", "é"), *[(3, "a hot row", "web")] * 700]
+    docs = documents(any_spark, rows).withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
     mixed = mix_sources(docs, replace(RECIPE, volume=2))
     assert mixed.dtypes == docs.dtypes
     assert bag(mixed.select("doc_id", "text", "source")) == bag(2 * [row for row in rows if size(row[1])])
