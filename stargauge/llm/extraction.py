@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stargauge.llm.arrays import Batches, in_portions
 from stargauge.llm.dom import KINDS, NO_CUE, TEXT, Forest
 from stargauge.llm.dom_features import PRIOR_WEIGHTS, Markup, node_features
+from stargauge.llm.frames import in_small_batches
 from stargauge.llm.tree_model import UNLABELLED, TreeModel
 from stargauge.operators.materialize import materialize
 
@@ -72,7 +73,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
             yield batch.drop_columns("html").append_column("text", texts)
 
     sources = pages.select(F.col("page_id").cast("long"), "url", "html")
-    extracted = sources.mapInArrow(extract, "page_id BIGINT, url STRING, text STRING")
+    extracted = in_small_batches(sources).mapInArrow(extract, "page_id BIGINT, url STRING, text STRING")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -19,6 +19,8 @@ from stargauge.session import shuffle_partitions
 # Ids may be null or repeated, so a document is recognised by its id together with a hash of its text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_or_empty(column: str = "text") -> Column:
     """A text column under its own name, with null as the empty text."""
@@ -41,6 +43,16 @@ def packed(df: DataFrame, name: str = "row") -> Column:
     return F.struct(df["*"]).alias(name)
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have long values reach Python a few megabytes at a time, unless the session has set a limit of its own.
+
+    Both sides hold several copies of a batch, outside the executor's heap. The setting stays on the session.
+    """
+    if texts.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        texts.sparkSession.conf.set(_BATCH_BYTES, "6m")
+    return texts
+
+
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Send an object of bounded size to the workers, where it stays from task to task, along with its code."""
 

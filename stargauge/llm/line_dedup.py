@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from stargauge.llm.arrays import Batches, in_portions, utf8_of
-from stargauge.llm.frames import DOCUMENT_KEY, spread_join, text_hash, text_or_empty
+from stargauge.llm.frames import DOCUMENT_KEY, in_small_batches, spread_join, text_hash, text_or_empty
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.materialize import spool
 from stargauge.session import shared_dir, shuffle_partitions
@@ -72,7 +72,7 @@ class LineIndex:
                 owners = batch.drop_columns("text").take(rows)
                 yield owners.append_column("line_hash", hashes).append_column("positions", positions)
 
-        texts = docs.select(F.col("doc_id").cast("long"), text_hash(), "text")
+        texts = in_small_batches(docs.select(F.col("doc_id").cast("long"), text_hash(), "text"))
         return spool(texts.mapInArrow(split, "doc_id BIGINT, text_hash BIGINT, line_hash BINARY, positions ARRAY<INT>"))
 
     def add(self, lines: DataFrame, batch: str) -> None:

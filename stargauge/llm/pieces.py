@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import Batches, in_portions
-from stargauge.llm.frames import broadcast_model, text_or_empty
+from stargauge.llm.frames import broadcast_model, in_small_batches, text_or_empty
 from stargauge.llm.merge_agenda import Vocabulary
 
+_ENCODED_SCHEMA = "doc_id BIGINT, ids ARRAY<INT>, n_pieces BIGINT, lossless BOOLEAN"
 # The agendas take about a hundred bytes per character, and are fastest while they stay in the processor's cache.
 _TEXT_AT_ONCE = 1 << 17
 
@@ -41,7 +42,7 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
 
     doc_id = F.col("doc_id").cast("long")
     keyed = docs.select(doc_id, text_or_empty(), F.xxhash64(F.lit(seed).cast("long"), doc_id).alias("key"))
-    return keyed.mapInArrow(encode, "doc_id BIGINT, ids ARRAY<INT>, n_pieces BIGINT, lossless BOOLEAN")
+    return in_small_batches(keyed).mapInArrow(encode, _ENCODED_SCHEMA)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -56,4 +57,5 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
             texts = pa.array(vocabulary.value.decode(batch["ids"]), pa.string())
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
 
-    return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(decode, "doc_id BIGINT, text STRING")
+    lists = encoded.select(F.col("doc_id").cast("long"), "ids")
+    return in_small_batches(lists).mapInArrow(decode, "doc_id BIGINT, text STRING")

@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 
 from stargauge.llm.arrays import Batches, in_portions, portions, ranges, utf8_of, whole_groups
 from stargauge.llm.components import EDGE_SCHEMA, spanning_stars, with_components
-from stargauge.llm.frames import one_per_group, spread_join, text_hash
+from stargauge.llm.frames import in_small_batches, one_per_group, spread_join, text_hash
 from stargauge.llm.tiles import TILE, blocks_needed, deal_tiles, partners, with_tiles
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.materialize import spool
@@ -71,7 +71,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
             yield batch.drop_columns("text").append_column("node", pa.array(values, pa.int64()))
 
     texts = docs.select(F.col("doc_id").cast("long"), text_hash(), "text")
-    return texts.mapInArrow(compute, "doc_id BIGINT, text_hash BIGINT, node BIGINT")
+    return in_small_batches(texts).mapInArrow(compute, "doc_id BIGINT, text_hash BIGINT, node BIGINT")
 
 
 def grid_masks(n_points: int, max_distance: int) -> list[int]:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from stargauge.llm import perfect_hash
 from stargauge.llm.arrays import Batches, gathered, group_offsets, in_portions, offsets_of, portions, utf8_of
 from stargauge.llm.files import open_file, published_file
-from stargauge.llm.frames import broadcast_model, text_hash
+from stargauge.llm.frames import broadcast_model, in_small_batches, text_hash
 from stargauge.llm.word_encoder import WordEncoder
 from stargauge.session import shuffle_partitions
 from stargauge.sources.files import Folder
@@ -184,7 +184,7 @@ def _write_shards(docs: DataFrame, uri: str, encoder: WordEncoder, end: np.ndarr
     rows = docs.select(F.col("doc_id").cast("long"), text_hash(), F.spark_partition_id().alias("origin"), "text")
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
     in_order = rows.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
-    return in_order.select("doc_id", "text").mapInArrow(write, _CATALOGUE_SCHEMA)
+    return in_small_batches(in_order.select("doc_id", "text")).mapInArrow(write, _CATALOGUE_SCHEMA)
 
 
 def _write_index(places: DataFrame, uri: str, n_parts: int) -> list[int]:

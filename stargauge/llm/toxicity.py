@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import Batches, as_matrix, in_portions, matrix_rows
 from stargauge.llm.boosting import Boosting, CalibratedTrees
-from stargauge.llm.frames import broadcast_model
+from stargauge.llm.frames import broadcast_model, in_small_batches
 from stargauge.llm.toxicity_features import INSULTS, N_MINHASHES, Lexicon, Words, dense_features
 from stargauge.operators.materialize import spool
 
 _FOLDS = 4
-_TEXT_AT_ONCE = 6 << 20
+_TEXT_AT_ONCE = 8 << 20
 # Documents count as near copies if they share this many of their MinHash values.
 _SHARED_MINHASHES = 3
 # A term's strength is taken this many standard errors below its estimate.
@@ -62,7 +62,8 @@ def fit_toxicity(
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     drawn = known.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
     drawn = drawn.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    texts = spool(docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(drawn), "doc_id"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(drawn), "doc_id")
+    texts = in_small_batches(spool(texts))
 
     roster = _weigh(texts)
     examples = texts.drop("toxic").join(F.broadcast(docs.sparkSession.createDataFrame(roster)), "doc_id")
@@ -78,12 +79,12 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") ->
     Only the text goes into a score, and null is empty. So repeated rows score alike, and all other columns may
     hold anything. An empty table gives no rows.
     """
-    return docs.withColumn(name, _scorer(docs, model)("text"))
+    return in_small_batches(docs).withColumn(name, _scorer(docs, model)("text"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
-    return docs.where(_scorer(docs, model)("text") < threshold)
+    return in_small_batches(docs).where(_scorer(docs, model)("text") < threshold)
 
 
 def _scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[str], Column]:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from stargauge.llm.arrays import Batches, in_portions, portions
 from stargauge.llm.files import open_file, published_file
-from stargauge.llm.frames import spread_join
+from stargauge.llm.frames import in_small_batches, spread_join
 from stargauge.llm.warc_format import decode_record, encode_record, gzip_members
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.materialize import spool
@@ -105,7 +105,7 @@ def write_archives(records: DataFrame, path: str, level: int = 1) -> int:
                     n_records += 1
         yield pa.record_batch({"n_records": [n_records]})
 
-    written = records.mapInArrow(write, "n_records BIGINT").agg(F.sum("n_records")).first()[0]
+    written = in_small_batches(records).mapInArrow(write, "n_records BIGINT").agg(F.sum("n_records")).first()[0]
     folder.publish_text("_SUCCESS", "")
     return written or 0
 
