@@ -24,6 +24,8 @@ _UNKNOWN, _ABSORBED, _NONE = -1, -2, -1
 _OFF_AGENDA = np.iinfo(np.int64).max
 # Words in step wait for the longest of them, so any beyond this get a heap of their own.
 _LONGEST_WORD_IN_STEP = 48
+# The agendas take about a hundred bytes per character, and are fastest while they stay in the processor's cache.
+_CHARACTERS_AT_ONCE = 1 << 17
 
 
 class Vocabulary:
@@ -68,19 +70,17 @@ class Vocabulary:
     def encode(self, texts: Sequence[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The ids of each text. Its 64-bit key, a merge's position and its piece decide whether that is skipped."""
         prefixed = [f" {text}" if text else "" for text in texts]
-        lengths = np.array([len(text) for text in prefixed], np.int64)
-        offsets = offsets_of(lengths)
+        offsets = offsets_of([len(text) for text in prefixed])
         code_points = np.frombuffer("".join(prefixed).encode("utf-32-le"), "<u4")
-        symbols = self.character_ids[code_points].astype(np.int64)
-        _Agendas(self, symbols, offsets, ranges(keys.view(np.int64), lengths), dropout).run()
-
-        is_unknown = symbols == _UNKNOWN
-        n_ids = (symbols >= 0).astype(np.int64)
-        n_ids[is_unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], code_points[is_unknown], "right")
-        ids = np.repeat(symbols.astype(np.int32), n_ids)
-        fallback = code_points[is_unknown].tobytes().decode("utf-32-le").encode()
-        ids[ids == _UNKNOWN] = self.byte_ids[np.frombuffer(fallback, np.uint8)]
-        return list_array(ids, offsets_of(n_ids)[offsets])
+        ids, n_ids = [np.zeros(0, np.int32)], np.zeros(len(code_points), np.int8)
+        for start, stop in self._stretches(code_points):
+            inside = offsets.clip(start, stop)
+            place_keys = ranges(keys.view(np.int64) + (inside - offsets)[:-1], np.diff(inside))
+            symbols = self._symbols(code_points[start:stop])
+            _Agendas(self, symbols, inside - start, place_keys, dropout).run()
+            stretch_ids, n_ids[start:stop] = self._with_fallback(symbols, code_points[start:stop])
+            ids.append(stretch_ids)
+        return list_array(np.concatenate(ids), offsets_of(n_ids)[offsets])
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids. Null and control ids spell nothing, and broken UTF-8 gives U+FFFD."""
@@ -89,6 +89,28 @@ class Vocabulary:
         cuts = np.frombuffer(ends, np.int64)[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
         return [str(data[start:stop], "utf-8", "replace").removeprefix(" ") for start, stop in pairwise(cuts.tolist())]
 
+    def _symbols(self, code_points: np.ndarray) -> np.ndarray:
+        return self.character_ids[code_points].astype(np.int64)
+
+    def _stretches(self, code_points: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Cut between words, so that the agendas' memory does not grow with the length of a text."""
+        start = 0
+        for near in range(_CHARACTERS_AT_ONCE, len(code_points), _CHARACTERS_AT_ONCE):
+            ahead = self._symbols(code_points[near : near + _CHARACTERS_AT_ONCE])
+            for word_end in near + 1 + np.flatnonzero(~self.ever_joined(ahead[:-1], ahead[1:]))[:1]:
+                yield start, word_end
+                start = word_end
+        yield start, len(code_points)
+
+    def _with_fallback(self, symbols: np.ndarray, code_points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids, with unknown characters as their UTF-8 bytes, and how many of them start at each character."""
+        is_unknown, n_ids = symbols == _UNKNOWN, (symbols >= 0).astype(np.int64)
+        n_ids[is_unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], code_points[is_unknown], "right")
+        ids = np.repeat(symbols.astype(np.int32), n_ids)
+        fallback = code_points[is_unknown].tobytes().decode("utf-32-le").encode()
+        ids[ids == _UNKNOWN] = self.byte_ids[np.frombuffer(fallback, np.uint8)]
+        return ids, n_ids
+
 
 def is_skipped(place_keys: np.ndarray, pieces: np.ndarray, dropout: float) -> np.ndarray:
     """Whether merges are dropped. A place's key is its text's key plus its position in that text."""

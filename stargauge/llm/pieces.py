@@ -14,7 +14,6 @@ from stargauge.llm.frames import broadcast_model, in_small_batches, text_or_empt
 from stargauge.llm.merge_agenda import Vocabulary
 
 _ENCODED_SCHEMA = "doc_id BIGINT, ids ARRAY<INT>, n_pieces BIGINT, lossless BOOLEAN"
-# The agendas take about a hundred bytes per character, and are fastest while they stay in the processor's cache.
 _TEXT_AT_ONCE = 1 << 17
 
 

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from stargauge.llm import merge_agenda
 from stargauge.llm.jobs import PIECE_MODEL, tokenizer_file
 from stargauge.llm.merge_agenda import Vocabulary, is_skipped
 from stargauge.llm.pieces import decode_pieces, encode_pieces
@@ -63,6 +64,13 @@ def test_both_decoders_restore_every_text(dropout):
     assert vocabulary().decode(ids) == texts() == [LIBRARY.decode(one) for one in ids.to_pylist()]
 
 
+def test_cutting_texts_into_stretches_changes_no_id(monkeypatch):
+    keys = 1000 * np.arange(len(texts()))
+    whole = vocabulary().encode(texts(), keys, 0.2)
+    monkeypatch.setattr(merge_agenda, "_CHARACTERS_AT_ONCE", 20)
+    assert vocabulary().encode(texts(), keys, 0.2) == whole
+
+
 def test_merges_are_skipped_at_the_given_rate():
     assert is_skipped(np.arange(100_000), np.full(100_000, 300), 0.1).mean() == pytest.approx(0.1, abs=0.005)
 
