@@ -43,6 +43,9 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
 }
 
+# As in browsers, elements that would lie deeper than this become siblings instead.
+_DEEPEST = 512
+
 # Tags and ARIA roles that mark the main content, and those that mark what surrounds it.
 _MAIN_MARKS = frozenset("article main articlebody".split())
 _FURNITURE_MARKS = frozenset(
@@ -137,6 +140,8 @@ class _TreeBuilder(HTMLParser):
         attributes = {name: value or "" for name, value in attrs}
         is_hidden = is_hidden or tag in _INVISIBLE or _is_hidden(attributes)
         if kind is not None and not is_hidden:
+            if depth == _DEEPEST:
+                node, depth = self._nodes[node][0], depth - 1
             node, depth = self._add(node, depth + 1, kind, _cue(tag, attributes)), depth + 1
         self._places[tag].append(len(self._stack))
         self._stack.append(_Open(tag, node, depth, is_hidden, is_link or (tag == "a" and "href" in attributes)))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import suppress
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,8 @@ PRIOR_MODEL = TreeModel(np.array(list(PRIOR_WEIGHTS.values())), np.tile(2.0 * np
 _HTML_AT_ONCE = 4 << 20
 
 
-def self_labelled(pages: DataFrame, max_pages: int = 500) -> DataFrame:
-    """``html, main_text`` for training where nobody has labelled pages, from a sample of at most ``max_pages``.
+def self_labelled(pages: DataFrame, max_pages: int = 500, max_bytes: int = 32 << 20) -> DataFrame:
+    """``html, main_text`` for :func:`fit_content_model` where nobody has labelled pages, sampled as that would sample.
 
     A page that declares its main content, with ``<article>``, ``<main>`` or a role, was labelled by its author:
     the main text is what that element holds, less any furniture inside it. Other pages are left out.
@@ -36,16 +38,18 @@ def self_labelled(pages: DataFrame, max_pages: int = 500) -> DataFrame:
             main_texts = pa.array(forest.joined(markup.in_main & ~markup.in_furniture), pa.string())
             yield batch.append_column("main_text", main_texts).filter(markup.has_main[forest.roots])
 
-    return materialize(_drawn(pages.select("html"), max_pages).mapInArrow(label, "html STRING, main_text STRING"))
+    sample = _drawn(pages.select("html"), max_pages, max_bytes)
+    return materialize(sample.mapInArrow(label, "html STRING, main_text STRING"))
 
 
-def fit_content_model(labelled: DataFrame, max_pages: int = 500) -> TreeModel:
-    """Train on at most ``max_pages`` rows of ``html, main_text``, drawn by hash. With none, the prior model remains.
+def fit_content_model(labelled: DataFrame, max_pages: int = 500, max_bytes: int = 32 << 20) -> TreeModel:
+    """Train on rows of ``html, main_text``, drawn by hash until there are ``max_pages`` or ``max_bytes`` of html.
 
     A block is labelled as content if it is the next line of the main text. Every page is also shown stripped of
-    its telling tags and classes, so that the model learns to judge pages that have none.
+    its telling tags and classes, so that the model learns to judge pages that have none. Without any page the
+    prior model remains.
     """
-    rows = _drawn(labelled.select("html", "main_text"), max_pages).collect()
+    rows = _drawn(labelled.select("html", "main_text"), max_pages, max_bytes).collect()
     if not rows:
         return PRIOR_MODEL
     forest = Forest([row.html for row in rows] * 2)
@@ -77,18 +81,20 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _drawn(pages: DataFrame, n: int) -> DataFrame:
-    """The ``n`` different pages with the smallest hashes. The cut-off is found first, so no other page is shuffled."""
+def _drawn(pages: DataFrame, max_pages: int, max_bytes: int) -> DataFrame:
+    """The different pages with the smallest hashes. The cut-off is found first, so no other page is shuffled."""
     hashed = pages.dropna().withColumn("hash", F.xxhash64(*pages.columns))
-    last = hashed.select("hash").distinct().orderBy("hash").limit(n).agg(F.max("hash")).first()[0]
-    return hashed.where(F.col("hash") <= F.lit(last)).distinct().orderBy("hash").limit(n).drop("hash")
+    first = hashed.select("hash", F.octet_length("html")).distinct().orderBy("hash").take(max_pages)
+    totals = accumulate(n_bytes for _, n_bytes in first)
+    last = max((row.hash for row, total in zip(first, totals) if total <= max_bytes), default=None)
+    return hashed.where(F.col("hash") <= F.lit(last)).distinct().orderBy("hash").limit(max_pages).drop("hash")
 
 
 def _block_labels(forest: Forest, main_texts: list[str]) -> np.ndarray:
     labels = np.where(forest.kind == TEXT, 0, UNLABELLED)
     for main_text, start, stop in zip(main_texts, forest.roots, [*forest.roots[1:], len(labels)]):
         for line in filter(None, (" ".join(line.split()) for line in main_text.split("\n"))):
-            if line in forest.texts[start:stop]:
+            with suppress(ValueError):
                 start = forest.texts.index(line, start, stop) + 1
                 labels[start - 1] = 1
     return labels
