@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from stargauge.operators.ordering import quantiles
 # Strata are the bands between these quantiles of the label.
 BAND_QUANTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
+_FEW_LABELS = 1000
 _TICKET_BITS = 62
 _TICKETS = 2**_TICKET_BITS
 _BUCKETS = 2**14
@@ -48,13 +51,34 @@ def split_by_flag(df: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _bands(tallied: DataFrame, label: str) -> tuple[Column, dict[int, int]]:
-    """A row's band, which counts the inner breaks below its label, and the size of each band."""
-    labels = materialize(tallied.groupBy(label).agg(F.sum(COPIES).alias(COPIES)))
+    """A row's band, which counts the inner breaks below its label, and the size of each band.
+
+    Stars take few values, whose counts are simply fetched. Any other label gives the same through Spark.
+    """
+    labels = tallied.groupBy(label).agg(F.sum(COPIES).alias(COPIES))
+    counts = labels.orderBy(label).take(_FEW_LABELS + 1)
+    if len(counts) <= _FEW_LABELS:
+        inner, sizes = sorted(set(_breaks(counts)))[1:-1], Counter()
+        for value, n in counts:
+            sizes[bisect_left(inner, value)] += n
+        return _band(label, inner), sizes
+    labels = materialize(labels)
     breaks = quantiles(labels, label, BAND_QUANTILES, weight=COPIES).first()["quantiles"]
-    inner = sorted(set(breaks))[1:-1]
-    band = add_up((F.col(label) > value).cast("int") for value in inner)
-    sizes = labels.select(band.alias("band"), COPIES).groupBy("band").agg(F.sum(COPIES))
-    return band, dict(sizes.collect())
+    band = _band(label, sorted(set(breaks))[1:-1])
+    return band, dict(labels.select(band.alias("band"), COPIES).groupBy("band").agg(F.sum(COPIES)).collect())
+
+
+def _band(label: str, inner_breaks: Sequence[float]) -> Column:
+    return add_up((F.col(label) > value).cast("int") for value in inner_breaks)
+
+
+def _breaks(counts: Sequence[tuple[float, int]]) -> Iterator[float]:
+    """The interpolated ``BAND_QUANTILES`` of sorted labels with their numbers of rows."""
+    reached = list(accumulate(n for _, n in counts))
+    for share in BAND_QUANTILES if counts else ():
+        rank = share * (reached[-1] - 1)
+        below, above = (float(counts[bisect_right(reached, at)][0]) for at in (math.floor(rank), math.ceil(rank)))
+        yield below + (rank - math.floor(rank)) * (above - below)
 
 
 def _cutoffs(rows: DataFrame, sizes: Mapping[int, int], p: float) -> dict[int, int]:

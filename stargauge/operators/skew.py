@@ -84,7 +84,8 @@ def hot_pieces(rows: DataFrame, key: str, parts: int, n_rows: int) -> DataFrame:
     per_part = max(n_rows, 1) * _PROBED_SHARE / parts
     counts = rows.select(key).sample(_PROBED_SHARE, seed=0).groupBy(key).count()
     pieces = F.least(F.ceil(F.col("count") / per_part * _PIECES_PER_PARTITION), F.lit(parts)).alias("pieces")
-    return counts.where(F.col("count") > max(_MIN_PROBED_ROWS - 1, per_part / 2)).select(key, pieces)
+    is_hot = F.lit(parts > 1) & (F.col("count") > max(_MIN_PROBED_ROWS - 1, per_part / 2))
+    return counts.where(is_hot).select(key, pieces)
 
 
 def find_salting(rows: DataFrame, keys: Sequence[str], partitions: int) -> Salting:

@@ -45,6 +45,13 @@ def test_quotas_are_exact_when_the_search_starts_badly(spark, monkeypatch, n_row
     assert_exact_quotas(ratings, bands, drawn, 10)
 
 
+def test_the_draw_is_the_same_when_spark_finds_the_bands(spark, awkward_dir, monkeypatch):
+    ratings = read_table(spark, awkward_dir, "ratings")
+    drawn = rows_of(stratified_flag(ratings))
+    monkeypatch.setattr(sampling, "_FEW_LABELS", 2)
+    assert drawn == rows_of(stratified_flag(ratings))
+
+
 def test_a_share_outside_zero_to_one_is_refused(spark):
     with pytest.raises(ValueError, match="between"):
         stratified_flag(spark.range(1), "id", p=10)
