@@ -44,13 +44,13 @@ def find_similar_embeddings(
     ``component_id`` is the smallest id reachable by links, and the row with that id is ``kept``.
 
     Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing; nor do vectors
-    of different lengths. Repeated rows link with each other and share their verdict. A null id is the component's
+    of different lengths. Repeated rows link with each other and share their outcome. A null id is the component's
     only if it has no other. Further columns are ignored, and an empty table gives no rows.
     """
     label = F.col(within) if within else F.lit(0)
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     is_usable = label.isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
-    # Copies are recognised by a 128-bit hash, so that their verdict finds them without another shuffle of vectors.
+    # Copies are recognised by a 128-bit hash, so that their outcome finds them without another shuffle of vectors.
     # The hash passes over null components, which the length does not.
     identity = label, F.array_size("embedding"), "embedding"
     copy_key = [F.xxhash64(F.lit(name), *identity).alias(name) for name in _COPY_KEY]

@@ -33,7 +33,7 @@ def find_exact_duplicates(
     group the ``"smallest"`` or ``"largest"`` id is kept. All digests are counted first, and only the texts whose
     digest recurs are compared. So a hash collision costs time but never merges different texts.
 
-    A null text is empty. Repeated rows each count, and share their verdict. A null id is kept only if its group
+    A null text is empty. Repeated rows each count, and share their outcome. A null id is kept only if its group
     has no other. Further columns are ignored, and an empty table gives no rows.
     """
     content = (normalize(text_or_empty()) if normalize else text_or_empty()).cast("binary").alias("content")

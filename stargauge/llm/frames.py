@@ -74,15 +74,15 @@ def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return null_safe_join(salting.salted(rows), salting.replicated(table), [*keys, SALT], how).drop(SALT)
 
 
-def one_per_group(docs: DataFrame, verdicts: DataFrame, group: Sequence[str]) -> DataFrame:
+def one_per_group(docs: DataFrame, outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
     """Exactly one row of ``docs`` for each group, with all its columns.
 
-    ``verdicts`` has every row's :data:`DOCUMENT_KEY` and ``group``, and whether it is ``kept``. Where rows share an
+    ``outcomes`` has every row's :data:`DOCUMENT_KEY` and ``group``, and whether it is ``kept``. Where rows share an
     id a group has several of those, and the smallest text hash decides. Only the rows that go or tie are looked up,
     so the texts are not shuffled as long as that list is measured to be small.
     """
-    verdicts, key = spool(verdicts.select(*DOCUMENT_KEY, *group, "kept")), F.struct(*DOCUMENT_KEY)
-    keepers, losers = verdicts.where("kept"), verdicts.where("NOT kept")
+    outcomes, key = spool(outcomes.select(*DOCUMENT_KEY, *group, "kept")), F.struct(*DOCUMENT_KEY)
+    keepers, losers = outcomes.where("kept"), outcomes.where("NOT kept")
     ties = spool(keepers.groupBy(*group).agg(F.min(key).alias("chosen"), F.count("*").alias("n")).where("n > 1"))
     contested, has_ties = losers.select(*DOCUMENT_KEY, "kept"), not ties.isEmpty()
     if has_ties:
