@@ -1,4 +1,4 @@
-"""The steps that run inside tasks to follow each user's current rating of each movie in streaming state."""
+"""The steps that run inside tasks to thin out the feed, and to follow each user's current rating of each movie."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
@@ -18,6 +19,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _EVENT = np.dtype([("user_id", "<i8"), ("item_id", "<i8"), ("ts", "<i8"), ("event_id", "<i8"), ("rating", "<f8")])
 
 
+def drop_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep each batch's first copy of each event, which shrinks a flood of copies before the shuffle."""
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["event_id"].unique(), batch["event_id"]))
+
+
 def drop_superseded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep each batch's latest event of each user and movie, which shrinks a hot pair before the shuffle."""
     for batch in batches:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stargauge.operators.materialize import materialize
 from stargauge.sources.store import Table
+from stargauge.streaming.latest_task import drop_copies
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,8 +51,11 @@ def is_behind(table: Table, batch_id: int) -> bool:
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each event once. A copy may come any time later, so there is no watermark and all ids stay in the state."""
-    return feed.dropDuplicates(["event_id"])
+    """Each event once. A copy may come any time later, so there is no watermark and all ids stay in the state.
+
+    Spark would send all copies of an event to one task, so they are thinned out where they are read.
+    """
+    return feed.mapInArrow(drop_copies, feed.schema).dropDuplicates(["event_id"])
 
 
 def earliest_deliveries(feed: DataFrame) -> DataFrame:
