@@ -103,26 +103,26 @@ class BiasModel:
     def save(self, path: str, **properties: Any) -> None:
         """Publish the model. Readers see the previous one until all of this one is written."""
         sizes = {term.name: table.n_bytes for term, table in self.effects.items()}
-        model_table(self.spark, path).replace(self.to_frame(), sizes=sizes, **self._described(), **properties)
-
-    def merge_into(self, path: str, **properties: Any) -> None:
-        """Update a stored model with this mean and these keys, leaving its other keys as they are."""
-        keys = ["term", *(term.key for term in self.terms)]
-        model_table(self.spark, path).upsert(self.to_frame(), keys, **self._described(), **properties)
+        model_table(self.spark, path).replace(self.to_frame(), sizes=sizes, **self.described(), **properties)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BiasModel:
         """The model last published at ``path``."""
-        stored, described = model_table(spark, path).snapshot()
+        return cls.from_frame(*model_table(spark, path).snapshot())
+
+    @classmethod
+    def from_frame(cls, stored: DataFrame, described: Mapping[str, Any]) -> BiasModel:
+        """Put a model together again from rows of :meth:`to_frame` and what :meth:`described` gave."""
         terms = [Term(*fields) for fields in described["terms"]]
         values = stored.drop("term", *[term.key for term in terms]).columns
         effects, sizes = {}, described.get("sizes")
         for term in terms:
             frame = stored.where(F.col("term") == term.name).select(term.key, *values)
             effects[term] = Lookup(frame, (term.key,), sizes[term.name]) if sizes else Lookup.stored(frame, term.key)
-        return cls(spark, described["mu"], described["n"], described["lam"], effects)
+        return cls(stored.sparkSession, described["mu"], described["n"], described["lam"], effects)
 
-    def _described(self) -> dict[str, Any]:
+    def described(self) -> dict[str, Any]:
+        """Everything but the effects, as JSON values."""
         return {"mu": self.mu, "n": self.n, "lam": self.lam, "terms": [astuple(term) for term in self.terms]}
 
 

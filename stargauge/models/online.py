@@ -7,27 +7,66 @@ running sum per key, so a whole batch is processed in parallel with exactly the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import or_zero
-from stargauge.models.bias import BiasModel, labelled
+from stargauge.models.bias import BiasModel, labelled, model_table
 from stargauge.models.terms import Term
+from stargauge.operators.joins import stack
 from stargauge.operators.lookup import Lookup, size_in_bytes
 from stargauge.operators.materialize import materialize, materialize_with
 from stargauge.operators.ordering import in_slices, running_totals
+from stargauge.session import task_rows
+from stargauge.sources.store import Table
 
+_MOST_FOLDERS = 4096
 _RUNNING = ("_n_before", "_n_all", "_sum_before", "_sum_all")
 
 
+class OnlineModel:
+    """A published model that is read and changed a few keys at a time. :meth:`BiasModel.load` still gives all of it.
+
+    When it is first opened, its keys are dealt by hash into folders of about a task's rows. A batch then opens only
+    the folders of its own keys, and writes only the keys that it changes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        published = model_table(spark, path)
+        described = published.properties
+        self._terms = [Term(*fields) for fields in described["terms"]]
+        self._keys = ["term", *(term.key for term in self._terms)]
+        self._folders = described.get("folders") or min(math.ceil(published.count() / task_rows(spark)), _MOST_FOLDERS)
+        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in self._keys)})"
+        self.table = Table(spark, path, folders_by=f"pmod({key_hash}, {self._folders})", gather=True)
+        if "folders" not in described:
+            self.table.replace(published.read(), folders=self._folders, **described)
+
+    def part_for(self, events: DataFrame) -> BiasModel:
+        """The mean, and the effects of the keys that some events have."""
+        described = self.table.properties
+        if described.get("folders") != self._folders:
+            raise RuntimeError(f"Another job has replaced the model at {self.table.path}; open it again.")
+        wanted = stack({term.name: events.select(term.key) for term in self._terms}, "term").distinct()
+        rows = self.table.matching(Lookup.computed(wanted, *self._keys))
+        rows, measured = materialize_with(rows, size=size_in_bytes(rows))
+        return BiasModel.from_frame(rows, described | {"sizes": {term.name: measured["size"] for term in self._terms}})
+
+    def update(self, changes: BiasModel, **properties: Any) -> None:
+        """Take over a model's mean and keys in one step, leaving all other keys as they are."""
+        self.table.upsert(changes.to_frame(), self._keys, folders=self._folders, **changes.described(), **properties)
+
+
 def learn_in_order(model: BiasModel, events: DataFrame, order: Sequence[str]) -> tuple[DataFrame, BiasModel]:
     """Take in the rated events in a total ``order``.
 
     Returns the events with the ``prediction`` made just before each, and a model of the new mean and the
-    changed keys, for :meth:`BiasModel.merge_into`. An unseen key starts with an effect of zero.
+    changed keys, for :meth:`OnlineModel.update`. An unseen key starts with an effect of zero.
     """
     rows = in_slices(model.attach_effects(labelled(events)), order)
     known_total = model.n * (model.mu or 0.0)

@@ -41,13 +41,14 @@ class Table:
     """A stored table with one writer at a time and any number of readers.
 
     Keyword arguments of the writing methods are JSON values that are committed together with the rows, and
-    come back as :attr:`properties`. With ``folders_by``, each value of that column gets its own files.
+    come back as :attr:`properties`. With ``folders_by``, each value of that SQL expression gets its own files. If
+    every task has rows for all of them, set ``gather`` to shuffle the rows to their folders first.
     """
 
-    def __init__(self, spark: SparkSession, path: str, folders_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, folders_by: str | None = None, gather: bool = False):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._folders_by = folders_by
+        self._folders_by, self._gather = folders_by, gather
 
     @property
     def path(self) -> str:
@@ -70,10 +71,7 @@ class Table:
 
     def read_folders(self, values: Sequence[str]) -> DataFrame:
         """The appended rows that have one of some plain words in ``folders_by``. No other file is opened."""
-        commit = self._unkeyed(self._required())
-        found = self._folder.names("v*/part={" + ",".join(values) + "}") if values else []
-        live = [name for name in found if name.partition("/")[0] in commit.base]
-        return self._rows_of(replace(commit, base=live))
+        return self._rows_of(self._within(self._unkeyed(self._required()), values))
 
     def read_as_stream(self) -> DataFrame:
         """The rows of a table that was written once, as a stream that delivers them in its first batch."""
@@ -82,8 +80,15 @@ class Table:
         return self.spark.readStream.schema(StructType.fromJson(commit.schema)).parquet(f"{self.path}/{name}")
 
     def matching(self, keys: Lookup) -> DataFrame:
-        """The rows of a keyed table that have one of the given keys. All others are dropped before any shuffle."""
-        return self._rows_of(self._required(), lambda rows: keep_matching(rows, keys, skewed=False))
+        """The rows of a keyed table that have one of the given keys. All others are dropped before any shuffle.
+
+        Any ``folders_by`` must follow from the keys, and only their folders are opened.
+        """
+        commit = self._required()
+        if self._folders_by:
+            wanted = keys.frame.select(F.expr(self._folders_by).cast("string")).distinct()
+            commit = self._within(commit, [value for (value,) in wanted.collect()])
+        return self._rows_of(commit, lambda rows: keep_matching(rows, keys, skewed=False))
 
     def snapshot(self) -> tuple[DataFrame, dict[str, Any]]:
         """The rows and the properties of one and the same version."""
@@ -152,6 +157,13 @@ class Table:
             raise ValueError(f"{self.path} is keyed by {commit.keys}; use upsert and read.")
         return commit
 
+    def _within(self, commit: Commit, values: Sequence[str]) -> Commit:
+        def subfolders(writes: list[str]) -> list[str]:
+            pattern = "{" + ",".join(writes) + "}/part={" + ",".join(values) + "}"
+            return self._folder.names(pattern) if writes and values else []
+
+        return replace(commit, base=subfolders(commit.base), upserts=subfolders(commit.upserts))
+
     def _conformed(self, rows: DataFrame, commit: Commit) -> DataFrame:
         stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(commit.schema)}
         if dict(rows.dtypes) != stored:
@@ -160,10 +172,12 @@ class Table:
 
     def _write(self, rows: DataFrame, version: int) -> tuple[str, int]:
         name, written = f"v{version:08d}-{uuid.uuid4().hex[:8]}", Observation()
-        counted = rows.observe(written, F.count("*").alias("n"))
         if self._folders_by:
-            # The column stays in the files, whose statistics let a filter on it skip the other folders.
-            counted = counted.withColumn("part", F.col(self._folders_by))
+            # The columns stay in the files, whose statistics let a filter on them skip the other folders.
+            rows = rows.withColumn("part", F.expr(self._folders_by))
+        if self._gather:
+            rows = rows.hint("rebalance", "part")
+        counted = rows.observe(written, F.count("*").alias("n"))
         counted.write.parquet(f"{self.path}/{name}", partitionBy="part" if self._folders_by else None)
         return name, written.get["n"]
 

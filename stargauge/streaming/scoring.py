@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stargauge.functions.numeric import double, root_mean
-from stargauge.models.bias import BiasModel, labelled, model_table, shrunk_mean
-from stargauge.models.online import learn_in_order
+from stargauge.models.bias import BiasModel, labelled, shrunk_mean
+from stargauge.models.online import OnlineModel, learn_in_order
 from stargauge.operators.features import with_week
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.merges import add_to_stored
@@ -94,18 +94,17 @@ def start_online_model(
     then by ``logged_at`` and ``event_id``. A batch holds whole deliveries in their order, so its size changes nothing.
     """
     spark = feed.sparkSession
-    predictions = Table(spark, f"{output_dir}/online_predictions")
+    model, predictions = OnlineModel(spark, model_path), Table(spark, f"{output_dir}/online_predictions")
 
     def handle(events: DataFrame, batch_id: int) -> None:
         # Predictions are worked out from the stored model, which is therefore written last.
-        if not is_behind(model_table(spark, model_path), batch_id):
+        if not is_behind(model.table, batch_id):
             return
         events = _with_keys(events, catalogue)
-        model = BiasModel.load(spark, model_path).restricted_to(events)
-        predicted, changes = learn_in_order(model, events, ["delivery", "logged_at", "event_id"])
+        predicted, changes = learn_in_order(model.part_for(events), events, ["delivery", "logged_at", "event_id"])
         if is_behind(predictions, batch_id):
             predictions.append(predicted.select("event_id", *RATING_COLUMNS, "prediction"), batch_id=batch_id)
-        changes.merge_into(model_path, batch_id=batch_id)
+        model.update(changes, batch_id=batch_id)
 
     return start_query(earliest_deliveries(labelled(feed)), predictions, handle, every)
 
