@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 import numpy as np
 
+from stargauge.llm.html_tokens import END, START, tokens
+
 # What a node is.
 TEXT, PARAGRAPH, HEADING, LIST, CONTAINER = KINDS = range(5)
 # What an element's tag, role or class says about it.
@@ -115,21 +116,25 @@ class _Open(NamedTuple):
     is_link: bool
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Appends one page's nodes to a forest. Like a browser, it supplies missing end tags and ignores stray ones."""
 
     def __init__(self, nodes: list[tuple], texts: list[str]):
-        super().__init__()
         self._nodes, self._texts = nodes, texts
         self._stack = [_Open("", self._add(-1, 0, CONTAINER), 0, False, False)]
         self._places, self._parts, self._link_chars = defaultdict(list), [], 0
 
     def build(self, html: str) -> None:
-        self.feed(html)
-        self.close()
+        for token, value, attributes in tokens(html):
+            if token == START:
+                self._start(value, attributes)
+            elif token == END:
+                self._end(value)
+            else:
+                self._text(value)
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         kind = _KIND_OF_TAG.get(tag)
         if (kind is not None or tag in ("br", "hr")) and not self._stack[-1].is_hidden:
             self._end_block()
@@ -137,7 +142,6 @@ class _TreeBuilder(HTMLParser):
             return
         self._end_implied(tag)
         _, node, depth, is_hidden, is_link = self._stack[-1]
-        attributes = {name: value or "" for name, value in attrs}
         is_hidden = is_hidden or tag in _INVISIBLE or _is_hidden(attributes)
         if kind is not None and not is_hidden:
             if depth == _DEEPEST:
@@ -146,7 +150,7 @@ class _TreeBuilder(HTMLParser):
         self._places[tag].append(len(self._stack))
         self._stack.append(_Open(tag, node, depth, is_hidden, is_link or (tag == "a" and "href" in attributes)))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         place = self._innermost(tag)
         # An inline element cannot end a block that began inside it.
         if not place or (tag not in _KIND_OF_TAG and self._stack[place].node != self._stack[-1].node):
@@ -156,7 +160,7 @@ class _TreeBuilder(HTMLParser):
                 self._end_block()
             self._places[self._stack.pop().tag].pop()
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, data: str) -> None:
         if not self._stack[-1].is_hidden:
             self._parts.append(data)
             self._link_chars += len(data) * self._stack[-1].is_link
@@ -170,7 +174,7 @@ class _TreeBuilder(HTMLParser):
         for ended, limits in filter(None, [tag in _KIND_OF_TAG and _END_OF_PARAGRAPH, _IMPLIED_ENDS.get(tag)]):
             place = max(map(self._innermost, ended))
             if place and place > max(map(self._innermost, limits), default=0):
-                self.handle_endtag(self._stack[place].tag)
+                self._end(self._stack[place].tag)
 
     def _end_block(self) -> None:
         if self._parts:

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import time
 from itertools import product
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from stargauge.llm import jobs
 from stargauge.llm.dom import KINDS, TEXT, Forest
 from stargauge.llm.extraction import PRIOR_MODEL, extract_main_text, fit_content_model, self_labelled
+from stargauge.llm.html_tokens import DATA, END, START, tokens
 from stargauge.llm.tree_model import UNLABELLED, TreeModel
 from stargauge.sources.tables import read_table
 from tests.llm.corpora import bag, frame, prose
@@ -132,6 +134,26 @@ def test_odd_markup(spark):
     assert extracted(spark, cases) == list(cases.values())
 
 
+def test_tags_attributes_and_text_are_told_apart():
+    page = """<!doctype html><A HREF=/ title='a>b' title=c hidden>1 < 2<br/><script>"</p>"</script ><![odd]></a><b x"""
+    assert list(tokens(page)) == [
+        (START, "a", {"href": "/", "title": "a>b", "hidden": ""}),
+        (DATA, "1 < 2", None),
+        *[(START, "br", {}), (END, "br", None), (START, "script", {}), (END, "script", None), (END, "a", None)],
+    ]
+
+
+def test_character_references_may_have_any_number_of_digits():
+    assert list(tokens(f"&#{'0' * 5000}65;&#{'9' * 5000};&#0;")) == [(DATA, "A\ufffd\ufffd", None)]
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "</", "<a b='", "<![", "<?", "<script>", "<a b = / "])
+def test_markup_that_is_opened_again_and_again_takes_no_time(opening):
+    started = time.thread_time()
+    assert Forest(["<p>kept" + opening * 100_000]).texts[-1] == "kept"
+    assert time.thread_time() - started < 2
+
+
 def test_null_and_repeated_rows_pass_and_an_empty_table_trains_nothing(spark):
     rows = [(None, None, None), *[(1, "u", "<main>é😀</main>")] * 2]
     pages = frame(spark, rows, SCHEMA)
