@@ -14,7 +14,7 @@ from stargauge.llm.html_tokens import END, START, tokens
 # What a node is.
 TEXT, PARAGRAPH, HEADING, LIST, CONTAINER = KINDS = range(5)
 # What an element's tag, role or class says about it.
-NO_CUE, DECLARED_MAIN, NAMED_CONTENT, FURNITURE = range(4)
+NO_CUE, DECLARED_MAIN, NAMED_CONTENT, FURNITURE, FORM = range(5)
 
 # The HTML elements that start a new block of text. All others are inline.
 _KIND_OF_TAG = {
@@ -50,17 +50,18 @@ _DEEPEST = 512
 # Tags and ARIA roles that mark the main content, and those that mark what surrounds it.
 _MAIN_MARKS = frozenset("article main articlebody".split())
 _FURNITURE_MARKS = frozenset(
-    "aside dialog footer form header menu nav alert alertdialog banner complementary contentinfo navigation search"
-    .split()
+    "aside dialog footer header menu nav alert alertdialog banner complementary contentinfo navigation search".split()
 )
 # Words that authors use in classes and ids for the same two purposes.
 _CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments consent cookie cookies"
-    " copyright disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo recommended related replies reply share sharing side sidebar signup social sponsor"
-    " sponsored subscribe toolbar topbar widget".split()
+    "ad adbox ads adsbygoogle adsense adslot advert advertisement advertising adverts aside banner breadcrumb"
+    " breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer gdpr header login"
+    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies"
+    " reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Classes like ``has-comments`` or ``category-social`` tell what comes with an element or what it is about.
+_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|category|tag)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -152,6 +153,8 @@ class _TreeBuilder:
 
     def _end(self, tag: str) -> None:
         place = self._innermost(tag)
+        if not place and tag in ("br", "p") and not self._stack[-1].is_hidden:
+            self._end_block()
         # An inline element cannot end a block that began inside it.
         if not place or (tag not in _KIND_OF_TAG and self._stack[place].node != self._stack[-1].node):
             return
@@ -197,9 +200,12 @@ def _cue(tag: str, attributes: dict[str, str]) -> int:
     marks, names = {tag}, ()
     if attributes:
         marks |= {attributes.get("role", "").lower(), attributes.get("itemprop", "").lower()}
-        names = [word.lower() for name in ("class", "id") for word in _NAME_WORD.findall(attributes.get(name, ""))]
+        naming = _DESCRIBING_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+        names = [word.lower() for word in _NAME_WORD.findall(naming)]
     if "main" not in marks and not (_FURNITURE_MARKS.isdisjoint(marks) and _FURNITURE_NAMES.isdisjoint(names)):
         return FURNITURE
     if not _MAIN_MARKS.isdisjoint(marks):
         return DECLARED_MAIN
+    if "form" in marks:
+        return FORM
     return NO_CUE if _CONTENT_NAMES.isdisjoint(names) else NAMED_CONTENT

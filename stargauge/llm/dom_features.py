@@ -4,7 +4,18 @@ from __future__ import annotations
 
 import numpy as np
 
-from stargauge.llm.dom import CONTAINER, DECLARED_MAIN, FURNITURE, HEADING, LIST, NAMED_CONTENT, PARAGRAPH, TEXT, Forest
+from stargauge.llm.dom import (
+    CONTAINER,
+    DECLARED_MAIN,
+    FORM,
+    FURNITURE,
+    HEADING,
+    LIST,
+    NAMED_CONTENT,
+    PARAGRAPH,
+    TEXT,
+    Forest,
+)
 
 # Each feature with its weight before training, in log odds of content. Training moves a weight only as far as the
 # labelled pages give reason to, so a cue that they happen to lack still counts.
@@ -44,7 +55,8 @@ class Markup:
         prose = forest.chars - forest.link_chars
         self.link_share = forest.sum_below(forest.link_chars) / np.maximum(forest.sum_below(forest.chars), 1)
         is_menu = (forest.kind == LIST) & (self.link_share > _MENU_LINKS) & (forest.sum_below(forest.kind == TEXT) > 1)
-        self.is_furniture = is_menu | ((cue == FURNITURE) & ~_is_wrapper(forest, cue == FURNITURE, prose))
+        is_marked = np.isin(cue, (FURNITURE, FORM))
+        self.is_furniture = is_menu | (is_marked & ~_is_wrapper(forest, is_marked, prose))
         self.in_furniture = forest.is_within(self.is_furniture)
         self.prose = np.where(self.in_furniture, 0, prose)
 
@@ -86,14 +98,17 @@ def node_features(forest: Forest, markup: Markup) -> np.ndarray:
 
 
 def _is_wrapper(forest: Forest, is_furniture: np.ndarray, prose: np.ndarray) -> np.ndarray:
-    """Seeming furniture that holds the page itself, like a form around everything or a class ``with-sidebar``.
+    """Seeming furniture that holds the page itself, like a form around everything or a class ``sidebar-left``.
 
     It has a heading and most of the prose, on a page with no heading, paragraph or declared content outside furniture.
+    A form needs no heading if it holds an element that is marked as content.
     """
     is_sign = np.isin(forest.kind, (PARAGRAPH, HEADING)) | (forest.cue == DECLARED_MAIN)
     has_other_content = forest.page_max(is_sign & ~forest.is_within(is_furniture)) > 0
     below = forest.sum_below(prose)
-    return ~has_other_content & (2 * below > forest.page_max(below)) & (forest.sum_below(forest.kind == HEADING) > 0)
+    has_marked_content = forest.sum_below(np.isin(forest.cue, (DECLARED_MAIN, NAMED_CONTENT))) > 0
+    has_article = (forest.sum_below(forest.kind == HEADING) > 0) | ((forest.cue == FORM) & has_marked_content)
+    return ~has_other_content & (2 * below > forest.page_max(below)) & has_article
 
 
 def _is_prose_container(forest: Forest, prose: np.ndarray) -> np.ndarray:

@@ -130,6 +130,11 @@ def test_odd_markup(spark):
         "<article>" + "<div>" * 3000 + "deep": "deep",
         "<article>" + "<p>many" * 20_000: "\n".join(["many"] * 20_000),
         "<main><ul><li>one<ul><li>two</ul><li>three</ul><p>See <a href=x>this</a>.": "one\ntwo\nthree\nSee this.",
+        "<article><p>a</br>b</p>c</p>d": "a\nb\nc\nd",
+        "<article class='post has-comments category-social'><p>yes<div class=adslot>no</div></article><p>no": "yes",
+        "<div class=with-sidebar><article><p>yes</article><aside><p>no</aside></div><p>no": "yes",
+        "<form><div class=menu><a href=/>no</a></div><main><p>yes</main></form>": "yes",
+        "<form><p>Sign up to hear from us every week.</form><div class=comment><div class=text><p>First!": "",
     }
     assert extracted(spark, cases) == list(cases.values())
 
