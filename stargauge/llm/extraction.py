@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stargauge.llm.arrays import Batches, in_portions
 from stargauge.llm.dom import KINDS, NO_CUE, TEXT, Forest
 from stargauge.llm.dom_features import PRIOR_WEIGHTS, Markup, node_features
-from stargauge.llm.frames import in_small_batches
+from stargauge.llm.frames import in_small_batches, valid_text
 from stargauge.llm.tree_model import UNLABELLED, TreeModel
 from stargauge.operators.materialize import materialize
 
@@ -64,9 +64,9 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
     The text is the blocks whose probability of being content is at least ``threshold``, in page order and one per
     line, with character references decoded and white space collapsed. A line break in the markup ends a block.
 
-    Null html is empty, and a page without content has the empty text. Broken markup is mended as a browser would.
-    Ids and urls pass through as they are, null or repeated. Further columns are ignored, and an empty table gives
-    no rows.
+    Null html is empty, and a page without content has the empty text. Broken markup is mended as a browser would,
+    and bytes that are not UTF-8 become U+FFFD. Ids and urls pass through as they are, null or repeated. Further
+    columns are ignored, and an empty table gives no rows.
     """
 
     def extract(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -76,7 +76,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
             texts = pa.array(forest.joined(content >= threshold), pa.string())
             yield batch.drop_columns("html").append_column("text", texts)
 
-    sources = pages.select(F.col("page_id").cast("long"), "url", "html")
+    sources = pages.select(F.col("page_id").cast("long"), "url", valid_text("html"))
     extracted = in_small_batches(sources).mapInArrow(extract, "page_id BIGINT, url STRING, text STRING")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -87,7 +87,8 @@ def _drawn(pages: DataFrame, max_pages: int, max_bytes: int) -> DataFrame:
     first = hashed.select("hash", F.octet_length("html")).distinct().orderBy("hash").take(max_pages)
     totals = accumulate(n_bytes for _, n_bytes in first)
     last = max((row.hash for row, total in zip(first, totals) if total <= max_bytes), default=None)
-    return hashed.where(F.col("hash") <= F.lit(last)).distinct().orderBy("hash").limit(max_pages).drop("hash")
+    drawn = hashed.where(F.col("hash") <= F.lit(last)).distinct().orderBy("hash").limit(max_pages)
+    return drawn.select(*map(valid_text, pages.columns))
 
 
 def _block_labels(forest: Forest, main_texts: list[str]) -> np.ndarray:

@@ -27,6 +27,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(column, F.lit("")).alias(column)
 
 
+def valid_text(column: str = "text") -> Column:
+    """Like :func:`text_or_empty`, with U+FFFD for bytes that are not UTF-8, which Spark allows and Python does not."""
+    return F.make_valid_utf8(text_or_empty(column)).alias(column)
+
+
 def text_hash() -> Column:
     """The second part of :data:`DOCUMENT_KEY`."""
     return F.xxhash64(text_or_empty()).alias("text_hash")

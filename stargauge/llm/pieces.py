@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import Batches, in_portions
-from stargauge.llm.frames import broadcast_model, in_small_batches, text_or_empty
+from stargauge.llm.frames import broadcast_model, in_small_batches, valid_text
 from stargauge.llm.merge_agenda import Vocabulary
 
 _ENCODED_SCHEMA = "doc_id BIGINT, ids ARRAY<INT>, n_pieces BIGINT, lossless BOOLEAN"
@@ -25,7 +25,7 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
     and no dropout gives the model's usual one. ``lossless`` tells that the ids were decoded and gave the text.
 
     A null text is empty, and has no ids. Repeated rows get the same ids, and a null id is a key like any other.
-    Further columns are ignored, and an empty table gives no rows.
+    Bytes that are not UTF-8 count as U+FFFD. Further columns are ignored, and an empty table gives no rows.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be from 0 to 1.")
@@ -40,7 +40,7 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "n_pieces": n_pieces, "lossless": lossless})
 
     doc_id = F.col("doc_id").cast("long")
-    keyed = docs.select(doc_id, text_or_empty(), F.xxhash64(F.lit(seed).cast("long"), doc_id).alias("key"))
+    keyed = docs.select(doc_id, valid_text(), F.xxhash64(F.lit(seed).cast("long"), doc_id).alias("key"))
     return in_small_batches(keyed).mapInArrow(encode, _ENCODED_SCHEMA)
 
 

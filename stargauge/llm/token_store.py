@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from stargauge.llm import perfect_hash
 from stargauge.llm.arrays import Batches, gathered, group_offsets, in_portions, offsets_of, portions, utf8_of
 from stargauge.llm.files import open_file, published_file
-from stargauge.llm.frames import broadcast_model, in_small_batches, text_hash
+from stargauge.llm.frames import broadcast_model, in_small_batches, text_hash, valid_text
 from stargauge.llm.word_encoder import WordEncoder
 from stargauge.session import shuffle_partitions
 from stargauge.sources.files import Folder
@@ -140,8 +140,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     Ids take two bytes each if the vocabulary allows, and else four. A null text is empty, so it has only the end
     id. Rows that share an id are all stored, ordered by a hash of their text, and the index leads to the first.
-    Rows with a null id come last and are not indexed. Further columns are ignored, and an empty table gives an
-    empty store.
+    Rows with a null id come last and are not indexed. Bytes that are not UTF-8 count as U+FFFD. Further columns are
+    ignored, and an empty table gives an empty store.
     """
     spark, encoder = docs.sparkSession, WordEncoder(tokenizer_path)
     folder = Folder(spark, path)
@@ -184,7 +184,7 @@ def _write_shards(docs: DataFrame, uri: str, encoder: WordEncoder, end: np.ndarr
     rows = docs.select(F.col("doc_id").cast("long"), text_hash(), F.spark_partition_id().alias("origin"), "text")
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
     in_order = rows.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
-    return in_small_batches(in_order.select("doc_id", "text")).mapInArrow(write, _CATALOGUE_SCHEMA)
+    return in_small_batches(in_order.select("doc_id", valid_text())).mapInArrow(write, _CATALOGUE_SCHEMA)
 
 
 def _write_index(places: DataFrame, uri: str, n_parts: int) -> list[int]:

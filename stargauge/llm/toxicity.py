@@ -8,7 +8,7 @@ words around it look toxic.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import Batches, as_matrix, in_portions, matrix_rows
 from stargauge.llm.boosting import Boosting, CalibratedTrees
-from stargauge.llm.frames import broadcast_model, in_small_batches
+from stargauge.llm.frames import broadcast_model, in_small_batches, valid_text
 from stargauge.llm.toxicity_features import INSULTS, N_MINHASHES, Lexicon, Words, dense_features
 from stargauge.operators.materialize import spool
 
@@ -62,7 +62,7 @@ def fit_toxicity(
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     drawn = known.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
     drawn = drawn.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(drawn), "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text()).join(F.broadcast(drawn), "doc_id")
     texts = in_small_batches(spool(texts))
 
     roster = _weigh(texts)
@@ -77,24 +77,24 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") ->
     """Add the score of each whole text, from 0 to 1, in place of any column of that ``name``.
 
     Only the text goes into a score, and null is empty. So repeated rows score alike, and all other columns may
-    hold anything. An empty table gives no rows.
+    hold anything. Bytes that are not UTF-8 count as U+FFFD. An empty table gives no rows.
     """
-    return in_small_batches(docs).withColumn(name, _scorer(docs, model)("text"))
+    return in_small_batches(docs).withColumn(name, _score(docs, model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
-    return in_small_batches(docs).where(_scorer(docs, model)("text") < threshold)
+    return in_small_batches(docs).where(_score(docs, model) < threshold)
 
 
-def _scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[str], Column]:
+def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = broadcast_model(docs.sparkSession, model)
 
     def score(texts: pa.Array) -> pa.Array:
         parts = in_portions([pa.record_batch({"text": texts})], "text", _TEXT_AT_ONCE)
         return pa.array(np.concatenate([[], *[shared.value.score(part["text"]) for part in parts]]))
 
-    return F.arrow_udf(score, "double")
+    return F.arrow_udf(score, "double")(valid_text())
 
 
 def _feature_matrix(texts: pa.Array, lexicon: Lexicon, insults: Sequence[str]) -> np.ndarray:

@@ -39,12 +39,15 @@ _HEADERS_AT_ONCE = 4096
 
 
 def capture_pages(pages: DataFrame, captured_at: datetime | None = None) -> DataFrame:
-    """Rows of ``page_id, url, html`` as captures made at the given time, or now. Null html is an empty payload."""
+    """Rows of ``page_id, url, html`` as captures made at the given time, or now.
+
+    Null html is an empty payload. Bytes that are not UTF-8 stay in a payload, and become U+FFFD in a url.
+    """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     return pages.select(
         F.col("page_id").cast("long"),
-        "url",
+        F.make_valid_utf8("url").alias("url"),
         F.lit(date).alias("date"),
         _http_head("text/html; charset=utf-8", payload).alias("http_head"),
         payload.alias("payload"),
