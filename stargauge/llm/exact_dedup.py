@@ -37,28 +37,52 @@ def find_exact_duplicates(
     has no other. Further columns are ignored, and an empty table gives no rows.
     """
     content = (normalize(text_or_empty()) if normalize else text_or_empty()).cast("binary").alias("content")
-    described = ["doc_id", digest(F.col("content")).alias("digest"), F.sha2("content", 256).alias("text_sha256")]
-    digests = spool(docs.select("doc_id", text_hash(), content).select(*described, "text_hash"))
-
-    recurring = digests.groupBy("digest").count().where("count > 1").select("digest")
-    # Documents are picked out again by the hash of their raw text, which is cheap and the same for true copies.
-    spellings = spread_join(digests, recurring, ["digest"], "left_semi").select("text_hash").distinct()
-    suspects = Lookup.computed(spellings, "text_hash")
-    cleared = attach(digests, suspects.select(F.lit(True).alias("suspect"))).where("suspect IS NULL")
-    cleared = cleared.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
-
-    members = keep_matching(docs.select("doc_id", text_hash(), "text"), suspects)
-    members = spool(members.select("doc_id", "text_hash", content).select(*described, "text_hash", "content"))
-    groups = members.groupBy("digest", "content").agg(
-        _KEEP[keep]("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
-    compared = spread_join(members, groups, ["digest", "content"])
 
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    result = ["doc_id", "keep_id", "group_size", kept, "text_sha256", "text_hash"]
-    return cleared.select(*result).union(compared.select(*result))
+    def described(texts: DataFrame) -> DataFrame:
+        hashes = {"digest": digest(F.col("content")), "text_sha256": F.sha2("content", 256)}
+        return texts.select("doc_id", "text_hash", content).withColumns(hashes)
+
+    def compared(members: DataFrame) -> DataFrame:
+        outcome = _KEEP[keep]("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        return members.groupBy("digest", "content").agg(*outcome)
+
+    texts = docs.select("doc_id", text_hash(), "text")
+    digests = spool(described(texts).drop("content"))
+    groups = spool(compared(described(_texts_of(_recurring(digests), digests, texts))).drop("content"))
+
+    # A digest that proved to stand for one text leads to its group. Only where digests collide do texts travel again.
+    colliding = spool(_recurring(groups))
+    if colliding.isEmpty():
+        found = spread_join(digests, groups, ["digest"])
+    else:
+        plain = spread_join(digests, colliding, ["digest"], "left_anti")
+        members = spool(described(_texts_of(colliding, digests, texts)))
+        by_content = compared(members).join(colliding, "digest", "left_semi")
+        found = spread_join(plain, groups.join(colliding, "digest", "left_anti"), ["digest"]).unionByName(
+            spread_join(members, by_content, ["digest", "content"], "inner").drop("content")
+        )
+
+    keep_id = F.when(F.isnull("group_size"), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return found.select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
+        "text_sha256",
+        "text_hash",
+    )
 
 
 def drop_exact_duplicates(docs: DataFrame, normalize: Expression | None = None, keep: str = "smallest") -> DataFrame:
     """The row that stays of each group of equal texts, with all its columns. Of repeated rows one stays."""
     return one_per_group(docs, find_exact_duplicates(docs, normalize, keep), ["keep_id", "text_sha256"])
+
+
+def _recurring(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("digest").count().where("count > 1").select("digest")
+
+
+def _texts_of(wanted: DataFrame, digests: DataFrame, texts: DataFrame) -> DataFrame:
+    """At least the texts with a wanted digest, picked by the hash of the raw text, which is much cheaper to compute."""
+    spellings = spread_join(digests, wanted, ["digest"], "left_semi").select("text_hash").distinct()
+    return keep_matching(texts, Lookup.computed(spellings, "text_hash"))
