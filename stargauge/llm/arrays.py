@@ -10,12 +10,24 @@ import pyarrow.compute as pc
 
 Batches = Iterable[pa.RecordBatch]
 
+# SplitMix64's increment and its two multipliers.
+_INCREMENT, _FIRST_FACTOR, _SECOND_FACTOR = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+_LOW_64 = 2**64 - 1
+
 
 def mix64(values: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A keyed hash of 64-bit integers. It is one-to-one: this is SplitMix64's output function, with its constants."""
-    x = values.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    x = (x ^ (x >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> 27)) * np.uint64(0x94D049BB133111EB)
+    """A keyed hash of 64-bit integers. It is one-to-one: this is SplitMix64's output function."""
+    x = values.astype(np.uint64) + np.uint64((seed + 1) * _INCREMENT & _LOW_64)
+    x = (x ^ (x >> 30)) * np.uint64(_FIRST_FACTOR)
+    x = (x ^ (x >> 27)) * np.uint64(_SECOND_FACTOR)
+    return x ^ (x >> 31)
+
+
+def mix64_of(value: int) -> int:
+    """:func:`mix64` of a single number, for which NumPy is many times slower than plain Python."""
+    x = (value + _INCREMENT) & _LOW_64
+    x = (x ^ (x >> 30)) * _FIRST_FACTOR & _LOW_64
+    x = (x ^ (x >> 27)) * _SECOND_FACTOR & _LOW_64
     return x ^ (x >> 31)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import heapq
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from stargauge.llm.arrays import list_array, mix64, offsets_of, ranges
+from stargauge.llm.arrays import list_array, mix64, mix64_of, offsets_of, ranges
 
 _SPACE_MARK = "▁"
 _UNKNOWN, _ABSORBED, _NONE = -1, -2, -1
@@ -114,7 +114,7 @@ class Vocabulary:
 
 def is_skipped(place_keys: np.ndarray, pieces: np.ndarray, dropout: float) -> np.ndarray:
     """Whether merges are dropped. A place's key is its text's key plus its position in that text."""
-    return mix64(mix64(place_keys) ^ pieces.astype(np.uint64)) >> 11 < int(dropout * 2**53)
+    return mix64(mix64(place_keys) ^ pieces.astype(np.uint64)) < _skipped_below(dropout)
 
 
 class _Agendas:
@@ -164,32 +164,39 @@ class _Agendas:
         self._offer(np.concatenate([before[before >= 0], followed]))
 
     def _run_alone(self, start: int, stop: int) -> None:
-        """The same steps for one long word, in n log n time."""
-        symbols, before, after, vocabulary = self.symbols, self.before, self.after, self.vocabulary
-        heap = []
+        """The same steps and the same hash for one long word, on plain lists and in n log n time."""
+        symbols, place_hashes = self.symbols[start:stop].tolist(), mix64(self.keys[start:stop]).tolist()
+        before, after = [_NONE, *range(len(symbols) - 1)], [*range(1, len(symbols)), _NONE]
+        merges, ranks, heap = self.vocabulary.merges, self.vocabulary.ranks, []
+        skipped_below = _skipped_below(self.dropout)
 
         def spelled_at(place: int) -> int | None:
             if place < 0 or after[place] < 0:
                 return None
-            return vocabulary.merges.get(_pair(int(symbols[place]), int(symbols[after[place]])))
+            return merges.get(_pair(symbols[place], symbols[after[place]]))
 
         def offer(place: int) -> None:
             if (piece := spelled_at(place)) is not None:
-                heapq.heappush(heap, (int(vocabulary.ranks[piece]), place, piece))
+                heapq.heappush(heap, (ranks.item(piece) << 32 | place, place, piece))
 
-        for place in range(start, stop):
+        for place in range(len(symbols)):
             offer(place)
         while heap:
             _, place, piece = heapq.heappop(heap)
             is_stale = spelled_at(place) != piece
-            if is_stale or is_skipped(self.keys[place : place + 1], np.array([piece]), self.dropout)[0]:
+            if is_stale or mix64_of(place_hashes[place] ^ piece) < skipped_below:
                 continue
             symbols[place], symbols[after[place]] = piece, _ABSORBED
             after[place] = after[after[place]]
             if after[place] >= 0:
                 before[after[place]] = place
-            offer(int(before[place]))
+            offer(before[place])
             offer(place)
+        self.symbols[start:stop] = symbols
+
+
+def _skipped_below(dropout: float) -> int:
+    return int(dropout * 2**53) << 11
 
 
 def _pair(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
