@@ -86,14 +86,11 @@ def _candidate_tiles(nodes: DataFrame, hashing: CrossPolytope, block_rows: int)
     visitors = F.when(F.col("n") > block_rows, F.col("n") - F.col("homes")).otherwise(0)
     buckets = sizes.where("n > 1 AND homes > 0").select(
         *_BUCKET,
-        blocks_needed(F.col("homes"), block_rows).alias("home_blocks"),
-        blocks_needed(visitors, block_rows).alias("visitor_blocks"),
+        blocks_needed(F.col("homes"), block_rows).alias("active_blocks"),
+        blocks_needed(visitors, block_rows).alias("passive_blocks"),
     )
     # In a crowded bucket the visitors have blocks of their own, which need not meet each other.
-    is_apart = "NOT is_home AND visitor_blocks > 0"
-    block = F.expr(f"if({is_apart}, home_blocks + pmod(hash(node), visitor_blocks), pmod(hash(node), home_blocks))")
-    met = F.expr(f"home_blocks + if({is_apart}, 0, visitor_blocks)")
-    placed = with_tiles(spread_join(entries, buckets, _BUCKET, "inner").withColumn("blocks", met), block)
+    placed = with_tiles(spread_join(entries, buckets, _BUCKET, "inner"), F.expr("NOT is_home AND passive_blocks > 0"))
     placed = placed.select("node", "is_home", "block", *_BUCKET, *TILE)
     return deal_tiles(placed.join(nodes.select("node", "copies", "embedding", "codes"), "node"), _BUCKET)
 

@@ -8,6 +8,9 @@ A grid over all 32 axes would have far too many neighbouring cells. The axes are
 within distance ``d`` differ in at most ``d`` groups, so they share a cell in the grid that leaves those groups out.
 The join visits every such grid, applies the Manhattan bound within each cell and verifies the survivors bit by bit.
 It misses no link.
+
+Many near copies of one text crowd a cell. Such a cell is first linked within small blocks, which already connects
+nearly all of it. Only the points that are left outside its largest component are then compared with the whole cell.
 """
 
 from __future__ import annotations
@@ -24,10 +27,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from stargauge.llm.arrays import Batches, in_portions, portions, ranges, utf8_of, whole_groups
-from stargauge.llm.components import EDGE_SCHEMA, spanning_stars, with_components
+from stargauge.llm.components import EDGE_SCHEMA, component_roots, spanning_stars, with_components
 from stargauge.llm.frames import in_small_batches, one_per_group, spread_join, text_hash
 from stargauge.llm.tiles import TILE, blocks_needed, deal_tiles, partners, with_tiles
-from stargauge.operators.lookup import Lookup, attach
+from stargauge.operators.lookup import Lookup, attach, keep_matching
 from stargauge.operators.materialize import spool
 from stargauge.session import shuffle_partitions
 
@@ -39,6 +42,8 @@ _LOW_BITS = int("01" * _SEGMENTS, 2)
 _SAME_COUNT = 3 / 8
 # Shuffling a point to one more grid costs about as much as this many comparisons.
 _COMPARISONS_PER_SHUFFLED_POINT = 50
+# A point in a crowded cell is first compared with about this many others.
+_FIRST_BLOCK_ROWS = 256
 
 _TEXT_AT_ONCE = 4 << 20
 _SHINGLES_AT_ONCE = 2**16 - 1
@@ -92,21 +97,39 @@ def grid_masks(n_points: int, max_distance: int) -> list[int]:
 def link_fingerprints(nodes: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
     """Edges that connect the distinct fingerprints in ``node`` just as all links within ``max_distance`` would.
 
-    Cells of over ``block_rows`` points are spread over tiles, and a task reports spanning stars instead of pairs.
+    Cells of over ``block_rows`` points count as crowded. A task reports spanning stars instead of pairs.
     """
-    low, high = f"(node & {_LOW_BITS})", f"(shiftrightunsigned(node, 1) & {_LOW_BITS})"
-    # The counts 0, 1 and 2 are written 00, 01 and 11, so a Manhattan distance is the number of differing bits.
-    point = F.expr(f"({low} | {high}) | shiftleft({low} & {high}, 1)").alias("point")
-    masks = F.array(*[F.lit(mask).cast("long") for mask in grid_masks(nodes.count(), max_distance)])
-    cell = F.xxhash64("mask", F.col("point").bitwiseAND(F.col("mask"))).alias("cell")
-    # Fingerprints are tiny and fan out over all grids, so they must not stay in their few input splits.
-    spread = nodes.select("node").repartition(shuffle_partitions(nodes.sparkSession), "node")
-    entries = spread.select("node", point, F.explode(masks).alias("mask")).select("node", "point", cell)
 
-    cells = entries.groupBy("cell").agg(blocks_needed(F.count("*"), block_rows).alias("blocks"))
-    crowded = Lookup.computed(cells.where("blocks > 1"), "cell")
-    tiles = deal_tiles(with_tiles(attach(entries, crowded).fillna({"blocks": 1})), ["cell"])
-    return tiles.mapInArrow(partial(_link_within_tiles, max_distance), EDGE_SCHEMA)
+    def links_in(tiles: DataFrame) -> DataFrame:
+        dealt = deal_tiles(tiles.select("node", "point", "cell", "block", *TILE), ["cell"])
+        return dealt.mapInArrow(partial(_link_within_tiles, max_distance), EDGE_SCHEMA)
+
+    entries = _grid_entries(nodes, max_distance)
+    cells = entries.groupBy("cell").count().where(F.col("count") > block_rows)
+    blocks = F.ceil(F.col("count") / min(block_rows, _FIRST_BLOCK_ROWS)).cast("int").alias("blocks")
+    crowded = Lookup.computed(cells.select("cell", blocks), "cell")
+    # With the cell in the hash, a point has other companions in every grid.
+    block = F.pmod(F.hash("node", "cell"), F.coalesce("blocks", F.lit(1)))
+    edges = links_in(attach(entries, crowded).withColumns(dict.fromkeys(["block", *TILE], block)))
+    if crowded.frame.isEmpty():
+        return edges
+
+    roots = component_roots(edges)
+    crowds = keep_matching(entries, crowded).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    stars = roots.where("root < node").withColumnRenamed("root", "parent")
+    return stars.unionByName(links_in(stray_tiles(spool(crowds), block_rows)))
+
+
+def stray_tiles(crowds: DataFrame, block_rows: int) -> DataFrame:
+    """Tiles in which each ``node`` meets its whole ``cell``, unless it has the ``root`` that is commonest there."""
+    parties = crowds.groupBy("cell", "root").agg(F.count("*").alias("n"))
+    cells = parties.groupBy("cell").agg(
+        F.max(F.struct("n", "root"))["root"].alias("main_root"),
+        blocks_needed(F.sum("n") - F.max("n"), block_rows).alias("active_blocks"),
+        blocks_needed(F.max("n"), block_rows).alias("passive_blocks"),
+    )
+    divided = spread_join(crowds, cells.where("active_blocks > 0"), ["cell"], "inner")
+    return with_tiles(divided, F.col("root") == F.col("main_root"))
 
 
 def find_near_duplicates(
@@ -134,6 +157,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     return one_per_group(docs, found.withColumn("kept", F.expr("doc_id <=> component_id")), ["root"])
 
 
+def _grid_entries(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``node`` with its ``point``, once for its ``cell`` in every grid."""
+    low, high = f"(node & {_LOW_BITS})", f"(shiftrightunsigned(node, 1) & {_LOW_BITS})"
+    # The counts 0, 1 and 2 are written 00, 01 and 11, so a Manhattan distance is the number of differing bits.
+    point = F.expr(f"({low} | {high}) | shiftleft({low} & {high}, 1)").alias("point")
+    masks = F.array(*[F.lit(mask).cast("long") for mask in grid_masks(nodes.count(), max_distance)])
+    cell = F.xxhash64("mask", F.col("point").bitwiseAND(F.col("mask"))).alias("cell")
+    # Fingerprints are tiny and fan out over all grids, so they must not stay in their few input splits.
+    spread = nodes.select("node").repartition(shuffle_partitions(nodes.sparkSession), "node")
+    return spread.select("node", point, F.explode(masks).alias("mask")).select("node", "point", cell)
+
+
 def _link_within_tiles(max_distance: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for tiles in whole_groups(batches, ["cell", *TILE]):
         node, point = tiles["node"].to_numpy().view(np.uint64), tiles["point"].to_numpy().view(np.uint64)

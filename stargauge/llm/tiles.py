@@ -1,7 +1,7 @@
 """Comparing the members of buckets without giving any task a large one.
 
-A crowded bucket is cut into blocks, and each pair of blocks becomes a tile. Any two members of a bucket meet in
-exactly one tile, and the tiles are dealt out over the cluster.
+A crowded bucket is cut into blocks, pairs of blocks become tiles, and the tiles are dealt out over the cluster. An
+*active* member meets every other member of its bucket in exactly one tile. *Passive* members never meet each other.
 """
 
 from __future__ import annotations
@@ -29,16 +29,18 @@ def blocks_needed(members: Column, block_rows: int) -> Column:
     return F.ceil(F.greatest(F.least(most, 2 * F.sqrt(most)), fewest)).cast("int")
 
 
-def with_tiles(entries: DataFrame, block: Column | None = None) -> DataFrame:
-    """Repeat each entry, a ``node`` in a bucket, for the tiles that its ``block`` forms with the first ``blocks``.
+def with_tiles(entries: DataFrame, is_passive: Column) -> DataFrame:
+    """Give each entry, a ``node`` in a bucket, its ``block``, and repeat it for the tiles of that block.
 
-    Unless it is given, the entry's block is one of those.
+    The entries bring their bucket's numbers of ``active_blocks`` and ``passive_blocks``.
     """
+    active, passive, lot = F.col("active_blocks"), F.col("passive_blocks"), F.hash("node")
+    blocks_met = F.when(is_passive, active).otherwise(active + passive)
     return (
-        entries.withColumn("block", F.pmod(F.hash("node"), F.col("blocks")) if block is None else block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        entries.withColumn("block", F.when(is_passive, active + F.pmod(lot, passive)).otherwise(F.pmod(lot, active)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .drop("other", "blocks")
+        .drop("other", "active_blocks", "passive_blocks")
     )
 
 

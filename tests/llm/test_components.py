@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import portions, whole_groups
@@ -29,10 +30,15 @@ def test_a_long_chain_and_a_large_star_are_found_over_many_partitions(spark):
     assert bag(roots) == bag([(node, -500) for node in chain] + [(node, 5000) for node in [*range(5000, 8000), 9000]])
 
 
-def test_every_pair_of_a_bucket_meets_in_exactly_one_small_tile(spark):
+@pytest.mark.parametrize("n_passive", [0, 100])
+def test_every_pair_with_an_active_member_meets_in_exactly_one_small_tile(spark, n_passive):
     entries = spark.range(130).selectExpr("id AS node", "if(id < 120, 0, id % 3 + 1) AS bucket")
-    sizes = entries.groupBy("bucket").agg(blocks_needed(F.count("*"), 4).alias("blocks"))
-    tiled = with_tiles(entries.join(sizes, "bucket"))
+    is_passive = F.col("node") < n_passive
+    sizes = entries.groupBy("bucket").agg(
+        blocks_needed(F.count_if(~is_passive), 4).alias("active_blocks"),
+        blocks_needed(F.count_if(is_passive), 4).alias("passive_blocks"),
+    )
+    tiled = with_tiles(entries.join(sizes, "bucket"), is_passive)
     tiles = tiled.orderBy("bucket", *TILE, "block").toArrow().combine_chunks().to_batches()[0]
     nodes, buckets = tiles["node"].to_pylist(), dict(entries.collect())
     met = [
@@ -40,7 +46,7 @@ def test_every_pair_of_a_bucket_meets_in_exactly_one_small_tile(spark):
         for node, first, count in zip(nodes, *partners(tiles, ["bucket"]))
         for other in nodes[first : first + count]
     ]
-    assert bag(met) == bag((a, b) for b in buckets for a in range(b) if buckets[a] == buckets[b])
+    assert bag(met) == bag((a, b) for b in buckets for a in range(b) if buckets[a] == buckets[b] and b >= n_passive)
     assert max(bag(tiled.select("bucket", *TILE)).values()) <= 40
 
 

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from stargauge.llm.components import with_components
-from stargauge.llm.simhash import drop_near_duplicates, find_near_duplicates, grid_masks, link_fingerprints, simhash
+from stargauge.llm.simhash import (
+    drop_near_duplicates,
+    find_near_duplicates,
+    grid_masks,
+    link_fingerprints,
+    simhash,
+    stray_tiles,
+)
 from stargauge.sources.tables import local_frame
 from tests.llm.corpora import bag, components, documents, odd_documents, prose, smallest
 
@@ -65,6 +72,23 @@ def test_the_range_join_misses_no_link_and_adds_none(spark, max_distance, block_
     assert bag(found.select("first_id", "component_id")) == bag(enumerate(map(min, groups)))
 
 
+def test_a_crowded_cell_with_few_links_loses_none(spark):
+    rng = random.Random(3)
+    # Every segment has one bit set, so these share a cell in every grid. Swapping two segments' bits just links.
+    loners = [int("01" + "".join(rng.choices(["01", "10"], k=31)), 2) for _ in range(120)]
+    values = [*loners, *[value ^ 0b1111 << 2 * rng.randrange(30) for value in loners]]
+    nodes = local_frame(spark, [(value, at) for at, value in enumerate(values)], "node BIGINT, first_id BIGINT")
+    found = with_components(nodes, link_fingerprints(nodes, 4, block_rows=8))
+    assert bag(found.select("first_id", "component_id")) == bag((at, at % 120) for at in range(240))
+
+
+def test_the_connected_part_of_a_crowd_meets_only_the_strays(spark):
+    crowds = spark.range(4000).selectExpr("id AS node", "id DIV 2000 AS cell", "least(id, 5) AS root")
+    tiles = stray_tiles(crowds, block_rows=10)
+    assert bag(tiles.where("root = 5").select("node", "low_block")) == bag((node, 0) for node in range(5, 2000))
+    assert bag(tiles.where("block = 0").select("node").distinct()) == bag([node] for node in range(5))
+
+
 @pytest.mark.parametrize("n_points", [0, 10**7, 10**10])
 def test_some_grid_ignores_any_four_segments(n_points):
     masks = grid_masks(n_points, 4)
