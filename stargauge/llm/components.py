@@ -32,6 +32,25 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[is_leaf], nodes[root[is_leaf]]
 
 
+def dense_spanning_stars(left: np.ndarray, right: np.ndarray, is_linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`spanning_stars` of a matrix of links, whose rows are the nodes ``left`` and columns the nodes ``right``.
+
+    One link of each row and column connects nearly all of a crowd, so only the few that join more are listed.
+    """
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    left, right, root = ends[: len(left)], ends[len(left) :], np.arange(len(nodes))
+    rows, columns = is_linked.any(axis=1), is_linked.any(axis=0)
+    leaves, centres = spanning_stars(
+        np.concatenate([left[rows], right[columns]]),
+        np.concatenate([right[is_linked.argmax(axis=1)[rows]], left[is_linked.argmax(axis=0)[columns]]]),
+    )
+    root[leaves] = centres
+    one, other = np.nonzero(is_linked & (root[left, None] != root[right]))
+    if len(one):
+        leaves, centres = spanning_stars(np.concatenate([leaves, left[one]]), np.concatenate([centres, right[other]]))
+    return nodes[leaves], nodes[centres]
+
+
 def component_roots(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges with its ``root``, the smallest node that it can reach.
 

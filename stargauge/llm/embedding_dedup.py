@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from stargauge.llm.arrays import Batches, as_matrix, group_offsets, matrix_rows, portions, whole_groups
-from stargauge.llm.components import spanning_stars, with_components
+from stargauge.llm.components import dense_spanning_stars, with_components
 from stargauge.llm.cross_polytope import CrossPolytope
 from stargauge.llm.frames import spread_join
 from stargauge.llm.tiles import TILE, blocks_needed, deal_tiles, partners, with_tiles
@@ -116,43 +116,43 @@ def _verify_tiles(hashing: CrossPolytope, threshold: float, batches: Batches) ->
         node, copies, table, width = (tiles[name].to_numpy() for name in ("node", "copies", "table", "width"))
         is_home, embedding = tiles["is_home"].to_numpy(zero_copy_only=False), tiles["embedding"]
         codes = tiles["codes"].flatten().to_numpy().reshape(len(tiles), hashing.tables, hashing.probes)
-        first_partner, _ = partners(tiles, _BUCKET)
+        first_partner, n_partners = partners(tiles, _BUCKET)
         links, parent = np.zeros(len(tiles), np.int64), node.copy()
 
         for start, stop in pairwise(group_offsets(tiles, [*_BUCKET, *TILE])):
-            tile = slice(start, stop)
-            vectors = _scaled(as_matrix(embedding[tile], width[start]))
-            products = vectors @ vectors.T
-            cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
-            is_candidate = (np.arange(start, stop) >= first_partner[tile, None]) & (is_home[tile, None] | is_home[tile])
-            one, other = np.nonzero(is_candidate & (cosines >= threshold))
-            if not len(one):
+            left, right = start + np.flatnonzero(n_partners[start:stop]), np.arange(first_partner[start], stop)
+            is_linked = (right >= first_partner[left, None]) & (is_home[left, None] | is_home[right])
+            # A pair counts where it first meets, so no shuffle is needed to count each link once.
+            for earlier in range(table[start]):
+                if is_linked.any():
+                    ours, theirs = codes[left, earlier], codes[right, earlier]
+                    is_linked &= ~(_visits(ours, theirs) | _visits(theirs, ours).T)
+            if not is_linked.any():
                 continue
-            # From here on rows go by the order of their nodes, which is the same in every tile.
-            rows = start + np.argsort(node[tile])
-            rank = np.argsort(rows)
-            low, high = np.minimum(rank[one], rank[other]), np.maximum(rank[one], rank[other])
-            low, high = _meeting_first(low, high, is_home[rows], codes[rows], table[start])
-            np.add.at(links, rows[low], copies[rows[high]])
-            np.add.at(links, rows[high], copies[rows[low]])
-            leaves, centres = spanning_stars(low, high)
-            parent[rows[leaves]] = node[rows[centres]]
+            vectors = _scaled(as_matrix(embedding[start:stop], width[start]))
+            is_linked &= _cosines(vectors[left - start], vectors[right - start]) >= threshold
+            if not is_linked.any():
+                continue
+            # Within a table, the lower node's home comes before the higher one's.
+            ours, theirs = codes[left, table[start]], codes[right, table[start]]
+            is_linked &= np.where(
+                node[left, None] < node[right],
+                is_home[left, None] | ~_visits(theirs, ours).T,
+                is_home[right] | ~_visits(ours, theirs),
+            )
+            links[left] += np.einsum("ij,j->i", is_linked, copies[right])
+            links[right] += np.einsum("ij,i->j", is_linked, copies[left])
+            leaves, centres = dense_spanning_stars(node[left], node[right], is_linked)
+            by_node = start + np.argsort(node[start:stop])
+            parent[by_node[np.searchsorted(node[by_node], leaves)]] = centres
         yield pa.record_batch({"node": node, "parent": parent, "links": links}).filter(links > 0)
 
 
-def _meeting_first(
-    low: np.ndarray, high: np.ndarray, is_home: np.ndarray, codes: np.ndarray, table: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Keep the pairs that have met nowhere before this bucket, so that each link counts once without a shuffle.
-
-    Meetings are ordered by table, and within a table the lower node's home comes before the higher one's.
-    """
+def _cosines(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return ones @ others.T / np.sqrt(np.outer(np.vecdot(ones, ones), np.vecdot(others, others)))
 
-    def visits(guests: np.ndarray, hosts: np.ndarray, at: int) -> np.ndarray:
-        return (codes[guests, at] == codes[hosts, at, :1]).any(axis=1)
 
-    for earlier in range(table):
-        are_strangers = ~(visits(high, low, earlier) | visits(low, high, earlier))
-        low, high = low[are_strangers], high[are_strangers]
-    is_first = is_home[low] | ~visits(high, low, table)
-    return low[is_first], high[is_first]
+def _visits(guests: np.ndarray, hosts: np.ndarray) -> np.ndarray:
+    """Whether each guest probes each host's home, given their codes in one table. A crowd has only a few homes."""
+    homes, home_of = np.unique(hosts[:, 0], return_inverse=True)
+    return (guests[:, :, None] == homes).any(axis=1).take(home_of, axis=1)

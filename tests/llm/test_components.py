@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import portions, whole_groups
-from stargauge.llm.components import EDGE_SCHEMA, component_roots, spanning_stars
+from stargauge.llm.components import EDGE_SCHEMA, component_roots, dense_spanning_stars, spanning_stars
 from stargauge.llm.frames import spread_join
 from stargauge.llm.tiles import TILE, blocks_needed, partners, with_tiles
 from stargauge.sources.tables import local_frame
@@ -21,6 +21,14 @@ def test_spanning_stars_join_each_node_to_the_smallest_of_its_component():
     assert dict(zip(*spanning_stars(*links.T))) == expected
 
 
+@pytest.mark.parametrize("density", [0, 0.01, 0.03, 0.9])
+def test_a_matrix_of_links_gives_the_stars_of_its_pairs(density):
+    rng = np.random.default_rng(1)
+    left, right, is_linked = rng.permutation(150)[:60], rng.permutation(150)[:70], rng.random((60, 70)) < density
+    one, other = np.nonzero(is_linked)
+    assert np.array_equal(dense_spanning_stars(left, right, is_linked), spanning_stars(left[one], right[other]))
+
+
 def test_a_long_chain_and_a_large_star_are_found_over_many_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
