@@ -16,9 +16,10 @@ nearly all of it. Only the points that are left outside its largest component ar
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations, islice
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,9 @@ _COMPARISONS_PER_SHUFFLED_POINT = 50
 _FIRST_BLOCK_ROWS = 256
 
 _TEXT_AT_ONCE = 4 << 20
-_SHINGLES_AT_ONCE = 2**16 - 1
 _PAIRS_AT_ONCE = 500_000
+# A stretch of text that ends with a whole word, and has few enough words to count them in 16 bits.
+_STRETCH = re.compile(rb".{1,100000}\S*", re.DOTALL)
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -56,11 +58,9 @@ def simhash(text: bytes, shingle_words: int) -> int:
     A to Z are lower-cased, and words end at ASCII white space. A text of fewer words is a single shingle, and
     one without any has fingerprint zero.
     """
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*[words[start:] for start in range(width)]))
     ones, total = np.zeros(64, np.int64), 0
-    while hashes := [xxh64_intdigest(shingle, HASH_SEED) for shingle in islice(shingles, _SHINGLES_AT_ONCE)]:
+    for shingles in _shingles(text, shingle_words):
+        hashes = [xxh64_intdigest(shingle, HASH_SEED) for shingle in shingles]
         bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8), bitorder="little")
         ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
         total += len(hashes)
@@ -157,6 +157,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     return one_per_group(docs, found.withColumn("kept", F.expr("doc_id <=> component_id")), ["root"])
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, stretch by stretch, so that a very long text never becomes a list of all its words."""
+    words, is_short = [], True
+    for stretch in _STRETCH.finditer(text):
+        words += stretch[0].lower().split()
+        if len(words) >= shingle_words:
+            yield map(b" ".join, zip(*[words[start:] for start in range(shingle_words)]))
+            words, is_short = words[len(words) - shingle_words + 1 :], False
+    if words and is_short:
+        yield [b" ".join(words)]
+
+
 def _grid_entries(nodes: DataFrame, max_distance: int) -> DataFrame:
     """Each ``node`` with its ``point``, once for its ``cell`` in every grid."""
     low, high = f"(node & {_LOW_BITS})", f"(shiftrightunsigned(node, 1) & {_LOW_BITS})"

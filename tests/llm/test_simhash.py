@@ -97,6 +97,12 @@ def test_some_grid_ignores_any_four_segments(n_points):
         assert any(mask & changed == 0 for mask in masks)
 
 
+@pytest.mark.parametrize("length, gap, n_words", [(1, 1, 120_001), (99_999, 1, 3), (70_000, 3, 9), (2, 150_000, 5)])
+def test_shingles_run_on_through_a_long_text(length, gap, n_words):
+    text = (" " * gap).join(letter * length for letter in random.Random(4).choices("aBcDe", k=n_words))
+    assert simhash(text.encode(), 4) % 2**64 == plain_fingerprint(text)
+
+
 def test_a_single_shingle_has_the_hash_that_spark_computes(spark):
     assert simhash(" Äb\tC ".encode(), 4) == spark.range(1).select(F.xxhash64(F.lit("Äb c"))).first()[0]
 
