@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from stargauge.llm.arrays import list_array, offsets_of
 
@@ -22,7 +22,7 @@ class WordEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
     A byte-level tokenizer merges nothing across words, so texts are cut into words whose ids are remembered.
-    Other tokenizers, and texts that spell out an added token, are passed to the library whole.
+    Other tokenizers get whole texts, as do texts with an added token that takes in more than its own bytes.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -31,7 +31,9 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._is_byte_level = _is_plain_byte_level(json.loads(definition))
-        self._added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._literal_tokens = [token.content.encode() for token in added if _is_literal(token)]
+        self._other_tokens = [token.content.encode() for token in added if not _is_literal(token)]
         vocabulary = self._tokenizer.get_vocab()
         self.largest_id = max(vocabulary.values())
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
@@ -40,7 +42,7 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
-        goes_whole = [not self._is_byte_level or any(token in text for token in self._added) for text in texts]
+        goes_whole = [not self._is_byte_level or any(token in text for token in self._other_tokens) for text in texts]
         by_words = self._encode_by_words([b"" if whole else text for text, whole in zip(texts, goes_whole)])
         return [
             np.array(self._ask(text.decode()), np.uint32) if whole else ids
@@ -50,6 +52,10 @@ class WordEncoder:
     def _encode_by_words(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         data, text_offsets = b"".join(texts), offsets_of([len(text) for text in texts])
         is_cut = _safe_cuts(np.frombuffer(data, np.uint8))
+        for token in self._literal_tokens:
+            for start in _occurrences(token, data):
+                # The library takes an added token out first, so a space before it stays with the text before it.
+                is_cut[max(start - 1, 0) : start + len(token)] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -92,6 +98,17 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
+def _is_literal(token: AddedToken) -> bool:
+    """Whether an added token stands for as many bytes as it has characters, whatever surrounds it."""
+    return token.content.isascii() and not (token.lstrip or token.rstrip or token.single_word)
+
+
+def _occurrences(token: bytes, data: bytes) -> Iterator[int]:
+    start = -1
+    while (start := data.find(token, start + 1)) >= 0:
+        yield start
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Gaps between bytes at which the byte-level pattern always splits, whatever lies further off.
 

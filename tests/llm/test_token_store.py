@@ -1,10 +1,11 @@
 import io
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from stargauge.llm import perfect_hash, word_encoder
 from stargauge.llm.jobs import BYTE_TOKENIZER, tokenizer_file
@@ -21,7 +22,7 @@ def library_ids(texts, path=TOKENIZER):
 
 def assert_encodes_like_the_library(path):
     rng, encoder = random.Random(4), word_encoder.WordEncoder(path)
-    parts = [*"aZs t'1.,-\n\t\r  é漢😀 ́ 　\x00\x1c\x7f", "'ll", "'re", "the"]
+    parts = [*"aZs t'1.,-\n\t\r  é漢😀 ́ 　\x00\x1c\x7f", "'ll", "'re", "the", "<|endoftext|>", "<|endof", "text|>"]
     for _ in range(3):
         texts = [*ODD_TEXTS, *["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(1500)]]
         encoded = encoder.encode([(text or "").encode() for text in texts])
@@ -33,6 +34,20 @@ def test_remembered_words_give_the_librarys_ids(name):
     assert_encodes_like_the_library(tokenizer_file(name))
 
 
+def test_added_tokens_of_every_kind_give_the_librarys_ids(tmp_path):
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer.add_tokens(["  ", "a.", ".a", "s t", "é漢", AddedToken("Z1", lstrip=True), AddedToken("1,", rstrip=True)])
+    tokenizer.save(str(tmp_path / "extended.json"))
+    assert_encodes_like_the_library(str(tmp_path / "extended.json"))
+
+
+def test_a_text_that_spells_a_special_token_is_still_cut_into_words():
+    encoder = word_encoder.WordEncoder(TOKENIZER)
+    with patch.object(encoder, "_ask", wraps=encoder._ask) as ask:
+        encoder.encode([b" some words" * 1000 + b" <|endoftext|>"])
+    ask.assert_called_once_with((" some", " words", " words <|endoftext|>"))
+
+
 def test_a_full_memory_of_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(word_encoder, "_REMEMBERED_WORDS", 50)
     assert_encodes_like_the_library(TOKENIZER)
