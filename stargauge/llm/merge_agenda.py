@@ -72,15 +72,16 @@ class Vocabulary:
         prefixed = [f" {text}" if text else "" for text in texts]
         offsets = offsets_of([len(text) for text in prefixed])
         code_points = np.frombuffer("".join(prefixed).encode("utf-32-le"), "<u4")
-        ids, n_ids = [np.zeros(0, np.int32)], np.zeros(len(code_points), np.int8)
+        ids, n_ids = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
         for start, stop in self._stretches(code_points):
             inside = offsets.clip(start, stop)
             place_keys = ranges(keys.view(np.int64) + (inside - offsets)[:-1], np.diff(inside))
             symbols = self._symbols(code_points[start:stop])
             _Agendas(self, symbols, inside - start, place_keys, dropout).run()
-            stretch_ids, n_ids[start:stop] = self._with_fallback(symbols, code_points[start:stop])
+            stretch_ids, per_character = self._with_fallback(symbols, code_points[start:stop])
             ids.append(stretch_ids)
-        return list_array(np.concatenate(ids), offsets_of(n_ids)[offsets])
+            n_ids += np.diff(offsets_of(per_character)[inside - start])
+        return list_array(np.concatenate(ids), offsets_of(n_ids))
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids. Null and control ids spell nothing, and broken UTF-8 gives U+FFFD."""
