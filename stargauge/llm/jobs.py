@@ -8,18 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.llm import (
+    clustering,
     embedding_dedup,
     exact_dedup,
     extraction,
     line_dedup,
     mixing,
     pieces,
+    quality,
+    resampling,
     simhash,
     token_store,
     toxicity,
     warc,
 )
 from stargauge.llm.frames import ascii_lower
+from stargauge.llm.word_windows import HashedRuns
 from stargauge.session import output_folder
 from stargauge.sources.tables import read_table
 
@@ -28,6 +32,9 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 MERGE_DROPOUT = 0.1
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.5
+TOXICITY_HOLDOUT = {"folds": 4, "fold": 2}
+QUALITY_HOLDOUT = {"folds": 3, "fold": 1}
 EXACT_COPIES = {"normalize": ascii_lower, "keep": "largest"}
 NEAR_COPIES = {"shingle_words": 4, "max_distance": 4}
 MIX = mixing.Recipe(mixing.repeating_weights(5, 2, 1), volume=1.5, max_epochs=2)
@@ -38,14 +45,14 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def is_held_out() -> Column:
-    """The quarter of all ids whose labels no model learns from, so that models can be measured on them."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+def is_held_out(folds: int, fold: int) -> Column:
+    """Whether an id falls into the one of some folds whose labels a model may not learn from, to be measured on."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """Fit the toxicity model on the labelled documents that are not held out."""
-    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(**TOXICITY_HOLDOUT))
     return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
@@ -66,8 +73,28 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, telling which were held out from training."""
     scored = toxicity.with_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+    return _predictions(scored, TOXIC_FROM, is_held_out(**TOXICITY_HOLDOUT))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, telling which were held out from training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(**QUALITY_HOLDOUT)
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(quality.with_quality(docs, model), GOOD_FROM, held_out)
+
+
+def resample_documents(spark: SparkSession, data_dir: str, seed: int = 2024) -> DataFrame:
+    """Weigh documents by how much their words resemble the benchmark's. Draw a tenth of those with 20 or more."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    weights = resampling.importance_weights(docs, target, HashedRuns(max_words=1, n_buckets=10_000))
+    return resampling.draw_by_weight(weights, share=0.1, min_words=20, seed=seed).drop("n_words")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the embeddings of 64 components into 16 clusters in three rounds, with distances and inertia."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    clusters = clustering.cluster_embeddings(embeddings, width=64, k=16, rounds=3, scale=64, seed=1)
+    return clusters.report().drop("n_candidates")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +138,8 @@ def store_token_ids(
     docs, folder = read_table(spark, data_dir, "documents"), output_folder(spark, output_dir, "store_token_ids")
     store = token_store.write_token_store(docs, folder, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), END_ID)
     return store.fetch_all().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _predictions(scored: DataFrame, threshold: float, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
