@@ -14,8 +14,9 @@ from stargauge.operators.lookup import Lookup
 from stargauge.plans.inputs import Inputs
 from stargauge.session import output_folder
 from stargauge.sources.store import Table
-from stargauge.sources.tables import read_table, stream_table, with_delivery
+from stargauge.sources.tables import read_table, stream_table
 from stargauge.streaming import ingest, outcomes, scoring, summaries
+from stargauge.streaming.admission import FileFeed
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,8 +91,9 @@ def stream_online_model(
     """Predict each arriving rating with the model so far, then update the mean and all four effects with it."""
     data, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "stream_online_model")
     model_path = data.publish_once(f"{folder}/online_model", lam=lam)
-    query = scoring.start_online_model(with_delivery(_feed(spark, data_dir)), model_path, _years(data), folder)
-    return _finish(spark, query, f"{folder}/online_predictions")
+    feed = FileFeed.of_table(spark, data_dir, "rating_feed")
+    query = scoring.start_online_model(feed, model_path, _years(data), folder)
+    return _finish(spark, query, f"{folder}/online_predictions").drop("logged_at", "batch_id")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

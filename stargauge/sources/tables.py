@@ -32,6 +32,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """The same as a pattern, since a stream accepts a single file only in that form."""
+    return table_path(data_dir, f"{{{name}}}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, with its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
@@ -41,13 +46,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 16 << 30) -> DataFrame:
     """Read a table as a stream of the files that it has now and gains later, a backlog in several batches."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # A stream accepts a single file only when it is given as a pattern.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_pattern(data_dir, name))
 
 
 def with_delivery(files: DataFrame) -> DataFrame:
-    """Add each row's ``delivery``: the time and path of its file. A stream takes files in order of that time."""
-    return files.withColumn("delivery", F.struct("_metadata.file_modification_time", "_metadata.file_path"))
+    """Add each row's ``delivery``: the modification time of its file, and the path as a listing spells it."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path")
+    return files.withColumn("delivery", F.struct("_metadata.file_modification_time", path))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The steps that run inside tasks to thin out the feed, and to follow each user's current rating of each movie."""
+"""The steps that run inside tasks to follow each user's current rating of each movie."""
 
 from __future__ import annotations
 
@@ -8,52 +8,34 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
 # This code travels with its tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Sorted by these fields, the events of a user and movie end with the current one.
-_EVENT = np.dtype([("user_id", "<i8"), ("item_id", "<i8"), ("ts", "<i8"), ("event_id", "<i8"), ("rating", "<f8")])
-
-
-def drop_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep each batch's first copy of each event, which shrinks a flood of copies before the shuffle."""
-    for batch in batches:
-        yield batch.take(pc.index_in(batch["event_id"].unique(), batch["event_id"]))
+STATE_SCHEMA = "ts BIGINT, event_id BIGINT, rating DOUBLE"
+CHANGE_SCHEMA = "item_id BIGINT, n_users BIGINT, total DOUBLE"
 
 
 def drop_superseded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep each batch's latest event of each user and movie, which shrinks a hot pair before the shuffle."""
     for batch in batches:
-        yield batch.take(_latest(_events_of(batch)))
-
-
-def follow_ratings(_: tuple, deliveries: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update the current ratings of some pairs, and give the changes to their movies' ``n_users`` and ``total``."""
-    before = after = np.frombuffer(state.get[0] if state.exists else b"", _EVENT)
-    for delivery in deliveries:
-        after = np.concatenate([after, _events_of(delivery)])
-        after = after[_latest(after)]
-    added = after[~np.isin(after["event_id"], before["event_id"])]
-    if len(added):
-        state.update((after.tobytes(),))
-        replaced = before[~np.isin(before["event_id"], after["event_id"])]
-        events, signs = np.concatenate([added, replaced]), np.repeat([1, -1], [len(added), len(replaced)])
-        yield pd.DataFrame({"item_id": events["item_id"], "n_users": signs, "total": signs * events["rating"]})
-
-
-def _events_of(columns: pa.RecordBatch | pd.DataFrame) -> np.ndarray:
-    events = np.empty(len(columns), _EVENT)
-    for name in _EVENT.names:
-        events[name] = columns[name].to_numpy()
-    return events
-
-
-def _latest(events: np.ndarray) -> np.ndarray:
-    order = np.lexsort([events[name] for name in reversed(_EVENT.names)])
-    users, items, is_last = events["user_id"][order], events["item_id"][order], np.ones(len(order), bool)
-    is_last[:-1] = (users[1:] != users[:-1]) | (items[1:] != items[:-1])
-    return order[is_last]
+        users, items, times, ids = (batch[name].to_numpy() for name in ("user_id", "item_id", "ts", "event_id"))
+        order, is_last = np.lexsort([ids, times, items, users]), np.ones(len(batch), bool)
+        is_last[:-1] = (users[order[1:]] != users[order[:-1]]) | (items[order[1:]] != items[order[:-1]])
+        yield batch.take(order[is_last])
+
+
+def follow_rating(pair: tuple, deliveries: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Update one user's current rating of one movie, and give the change to the movie's ``n_users`` and ``total``."""
+    newest = max(
+        event
+        for events in deliveries
+        for event in zip(events["ts"].tolist(), events["event_id"].tolist(), events["rating"].tolist())
+    )
+    current = state.getOption
+    if current is None or newest > current:
+        state.update(newest)
+        n_users, gain = (1, newest[-1]) if current is None else (0, newest[-1] - current[-1])
+        yield pd.DataFrame({"item_id": [pair[1]], "n_users": [n_users], "total": [gain]}, copy=False)

@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stargauge.operators.materialize import materialize
 from stargauge.sources.store import Table
-from stargauge.streaming.latest_task import drop_copies
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHECK_CHAINED_STATE = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
 _STARTING = Lock()
 
 
@@ -51,22 +51,14 @@ def is_behind(table: Table, batch_id: int) -> bool:
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each event once. A copy may come any time later, so there is no watermark and all ids stay in the state.
+    """Each event once. A copy may come any time later, so there is no watermark and all events stay in the state.
 
-    Spark would send all copies of an event to one task, so they are thinned out where they are read.
+    ``dropDuplicates`` would send all copies of an event to one task, whereas an aggregate reduces them where they are
+    read. An event is new if no earlier batch has left its time on it.
     """
-    return feed.mapInArrow(drop_copies, feed.schema).dropDuplicates(["event_id"])
-
-
-def earliest_deliveries(feed: DataFrame) -> DataFrame:
-    """Like :func:`first_deliveries`, but it is sure to be the copy with the least ``delivery`` that stays.
-
-    Copies are reduced before the shuffle. An event is new if no earlier batch has left its time on it.
-    """
-    copy = F.struct("delivery", *feed.drop("delivery").columns)
+    values = [F.min(name).alias(name) for name in feed.drop("event_id").columns]
     events = feed.withColumn("_batch", F.current_timestamp()).groupBy("event_id")
-    events = events.agg(F.min(copy).alias("copy"), (F.min("_batch") == F.max("_batch")).alias("is_new"))
-    return events.where("is_new").select("copy.*")
+    return events.agg(*values, (F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 
 def start_upserts(changes: DataFrame, table: Table, key: str, every: str | None = None) -> StreamingQuery:
@@ -84,6 +76,8 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Defaults for a query's state, which it fixes when it starts. Whatever the session has set is respected."""
     # State grows with the events, so it is kept on disk and not on the executors' heaps.
     defaults = {_STATE_STORE: _ROCKSDB}
+    # Spark distrusts an aggregate that follows another. But first deliveries are never revised, and none is too late.
+    defaults[_CHECK_CHAINED_STATE] = "false"
     if spark.sparkContext.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

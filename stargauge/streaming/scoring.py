@@ -11,16 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stargauge.functions.dates import WEEK_SECONDS
 from stargauge.functions.numeric import double, root_mean
 from stargauge.models.bias import BiasModel, labelled, shrunk_mean
 from stargauge.models.online import OnlineModel, learn_in_order
 from stargauge.operators.features import with_week
-from stargauge.operators.lookup import Lookup, attach
+from stargauge.operators.lookup import Lookup, attach, keep_matching
+from stargauge.operators.materialize import materialize, materialize_with
 from stargauge.operators.merges import add_to_stored
 from stargauge.operators.skew import HotKeys
 from stargauge.sources.store import Table
 from stargauge.sources.tables import RATING_COLUMNS
-from stargauge.streaming.runner import earliest_deliveries, first_deliveries, is_behind, start_query, start_upserts
+from stargauge.streaming.admission import FileFeed, start_in_order
+from stargauge.streaming.runner import first_deliveries, is_behind, start_query, start_upserts
+
+_LOGGED_SECOND = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', logged_at)"
+_LOGGED_WEEK = f"{_LOGGED_SECOND} DIV {WEEK_SECONDS}"
 
 
 def start_scoring(
@@ -86,27 +92,53 @@ def start_user_effects(
 
 
 def start_online_model(
-    feed: DataFrame, model_path: str, catalogue: Lookup, output_dir: str, every: str | None = None
+    feed: FileFeed, model_path: str, catalogue: Lookup, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Predict each rating from all that came before it, then let it update the model at ``model_path``.
 
-    The events go to the table ``online_predictions``. They are taken by the ``delivery`` of their earliest copy,
-    then by ``logged_at`` and ``event_id``. A batch holds whole deliveries in their order, so its size changes nothing.
+    The events go to the table ``online_predictions``. They are taken by the modification time and then the path of the
+    file that first delivers them, and within it by ``logged_at`` and ``event_id``. Batches are cut from that very
+    order, so their size changes nothing.
     """
-    spark = feed.sparkSession
-    model, predictions = OnlineModel(spark, model_path), Table(spark, f"{output_dir}/online_predictions")
+    model = OnlineModel(feed.spark, model_path)
+    predictions = Table(feed.spark, f"{output_dir}/online_predictions", _LOGGED_WEEK, gather=True)
 
-    def handle(events: DataFrame, batch_id: int) -> None:
+    def handle(rows: DataFrame, batch_id: int) -> None:
         # Predictions are worked out from the stored model, which is therefore written last.
         if not is_behind(model.table, batch_id):
             return
+        copy = F.struct("delivery", *rows.drop("delivery").columns)
+        events = labelled(rows).groupBy("event_id").agg(F.min(copy).alias("copy")).select("copy.*")
+        events, measured = materialize_with(events, latest=F.max(F.expr(_LOGGED_SECOND)))
+        latest = model.table.properties.get("latest_logged")
+        if latest is not None:
+            events = _not_yet_predicted(events, predictions, batch_id, latest)
+
         events = _with_keys(events, catalogue)
         predicted, changes = learn_in_order(model.part_for(events), events, ["delivery", "logged_at", "event_id"])
         if is_behind(predictions, batch_id):
-            predictions.append(predicted.select("event_id", *RATING_COLUMNS, "prediction"), batch_id=batch_id)
-        model.update(changes, batch_id=batch_id)
+            predicted = predicted.select("event_id", *RATING_COLUMNS, "prediction", "logged_at")
+            predictions.append(predicted.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
+        latest = max((second for second in (latest, measured["latest"]) if second is not None), default=None)
+        model.update(changes, batch_id=batch_id, latest_logged=latest)
+
+    return start_in_order(feed, predictions, handle, every)
 
-    return start_query(earliest_deliveries(labelled(feed)), predictions, handle, every)
+
+def _not_yet_predicted(events: DataFrame, predictions: Table, batch_id: int, latest: int) -> DataFrame:
+    """The events that no earlier batch has had.
+
+    Copies share their ``logged_at``. So only events from no later than the ``latest`` second so far can be copies, and
+    only the predictions of their weeks are opened to find out.
+    """
+    suspects = events.where(f"{_LOGGED_SECOND} <= {latest}")
+    weeks = suspects.agg(F.collect_set(F.expr(_LOGGED_WEEK).cast("string"))).first()[0]
+    if not weeks:
+        return events
+    earlier = predictions.read_folders(weeks).where(F.col("batch_id") < batch_id).select("event_id")
+    copies = keep_matching(earlier, Lookup.stored(suspects.select("event_id"), "event_id"), skewed=False)
+    copies = Lookup.computed(copies.withColumn("_is_copy", F.lit(True)), "event_id")
+    return materialize(attach(events, copies, skewed=False).where("_is_copy IS NULL").drop("_is_copy"))
 
 
 def _with_keys(batch: DataFrame, catalogue: Lookup) -> DataFrame:

@@ -12,15 +12,11 @@ from stargauge.operators.materialize import materialize
 from stargauge.operators.merges import PAIR
 from stargauge.operators.ordering import top_k
 from stargauge.operators.summaries import weekly_mean
-from stargauge.session import shuffle_partitions
-from stargauge.sources.files import Folder
 from stargauge.sources.store import Table
 from stargauge.sources.tables import RATING_COLUMNS
-from stargauge.streaming.latest_task import drop_superseded, follow_ratings
+from stargauge.streaming.latest_task import CHANGE_SCHEMA, STATE_SCHEMA, drop_superseded, follow_rating
 from stargauge.streaming.runner import first_deliveries, is_behind, start_query, start_upserts
 
-_SLOTS_PER_PARTITION = 512
-
 
 def start_weekly_mean(feed: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``weekly_mean``: ``week, n, avg_rating``."""
@@ -53,26 +49,15 @@ def start_weekly_chart(
     return start_query(events.groupBy("week", "item_id").agg(F.count("*").alias("n")), table, handle, every)
 
 
-def start_current_item_means(
-    feed: DataFrame, output_dir: str, every: str | None = None, state_slots: int | None = None
-) -> StreamingQuery:
+def start_current_item_means(feed: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``item_means`` over each user's current rating: ``item_id, n_users, total, avg_rating``.
 
-    Spark's state remembers which rating a new one replaces, so that it can be taken off again. A batch reads only
-    the slots of its own user and movie pairs. More ``state_slots`` mean fewer pairs in each, and more calls into
-    Python. The first start fixes their number, by default from the shuffle partitions.
+    Spark's state has one entry per user and movie, so that the rating which a new one replaces can be taken off again.
+    A batch reads and writes only the entries of its own pairs and movies, however long the history is.
     """
-    spark = feed.sparkSession
-    table = Table(spark, f"{output_dir}/item_means")
-    folder = Folder(spark, table.path)
-    if not folder.last_name("_state_slots"):
-        folder.publish_text("_state_slots", str(state_slots or _SLOTS_PER_PARTITION * shuffle_partitions(spark)))
-    slot = F.pmod(F.xxhash64(*PAIR), F.lit(int(folder.read_text("_state_slots"))))
-
+    table = Table(feed.sparkSession, f"{output_dir}/item_means")
     events = feed.select("event_id", *RATING_COLUMNS).dropna()
-    slots = events.mapInArrow(drop_superseded, events.schema).withColumn("slot", slot).groupBy("slot")
-    changes = slots.applyInPandasWithState(
-        follow_ratings, "item_id BIGINT, n_users BIGINT, total DOUBLE", "ratings BINARY", "append", "NoTimeout"
-    )
+    pairs = events.mapInArrow(drop_superseded, events.schema).groupBy(*PAIR)
+    changes = pairs.applyInPandasWithState(follow_rating, CHANGE_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
     sums = changes.groupBy("item_id").agg(F.sum("n_users").alias("n_users"), F.sum("total").alias("total"))
     return start_upserts(sums.withColumn("avg_rating", F.expr("total / n_users")), table, "item_id", every)
