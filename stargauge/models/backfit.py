@@ -14,12 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import or_zero
-from stargauge.models.bias import DEFAULT_LAM, BiasModel, labelled, model_table, predict_with_each
+from stargauge.models.bias import (
+    DEFAULT_LAM,
+    BiasModel,
+    add_up_each,
+    labelled,
+    mean_of_sums,
+    merged_effects,
+    model_table,
+)
 from stargauge.models.terms import FOUR_TERMS, ITEM, USER, WEEK, YEAR, Term
+from stargauge.operators.blocks import TwoWayBlocks
 from stargauge.operators.joins import null_safe_join, stack
 from stargauge.operators.lookup import Lookup, attach
-from stargauge.operators.materialize import materialize_with, spool
-from stargauge.operators.skew import HotKeys, cluster_by
+from stargauge.operators.skew import HotKeys
 
 log = logging.getLogger(__name__)
 
@@ -27,23 +35,22 @@ _MOMENTS = {"n": "1L", "total": "rating", "squares": "rating * rating"}
 
 
 class Backfitter:
-    """Training rows, laid out once for any number of rounds. ``years`` has each item's ``release_year``."""
+    """Training rows, summed by their keys and laid out once, so that no round shuffles them again.
+
+    ``years`` has each item's ``release_year``.
+    """
 
     def __init__(self, rows: DataFrame, years: DataFrame, lam: float = DEFAULT_LAM):
         self.years = Lookup.computed(years, ITEM.key)
-        # Ratings with equal keys are summed once, and each user's sums are put side by side.
         moments = [F.expr(f"sum({value}) AS {name}") for name, value in _MOMENTS.items()]
-        alike = labelled(rows).groupBy(USER.key, ITEM.key, WEEK.key).agg(*moments)
-        hot_keys = HotKeys(rows)
-        laid_out = cluster_by(attach(alike, self.years, hot_keys=hot_keys), USER.key, hot_keys)
-        self.sums, overall = materialize_with(laid_out, spool, n=or_zero(F.sum("n")), mu=F.expr("sum(total) / sum(n)"))
-        self._hot_keys = HotKeys(self.sums)
-        self._mean_only = BiasModel(rows.sparkSession, overall["mu"], overall["n"], lam, {})
-        self.is_empty = overall["n"] == 0
+        alike, hot_keys = labelled(rows).groupBy(USER.key, ITEM.key, WEEK.key).agg(*moments), HotKeys(rows)
+        self.sums = TwoWayBlocks(attach(alike, self.years, hot_keys=hot_keys), USER.key, ITEM.key, hot_keys)
+        self._mean_only = mean_of_sums(self.sums.rows, lam)
+        self.is_empty = self._mean_only.n == 0
 
     def step(self, model: BiasModel | None) -> BiasModel:
         """The model after one more round. The first round, from no model, is the ordinary fit."""
-        return (model or self._mean_only).refit(self.sums, FOUR_TERMS, self._hot_keys)
+        return (model or self._mean_only).refit(self.sums, FOUR_TERMS)
 
     def fast_step(self, model: BiasModel, tolerance: float) -> tuple[BiasModel, bool]:
         """A round from a better start, and whether every effect is then within ``tolerance`` of its best value."""
@@ -53,7 +60,7 @@ class Backfitter:
         # That settles all but the item effects, which take a pass to check.
         if _greatest_move(start, model, YEAR) + _greatest_move(start, model, WEEK) >= tolerance:
             return model, False
-        return model, _greatest_move(model, model.refit(self.sums, [ITEM], self._hot_keys), ITEM) < tolerance
+        return model, _greatest_move(model, model.refit(self.sums, [ITEM]), ITEM) < tolerance
 
     def _rebalanced(self, model: BiasModel) -> BiasModel:
         """Move effect from term to term in the ways that change no prediction, to where it is penalised least.
@@ -92,8 +99,9 @@ def errors_by_round(fitter: Backfitter, test: DataFrame, rounds: int) -> DataFra
         model = models[f"round_{number}"] = fitter.step(model)
 
     test = labelled(test).withColumns({name: F.expr(value) for name, value in _MOMENTS.items()})
-    sets = {"train": fitter.sums, "test": attach(test, fitter.years)}
-    scored = predict_with_each(models, stack(sets, "part")).dropna(subset=list(models))
+    effects = merged_effects(models)
+    sets = {"train": fitter.sums.attach(*effects), "test": attach(test, fitter.years, *effects)}
+    scored = add_up_each(models, stack(sets, "part")).dropna(subset=list(models))
 
     def error(prediction: str, name: str) -> Column:
         squares, rows = f"squares - {prediction} * (2 * total - n * {prediction})", f"FILTER (WHERE part = '{name}')"

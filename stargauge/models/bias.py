@@ -6,7 +6,7 @@ of its ratings, divided by its rows plus ``lam``. So ``lam`` pulls effects with
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from itertools import chain, groupby
 from typing import Any
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import add_up, double, is_finite, or_zero
 from stargauge.models.terms import FOUR_TERMS, Term
+from stargauge.operators.blocks import TwoWayBlocks
 from stargauge.operators.joins import append_results, stack
 from stargauge.operators.lookup import Lookup, attach, size_in_bytes
 from stargauge.operators.materialize import materialize_with
@@ -80,13 +81,18 @@ class BiasModel:
             }
         )
 
-    def refit(self, sums: DataFrame, terms: Sequence[Term], hot_keys: HotKeys | None = None) -> BiasModel:
+    def refit(self, sums: DataFrame | TwoWayBlocks, terms: Sequence[Term]) -> BiasModel:
         """Fit each of the ``terms`` against the latest effects of all the others, keeping the mean.
 
         Each row of ``sums`` stands for ``n`` training ratings that add up to ``total``.
         """
-        residuals = sums.withColumns({"_n": F.col("n"), "_residual": F.col("total") - F.col("n") * double(self.mu)})
-        return replace(self, effects=_fit_terms(residuals, terms, self.effects, self.lam, hot_keys))
+        centred = {"_n": F.col("n"), "_residual": F.col("total") - F.col("n") * double(self.mu)}
+
+        def joined(lookups: Sequence[Lookup], to_renew: Lookup | None) -> DataFrame:
+            rows = attach(sums, *lookups) if isinstance(sums, DataFrame) else sums.attach(*lookups, to_renew=to_renew)
+            return rows.withColumns(centred)
+
+        return replace(self, effects=_fit_terms(joined, terms, self.effects, self.lam))
 
     def to_frame(self) -> DataFrame:
         """The model as one table: ``term, n, effect`` and a column per key. The term ``mean`` holds ``mu``."""
@@ -162,15 +168,23 @@ def fit_bias_model(
         hot_keys = HotKeys(rows)
         rows = attach(rows, _named(first, table), hot_keys=hot_keys)
         rows = rows.withColumns({"_n": F.lit(1), "_residual": F.col(label) - double(mu) - F.col(first.effect)})
-        effects |= _fit_terms(rows, later, {}, lam, hot_keys)
+        effects |= _fit_terms(lambda lookups, _: attach(rows, *lookups, hot_keys=hot_keys), later, {}, lam)
     return BiasModel(spark, mu, overall["n"], lam, effects)
 
 
+def mean_of_sums(sums: DataFrame, lam: float) -> BiasModel:
+    """The model without effects that :meth:`BiasModel.refit` can start from on the same ``n`` and ``total``."""
+    n, mu = sums.agg(or_zero(F.sum("n")), F.expr("sum(total) / sum(n)")).first()
+    return BiasModel(sums.sparkSession, mu, n, lam, {})
+
+
 def predict_with_each(models: Mapping[str, BiasModel], rows: DataFrame) -> DataFrame:
-    """Add one column of predictions per named model, and each term's support.
+    """Add one column of predictions per named model, and each term's support."""
+    return add_up_each(models, attach(rows, *merged_effects(models)))
 
-    The models' tables are merged first, so the rows are joined once per term however many models there are.
-    """
+
+def merged_effects(models: Mapping[str, BiasModel]) -> list[Lookup]:
+    """One table per term with the effects of all models, so that rows are joined once however many there are."""
 
     def merged(term: Term) -> Lookup:
         tables = {name: model.effects[term].frame for name, model in models.items() if term in model.effects}
@@ -179,11 +193,15 @@ def predict_with_each(models: Mapping[str, BiasModel], rows: DataFrame) -> DataF
         return Lookup.computed(side_by_side, term.key)
 
     terms = dict.fromkeys(term for model in models.values() for term in model.terms)
+    lookups = run_concurrently(next(iter(models.values())).spark, merged, terms)
+    # Large tables go first, so that their shuffles do not carry the many columns of the small ones.
+    return sorted(lookups, key=lambda lookup: lookup.fits_broadcast)
+
+
+def add_up_each(models: Mapping[str, BiasModel], attached: DataFrame) -> DataFrame:
+    """Turn the columns that rows have gained from :func:`merged_effects` into one prediction per model."""
     effects = {name: [f"_{name}_{term.effect}" for term in model.terms] for name, model in models.items()}
     predictions = {name: add_up([double(model.mu), *map(F.col, effects[name])]) for name, model in models.items()}
-    # Large tables go first, so that their shuffles do not carry the many columns of the small ones.
-    lookups = sorted(run_concurrently(rows.sparkSession, merged, terms), key=lambda lookup: lookup.fits_broadcast)
-    attached = attach(rows, *lookups)
     return attached.withColumns(predictions).drop(*chain.from_iterable(effects.values()))
 
 
@@ -209,28 +227,32 @@ def labelled(rows: DataFrame, label: str = "rating") -> DataFrame:
 
 
 def _fit_terms(
-    rows: DataFrame,
+    joined: Callable[[Sequence[Lookup], Lookup | None], DataFrame],
     terms: Sequence[Term],
     start: Mapping[Term, Lookup],
     lam: float | None,
-    hot_keys: HotKeys | None,
 ) -> dict[Term, Lookup]:
-    """Fit each term in turn to ``_residual``, a sum over ``_n`` ratings, less the latest effects of the others."""
+    """Fit each term in turn to ``_residual``, a sum over ``_n`` ratings, less the latest effects of the others.
+
+    ``joined`` gives the training rows with some tables attached. It is also told which table the pass will replace.
+    """
     effects = dict(start)
 
-    def without(sums: DataFrame, fitted: Sequence[Term], hot: HotKeys | None) -> DataFrame:
-        if not fitted:
-            return sums
-        attached = attach(sums, *[_named(term, effects[term]) for term in fitted], hot_keys=hot)
+    def tables(fitted: Sequence[Term]) -> list[Lookup]:
+        return [_named(term, effects[term]) for term in fitted]
+
+    def less(attached: DataFrame, fitted: Sequence[Term]) -> DataFrame:
         explained = " + ".join(f"`{term.effect}`" for term in fitted)
-        return attached.withColumn("_residual", F.expr(f"_residual - _n * ({explained})"))
+        return attached.withColumn("_residual", F.expr(f"_residual - _n * ({explained})")) if fitted else attached
 
     for together in _passes(terms):
-        sums = without(rows, [term for term in effects if term not in together], hot_keys)
+        others = [term for term in effects if term not in together]
+        sums = less(joined(tables(others), effects.get(together[0])), others)
         if len(together) > 1:
             sums = _cells(sums, together)
         for term in together:
-            remaining = without(sums, [other for other in together if other != term and other in effects], None)
+            others = [other for other in together if other != term and other in effects]
+            remaining = less(attach(sums, *tables(others)), others)
             keep = Lookup.collected if term.coarse else Lookup.computed
             effects[term] = keep(fit_effect(remaining, term.key, F.col("_residual"), lam, "_n"), term.key)
     return effects

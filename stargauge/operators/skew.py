@@ -73,12 +73,6 @@ class HotKeys:
         return self._found[keys]
 
 
-def cluster_by(rows: DataFrame, key: str, hot_keys: HotKeys | None = None) -> DataFrame:
-    """Put the rows of each value of ``key`` side by side in one partition, or in several if the value is hot."""
-    salting = (hot_keys or HotKeys(rows)).salting([key])
-    return salting.salted(rows).repartition(key, SALT).drop(SALT).sortWithinPartitions(key)
-
-
 def hot_pieces(rows: DataFrame, key: str, parts: int, n_rows: int) -> DataFrame:
     """Like :func:`find_salting`, but as a table of ``key, pieces``, for when there may be any number of ``parts``."""
     per_part = max(n_rows, 1) * _PROBED_SHARE / parts

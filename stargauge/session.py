@@ -7,13 +7,13 @@ import posixpath
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.stargauge.broadcastBytes"
@@ -58,6 +58,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session that has some other SQL settings. The session itself stays as it is.
+
+    The settings hold for whatever is derived from the result, with it on the left side of any join or union.
+    """
+    spark = df.sparkSession
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(copy._jsparkSession, df._jdf.logicalPlan()), copy)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, made ready for ``DataFrame.checkpoint``.
 

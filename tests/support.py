@@ -1,5 +1,6 @@
 """Writing small tables, running SQL over them and comparing results."""
 
+import re
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -77,6 +78,18 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_above(df, leaf_pattern):
+    """For each matching line of the physical plan, the names of the steps that its rows go through, in order."""
+    path, found = [], []
+    for line in plan_of(df).partition("== Initial Plan ==")[0].splitlines():
+        indent, step = re.match(r"([ :+-]*)(?:\*\(\d+\) )?(\w*)", line).groups()
+        path = [(depth, name) for depth, name in path if depth < len(indent)]
+        if re.search(leaf_pattern, line):
+            found.append([name for _, name in reversed(path)])
+        path.append((len(indent), step))
+    return found
+
+
 class Interrupted(Exception):
     """Stands for a job being killed."""
 
