@@ -2,60 +2,83 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.functions.numeric import double, or_zero
+from stargauge.functions.numeric import double, is_finite, or_zero
 from stargauge.operators.features import with_release_year, with_week
 from stargauge.operators.joins import stack
 from stargauge.operators.lookup import Lookup, keep_matching
+from stargauge.operators.materialize import materialize_with, spool
 from stargauge.operators.merges import PAIR
 from stargauge.sources.tables import RATING_COLUMNS
 
-FACETS = {
-    "rating": ("rating",),
-    "item": ("item_id",),
-    "user": ("user_id",),
-    "year": ("release_year",),
-    "week": ("week",),
-    "pair": PAIR,
-    "row": RATING_COLUMNS,
-}
 
+class SetTally:
+    """How often each different row occurs in a training set, ``a``, and in its holdout, ``b``.
 
-def compare_sets(train: DataFrame, holdout: DataFrame, years: DataFrame | None = None) -> DataFrame:
-    """One row per ``facet``: the rows and distinct values of either set, ``n_seen`` and ``distance``.
-
-    ``n_seen`` counts the holdout rows whose value occurs in training. ``distance`` is the total variation between
-    the two distributions, from 0 to 1, and null if a set is empty. Every row counts, and null is a value like any
+    Each set is scanned once, and the two are shuffled together once. Everything else rolls up from the stored tally:
+    pairs from rows, users and movies from pairs, and years from movies. Every row counts, and null is a value like any
     other. ``years`` supplies each item's ``release_year``, unless the sets carry their titles.
     """
-    if years is None:
-        train, holdout = with_release_year(train), with_release_year(holdout)
-    columns = [*RATING_COLUMNS, *(["release_year"] if years is None else [])]
-    both = with_week(train.selectExpr(*columns, "1 AS a", "0 AS b").union(holdout.selectExpr(*columns, "0", "1")))
-    n_train, n_holdout = train.count(), holdout.count()
-    gap = F.abs(F.try_divide("a", double(n_train)) - F.try_divide("b", double(n_holdout)))
-
-    def counted(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-
-    def compared(keys: tuple[str, ...]) -> DataFrame:
-        rows = both if set(keys) <= set(both.columns) else counted(both, "item_id").join(years, "item_id", "left")
-        return counted(rows, *keys).agg(
-            F.lit(n_train).cast("long").alias("n_train"),
-            F.lit(n_holdout).cast("long").alias("n_holdout"),
+
+    def __init__(self, train: DataFrame, holdout: DataFrame, years: DataFrame | None = None):
+        self._holdout, self._years, carried = holdout, years, []
+        if years is None:
+            train, holdout, carried = with_release_year(train), with_release_year(holdout), ["release_year"]
+        columns = [*RATING_COLUMNS, *carried]
+        both = train.selectExpr(*columns, "1 AS a", "0 AS b").union(holdout.selectExpr(*columns, "0", "1"))
+        totals = {"train": or_zero(F.sum("a")), "holdout": or_zero(F.sum("b"))}
+        self._rows, self.sizes = materialize_with(_counted(both, *columns), spool, **totals)
+
+        rated = F.when(is_finite(F.col("rating")), F.col("a"))
+        sums = F.sum(rated).alias("n"), F.sum(rated * F.col("rating")).alias("total")
+        self._pairs = spool(_counted(self._rows, *PAIR, *carried, further=sums))
+
+    @property
+    def train_sums(self) -> DataFrame:
+        """``user_id, item_id, n, total``: the number and the sum of each pair's training ratings."""
+        return self._pairs.where("n > 0").select(*PAIR, "n", "total")
+
+    def compared(self) -> DataFrame:
+        """One row per ``facet``: the rows and distinct values of either set, ``n_seen`` and ``distance``.
+
+        ``n_seen`` counts the holdout rows whose value occurs in training. ``distance`` is the total variation between
+        the two distributions, from 0 to 1, and null if a set is empty.
+        """
+        rows, pairs, items = self._rows, self._pairs, _counted(self._pairs, "item_id")
+        if self._years is None:
+            # Rows that differ only in their title's year were tallied apart.
+            dated, rows, pairs = pairs, _counted(rows, *RATING_COLUMNS), _counted(pairs, *PAIR)
+        else:
+            dated = items.join(self._years, "item_id", "left")
+        counts = {
+            "rating": _counted(self._rows, "rating"),
+            "item": items,
+            "user": _counted(self._pairs, "user_id"),
+            "year": _counted(dated, "release_year"),
+            "week": _counted(with_week(self._rows), "week"),
+            "pair": pairs,
+            "row": rows,
+        }
+        facets = stack({facet: self._summary(values) for facet, values in counts.items()}, "facet")
+        return facets.select("facet", *facets.drop("facet").columns)
+
+    def leaked_rows(self) -> DataFrame:
+        """The holdout rows whose user has rated the same movie in training, and which a model could simply recall."""
+        pairs = _counted(self._pairs, *PAIR) if self._years is None else self._pairs
+        return keep_matching(self._holdout, Lookup.computed(pairs.where("a > 0 AND b > 0").select(*PAIR), *PAIR))
+
+    def _summary(self, values: DataFrame) -> DataFrame:
+        gap = F.try_divide("a", double(self.sizes["train"])) - F.try_divide("b", double(self.sizes["holdout"]))
+        return values.agg(
+            *[F.lit(self.sizes[name]).cast("long").alias(f"n_{name}") for name in ("train", "holdout")],
             F.expr("count_if(a > 0) AS train_values"),
             F.expr("count_if(b > 0) AS holdout_values"),
             or_zero(F.expr("sum(if(a > 0, b, 0))")).alias("n_seen"),
-            (F.sum(gap) / 2).alias("distance"),
+            (F.sum(F.abs(gap)) / 2).alias("distance"),
         )
 
-    facets = stack({facet: compared(keys) for facet, keys in FACETS.items()}, "facet")
-    return facets.select("facet", *facets.drop("facet").columns)
-
 
-def leaked_rows(train: DataFrame, holdout: DataFrame) -> DataFrame:
-    """The holdout rows whose user has rated the same movie in training, and which a model could simply recall."""
-    shared = train.select(*PAIR).distinct().intersect(holdout.select(*PAIR).distinct())
-    return keep_matching(holdout, Lookup.computed(shared, *PAIR))
+def _counted(rows: DataFrame, *keys: str, further: tuple[Column, ...] = ()) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("a").alias("a"), F.sum("b").alias("b"), *further)

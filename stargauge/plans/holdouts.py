@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.operators import splits
-from stargauge.operators.drift import compare_sets, leaked_rows
+from stargauge.operators.drift import SetTally
 from stargauge.operators.features import release_years
 from stargauge.operators.joins import stack
 from stargauge.operators.ordering import preview
 from stargauge.operators.sampling import split_by_flag, stratified_flag
-from stargauge.operators.summaries import shape
-from stargauge.plans.charts import TRAIN_CHARTS
+from stargauge.plans.charts import train_charts_of_sums
 from stargauge.plans.ingest import check_adds_up
 from stargauge.session import output_folder
 from stargauge.sources.store import Table, store_tables
-from stargauge.sources.tables import RATING_COLUMNS, read_table
+from stargauge.sources.tables import RATING_COLUMNS, local_frame, read_table
 
 
 def stratified_sample(
@@ -81,13 +80,14 @@ def holdout_audit(
     sets = {"train": _read_set(spark, data_dir, train), "holdout": _read_set(spark, data_dir, holdout)}
     has_titles = all("title" in rows.columns for rows in sets.values())
     years = None if has_titles else release_years(read_table(spark, data_dir, "movies"))
-    order = ["user_id", "item_id", "ts", "rating"]
+    tally, order = SetTally(*sets.values(), years), ["user_id", "item_id", "ts", "rating"]
+    shapes = [(tally.sizes[name], len(rows.columns), name) for name, rows in sets.items()]
     tables = {
-        "audit": compare_sets(*sets.values(), years),
-        "leaked": leaked_rows(*sets.values()),
-        "shapes": stack({name: shape(rows) for name, rows in sets.items()}, "set"),
+        "audit": tally.compared(),
+        "leaked": tally.leaked_rows(),
+        "shapes": local_frame(spark, shapes, "n_rows BIGINT, n_cols INT, set STRING"),
         "first_rows": stack({name: preview(rows, order) for name, rows in sets.items()}, "set"),
-        **{name: chart(sets["train"]) for name, chart in TRAIN_CHARTS.items()},
+        **train_charts_of_sums(tally.train_sums),
     }
     return store_tables(tables, output_folder(spark, output_dir, "holdout_audit"))["audit"].read()
 

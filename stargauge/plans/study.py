@@ -112,23 +112,39 @@ def retrain_and_promote(
 
     The model of the log is stored as ``models/current``, and that of log and feed as ``models/candidate``. The live
     one, which the scoring jobs load, is ``model``; it changes in one step. A missing effect counts as zero.
+
+    A live model that is neither of the two, such as the winner on an earlier feed, is measured too, as ``live``, and
+    stays unless it is beaten. One with other terms or another ``lam`` belongs to another job, and is refused.
     """
     data, folder = Inputs(spark, data_dir), output_folder(spark, output_dir, "retrain_and_promote")
     run = StagedRun(spark, folder, data.paths("ratings", "rating_feed", "probe_ratings", "movies"), lam=lam)
     live, models = run.table("model"), {"current": _refit(run, lambda: data.fit(lam=lam), "models/current")}
     if not live.exists():
         models["current"].save(live.path, origin=[run.fingerprint, "current"])
+    incumbent = data.stored_model(live.path, lam=lam)
+    if live.properties.get("origin", [None])[0] != run.fingerprint and not _is_same_fit(incumbent, models["current"]):
+        models = {"live": incumbent} | models
     events = data.table("rating_feed").select("event_id", *RATING_COLUMNS).distinct().drop("event_id")
     retrain = partial(fit_bias_model, data.train.union(with_week(events)), lam=lam, catalogue=data.years)
     models["candidate"] = _refit(run, retrain, "models/candidate")
 
-    (comparison,) = run.stage(["comparison"], lambda: {"comparison": challenge(models, data.probe, data.years)})
+    if "live" in models or not run.finished("comparison"):
+        run.table("comparison").replace(challenge(models, data.probe, data.years), fingerprint=run.fingerprint)
+    comparison = run.table("comparison").read()
     winner = comparison.where("is_live").first()["model"]
-    if live.properties.get("origin") != [run.fingerprint, winner]:
+    if winner != "live" and live.properties.get("origin") != [run.fingerprint, winner]:
         models[winner].save(live.path, origin=[run.fingerprint, winner])
     return comparison
 
 
+def _is_same_fit(one: BiasModel, other: BiasModel) -> bool:
+    """Whether two models have the same keys and counts, and the same effects but for rounding."""
+    if one.n != other.n:
+        return False
+    both = one.listing().union(other.listing()).groupBy("term", "term_key", "n")
+    return both.agg(F.expr("count(*) = 1 OR max(effect) - min(effect) > 1e-9 AS differs")).where("differs").isEmpty()
+
+
 def _featured(parts: dict[str, DataFrame], catalogue: DataFrame) -> dict[str, DataFrame]:
     return {name: with_features(rows) for name, rows in with_text(parts, catalogue).items()}
 

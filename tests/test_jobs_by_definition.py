@@ -3,14 +3,27 @@
 import math
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
-from itertools import product
+from itertools import count, product
 from statistics import fmean, stdev
 
 import pytest
 
 from stargauge.models.bias import BiasModel
-from stargauge.plans import effects, evaluation, exploration, holdouts, ingest, recommendations, streams, study, tuning
+from stargauge.operators.drift import SetTally
+from stargauge.plans import (
+    charts,
+    effects,
+    evaluation,
+    exploration,
+    holdouts,
+    ingest,
+    recommendations,
+    streams,
+    study,
+    tuning,
+)
 from stargauge.sources.store import Table
+from stargauge.sources.tables import RATING_SCHEMA, local_frame
 from tests.awkward import WEEK, awkward_tables
 from tests.brute_force import TERMS, keyed, week_of, year_of
 from tests.support import assert_rows, interrupt_commit, write_tables
@@ -229,6 +242,25 @@ def test_holdout_audit(spark, awkward_dir, tmp_path):
     assert_rows(Table(spark, f"{tmp_path}/leaked").read(), [row for row in PROBE if row[:2] in pairs])
     assert_rows(Table(spark, f"{tmp_path}/shapes").read(), [(len(RATINGS), 4, "train"), (len(PROBE), 4, "holdout")])
     assert Table(spark, f"{tmp_path}/first_rows").count() == 10
+    for name, job in {"user_means": charts.user_mean_histogram, "effects": charts.effect_histograms}.items():
+        assert_rows(Table(spark, f"{tmp_path}/charts/{name}").read(), job(spark, awkward_dir).collect())
+
+
+def test_all_facets_of_an_audit_roll_up_from_one_scan_of_each_set(spark):
+    scanned = [spark.sparkContext.accumulator(0) for _ in range(2)]
+
+    def counted(rows, counter):
+        def tally_rows(batches):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        return local_frame(spark, rows, RATING_SCHEMA).mapInArrow(tally_rows, RATING_SCHEMA)
+
+    years = local_frame(spark, [], "item_id BIGINT, release_year INT")
+    tally = SetTally(*map(counted, [RATINGS, PROBE], scanned), years)
+    assert tally.compared().count() == 7 and tally.train_sums.count() > 0
+    assert [counter.value for counter in scanned] == [len(RATINGS), len(PROBE)]
 
 
 @pytest.mark.parametrize(
@@ -254,6 +286,20 @@ def test_retrain_and_promote(spark, tmp_path, events, winner):
     assert stored == [len(trained_on[name]) for name in ("current", "candidate", winner)]
 
 
+def test_a_live_model_gives_way_only_to_one_that_has_beaten_it(spark, tmp_path):
+    def retrained(stars):
+        feed = [(event_id, *row[:2], stars(row), row[3], datetime(2018, 1, 1)) for event_id, row in zip(ids, PROBE)]
+        result = study.retrain_and_promote(spark, write_tables(data, {"rating_feed": feed}), out)
+        return dict(result.select("model", "is_live").collect()), BiasModel.load(spark, f"{out}/model").n
+
+    data, out, ids = write_tables(tmp_path / "data", TABLES | {"rating_feed": []}), str(tmp_path / "out"), count()
+    effects.publish_final_model(spark, data, out)
+    assert retrained(lambda row: row[2]) == ({"current": False, "candidate": True}, len(TRAIN + TEST))
+    assert retrained(lambda row: 50.0) == ({"live": True, "current": False, "candidate": False}, len(TRAIN + TEST))
+    with pytest.raises(ValueError, match="but this job needs"):
+        study.retrain_and_promote(spark, data, out, lam=3.0)
+
+
 def test_weekly_streams_and_outcomes_share_a_folder(spark, awkward_dir, tmp_path):
     means, chart = [], []
     for week, events in grouped((e for e in EVENTS.values() if e[3] is not None), lambda e: week_of(e[3])).items():
