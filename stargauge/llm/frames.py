@@ -14,7 +14,7 @@ from stargauge.operators.joins import null_safe_join
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.materialize import spool
 from stargauge.operators.skew import SALT, find_salting
-from stargauge.session import shuffle_partitions
+from stargauge.session import shuffle_partitions, with_settings
 
 # Ids may be null or repeated, so a document is recognised by its id together with a hash of its text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -38,9 +38,18 @@ def text_hash() -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else. ``lower`` is much the faster, but right only for pure ASCII."""
+    """Lower-case A to Z and keep every other byte, also in a text that is not UTF-8.
+
+    ``lower`` is much the fastest, but right only for pure ASCII. Both it and ``translate`` would turn invalid bytes
+    into U+FFFD, so a text with any is taken as Latin-1, in which every byte is a character.
+    """
+
+    def translated(characters: Column) -> Column:
+        return F.translate(characters, ascii_uppercase, ascii_lowercase)
+
+    bytewise = F.encode(translated(F.decode(text.cast("binary"), "ISO-8859-1")), "ISO-8859-1").cast("string")
     is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.when(~F.is_valid_utf8(text), bytewise).when(is_ascii, F.lower(text)).otherwise(translated(text))
 
 
 def packed(df: DataFrame, name: str = "row") -> Column:
@@ -51,11 +60,10 @@ def packed(df: DataFrame, name: str = "row") -> Column:
 def in_small_batches(texts: DataFrame) -> DataFrame:
     """Have long values reach Python a few megabytes at a time, unless the session has set a limit of its own.
 
-    Both sides hold several copies of a batch, outside the executor's heap. The setting stays on the session.
+    Both sides hold several copies of a batch, outside the executor's heap. The caller's session is not changed.
     """
-    if texts.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        texts.sparkSession.conf.set(_BATCH_BYTES, "6m")
-    return texts
+    is_limited = texts.sparkSession.conf.get(_BATCH_BYTES, None) is not None
+    return texts if is_limited else with_settings(texts, {_BATCH_BYTES: "6m"})
 
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
