@@ -13,7 +13,6 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.functions.numeric import or_zero
 from stargauge.models.bias import (
     DEFAULT_LAM,
     BiasModel,

@@ -189,15 +189,14 @@ class Table:
         schema = StructType.fromJson(commit.schema)
 
         def scan(*names: str) -> DataFrame:
-            # Subfolder names start with their version, so a later write has a greater file path.
             reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-            rows = reader.parquet(*[f"{self.path}/{name}" for name in names])
-            return rows.withColumn("_file", F.col("_metadata.file_path"))
+            return reader.parquet(*[f"{self.path}/{name}" for name in names])
 
         base = narrow(scan(*commit.base))
         if not commit.upserts:
-            return base.select(*schema.names)
-        changed = narrow(scan(*commit.upserts))
+            return base
+        # Subfolder names start with their version, so a later write has a greater file path.
+        changed = narrow(scan(*commit.upserts).withColumn("_file", F.col("_metadata.file_path")))
         unchanged = null_safe_join(base, changed.select(*commit.keys), commit.keys, "left_anti")
         if len(commit.upserts) > 1:
             age = F.row_number().over(Window.partitionBy(*commit.keys).orderBy(F.desc("_file")))
