@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import Batches, list_array, offsets_of, utf8_of
-from stargauge.llm.frames import in_small_batches, text_or_empty
+from stargauge.llm.frames import in_small_batches, valid_text
 from stargauge.llm.word_windows import HashedRuns
 from stargauge.operators.materialize import materialize_with, spool
 from stargauge.operators.ordering import with_position
@@ -36,10 +36,10 @@ def importance_weights(docs: DataFrame, target: DataFrame, features: HashedRuns
     A bucket's gain is the log of its share of the target's features over its share of the corpus's, each counted
     with one more feature per bucket. A weight is the sum of the gains of a document's features, repeats included.
 
-    Only A to Z are lower-cased, and all bytes beyond ASCII belong to words, whether they are UTF-8 or not. A null
-    text has no features and weighs zero. A very long text is held about three times over. Repeated rows and rows
-    without an id each count. An empty target stands for the uniform distribution, further columns are ignored, and
-    an empty table gives no rows.
+    Only A to Z are lower-cased, all characters beyond ASCII belong to words, and bytes that are not UTF-8 count as
+    U+FFFD. A null text has no features and weighs zero. A very long text is held about three times over. Repeated
+    rows and rows without an id each count. An empty target stands for the uniform distribution, further columns are
+    ignored, and an empty table gives no rows.
     """
     histograms = spool(_histograms(docs.select(F.col("doc_id").cast("long"), "text"), features))
     wanted = _histograms(target.select(F.lit(None).cast("long").alias("doc_id"), "text"), features)
@@ -97,7 +97,7 @@ def _histograms(texts: DataFrame, features: HashedRuns) -> DataFrame:
                 }
             )
 
-    return in_small_batches(texts.select("doc_id", text_or_empty())).mapInArrow(tally, _HISTOGRAM_SCHEMA)
+    return in_small_batches(texts.select("doc_id", valid_text())).mapInArrow(tally, _HISTOGRAM_SCHEMA)
 
 
 def _totals(histograms: DataFrame, n_buckets: int) -> np.ndarray:

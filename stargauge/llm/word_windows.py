@@ -9,14 +9,13 @@ from functools import cached_property
 from zlib import crc32
 
 import numpy as np
-from tokenizers import Regex
+from tokenizers import PreTokenizedString, Regex
 from tokenizers.pre_tokenizers import Split
 
 # What separates words in lower-cased text: all of ASCII but digits and small letters.
 _SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 _SEPARATOR = re.compile(f"[{_SEPARATORS}]".encode())
-
-Span = tuple[int, int]
+_CHARACTER_START = re.compile(rb"[^\x80-\xBF]")
 
 
 @dataclass(frozen=True)
@@ -36,50 +35,52 @@ class HashedRuns:
             raise ValueError("max_words, n_buckets and stretch_bytes must all be positive.")
 
     def histogram(self, text: bytes) -> tuple[int, np.ndarray, np.ndarray]:
-        """The number of words in some UTF-8, the buckets that its features fall into, and how many each gets."""
-        text, n_words, carried, tallies = text.lower(), 0, [], []
-        for spans in self._spans(text):
-            n_words += len(spans)
-            checksums = self._checksums(memoryview(text), carried, spans)
-            tallies.append(np.unique(np.array(checksums, np.int64) % self.n_buckets, return_counts=True))
+        """The number of words in some valid UTF-8, the buckets that its features fall into, and how many each gets."""
+        n_words, carried, tallies = 0, [], []
+        for words in self._words(text.lower()):
+            n_words += len(words)
+            checksums = np.array(self._checksums(carried, words), np.int64)
+            tallies.append(np.unique(checksums % self.n_buckets, return_counts=True))
             tallies = [_summed(tallies)] if len(tallies) > 1 else tallies
-            carried = (carried + spans)[1 - self.max_words :] if self.max_words > 1 else []
+            carried = (carried + words)[1 - self.max_words :] if self.max_words > 1 else []
         return n_words, *(tallies[0] if tallies else (np.zeros(0, np.int64),) * 2)
 
     @cached_property
     def _split(self) -> Split:
         return Split(Regex(f"[^{_SEPARATORS}]+"), behavior="removed", invert=True)
 
-    def _spans(self, text: bytes) -> Iterator[list[Span]]:
-        """The byte offsets of the words, stretch by stretch.
-
-        Every separator is ASCII. So the bytes can be shown as Latin-1, whose offsets count bytes and not characters.
-        """
+    def _words(self, text: bytes) -> Iterator[list[bytes]]:
+        """The bytes between each pair of offsets that the pre-tokenizer reports, stretch by stretch."""
         start = 0
         while start < len(text):
-            stop = min(start + self.stretch_bytes, len(text))
-            words = self._split.pre_tokenize_str(text[start:stop].decode("latin-1"))
-            spans = [(start + first, start + end) for _, (first, end) in words]
-            if spans and spans[-1][1] == stop:
+            stop = _next(_CHARACTER_START, text, start + self.stretch_bytes)
+            stretch = text[start:stop]
+            pieces = PreTokenizedString(stretch.decode())
+            self._split.pre_tokenize(pieces)
+            words = [stretch[first:end] for _, (first, end), _ in pieces.get_splits("original", "byte")]
+            if not _SEPARATOR.match(text, stop - 1):
                 # The last word may go on, for any length.
-                separator = _SEPARATOR.search(text, stop)
-                stop = separator.start() if separator else len(text)
-                spans[-1] = spans[-1][0], stop
-            yield spans
+                first, stop = stop - len(words[-1]), _next(_SEPARATOR, text, stop)
+                words[-1] = text[first:stop]
+            yield words
             start = stop
 
-    def _checksums(self, text: memoryview, carried: list[Span], spans: list[Span]) -> list[int]:
-        """The CRC of each window that ends in one of ``spans``. It continues the CRC of the window a word shorter."""
-        n_new, spans = len(spans), carried + spans
-        windows = [crc32(text[first:end]) for first, end in spans]
+    def _checksums(self, carried: list[bytes], words: list[bytes]) -> list[int]:
+        """The CRC of each window that ends in one of ``words``. It continues the CRC of the window a word shorter."""
+        n_new, words = len(words), carried + words
+        windows = list(map(crc32, words))
         checksums = windows[len(carried) :]
         for length in range(2, self.max_words + 1):
-            last_words = spans[length - 1 :]
-            windows = [crc32(text[first:end], crc32(b" ", crc)) for crc, (first, end) in zip(windows, last_words)]
+            windows = [crc32(word, crc32(b" ", crc)) for crc, word in zip(windows, words[length - 1 :])]
             checksums += windows[max(len(windows) - n_new, 0) :]
         return checksums
 
 
+def _next(pattern: re.Pattern, text: bytes, start: int) -> int:
+    found = pattern.search(text, start)
+    return found.start() if found else len(text)
+
+
 def _summed(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     buckets, counts = map(np.concatenate, zip(*tallies))
     buckets, places = np.unique(buckets, return_inverse=True)

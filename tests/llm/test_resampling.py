@@ -54,12 +54,6 @@ def test_histograms_equal_plain_counts_however_a_text_is_cut(max_words, stretch_
         assert dict(zip(buckets.tolist(), counts.tolist())) == Counter(buckets_of(text, max_words, 97))
 
 
-def test_bytes_that_are_not_utf8_stay_in_their_words():
-    # This text is corrupted on purpose.
-    n_words, buckets, _ = HashedRuns(1, 2**32).histogram(b"CAF\xe9 \xff")
-    assert (n_words, set(buckets.tolist())) == (2, {crc32(b"caf\xe9"), crc32(b"\xff")})
-
-
 @pytest.mark.parametrize("max_words", [1, 3])
 def test_odd_rows_are_weighed_and_drawn_as_by_plain_loops(any_spark, max_words):
     rows = odd_documents()
