@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.llm.arrays import Batches, list_array, offsets_of, utf8_of
+from stargauge.llm.arrays import Batches, offsets_of, utf8_of
 from stargauge.llm.frames import in_small_batches, valid_text
 from stargauge.llm.word_windows import HashedRuns
 from stargauge.operators.materialize import materialize_with, spool
@@ -26,7 +26,7 @@ from stargauge.operators.ordering import with_position
 
 # Gains, weights and scores count this many units to one of the natural logarithm.
 _UNITS = 1000
-_HISTOGRAM_SCHEMA = "doc_id BIGINT, n_words BIGINT, buckets ARRAY<INT>, counts ARRAY<BIGINT>"
+_HISTOGRAM_SCHEMA = "doc_id BIGINT, n_words BIGINT, n_used BIGINT, buckets BINARY, counts BINARY"
 _WEIGHT_COLUMNS = ["doc_id", "n_words", "n_features", "weight"]
 
 
@@ -47,8 +47,7 @@ def importance_weights(docs: DataFrame, target: DataFrame, features: HashedRuns
 
     def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            buckets, counts = (batch[name].flatten().to_numpy() for name in ("buckets", "counts"))
-            ends = offsets_of(batch["buckets"].value_lengths().to_numpy())
+            (buckets, counts), ends = _unpacked(batch), offsets_of(batch["n_used"].to_numpy())
             sums = [np.diff(offsets_of(values)[ends]) for values in (counts, counts * gains[buckets])]
             yield pa.record_batch([batch["doc_id"], batch["n_words"], *sums], _WEIGHT_COLUMNS)
 
@@ -87,29 +86,42 @@ def _histograms(texts: DataFrame, features: HashedRuns) -> DataFrame:
     def tally(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             n_words, buckets, counts = zip(*map(features.histogram, utf8_of(batch["text"])))
-            offsets = offsets_of([len(used) for used in buckets])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "n_words": pa.array(n_words, pa.int64()),
-                    "buckets": list_array(np.concatenate(buckets).astype(np.int32), offsets),
-                    "counts": list_array(np.concatenate(counts), offsets),
+                    "n_words": n_words,
+                    "n_used": list(map(len, buckets)),
+                    "buckets": list(map(_packed, buckets)),
+                    "counts": list(map(_packed, counts)),
                 }
             )
 
     return in_small_batches(texts.select("doc_id", valid_text())).mapInArrow(tally, _HISTOGRAM_SCHEMA)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers, each in as few bytes as the largest needs: mostly two for a bucket and one for a count."""
+    return values.astype(f"<u{np.min_scalar_type(values.max(initial=0)).itemsize}").tobytes()
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The buckets of some stored histograms, one after the other, and then their counts."""
+    lengths = batch["n_used"].to_pylist()
+    for name in ("buckets", "counts"):
+        rows = [np.frombuffer(row, f"<u{len(row) // n}") for row, n in zip(batch[name].to_pylist(), lengths) if n]
+        yield np.concatenate([np.zeros(0, np.int64), *rows], dtype=np.int64)
+
+
 def _totals(histograms: DataFrame, n_buckets: int) -> np.ndarray:
     """The sum of all histograms. Each task adds up its own, so a frequent word is one row per task in the shuffle."""
 
     def add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(n_buckets, np.int64)
         for batch in batches:
-            np.add.at(totals, batch["buckets"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
+            np.add.at(totals, *_unpacked(batch))
         yield pa.record_batch({"bucket": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    per_task = histograms.select("buckets", "counts").mapInArrow(add_up, "bucket BIGINT, n BIGINT")
+    per_task = histograms.drop("doc_id", "n_words").mapInArrow(add_up, "bucket BIGINT, n BIGINT")
     summed, totals = per_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow(), np.zeros(n_buckets, np.int64)
     totals[summed["bucket"].to_numpy()] = summed["n"].to_numpy()
     return totals
