@@ -1,20 +1,22 @@
-"""Web pages as trees of block elements, whose leaves are the visible blocks of text."""
+"""Web pages as trees of elements, whose leaves are the runs of visible text."""
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import cached_property
+from itertools import compress, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 
 from stargauge.llm.html_tokens import END, START, tokens
 
-# What a node is.
-TEXT, PARAGRAPH, HEADING, LIST, CONTAINER = KINDS = range(5)
-# What an element's tag, role or class says about it.
-NO_CUE, DECLARED_MAIN, NAMED_CONTENT, FURNITURE, FORM = range(5)
+# What a node is. An inline element is a node only if it has a name, and then cuts its block of text into runs.
+TEXT, PARAGRAPH, HEADING, LIST, CONTAINER, INLINE = KINDS = range(6)
 
 # The HTML elements that start a new block of text. All others are inline.
 _KIND_OF_TAG = {
@@ -44,130 +46,181 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
 }
 
-# As in browsers, elements that would lie deeper than this become siblings instead.
-_DEEPEST = 512
-
-# Tags and ARIA roles that mark the main content, and those that mark what surrounds it.
-_MAIN_MARKS = frozenset("article main articlebody".split())
-_FURNITURE_MARKS = frozenset(
-    "aside dialog footer header menu nav alert alertdialog banner complementary contentinfo navigation search".split()
-)
-# Words that authors use in classes and ids for the same two purposes.
-_CONTENT_NAMES = frozenset("article body content entry main post story text".split())
-_FURNITURE_NAMES = frozenset(
-    "ad adbox ads adsbygoogle adsense adslot advert advertisement advertising adverts aside banner breadcrumb"
-    " breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer gdpr header login"
-    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies"
-    " reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Classes like ``has-comments`` or ``category-social`` tell what comes with an element or what it is about.
-_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|category|tag)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NODES_AT_ONCE = 1 << 16
+
+
+class Element(NamedTuple):
+    """How the markup describes an element. ``role`` is its ARIA role, or else its ``itemprop``."""
+
+    tag: str = ""
+    role: str = ""
+    classes: str = ""
+    id: str = ""
+
+
+class _Node(NamedTuple):
+    parent: int
+    depth: int
+    end: int
+    kind: int
+    element: int
+    block: int
+    chars: int
+    link_chars: int
 
 
 class Forest:
-    """The trees of some pages as arrays over all their nodes. A parent comes before its children, in page order."""
+    """The trees of some pages, of any depth, as arrays over all their nodes.
+
+    Nodes are in page order, so a node's descendants are those after it and before its ``end``. Its ``element`` is a
+    place in ``elements``. The ``runs`` are the nodes that hold the ``texts``, and those with the same ``block`` make up
+    one line.
+    """
 
     def __init__(self, pages: Iterable[str | None]):
-        nodes, self.texts, starts = [], [], [0]
+        built = _TreeBuilder()
         for html in pages:
-            _TreeBuilder(nodes, self.texts).build(html or "")
-            starts.append(len(nodes))
-        self.parent, depth, self.kind, self.cue, self.link_chars = np.array(nodes, np.int64).reshape(-1, 5).T
-        self.roots, self.page = np.array(starts[:-1], np.int64), np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-        self.chars = np.array([len(text) for text in self.texts], np.int64)
-        # The nodes of each depth below the roots.
-        self.levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth)))[1:-1]
+            built.add_page(html or "")
+        nodes = _Node(*np.frombuffer(built.nodes, np.int32).reshape(-1, len(_Node._fields)).T)
+        self.parent, self.depth, self.end, self.kind, self.element, self.block, self.chars, self.link_chars = nodes
+        self.elements, self.texts = list(built.elements), built.texts
+        self.roots, self.runs = np.flatnonzero(self.parent < 0), np.flatnonzero(self.kind == TEXT)
+        self.page = np.cumsum(self.parent < 0, dtype=np.int32) - 1
+
+    @cached_property
+    def levels(self) -> list[np.ndarray]:
+        """The nodes below the roots, from the top down, in groups of equal depth and bounded size."""
+        cuts = np.union1d(np.cumsum(np.bincount(self.depth)), np.arange(0, len(self.depth), _NODES_AT_ONCE))
+        return np.split(np.argsort(self.depth, kind="stable"), cuts[cuts >= len(self.roots)])[1:-1]
 
     def sum_below(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum over itself and its descendants."""
-        sums = values.astype(np.float64)
-        for level in reversed(self.levels):
-            np.add.at(sums, self.parent[level], sums[level])
-        return sums
+        running = np.cumsum(values)
+        return running[self.end - 1] - running + values
+
+    def sum_above(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the sum over itself and its ancestors."""
+        steps, nodes = np.append(values, values.dtype.type(0)), np.flatnonzero(values)
+        np.subtract.at(steps, self.end[nodes], values[nodes])
+        return np.cumsum(steps[:-1], dtype=values.dtype)
 
     def is_within(self, is_marked: np.ndarray) -> np.ndarray:
         """Whether each node or any of its ancestors is marked."""
-        result = is_marked.copy()
-        for level in self.levels:
-            result[level] |= result[self.parent[level]]
-        return result
+        return self.sum_above(is_marked.astype(np.int32)) > 0
+
+    def holds(self, is_marked: np.ndarray) -> np.ndarray:
+        """Whether each node or any of its descendants is marked."""
+        return self.sum_below(is_marked) > 0
+
+    def nearest(self, is_marked: np.ndarray) -> np.ndarray:
+        """For each node, the innermost marked one among itself and its ancestors, or else its root."""
+        found = np.where(is_marked | (self.parent < 0), np.arange(len(is_marked), dtype=np.int32), self.parent)
+        while not np.array_equal(further := found[found], found):
+            found = further
+        return found
+
+    def block_sum(self, values: np.ndarray) -> np.ndarray:
+        """For each run, the sum over the runs of its block; and zero for each element."""
+        sums, blocks = np.zeros(len(values), np.float32), self.block[self.runs]
+        sums[self.runs] = np.bincount(blocks, values[self.runs])[blocks]
+        return sums
+
+    def best_of_page(self, scores: np.ndarray) -> np.ndarray:
+        """Each page's first node with its highest score."""
+        best = np.flatnonzero(scores == np.maximum.reduceat(scores, self.roots)[self.page])
+        return best[np.searchsorted(best, self.roots)]
 
-    def page_max(self, values: np.ndarray) -> np.ndarray:
-        """For each node, the largest of the non-negative values on its page."""
-        largest = np.zeros(len(self.roots))
-        np.maximum.at(largest, self.page, values)
-        return largest[self.page]
+    def lines(self, is_kept: np.ndarray) -> Iterator[tuple[int, int, str]]:
+        """The page, the number and the text of each block, as far as its runs are kept."""
+        places = zip(memoryview(self.page[self.runs]), memoryview(self.block[self.runs]))
+        for place, runs in groupby(compress(zip(places, self.texts), is_kept[self.runs]), itemgetter(0)):
+            if line := " ".join("".join(text for _, text in runs).split()):
+                yield *place, line
 
     def joined(self, is_kept: np.ndarray) -> list[str]:
-        """Each page's kept blocks of text, one per line."""
-        lines = [[] for _ in self.roots]
-        kept = np.flatnonzero(is_kept & (self.kind == TEXT))
-        for node, page in zip(kept.tolist(), self.page[kept].tolist()):
-            lines[page].append(self.texts[node])
-        return ["\n".join(page) for page in lines]
+        """Each page's kept text, one block per line."""
+        texts = [""] * len(self.roots)
+        for page, lines in groupby(self.lines(is_kept), itemgetter(0)):
+            texts[page] = "\n".join(line for *_, line in lines)
+        return texts
 
 
 class _Open(NamedTuple):
+    """An open tag, with the innermost node and the innermost block-level node that its content belongs to."""
+
     tag: str
     node: int
+    block_node: int
     depth: int
     is_hidden: bool
     is_link: bool
 
 
 class _TreeBuilder:
-    """Appends one page's nodes to a forest. Like a browser, it supplies missing end tags and ignores stray ones."""
+    """Collects the nodes of pages. Like a browser, it supplies missing end tags and ignores stray ones."""
 
-    def __init__(self, nodes: list[tuple], texts: list[str]):
-        self._nodes, self._texts = nodes, texts
-        self._stack = [_Open("", self._add(-1, 0, CONTAINER), 0, False, False)]
-        self._places, self._parts, self._link_chars = defaultdict(list), [], 0
+    def __init__(self):
+        self.nodes, self.texts, self.elements = array("i"), [], {Element(): 0}
+        self._stack, self._places, self._n_nodes = [], defaultdict(list), 0
+        self._parts, self._link_chars, self._block, self._has_text = [], 0, 0, False
 
-    def build(self, html: str) -> None:
+    def add_page(self, html: str) -> None:
+        root = self._add(-1, 0, CONTAINER)
+        self._stack, self._places = [_Open("", root, root, 0, False, False)], defaultdict(list)
         for token, value, attributes in tokens(html):
             if token == START:
                 self._start(value, attributes)
             elif token == END:
                 self._end(value)
-            else:
-                self._text(value)
+            elif not self._stack[-1].is_hidden:
+                self._parts.append(value)
+                self._link_chars += len(value) * self._stack[-1].is_link
+        self._close_down_to(1)
         self._end_block()
+        self._finish(root)
 
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
-        kind = _KIND_OF_TAG.get(tag)
-        if (kind is not None or tag in ("br", "hr")) and not self._stack[-1].is_hidden:
+        kind = _KIND_OF_TAG.get(tag, INLINE)
+        if (kind != INLINE or tag in ("br", "hr")) and not self._stack[-1].is_hidden:
             self._end_block()
         if tag in _VOID:
             return
         self._end_implied(tag)
-        _, node, depth, is_hidden, is_link = self._stack[-1]
+        _, node, block_node, depth, is_hidden, is_link = self._stack[-1]
         is_hidden = is_hidden or tag in _INVISIBLE or _is_hidden(attributes)
-        if kind is not None and not is_hidden:
-            if depth == _DEEPEST:
-                node, depth = self._nodes[node][0], depth - 1
-            node, depth = self._add(node, depth + 1, kind, _cue(tag, attributes)), depth + 1
+        if not is_hidden and (kind != INLINE or self._is_named(tag, attributes)):
+            self._end_run()
+            element = self.elements.setdefault(_described(tag, attributes), len(self.elements))
+            node, depth = self._add(node, depth + 1, kind, element), depth + 1
+            block_node = block_node if kind == INLINE else node
+        is_link = is_link or (tag == "a" and "href" in attributes)
         self._places[tag].append(len(self._stack))
-        self._stack.append(_Open(tag, node, depth, is_hidden, is_link or (tag == "a" and "href" in attributes)))
+        self._stack.append(_Open(tag, node, block_node, depth, is_hidden, is_link))
+
+    def _is_named(self, tag: str, attributes: dict[str, str]) -> bool:
+        """Whether an inline element says what it is. Names on the whole page, or within program code, do not."""
+        has_name = "class" in attributes or "id" in attributes or "role" in attributes or "-" in tag
+        return has_name and tag not in ("html", "body") and not (self._innermost("pre") or self._innermost("code"))
 
     def _end(self, tag: str) -> None:
         place = self._innermost(tag)
         if not place and tag in ("br", "p") and not self._stack[-1].is_hidden:
             self._end_block()
         # An inline element cannot end a block that began inside it.
-        if not place or (tag not in _KIND_OF_TAG and self._stack[place].node != self._stack[-1].node):
-            return
+        if place and (tag in _KIND_OF_TAG or self._stack[place].block_node == self._stack[-1].block_node):
+            self._close_down_to(place)
+
+    def _close_down_to(self, place: int) -> None:
         while len(self._stack) > place:
-            if self._stack[-1].tag in _KIND_OF_TAG and not self._stack[-1].is_hidden:
-                self._end_block()
+            top = self._stack[-1]
+            if top.node != self._stack[-2].node:
+                self._end_run()
+                if top.node == top.block_node:
+                    self._end_block()
+                self._finish(top.node)
             self._places[self._stack.pop().tag].pop()
 
-    def _text(self, data: str) -> None:
-        if not self._stack[-1].is_hidden:
-            self._parts.append(data)
-            self._link_chars += len(data) * self._stack[-1].is_link
-
     def _innermost(self, tag: str) -> int:
         """Where on the stack an element is open, or zero."""
         places = self._places[tag]
@@ -179,33 +232,34 @@ class _TreeBuilder:
             if place and place > max(map(self._innermost, limits), default=0):
                 self._end(self._stack[place].tag)
 
-    def _end_block(self) -> None:
+    def _end_run(self) -> None:
         if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                top = self._stack[-1]
-                self._add(top.node, top.depth + 1, TEXT, link_chars=min(self._link_chars, len(text)), text=text)
+            text, top = "".join(self._parts), self._stack[-1]
+            chars = len(" ".join(text.split()))
+            # Mere white space matters only between the runs of a block.
+            if chars or self._has_text:
+                self._add(top.node, top.depth + 1, TEXT, 0, chars, min(self._link_chars, chars))
+                self.texts.append(text)
+                self._has_text = True
             self._parts, self._link_chars = [], 0
 
-    def _add(self, parent: int, depth: int, kind: int, cue: int = NO_CUE, link_chars: int = 0, text: str = "") -> int:
-        self._nodes.append((parent, depth, kind, cue, link_chars))
-        self._texts.append(text)
-        return len(self._nodes) - 1
+    def _end_block(self) -> None:
+        self._end_run()
+        self._block, self._has_text = self._block + self._has_text, False
+
+    def _add(self, parent: int, depth: int, kind: int, element: int = 0, chars: int = 0, link_chars: int = 0) -> int:
+        self._n_nodes += 1
+        self.nodes.extend((parent, depth, self._n_nodes, kind, element, self._block, chars, link_chars))
+        return self._n_nodes - 1
+
+    def _finish(self, node: int) -> None:
+        self.nodes[node * len(_Node._fields) + _Node._fields.index("end")] = self._n_nodes
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or ("style" in attributes and bool(_HIDING_STYLE.search(attributes["style"])))
 
 
-def _cue(tag: str, attributes: dict[str, str]) -> int:
-    marks, names = {tag}, ()
-    if attributes:
-        marks |= {attributes.get("role", "").lower(), attributes.get("itemprop", "").lower()}
-        naming = _DESCRIBING_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        names = [word.lower() for word in _NAME_WORD.findall(naming)]
-    if "main" not in marks and not (_FURNITURE_MARKS.isdisjoint(marks) and _FURNITURE_NAMES.isdisjoint(names)):
-        return FURNITURE
-    if not _MAIN_MARKS.isdisjoint(marks):
-        return DECLARED_MAIN
-    if "form" in marks:
-        return FORM
-    return NO_CUE if _CONTENT_NAMES.isdisjoint(names) else NAMED_CONTENT
+def _described(tag: str, attributes: dict[str, str]) -> Element:
+    role = attributes.get("role") or attributes.get("itemprop", "")
+    return Element(tag, role.lower(), attributes.get("class", ""), attributes.get("id", ""))

@@ -2,120 +2,185 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 
-from stargauge.llm.dom import (
-    CONTAINER,
-    DECLARED_MAIN,
-    FORM,
-    FURNITURE,
-    HEADING,
-    LIST,
-    NAMED_CONTENT,
-    PARAGRAPH,
-    TEXT,
-    Forest,
-)
+from stargauge.llm.dom import CONTAINER, HEADING, INLINE, LIST, PARAGRAPH, TEXT, Forest
+from stargauge.llm.dom_names import Names
 
 # Each feature with its weight before training, in log odds of content. Training moves a weight only as far as the
 # labelled pages give reason to, so a cue that they happen to lack still counts.
 PRIOR_WEIGHTS = {
     "element": 0.0,
     "element_link_share": -1.0,
-    "furniture": -4.0,
-    "declared_main": 2.0,
-    "named_content": 1.0,
-    "prose_container": 2.0,
+    "core": 2.0,
     "text": -2.0,
     "text_log_length": 0.5,
     "text_link_share": -2.0,
     "text_ends_sentence": 0.5,
     "text_in_paragraph": 0.5,
     "text_in_heading": 1.0,
-    "text_in_prose_container": 3.0,
-    "text_in_named_content": 1.0,
-    "text_in_declared_main": 6.0,
-    "text_beside_declared_main": -8.0,
-    "text_in_furniture": -16.0,
+    "text_in_menu": -12.0,
+    "text_in_core": 5.5,
+    "text_in_declared_core": 1.0,
+    "text_in_peer_article": 6.5,
+    "text_beside_core": -1.5,
+    "text_beside_declared_core": -5.0,
 }
 
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 _TYPICAL_BLOCK_CHARS = 40
-# A list is a menu if over this share of its text is links.
-_MENU_LINKS = 0.8
-# A declared article counts beside the largest of its page from this share of that one's prose.
-_RIVAL_SHARE = 0.5
-
-
-class Markup:
-    """The regions that the tags, roles, classes and links of some pages mark out."""
-
-    def __init__(self, forest: Forest, cue: np.ndarray):
-        self.is_named = cue == NAMED_CONTENT
-        prose = forest.chars - forest.link_chars
-        self.link_share = forest.sum_below(forest.link_chars) / np.maximum(forest.sum_below(forest.chars), 1)
-        is_menu = (forest.kind == LIST) & (self.link_share > _MENU_LINKS) & (forest.sum_below(forest.kind == TEXT) > 1)
-        is_marked = np.isin(cue, (FURNITURE, FORM))
-        self.is_furniture = is_menu | (is_marked & ~_is_wrapper(forest, is_marked, prose))
-        self.in_furniture = forest.is_within(self.is_furniture)
-        self.prose = np.where(self.in_furniture, 0, prose)
-
-        is_declared = (cue == DECLARED_MAIN) & ~self.in_furniture
-        declared_prose = forest.sum_below(self.prose) * is_declared
-        # Teasers are articles too, but short ones. Of a main element and the article in it, the inner one counts.
-        is_large = is_declared & (declared_prose >= _RIVAL_SHARE * forest.page_max(declared_prose))
-        self.is_main = is_large & (forest.sum_below(is_large) == 1)
-        self.in_main, self.has_main = forest.is_within(self.is_main), forest.page_max(self.is_main) > 0
-
-
-def node_features(forest: Forest, markup: Markup) -> np.ndarray:
-    """One row per node, with the features in the order of :data:`PRIOR_WEIGHTS`."""
-    is_text, parent_kind = forest.kind == TEXT, forest.kind[forest.parent]
-    is_rich = _is_prose_container(forest, markup.prose)
-    of_elements = {
-        "element": 1,
-        "element_link_share": markup.link_share,
-        "furniture": markup.is_furniture,
-        "declared_main": markup.is_main,
-        "named_content": markup.is_named,
-        "prose_container": is_rich,
-    }
-    of_texts = {
-        "text": 1,
-        "text_log_length": np.log(np.maximum(forest.chars, 1) / _TYPICAL_BLOCK_CHARS).clip(-2, 2),
-        "text_link_share": markup.link_share,
-        "text_ends_sentence": np.array([text.endswith(_SENTENCE_ENDS) for text in forest.texts], bool),
-        "text_in_paragraph": parent_kind == PARAGRAPH,
-        "text_in_heading": parent_kind == HEADING,
-        "text_in_prose_container": forest.is_within(is_rich),
-        "text_in_named_content": forest.is_within(markup.is_named),
-        "text_in_declared_main": markup.in_main & ~markup.in_furniture,
-        "text_beside_declared_main": markup.has_main & ~markup.in_main,
-        "text_in_furniture": markup.in_furniture,
-    }
-    columns = [of_texts[name] * is_text if name in of_texts else of_elements[name] * ~is_text for name in PRIOR_WEIGHTS]
-    return np.column_stack(columns).astype(np.float64)
-
-
-def _is_wrapper(forest: Forest, is_furniture: np.ndarray, prose: np.ndarray) -> np.ndarray:
-    """Seeming furniture that holds the page itself, like a form around everything or a class ``sidebar-left``.
-
-    It has a heading and most of the prose, on a page with no heading, paragraph or declared content outside furniture.
-    A form needs no heading if it holds an element that is marked as content.
+# A list is a menu, and a block a mere link, above the first share of links. A chapter stays below the second.
+_MOSTLY_LINKS, _FEW_LINKS = 0.8, 0.25
+# How much a word counts that may name a chapter's topic, or that names only a part of a sentence.
+_FAINT = 0.2
+# By what factors prose counts more towards the core: in declared content, and in a container that is an article, has
+# the page's top heading, or is named as content. A container also gets a share of the prose of those just inside it.
+_DECLARED, _ARTICLE, _TITLED, _NAMED, _SHARE_OF_INNER = 8.0, 3.0, 4.0, 2.5, 0.6
+# Suspicion of this many log odds makes prose count e times less, and beyond the second only a top heading outweighs it.
+_SUSPICION_SCALE, _GRAVE_SUSPICION = 12.0, -40.0
+
+
+class Features:
+    """The feature matrix of a forest's nodes: the columns of :data:`PRIOR_WEIGHTS`, then one per word of ``names``.
+
+    A text has the words of all the elements around it, except of those that wrap the page's core. The matrix is never
+    built, but can be multiplied from either side. The present ``word_weights`` help to find each core.
     """
-    is_sign = np.isin(forest.kind, (PARAGRAPH, HEADING)) | (forest.cue == DECLARED_MAIN)
-    has_other_content = forest.page_max(is_sign & ~forest.is_within(is_furniture)) > 0
-    below = forest.sum_below(prose)
-    has_marked_content = forest.sum_below(np.isin(forest.cue, (DECLARED_MAIN, NAMED_CONTENT))) > 0
-    has_article = (forest.sum_below(forest.kind == HEADING) > 0) | ((forest.cue == FORM) & has_marked_content)
-    return ~has_other_content & (2 * below > forest.page_max(below)) & has_article
-
-
-def _is_prose_container(forest: Forest, prose: np.ndarray) -> np.ndarray:
-    """Each page's container with the most prose of its own. A container around a single block is looked through."""
-    is_container = (forest.kind == CONTAINER) & (forest.sum_below(forest.kind == TEXT) > 1)
-    own = prose.astype(np.float64)
-    for level in reversed(forest.levels):
-        np.add.at(own, forest.parent[level], own[level] * ~is_container[level])
-    own *= is_container | (forest.parent < 0)
-    return (own > 0) & (own == forest.page_max(own))
+
+    # This makes NumPy leave ``array @ features`` to this class.
+    __array_ufunc__ = None
+
+    def __init__(self, forest: Forest, word_weights: Mapping[str, float]):
+        self.forest, self.names = forest, Names(forest)
+        blocks = _Blocks(forest)
+        layout = _Layout(forest, blocks, self.names, word_weights)
+        self.columns = _columns(forest, blocks, layout)
+
+        nodes = self.names.nodes
+        strength = np.select([layout.is_wrapper[nodes], blocks.is_part_of_line[nodes]], [0, _FAINT], 1)
+        is_section = self.names.where(lambda element, _: element.tag == "section")
+        is_chapter = (is_section | blocks.opens_with_heading)[nodes] & (blocks.link_share[nodes] < _FEW_LINKS)
+        self._strengths = np.column_stack([strength, np.where(is_chapter, np.minimum(strength, _FAINT), strength)])
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        own = np.zeros(len(self.forest.kind))
+        own[self.names.nodes] = (self.names.sums(weights[len(self.columns) :]) * self._strengths).sum(axis=1)
+        products = self.forest.sum_above(own) * self.columns["text"]
+        for weight, column in zip(weights, self.columns.values()):
+            products += weight * column
+        return products
+
+    def __rmatmul__(self, values: np.ndarray) -> np.ndarray:
+        below = self.forest.sum_below(values * self.columns["text"])[self.names.nodes, None]
+        dense = [np.sum(values * column) for column in self.columns.values()]
+        return np.concatenate([dense, self.names.totals(below * self._strengths)])
+
+
+class _Blocks:
+    """What can be said of each node from the blocks of text alone."""
+
+    def __init__(self, forest: Forest):
+        runs, self.chars = forest.runs, forest.block_sum(forest.chars)
+        self.is_last_run = np.zeros(len(forest.kind), bool)
+        self.is_last_run[runs] = np.diff(forest.block[runs], append=-1) != 0
+
+        below = forest.sum_below(forest.link_chars) / np.maximum(forest.sum_below(forest.chars), 1)
+        self.link_share = below.astype(np.float32)
+        self.link_share[runs] = (forest.block_sum(forest.link_chars) / np.maximum(self.chars, 1))[runs]
+
+        self.kind = forest.kind[forest.nearest((forest.kind != TEXT) & (forest.kind != INLINE))].astype(np.int8)
+        first_run = np.searchsorted(runs, np.arange(len(forest.kind)))
+        self.opens_with_heading = np.append(self.kind[runs] == HEADING, False)[first_run]
+        self.is_part_of_line = (forest.kind == INLINE) & (
+            forest.sum_below(forest.chars) < np.append(self.chars[runs], 0)[first_run]
+        )
+
+
+class _Layout:
+    """Each page's *core*, the container that most likely holds its article, and the regions that follow from it."""
+
+    def __init__(self, forest: Forest, blocks: _Blocks, names: Names, word_weights: Mapping[str, float]):
+        self._forest, self._blocks, self._prose = forest, blocks, forest.chars - forest.link_chars
+        self._is_main = names.where(lambda element, _: "main" in (element.tag, element.role))
+        self._is_title = names.where(lambda element, _: element.tag == "h1") & (blocks.link_share <= _MOSTLY_LINKS)
+        self._is_named = names.is_named_content()
+        is_article = names.where(lambda element, _: not {"article", "articlebody"}.isdisjoint(element[:2]))
+        is_declared, self._is_article = self._is_main | is_article, is_article & ~self._is_teaser()
+
+        holds_main = forest.holds(self._is_main)
+        # Rounding takes out the noise that summing over the other pages leaves.
+        suspicion = forest.sum_above(np.where(holds_main, 0, names.suspicion(word_weights))).round(6)
+        cores = forest.best_of_page(self._core_scores(is_declared, suspicion))
+        enclosing = forest.nearest(is_declared)[cores]
+        regions = np.where(is_declared[enclosing], enclosing, cores)
+        self.is_core, self.is_declared = self._marked(regions), is_declared[regions][forest.page]
+        self.in_core = forest.is_within(self.is_core)
+        self.in_peer = forest.is_within(self._is_peer(regions[forest.page])) & ~self.in_core
+
+        # A page of nothing but furniture has a core too. Its wrappers are excused only if it looks like an article.
+        has_sign = is_declared[regions] | (forest.holds(forest.kind == HEADING) | self._is_named)[cores]
+        is_credible = forest.holds(self._is_title)[regions] | (has_sign & (suspicion[cores] > _GRAVE_SUSPICION))
+        self.is_wrapper = holds_main | forest.holds(self._marked(cores[is_credible]))
+
+    def _marked(self, nodes: np.ndarray) -> np.ndarray:
+        is_marked = np.zeros(len(self._prose), bool)
+        is_marked[nodes] = True
+        return is_marked
+
+    def _is_teaser(self) -> np.ndarray:
+        """Whether each node is a link with at most two blocks of text, none of them a top heading."""
+        forest, is_link = self._forest, self._blocks.link_share > _MOSTLY_LINKS
+        is_brief = forest.sum_below(self._blocks.is_last_run & ~is_link) <= 2
+        return is_brief & forest.holds(self._blocks.is_last_run & is_link) & ~forest.holds(self._is_title)
+
+    def _core_scores(self, is_declared: np.ndarray, suspicion: np.ndarray) -> np.ndarray:
+        """How much believable prose each container has. A container around a single block is looked through."""
+        forest, runs = self._forest, self._forest.runs
+        is_container = (forest.kind == CONTAINER) & (forest.sum_below(self._blocks.is_last_run) > 1)
+        owner = forest.nearest(is_container | is_declared)
+        in_declared = forest.is_within(self._is_main | self._is_article)
+        belief = np.exp(np.maximum(suspicion[runs] / _SUSPICION_SCALE, -50)) * np.where(in_declared[runs], _DECLARED, 1)
+        scores = np.bincount(owner[runs], self._prose[runs] * belief, len(owner)).astype(np.float64)
+
+        inner = np.flatnonzero((scores > 0) & (forest.parent >= 0))
+        outer = owner[forest.parent[inner]]
+        np.add.at(scores, outer, _SHARE_OF_INNER * scores[inner] * (in_declared[inner] == in_declared[outer]))
+        scores[self._is_article] *= _ARTICLE
+        scores[forest.parent[self._is_title]] *= _TITLED
+        scores[self._is_named & ~in_declared] *= _NAMED
+        return scores
+
+    def _is_peer(self, region: np.ndarray) -> np.ndarray:
+        """Whether each node is a further article: on a level with the core, or with at least half as much prose."""
+        forest, prose = self._forest, self._forest.sum_below(self._prose)
+        main = forest.nearest(self._is_main)
+        is_level = (forest.depth == forest.depth[region]) & (main == main[region])
+        is_level &= self._is_main[main] | (forest.parent == forest.parent[region])
+        return self._is_article & (is_level | (2 * prose >= prose[region])) & ~forest.holds(self.is_core)
+
+
+def _columns(forest: Forest, blocks: _Blocks, layout: _Layout) -> dict[str, np.ndarray]:
+    is_text, ends_sentence = forest.kind == TEXT, np.zeros(len(forest.kind), bool)
+    ends_sentence[forest.runs] = [text.rstrip().endswith(_SENTENCE_ENDS) for text in forest.texts]
+    is_menu = (forest.kind == LIST) & (blocks.link_share > _MOSTLY_LINKS) & (forest.sum_below(blocks.is_last_run) > 1)
+    is_beside = is_text & ~layout.in_core & ~layout.in_peer
+    columns = {
+        "element": ~is_text,
+        "element_link_share": ~is_text * blocks.link_share,
+        "core": layout.is_core,
+        "text": is_text,
+        "text_log_length": is_text * np.log(np.maximum(blocks.chars, 1) / _TYPICAL_BLOCK_CHARS).clip(-2, 2),
+        "text_link_share": is_text * blocks.link_share,
+        "text_ends_sentence": forest.block_sum(ends_sentence & blocks.is_last_run) > 0,
+        "text_in_paragraph": is_text & (blocks.kind == PARAGRAPH),
+        "text_in_heading": is_text & (blocks.kind == HEADING),
+        "text_in_menu": is_text & forest.is_within(is_menu),
+        "text_in_core": is_text & layout.in_core,
+        "text_in_declared_core": is_text & layout.in_core & layout.is_declared,
+        "text_in_peer_article": is_text & layout.in_peer,
+        "text_beside_core": is_beside,
+        "text_beside_declared_core": is_beside & layout.is_declared,
+    }
+    return {name: columns[name] for name in PRIOR_WEIGHTS}

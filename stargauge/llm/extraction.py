@@ -2,78 +2,127 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import Batches, in_portions
-from stargauge.llm.dom import KINDS, NO_CUE, TEXT, Forest
-from stargauge.llm.dom_features import PRIOR_WEIGHTS, Markup, node_features
-from stargauge.llm.frames import in_small_batches, valid_text
-from stargauge.llm.tree_model import UNLABELLED, TreeModel
-from stargauge.operators.materialize import materialize
+from stargauge.llm.dom import KINDS, Forest
+from stargauge.llm.dom_features import PRIOR_WEIGHTS, Features
+from stargauge.llm.dom_names import PRIOR_WORDS
+from stargauge.llm.frames import broadcast_model, in_small_batches, valid_text
+from stargauge.llm.site_labels import HTML_AT_ONCE, SitePages, judge_slots
+from stargauge.llm.tree_model import CERTAIN, UNLABELLED, TreeModel
+
+# How far training is expected to move the weight of a feature, and that of a word.
+_FEATURE_LEEWAY, _WORD_LEEWAY = 0.4, 8.0
+# The log odds of a label being right that comes from a site's repetitions.
+_TRUST_IN_SITES = 6.0
+# A word is never learnt as furniture if over this share of its elements hold content, as ``row`` or ``box`` would.
+_MOSTLY_FURNITURE = 0.1
+# Message passing takes a step per level, hundreds of times over in training. Deeper pages are not sampled for that.
+_DEEPEST_EXAMPLE = 200
+
+
+@dataclass(frozen=True)
+class ContentModel:
+    """The ``tree`` model's weights for :data:`PRIOR_WEIGHTS` and its couplings, and the weights of names' ``words``."""
+
+    tree: TreeModel
+    words: Mapping[str, float]
+
+    def content(self, forest: Forest) -> np.ndarray:
+        """Each node's probability of being main content."""
+        features = Features(forest, self.words)
+        return self._over(features).marginals(forest, features)[0]
+
+    def trained(self, forest: Forest, labels: np.ndarray, trust: float) -> ContentModel:
+        """The model after learning from the labels of a forest's nodes.
+
+        The features depend on each page's core, and that on the words. So the words of a first fit choose the cores
+        for the second.
+        """
+        model, n = self, len(PRIOR_WEIGHTS)
+        for _ in range(2):
+            features = Features(forest, model.words)
+            names, start = features.names, self._over(features)
+            over_content = names.totals(forest.holds(labels == 1)[names.nodes, None])
+            is_telling = over_content <= _MOSTLY_FURNITURE * names.totals(np.ones(1))
+            least = np.append(np.full(n, -np.inf), np.where(is_telling, -np.inf, start.weights[n:]))
+            sizes = n, len(names.vocabulary)
+            leeway, greatest = np.repeat([_FEATURE_LEEWAY, _WORD_LEEWAY], sizes), np.repeat([np.inf, 0], sizes)
+            fit = start.trained(forest, features, labels, trust, leeway, (least, greatest))
+            words = {**self.words, **dict(zip(names.vocabulary, fit.weights[n:].round(2).tolist()))}
+            words = {word: weight for word, weight in words.items() if weight}
+            model = ContentModel(TreeModel(fit.weights[:n], fit.couplings), words)
+        return model
+
+    def _over(self, features: Features) -> TreeModel:
+        """The tree model with a weight for each column of some features."""
+        words = [self.words.get(word, 0.0) for word in features.names.vocabulary]
+        return TreeModel(np.append(self.tree.weights, words), self.tree.couplings)
 
-# Before training, a child is some seven times likelier to share its parent's state than not.
-PRIOR_MODEL = TreeModel(np.array(list(PRIOR_WEIGHTS.values())), np.tile(2.0 * np.eye(2), (len(KINDS), 1, 1)))
 
-_HTML_AT_ONCE = 4 << 20
+# Before training, a child is some seven times likelier to share its parent's state than not.
+PRIOR_MODEL = ContentModel(
+    TreeModel(np.array(list(PRIOR_WEIGHTS.values())), np.tile(2.0 * np.eye(2), (len(KINDS), 1, 1))), PRIOR_WORDS
+)
 
 
-def self_labelled(pages: DataFrame, max_pages: int = 500, max_bytes: int = 32 << 20) -> DataFrame:
-    """``html, main_text`` for :func:`fit_content_model` where nobody has labelled pages, sampled as that would sample.
+def fit_content_model(
+    labelled: DataFrame, max_pages: int = 500, max_bytes: int = 32 << 20, start: ContentModel = PRIOR_MODEL
+) -> ContentModel:
+    """Train on rows of ``html, main_text``. A block is content if it is the next line of the main text.
 
-    A page that declares its main content, with ``<article>``, ``<main>`` or a role, was labelled by its author:
-    the main text is what that element holds, less any furniture inside it. Other pages are left out.
+    The sample is drawn by hash until it has ``max_pages`` or ``max_bytes`` of html. It leaves out rows with a null,
+    pages with over a sixteenth of those bytes, and pages nested over 200 deep. Without any page, ``start`` remains.
     """
+    rows = _drawn(labelled.select("html", "main_text"), max_pages, max_bytes)
+    return _trained(start, [(html, _labels_by_text(html, main_text)) for html, main_text in rows], CERTAIN)
 
-    def label(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches, "html", _HTML_AT_ONCE):
-            forest = Forest(batch["html"].to_pylist())
-            markup = Markup(forest, forest.cue)
-            main_texts = pa.array(forest.joined(markup.in_main & ~markup.in_furniture), pa.string())
-            yield batch.append_column("main_text", main_texts).filter(markup.has_main[forest.roots])
-
-    sample = _drawn(pages.select("html"), max_pages, max_bytes)
-    return materialize(sample.mapInArrow(label, "html STRING, main_text STRING"))
 
+def fit_on_sites(
+    pages: DataFrame, max_pages: int = 500, max_bytes: int = 32 << 20, start: ContentModel = PRIOR_MODEL
+) -> ContentModel:
+    """Train on rows of ``url, html`` that nobody has labelled, sampled as by :func:`fit_content_model`.
 
-def fit_content_model(labelled: DataFrame, max_pages: int = 500, max_bytes: int = 32 << 20) -> TreeModel:
-    """Train on rows of ``html, main_text``, drawn by hash until there are ``max_pages`` or ``max_bytes`` of html.
-
-    A block is labelled as content if it is the next line of the main text. Every page is also shown stripped of
-    its telling tags and classes, so that the model learns to judge pages that have none. Without any page the
-    prior model remains.
+    Their :mod:`labels <stargauge.llm.site_labels>` come from their titles, and from what recurs over all the pages of
+    their hosts. That takes three pages with different titles. The pages without a host count as one site.
     """
-    rows = _drawn(labelled.select("html", "main_text"), max_pages, max_bytes).collect()
+    site = F.xxhash64(F.lower(F.regexp_extract(valid_text("url"), "//([^/?#]*)", 1))).alias("site")
+    rows = _drawn(pages.select(site, "html"), max_pages, max_bytes)
     if not rows:
-        return PRIOR_MODEL
-    forest = Forest([row.html for row in rows] * 2)
-    markup = Markup(forest, np.where(forest.page < len(rows), forest.cue, NO_CUE))
-    labels = _block_labels(forest, [row.main_text for row in rows] * 2)
-    return PRIOR_MODEL.trained(forest, node_features(forest, markup), labels)
+        return start
+    sites, htmls = zip(*rows)
+    sample = SitePages(sites, htmls)
+    neighbours = pages.select(site, "html").where(F.col("site").isin(*set(sites)))
+    slots = judge_slots(neighbours, sample.slot[sample.forest.runs])
+    return _trained(start, list(zip(htmls, sample.labels(slots))), _TRUST_IN_SITES)
 
 
-def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5) -> DataFrame:
+def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float = 0.5) -> DataFrame:
     """One row per row of ``pages``: ``page_id, url, text, n_chars``. Nothing is shuffled.
 
-    The text is the blocks whose probability of being content is at least ``threshold``, in page order and one per
+    The text is what has a probability of at least ``threshold`` of being content, in page order and one block per
     line, with character references decoded and white space collapsed. A line break in the markup ends a block.
 
     Null html is empty, and a page without content has the empty text. Broken markup is mended as a browser would,
-    and bytes that are not UTF-8 become U+FFFD. Ids and urls pass through as they are, null or repeated. Further
-    columns are ignored, and an empty table gives no rows.
+    and bytes that are not UTF-8 become U+FFFD. A page may have any length and depth. Time is linear in both, and memory
+    is a few times its size plus some 150 bytes per element and run of text. Ids and urls pass through as they are,
+    null or repeated. Further columns are ignored, and an empty table gives no rows.
     """
+    shared = broadcast_model(pages.sparkSession, model)
 
     def extract(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches, "html", _HTML_AT_ONCE):
+        for batch in in_portions(batches, "html", HTML_AT_ONCE):
             forest = Forest(batch["html"].to_pylist())
-            content, _ = model.marginals(forest, node_features(forest, Markup(forest, forest.cue)))
-            texts = pa.array(forest.joined(content >= threshold), pa.string())
+            texts = pa.array(forest.joined(shared.value.content(forest) >= threshold), pa.string())
             yield batch.drop_columns("html").append_column("text", texts)
 
     sources = pages.select(F.col("page_id").cast("long"), "url", valid_text("html"))
@@ -81,21 +130,37 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _drawn(pages: DataFrame, max_pages: int, max_bytes: int) -> DataFrame:
+def _drawn(pages: DataFrame, max_pages: int, max_bytes: int) -> list[Row]:
     """The different pages with the smallest hashes. The cut-off is found first, so no other page is shuffled."""
-    hashed = pages.dropna().withColumn("hash", F.xxhash64(*pages.columns))
+    hashed = pages.dropna().where(F.octet_length("html") <= max_bytes // 16).withColumn("hash", F.xxhash64("*"))
     first = hashed.select("hash", F.octet_length("html")).distinct().orderBy("hash").take(max_pages)
     totals = accumulate(n_bytes for _, n_bytes in first)
     last = max((row.hash for row, total in zip(first, totals) if total <= max_bytes), default=None)
     drawn = hashed.where(F.col("hash") <= F.lit(last)).distinct().orderBy("hash").limit(max_pages)
-    return drawn.select(*map(valid_text, pages.columns))
-
-
-def _block_labels(forest: Forest, main_texts: list[str]) -> np.ndarray:
-    labels = np.where(forest.kind == TEXT, 0, UNLABELLED)
-    for main_text, start, stop in zip(main_texts, forest.roots, [*forest.roots[1:], len(labels)]):
-        for line in filter(None, (" ".join(line.split()) for line in main_text.split("\n"))):
-            with suppress(ValueError):
-                start = forest.texts.index(line, start, stop) + 1
-                labels[start - 1] = 1
-    return labels
+    return drawn.select(*[valid_text(name) if kind == "string" else name for name, kind in pages.dtypes]).collect()
+
+
+def _labels_by_text(html: str, main_text: str) -> np.ndarray:
+    forest, content, start = Forest([html]), [], 0
+    blocks = [line for *_, line in forest.lines(np.ones(len(forest.kind), bool))]
+    for line in filter(None, (" ".join(line.split()) for line in main_text.split("\n"))):
+        with suppress(ValueError):
+            start = blocks.index(line, start) + 1
+            content.append(start - 1)
+    return np.isin(forest.block[forest.runs], content).astype(np.int64)
+
+
+def _trained(start: ContentModel, examples: Sequence[tuple[str, np.ndarray]], trust: float) -> ContentModel:
+    """Learn from pages and the labels of their runs."""
+    usable = [
+        (html, labels)
+        for html, labels in examples
+        if (labels != UNLABELLED).any() and Forest([html]).depth.max() <= _DEEPEST_EXAMPLE
+    ]
+    if not usable:
+        return start
+    pages, run_labels = zip(*usable)
+    forest = Forest(pages)
+    labels = np.full(len(forest.kind), UNLABELLED)
+    labels[forest.runs] = np.concatenate(run_labels)
+    return start.trained(forest, labels, trust)

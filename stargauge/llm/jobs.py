@@ -37,7 +37,8 @@ TOXICITY_HOLDOUT = {"folds": 4, "fold": 2}
 QUALITY_HOLDOUT = {"folds": 3, "fold": 1}
 EXACT_COPIES = {"normalize": ascii_lower, "keep": "largest"}
 NEAR_COPIES = {"shingle_words": 4, "max_distance": 4}
-MIX = mixing.Recipe(mixing.repeating_weights(5, 2, 1), volume=1.5, max_epochs=2)
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX = mixing.Recipe(mixing.repeating_weights(*SOURCE_WEIGHTS), volume=1.5, max_epochs=2)
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -65,9 +66,9 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract every page's main text, with a model trained on pages that declare theirs."""
+    """Extract every page's main text, with a model that has learnt from what the pages' sites repeat."""
     pages = read_table(spark, data_dir, "pages")
-    return extraction.extract_main_text(pages, extraction.fit_content_model(extraction.self_labelled(pages)))
+    return extraction.extract_main_text(pages, extraction.fit_on_sites(pages))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,16 @@ import numpy as np
 
 from stargauge.llm.boosting import sigmoid
 from stargauge.llm.dom import Forest
+from stargauge.llm.dom_features import Features
+
+Matrix = np.ndarray | Features
 
 UNLABELLED = -1
 
 # Log odds that leave a labelled node no choice.
-_CERTAIN = 1e3
+CERTAIN = 1e3
+
+_COUPLING_LEEWAY = 0.2
 
 
 @dataclass(frozen=True)
@@ -28,12 +33,16 @@ class TreeModel:
     couplings: np.ndarray
 
     def marginals(
-        self, forest: Forest, features: np.ndarray, labels: np.ndarray | None = None
+        self, forest: Forest, features: Matrix, labels: np.ndarray | None = None, trust: float = CERTAIN
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's probability of being content, given any labels: overall, and for each state of its parent."""
+        """Each node's probability of being content, given any labels: overall, and for each state of its parent.
+
+        A label adds ``trust`` to the log odds of its state. With little trust, a label that contradicts much other
+        evidence is taken for a mistake.
+        """
         log_odds = features @ self.weights
         if labels is not None:
-            log_odds = np.where(labels == UNLABELLED, log_odds, _CERTAIN * (2 * labels - 1))
+            log_odds = log_odds + np.where(labels == UNLABELLED, 0, trust * (2 * labels - 1))
 
         given_parent = np.zeros((len(log_odds), 2))
         for level in reversed(forest.levels):
@@ -52,30 +61,41 @@ class TreeModel:
         return content, given_parent
 
     def trained(
-        self, forest: Forest, features: np.ndarray, labels: np.ndarray, penalty: float = 20.0, steps: int = 60
+        self,
+        forest: Forest,
+        features: Matrix,
+        labels: np.ndarray,
+        trust: float,
+        leeway: np.ndarray,
+        bounds: tuple[np.ndarray, np.ndarray],
+        steps: int = 60,
     ) -> TreeModel:
         """The model under which the labels are likeliest, with a Gaussian prior around this one.
 
+        ``leeway`` is that prior's standard deviation for each weight, and ``bounds`` are its least and greatest value.
         Unlabelled nodes are summed out. Steps follow the gradient's signs, growing while those hold (Rprop).
         """
         start = np.concatenate([self.weights, self.couplings.ravel()])
+        penalty = np.append(leeway, np.full(self.couplings.size, _COUPLING_LEEWAY)) ** -2
         model, values, sizes, last_signs = self, start, np.full(len(start), 0.1), np.zeros(len(start))
         for _ in range(steps):
-            signs = np.sign(model.gradient(forest, features, labels) - penalty * (values - start))
+            signs = np.sign(model.gradient(forest, features, labels, trust) - penalty * (values - start))
             trend = signs * last_signs
             sizes = np.minimum(sizes * np.select([trend > 0, trend < 0], [1.2, 0.5], 1), 1)
             last_signs = np.where(trend < 0, 0, signs)
             values = values + sizes * last_signs
             weights, couplings = np.split(values, [len(self.weights)])
-            model = TreeModel(weights, couplings.reshape(self.couplings.shape))
+            model = TreeModel(weights.clip(*bounds, out=weights), couplings.reshape(self.couplings.shape))
         return model
 
-    def gradient(self, forest: Forest, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def gradient(self, forest: Forest, features: Matrix, labels: np.ndarray, trust: float = CERTAIN) -> np.ndarray:
         """The slope of the labels' log likelihood in the weights and then the couplings."""
-        return self._expected_counts(forest, features, labels) - self._expected_counts(forest, features, None)
+        told, untold = (self.marginals(forest, features, given, trust) for given in (labels, None))
+        return self._expected_counts(forest, features, *told) - self._expected_counts(forest, features, *untold)
 
-    def _expected_counts(self, forest: Forest, features: np.ndarray, labels: np.ndarray | None) -> np.ndarray:
-        content, given_parent = self.marginals(forest, features, labels)
+    def _expected_counts(
+        self, forest: Forest, features: Matrix, content: np.ndarray, given_parent: np.ndarray
+    ) -> np.ndarray:
         children = np.flatnonzero(forest.parent >= 0)
         above, below = content[forest.parent[children]], given_parent[children]
         joint = np.stack([1 - above, above], axis=1)[:, :, None] * np.stack([1 - below, below], axis=2)

@@ -11,8 +11,11 @@ import pytest
 
 from stargauge.llm import jobs
 from stargauge.llm.dom import KINDS, TEXT, Forest
-from stargauge.llm.extraction import PRIOR_MODEL, extract_main_text, fit_content_model, self_labelled
+from stargauge.llm.dom_features import Features
+from stargauge.llm.dom_names import PRIOR_WORDS
+from stargauge.llm.extraction import PRIOR_MODEL, ContentModel, extract_main_text, fit_content_model, fit_on_sites
 from stargauge.llm.html_tokens import DATA, END, START, tokens
+from stargauge.llm.site_labels import SitePages, judge_slots
 from stargauge.llm.tree_model import UNLABELLED, TreeModel
 from stargauge.sources.tables import read_table
 from tests.llm.corpora import bag, frame, prose
@@ -34,6 +37,64 @@ LAYOUTS = {
 }
 SCHEMA = "page_id BIGINT, url STRING, html STRING"
 
+FIRST, SECOND, OTHER = (f"{prose(random.Random(seed), 40)}." for seed in range(3))
+STORY, STORY_TEXT = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>", f"Title\n{FIRST}\n{SECOND}"
+MISLEADING = {
+    f'<p>Site</p><div class="content-sidebar-wrap"><main><article>{STORY}</article></main></div>': STORY_TEXT,
+    f'<p>Site</p><div class="content-sidebar-wrap"><div>{STORY}</div><div class=sidebar><p>{OTHER}': STORY_TEXT,
+    f'<p>tagline</p><article class="post comments-open">{STORY}</article>': STORY_TEXT,
+    f'<p>tagline</p><article class="post comments-open"><p>{FIRST}</article>': FIRST,
+    f'<article>{STORY}<section id="side-effects"><h2>Side effects</h2><p>Few.': f"{STORY_TEXT}\nSide effects\nFew.",
+    f'<article>{STORY}<section id="related-work"><p>{OTHER}': f"{STORY_TEXT}\n{OTHER}",
+    f'<article>{STORY}<h2><span id="Advertising">Advertising</span></h2>': f"{STORY_TEXT}\nAdvertising",
+    f'<article>{STORY}<section id="comments-section"><h2>Comments</h2>{f"<p>{OTHER}" * 20}': STORY_TEXT,
+    f'<article>{STORY}<section id="related-posts"><h2>More</h2><p><a href=/>Another story</a>': STORY_TEXT,
+    f"<main><article>{STORY}<p>{OTHER}</article><article><p>{FIRST}</article>": f"{STORY_TEXT}\n{OTHER}\n{FIRST}",
+    f"<main><article>{STORY}</article><article><h2><a href=/>Next</a></h2><p>{OTHER}</article>": STORY_TEXT,
+    f'<article>{STORY}<span class="advert">Buy now</span><ins class="adsbygoogle">{OTHER}</ins>': STORY_TEXT,
+    f'<article><p>{FIRST} <span class="advert">Buy now!</span> {SECOND}': f"{FIRST} {SECOND}",
+    "<article><p>On the <em class=side>left</em> <b class=x>bank</b>.<amp-ad>Buy</amp-ad>": "On the left bank.",
+    "<article><pre>x = 1 <span class=comment># one</span></pre>": "x = 1 # one",
+    f"<aside><h3>About</h3><p>{OTHER}</aside><section id=comments><article><p>{FIRST}</article></section>": "",
+}
+
+# Sites whose names no word list knows. The unseen ones arrange the same parts in other ways.
+SEEN_TEMPLATES = [
+    "<div class=kopf>{links}</div><article>{title}{lead}{advert}{rest}{quote}{comments}</article>{notice}",
+    "<p class=zeile>Start</p>{links}<div class='zeile inhalt'>"
+    "{title}{notice}{lead}{quote}{rest}{advert}{comments}</div>",
+    "{links}<main>{title}<div class=zeile>{lead}{rest}{quote}</div>{notice}{comments}{advert}</main>",
+]
+UNSEEN_TEMPLATES = [
+    "<table><tr><td>{links}<td>{notice}{title}{advert}{lead}{rest}{comments}</table>",
+    "<div><article>{advert}{title}<div class=zeile>{lead}</div>{quote}{rest}{notice}</article></div>{links}",
+    "<section class=beitrag>{title}{lead}{advert}{quote}{advert}{rest}</section>{comments}{links}",
+    "<nav>{links}</nav><main><article>{title}{lead}{rest}</article></main><footer>{notice}</footer>",
+]
+
+
+def site_pages(templates, n, seed):
+    """``url, html, main_text`` of ``n`` pages for each template. Only their articles and comments are unique."""
+    rng = random.Random(seed)
+    for site, template in enumerate(templates):
+        links = "<ul>" + "".join(f"<li><a href=/x>{prose(rng, 2)}</a>" for _ in range(5)) + "</ul>"
+        notice, *adverts = (f"<p>{prose(rng, 20)}.</p>" for _ in range(4))
+        for number in range(n):
+            title, rest = prose(rng, 6), [f"{prose(rng, rng.choice([8, 30, 60]))}." for _ in range(rng.randint(2, 5))]
+            lines = {"title": [title], "lead": [f"{prose(rng, 50)}."], "rest": rest, "quote": [f"{prose(rng, 12)}."]}
+            parts = {name: "".join(f"<p>{line}</p>" for line in own) for name, own in lines.items()}
+            entries = [f"<div><p>{prose(rng, 40)}.</p><a href=#>Antworten</a></div>" for _ in range(rng.randint(0, 6))]
+            parts |= {
+                "title": f"<h1>{title}</h1>",
+                "quote": f"<div class=zitat>{parts['quote']}</div>",
+                "advert": f"<div class='zeile werbung'>{rng.choice(adverts)}</div>",
+                "notice": f"<div class=hinweis>{notice}</div>",
+                "comments": f"<div id=kommentare><h3>Kommentare</h3>{''.join(entries)}</div>",
+            }
+            page = f"<title>{title} | Site {site}</title>{template.format(links=links, **parts)}"
+            text = [line for name in re.findall("{(.*?)}", template) for line in lines.get(name, [])]
+            yield f"https://site{site}.example.org/{number}", page, "\n".join(text)
+
 
 def labelled_pages(n, seed):
     rng = random.Random(seed)
@@ -99,7 +160,67 @@ def test_a_model_trained_on_labelled_pages_gets_held_out_pages_right(spark):
 
 
 def test_a_model_trained_on_one_layout_carries_over_to_others(spark, sample_dir):
-    assert wrong_layouts(spark, fit_content_model(self_labelled(read_table(spark, sample_dir, "pages")))) == []
+    model = fit_on_sites(read_table(spark, sample_dir, "pages"))
+    assert wrong_layouts(spark, model) == []
+    assert extracted(spark, MISLEADING, model) == list(MISLEADING.values())
+
+
+def test_names_that_mislead_lose_no_article_and_keep_no_advert(spark):
+    assert extracted(spark, MISLEADING) == list(MISLEADING.values())
+
+
+@pytest.mark.parametrize("depth", [500, 520, 20_000])
+def test_furniture_is_recognised_at_any_depth(spark, depth):
+    deep, furniture = "<div>" * depth, f"<div class=comment><p>{OTHER}</p></div><footer><p>{OTHER}</p></footer>"
+    pages = [f"{deep}<article>{STORY}</article>{furniture}", f"<article>{STORY}{deep}<p>Deep.</p>{furniture}"]
+    assert extracted(spark, pages) == [STORY_TEXT, f"{STORY_TEXT}\nDeep."]
+    assert Forest(pages).depth.max() > depth
+
+
+def test_what_sites_teach_beats_the_prior_and_a_word_list_on_unseen_layouts(spark):
+    seen = [(None, url, page) for url, page, _ in site_pages(SEEN_TEMPLATES, 12, seed=1)]
+    model = fit_on_sites(frame(spark, seen, SCHEMA))
+    assert max(model.words[word] for word in ("kommentare", "werbung", "hinweis")) < -8
+    assert not {"zeile", "inhalt", "zitat"} & set(model.words)
+
+    _, pages, expected = zip(*site_pages(UNSEEN_TEMPLATES, 15, seed=2))
+    forest = Forest(pages)
+    features = Features(forest, PRIOR_WORDS)
+    is_listed = forest.is_within(features.names.where(lambda _, words: any(word in PRIOR_WORDS for word in words)))
+    by_rule = forest.joined(features.columns["text_in_core"] & ~features.columns["text_in_menu"] & ~is_listed)
+    trained, prior, rule = (
+        np.mean(np.array(texts) == np.array(expected))
+        for texts in (extracted(spark, pages, model), extracted(spark, pages), by_rule)
+    )
+    assert trained == 1 and max(prior, rule) < 0.5
+
+    foreign = [f"<article>{STORY}<div class={name}><p>{OTHER}</div></article>" for name in ("kommentare", "werbung")]
+    assert extracted(spark, [*foreign, *MISLEADING], model) == [STORY_TEXT, STORY_TEXT, *MISLEADING.values()]
+    assert wrong_layouts(spark, model) == []
+
+
+def test_labels_from_a_site_are_right_and_ignore_what_its_names_mean(spark):
+    def labelled_lines(pages):
+        sample = SitePages([0] * len(pages), pages)
+        slots = judge_slots(frame(spark, [(0, page) for page in pages], "site BIGINT, html STRING"), sample.slot)
+        forest = sample.forest
+        return list(zip(forest.page[forest.runs], forest.texts, np.concatenate([*sample.labels(slots)])))
+
+    _, pages, texts = zip(*site_pages(SEEN_TEMPLATES[:1], 12, seed=3))
+    labelled = labelled_lines(pages)
+    assert {label for *_, label in labelled} == {0, 1, UNLABELLED}
+    assert all(label in (UNLABELLED, line in texts[page].split("\n")) for page, line, label in labelled)
+    swapped = [page.replace("article>", "aside>").replace("werbung", "story") for page in pages]
+    assert labelled_lines(swapped) == labelled
+    assert {label for *_, label in labelled_lines(pages[:2] * 6)} == {UNLABELLED}
+
+
+def test_the_feature_matrix_multiplies_alike_from_both_sides():
+    features, rng = Features(Forest(MISLEADING), PRIOR_WORDS), np.random.default_rng(0)
+    units = np.eye(len(features.columns) + len(features.names.vocabulary))
+    matrix = np.column_stack([features @ unit for unit in units])
+    values, weights = rng.normal(size=len(matrix)), rng.normal(size=matrix.shape[1])
+    assert values @ features == pytest.approx(values @ matrix) and features @ weights == pytest.approx(matrix @ weights)
 
 
 def test_labels_can_overrule_the_prior(spark):
@@ -118,6 +239,12 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
     expected = [(page.page_id, page.url, article(page.html), len(article(page.html))) for page in pages]
     assert bag(jobs.extract_pages(spark, sample_dir)) == bag(expected)
 
+    # The sites alone teach as much to a model that starts out with no weight and no word.
+    blank = ContentModel(TreeModel(0 * PRIOR_MODEL.tree.weights, 0 * PRIOR_MODEL.tree.couplings), {})
+    pages = read_table(spark, sample_dir, "pages")
+    assert not bag(extract_main_text(pages, blank)) & bag(expected)
+    assert bag(extract_main_text(pages, fit_on_sites(pages, start=blank))) == bag(expected)
+
 
 def test_odd_markup(spark):
     cases = {
@@ -162,8 +289,8 @@ def test_markup_that_is_opened_again_and_again_takes_no_time(opening):
 def test_null_and_repeated_rows_pass_and_an_empty_table_trains_nothing(spark):
     rows = [(None, None, None), *[(1, "u", "<main>é😀</main>")] * 2]
     pages = frame(spark, rows, SCHEMA)
-    result = extract_main_text(pages, fit_content_model(self_labelled(pages)))
+    result = extract_main_text(pages, fit_on_sites(pages))
     assert bag(result) == bag([(None, None, "", 0), (1, "u", "é😀", 2), (1, "u", "é😀", 2)])
     nothing = frame(spark, [], SCHEMA)
-    assert fit_content_model(self_labelled(nothing)) is PRIOR_MODEL
+    assert fit_on_sites(nothing) is PRIOR_MODEL
     assert extract_main_text(nothing, PRIOR_MODEL).count() == 0
