@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 from stargauge.llm.arrays import Batches, as_matrix, in_portions, matrix_rows
 from stargauge.llm.boosting import Boosting, CalibratedTrees
 from stargauge.llm.frames import broadcast_model, in_small_batches, valid_text
-from stargauge.llm.toxicity_features import INSULTS, N_MINHASHES, Lexicon, Words, dense_features
+from stargauge.llm.toxicity_features import (
+    INSULTS,
+    LEVELS,
+    N_MINHASHES,
+    Lexicon,
+    Words,
+    cells_of,
+    dense_features,
+    term_hashes,
+)
 from stargauge.operators.materialize import spool
 
 _FOLDS = 4
@@ -28,7 +37,7 @@ _TEXT_AT_ONCE = 8 << 20
 _SHARED_MINHASHES = 3
 # A term's strength is taken this many standard errors below its estimate.
 _CAUTION = 2.0
-_LEAST_STRENGTH = 0.2
+_LEAST_LEVEL = 0.2 * LEVELS
 
 
 @dataclass(frozen=True)
@@ -48,16 +57,15 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 100_000,
-    max_terms: int = 50_000,
     insults: Sequence[str] = INSULTS,
     boosting: Boosting = Boosting(),
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` that have a row in ``labels`` (``doc_id, toxic``).
 
     If over ``max_examples`` ids are labelled, that many are drawn by hash. Spark counts their terms and computes
-    their features; only those features, and a lexicon of at most ``max_terms``, reach the application, which fits
-    the trees. Null labels and ids are ignored, and an id with contradicting labels is toxic. Without a toxic
-    example every score is zero.
+    their features; only those features, and a lexicon whose size is fixed though it holds every telling term, reach
+    the application, which fits the trees. Null labels and ids are ignored, and an id with contradicting labels is
+    toxic. Without a toxic example every score is zero.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     drawn = known.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
@@ -67,7 +75,7 @@ def fit_toxicity(
 
     roster = _weigh(texts)
     examples = texts.drop("toxic").join(F.broadcast(docs.sparkSession.createDataFrame(roster)), "doc_id")
-    *fold_lexicons, lexicon = _learn_lexicons(examples, roster, max_terms)
+    *fold_lexicons, lexicon = _learn_lexicons(examples, roster)
     x = _training_features(examples, fold_lexicons, insults)
     y, weights, folds = (roster[name].to_numpy() for name in ("toxic", "weight", "fold"))
     return ToxicityModel(insults, lexicon, CalibratedTrees.fit(x, y, weights, folds, boosting))
@@ -77,7 +85,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") ->
     """Add the score of each whole text, from 0 to 1, in place of any column of that ``name``.
 
     Only the text goes into a score, and null is empty. So repeated rows score alike, and all other columns may
-    hold anything. Bytes that are not UTF-8 count as U+FFFD. An empty table gives no rows.
+    hold anything. Bytes that are not UTF-8 count as U+FFFD. A very long text takes about fifteen times its size in
+    memory. An empty table gives no rows.
     """
     return in_small_batches(docs).withColumn(name, _score(docs, model))
 
@@ -118,47 +127,50 @@ def _weigh(texts: DataFrame) -> pa.Table:
     return pa.table({"doc_id": signed["doc_id"], "toxic": signed["toxic"], "weight": weights, "fold": folds})
 
 
-def _learn_lexicons(examples: DataFrame, roster: pa.Table, max_terms: int) -> list[Lexicon]:
+def _learn_lexicons(examples: DataFrame, roster: pa.Table) -> list[Lexicon]:
     """The lexicon without each fold, and last that of all.
 
     A term's strength is how far the share of toxic documents among those that use it surely lies above the overall
     share, on a scale to 1. "Surely" is the lower end of Wilson's interval.
     """
-    cells = range(2 * _FOLDS)
-    tallies = examples.mapInArrow(_tally_terms, ", ".join(["term STRING", *[f"cell{at} DOUBLE" for at in cells]]))
-    tallies = tallies.groupBy("term").agg(*[F.sum(f"cell{at}").alias(f"cell{at}") for at in cells])
+    groups = range(2 * _FOLDS)
+    tallies = examples.mapInArrow(_tally_terms, ", ".join(["term BIGINT", *[f"group{at} DOUBLE" for at in groups]]))
+    tallies = tallies.groupBy("term").agg(*[F.sum(f"group{at}").alias(f"group{at}") for at in groups])
     weights = roster["weight"].to_numpy()
     overall, z = float(weights @ roster["toxic"].to_numpy() / (weights.sum() + 1)), _CAUTION
 
     def strength(left_out: int | None) -> str:
         folds = [fold for fold in range(_FOLDS) if fold != left_out]
-        clean, toxic = (f"({' + '.join(f'cell{2 * fold + label}' for fold in folds)})" for label in (0, 1))
+        clean, toxic = (f"({' + '.join(f'group{2 * fold + label}' for fold in folds)})" for label in (0, 1))
         spread = f"sqrt({toxic} * {clean} / greatest({toxic} + {clean}, 1e-9) + {z * z / 4}D)"
         least_share = f"({toxic} + {z * z / 2}D - {z}D * {spread}) / ({toxic} + {clean} + {z * z}D)"
-        # Rounding takes out the noise of summing in another order.
-        return f"rint(({least_share} - {overall!r}D) / {1 - overall!r}D * 1e6) / 1e6"
+        return f"smallint(rint(greatest({least_share} - {overall!r}D, 0) / {1 - overall!r}D * {LEVELS}))"
 
-    rated = tallies.selectExpr("term", f"array({', '.join(map(strength, [*range(_FOLDS), None]))}) AS strengths")
-    best = F.array_max("strengths")
-    learnt = rated.where(best >= _LEAST_STRENGTH).orderBy(best.desc(), "term").limit(max_terms).toArrow()
-    terms = pa.array(learnt["term"].to_pylist(), pa.string())
-    return [
-        Lexicon(terms.filter(strengths >= _LEAST_STRENGTH), strengths[strengths >= _LEAST_STRENGTH])
-        for strengths in as_matrix(learnt["strengths"], _FOLDS + 1).T
-    ]
+    def spread_over_cells(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cell in cells_of(batch["term"].to_numpy()).T:
+                yield batch.drop_columns("term").append_column("cell", pa.array(cell))
+
+    levels = {f"without_{fold}": strength(fold) for fold in [*range(_FOLDS), None]}
+    rated = tallies.selectExpr("term", *[f"{level} AS {name}" for name, level in levels.items()])
+    schema = ", ".join([*[f"{name} SMALLINT" for name in levels], "cell INT"])
+    claims = rated.where(F.greatest(*levels) >= _LEAST_LEVEL).mapInArrow(spread_over_cells, schema)
+    sketch = claims.groupBy("cell").agg(*map(F.max, levels)).toArrow().sort_by("cell")
+    used, *by_lexicon = (column.to_numpy() for column in sketch.columns)
+    return [Lexicon(used[level >= _LEAST_LEVEL], level[level >= _LEAST_LEVEL]) for level in by_lexicon]
 
 
 def _tally_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The weight of the documents that use each term, in one cell per fold and label."""
+    """The weight of the documents that use each term, in one group per fold and label."""
     for batch in in_portions(batches, "text", _TEXT_AT_ONCE):
         words, weight = Words(batch["text"]), batch["weight"].to_numpy()
-        cell = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
+        group = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
         for terms in (kind.dictionary_encode() for kind in words.terms() if len(kind)):
-            n_terms = len(terms.dictionary)
+            n_terms, hashes = len(terms.dictionary), term_hashes(terms.dictionary).view(np.int64)
             uses = np.sort(words.text * n_terms + terms.indices.to_numpy()[words.spelling])
             text, term = np.divmod(uses[np.diff(uses, prepend=-1) > 0], n_terms)
-            sums = np.bincount(cell[text] * n_terms + term, weight[text], 2 * _FOLDS * n_terms).reshape(-1, n_terms)
-            yield pa.record_batch({"term": terms.dictionary} | {f"cell{at}": row for at, row in enumerate(sums)})
+            sums = np.bincount(group[text] * n_terms + term, weight[text], 2 * _FOLDS * n_terms).reshape(-1, n_terms)
+            yield pa.record_batch({"term": hashes} | {f"group{at}": row for at, row in enumerate(sums)})
 
 
 def _training_features(examples: DataFrame, fold_lexicons: Sequence[Lexicon], insults: Sequence[str]) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, punctuation
 
@@ -27,7 +27,10 @@ SECOND_PERSON = tuple(
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 
 N_MINHASHES = 8
+# Strengths are kept in whole thousandths, which also takes out the noise of summing in another order.
+LEVELS = 1000
 
+_N_CELLS, _CELLS_PER_TERM = 1 << 22, 4
 _EDGE_MARKS = punctuation + "¡¿«»„“”‘’…–—"
 _STRETCHED = "|".join(letter * 3 for letter in ascii_lowercase)
 _OBFUSCATED = rf"^\pL*([0-9@$!*]{{1,2}}\pL+){{1,4}}$|^(\pL[-._*]){{2,}}\pL$|{_STRETCHED}"
@@ -38,14 +41,44 @@ _NEARBY_WORDS = 4
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms with strengths between 0 and 1. A term is a word, or the first letters of words followed by ``*``."""
+    """Strengths from 0 to 1 for any number of terms, in a sketch of fixed size.
 
-    terms: pa.Array
-    strengths: np.ndarray
+    A term is a word, or the first letters of words followed by ``*``. It is hashed to a few cells, each of which holds
+    the strength of its strongest term, and it reads the weakest of them. So no term is ever lost or understated. One
+    is overstated only if stronger terms fill all its cells: with 50,000 terms, that befalls five in a million. Only the
+    ``cells`` in use are stored, in order, with their ``levels`` of strength.
+    """
+
+    cells: np.ndarray
+    levels: np.ndarray
+
+    @classmethod
+    def of(cls, strengths: Mapping[str, float]) -> Lexicon:
+        """The lexicon of some terms that are at hand."""
+        cells, places = np.unique(cells_of(term_hashes(pa.array([*strengths], pa.string()))), return_inverse=True)
+        levels = np.zeros(len(cells), np.int16)
+        np.maximum.at(levels, places, np.rint(LEVELS * np.array([*strengths.values()])).astype(np.int16)[:, None])
+        return cls(cells, levels)
 
     def strength_of(self, terms: pa.Array) -> np.ndarray:
         """Zero for a term that is not listed."""
-        return np.append(self.strengths, 0)[pc.index_in(terms, self.terms).fill_null(-1).to_numpy()]
+        levels = np.full(len(terms), LEVELS if len(self.cells) else 0, np.int16)
+        for cells in cells_of(term_hashes(terms)).T:
+            listed = np.flatnonzero(levels)
+            places = np.searchsorted(self.cells[:-1], cells[listed])
+            levels[listed] = np.minimum(levels[listed], self.levels[places] * (self.cells[places] == cells[listed]))
+        return levels / LEVELS
+
+
+def term_hashes(terms: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each term."""
+    spellings = terms.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(terms))
+
+
+def cells_of(hashes: np.ndarray) -> np.ndarray:
+    """The cells of a :class:`Lexicon` that belong to each hashed term."""
+    return np.column_stack([(mix64(hashes, seed) % _N_CELLS).astype(np.int32) for seed in range(_CELLS_PER_TERM)])
 
 
 class Words:
@@ -86,8 +119,7 @@ class Words:
 
     def minhashes(self) -> np.ndarray:
         """A few MinHash values of each text's runs of three words, most of which near copies share."""
-        hashes = np.array([xxh3_64_intdigest(word.encode()) for word in self.plain.to_pylist()], np.uint64)
-        words = hashes[self.spelling]
+        words = term_hashes(self.plain)[self.spelling]
         runs = words.copy()
         for lag in (1, 2):
             runs[lag:] += mix64(words[:-lag], lag) * (self.text[lag:] == self.text[:-lag])
