@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +11,7 @@ import numpy as np
 _LEAST_WIDTH = 64
 _ROTATION_ROUNDS = 3
 _VERTICES_TRIED = 3
+_SIMULATED_PAIRS = 1000
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -24,51 +26,66 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CrossPolytope:
-    """Several hash tables, whose buckets name a vector's nearest signed axis under each of some random rotations.
+    """Hash tables whose buckets name a vector's nearest signed axis under each of some random rotations.
 
-    A vector lives in one bucket per table, and also probes the next likeliest. More ``rotations`` make smaller
-    buckets; more ``tables`` and ``probes`` miss fewer pairs.
+    A vector lives in one bucket per table, and also visits the next likeliest, ``probes`` in all. There are at least
+    ``tables``, and more where that many would find under ``recall`` of the widest links.
     """
 
     tables: int = 6
-    rotations: int = 3
     probes: int = 6
+    recall: float = 0.98
     seed: int = 0
 
-    def codes(self, vectors: np.ndarray) -> np.ndarray:
-        """The buckets of each vector, indexed by vector, table and probe. Probe 0 is the vector's home."""
-        width = max(_LEAST_WIDTH, 1 << (vectors.shape[1] - 1).bit_length())
-        if self.probes > _VERTICES_TRIED**self.rotations or (2 * width) ** self.rotations >= 2**63:
-            raise ValueError(f"{self} has too many probes or rotations for vectors of length {vectors.shape[1]}.")
-        columns = np.zeros((width, len(vectors)), np.float32)
-        columns[: vectors.shape[1]] = vectors.T
-        shape = (self.tables, self.rotations, _ROTATION_ROUNDS, width, 1)
-        signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
-        return np.stack([self._probe(columns, table) for table in signs], axis=1)
+    def __post_init__(self) -> None:
+        if min(self.tables, self.probes) < 1 or not 0 < self.recall < 1:
+            raise ValueError("tables and probes must be positive, and recall between 0 and 1.")
+
+    def table_codes(self, vectors: np.ndarray, bits: int, table: int) -> np.ndarray:
+        """The buckets of each vector in one table of ``2 ** bits``, its home first.
 
-    def _probe(self, columns: np.ndarray, table_signs: np.ndarray) -> np.ndarray:
-        """The cheapest combinations of vertices, where one costs its squared shortfall against the nearest."""
-        n = columns.shape[1]
+        These are the cheapest combinations of vertices, where one costs its squared shortfall against the nearest.
+        Each rotation gives as many bits as its polytope has, and the last keeps only the axes for those still wanted.
+        """
+        n, width = len(vectors), max(_LEAST_WIDTH, 1 << (vectors.shape[1] - 1).bit_length())
+        columns, rng = np.zeros((width, n), np.float32), np.random.default_rng([self.seed, table])
+        columns[: vectors.shape[1]] = vectors.T
         codes, costs = np.zeros((n, 1), np.int64), np.zeros((n, 1), np.float32)
-        for rotation_signs in table_signs:
-            rotated = columns
-            for signs in rotation_signs:
+        for wanted in range(bits, 0, -width.bit_length()):
+            rotated, n_axes = columns, min(width, 1 << wanted - 1)
+            for signs in rng.choice(np.float32([-1, 1]), (_ROTATION_ROUNDS, width, 1)):
                 rotated = hadamard(rotated * signs)
-            vertices, heights = _nearest_vertices(rotated)
-            codes = (codes[:, :, None] * 2 * len(columns) + vertices[:, None]).reshape(n, -1)
+            vertices, heights = _nearest_vertices(rotated[:n_axes])
+            codes = (codes[:, :, None] * 2 * n_axes + vertices[:, None]).reshape(n, -1)
             costs = (costs[:, :, None] + np.square(heights[:, :1] - heights)[:, None]).reshape(n, -1)
             best = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
             codes, costs = np.take_along_axis(codes, best, 1), np.take_along_axis(costs, best, 1)
         return codes
 
+    def tables_needed(self, width: int, bits: int, cosine: float, mutual: bool) -> int:
+        """How many tables find pairs at ``cosine``, judging by one table on simulated pairs.
+
+        Unless they are ``mutual``, only one of a pair can visit the other's home.
+        """
+        rng = np.random.default_rng(self.seed)
+        ones, across = rng.standard_normal((2, _SIMULATED_PAIRS, max(width, _LEAST_WIDTH)), np.float32)
+        across -= ones * (np.vecdot(across, ones) / np.vecdot(ones, ones))[:, None]
+        across *= np.sqrt((1 - cosine**2) * np.vecdot(ones, ones) / np.vecdot(across, across))[:, None]
+        ours, theirs = (self.table_codes(vectors, bits, 0) for vectors in (ones, cosine * ones + across))
+        meetings = ((ours == theirs[:, :1]) | (mutual & (theirs == ours[:, :1]))).any(axis=1).sum()
+        share_missed = 1 - (meetings + 1) / (_SIMULATED_PAIRS + 2)
+        return max(self.tables, math.ceil(math.log(1 - self.recall) / math.log(share_missed)))
+
 
 def _nearest_vertices(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each column, its few nearest signed axes and how far it reaches along them."""
     reach, each = np.abs(columns), np.arange(columns.shape[1])
     vertices, heights = [], []
-    for _ in range(_VERTICES_TRIED):
+    for _ in range(min(_VERTICES_TRIED, 2 * len(columns))):
         axis = reach.argmax(axis=0)
-        vertices.append(2 * axis + (columns[axis, each] < 0))
-        heights.append(reach[axis, each])
-        reach[axis, each] = -1
+        height = reach[axis, each]
+        is_far_end = np.signbit(height)
+        vertices.append(2 * axis + (np.signbit(columns[axis, each]) != is_far_end))
+        heights.append(height)
+        reach[axis, each] = np.where(is_far_end, -np.inf, -height)
     return np.stack(vertices, axis=1), np.stack(heights, axis=1)

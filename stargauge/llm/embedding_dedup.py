@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings: cross-polytope buckets propose pairs, and their exact cosine decides.
+"""Near-duplicate embeddings: :mod:`buckets <stargauge.llm.centred_buckets>` propose pairs, and their cosine decides.
 
 Identical vectors enter as one node. Buckets are sized up from ids alone, so a vector is shipped only to those in
 which it has company. Tasks report each node's number of links and spanning stars, never the pairs themselves.
@@ -15,9 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, ShortType, StructField, StructType
 
 from stargauge.llm.arrays import Batches, as_matrix, group_offsets, matrix_rows, portions, whole_groups
+from stargauge.llm.centred_buckets import BUCKET, COMPONENTS_AT_ONCE, DIRECTION_SCALE, bucket_entries
 from stargauge.llm.components import dense_spanning_stars, with_components
 from stargauge.llm.cross_polytope import CrossPolytope
 from stargauge.llm.frames import spread_join
@@ -25,8 +26,9 @@ from stargauge.llm.tiles import TILE, blocks_needed, deal_tiles, partners, with_
 from stargauge.operators.materialize import spool
 
 _COPY_KEY = ("hash_high", "hash_low")
-_BUCKET = ("label", "width", "table", "code")
-_COMPONENTS_AT_ONCE = 1 << 17
+# Beyond this many blocks, hashing a bucket again is cheaper than copying its vectors to all their tiles.
+_CROWD_BLOCKS = 4
+_BUCKETS_AT_ONCE = 256
 
 
 def find_similar_embeddings(
@@ -39,9 +41,10 @@ def find_similar_embeddings(
     """One row per row of ``embeddings`` (``vec_id, embedding``): ``vec_id, n_links, component_id, kept``.
 
     Two vectors are linked if one probes a home bucket of the other and their cosine, in double precision, is at
-    least ``threshold``. The default ``hashing`` suits thresholds from about 0.95. With ``within``, only vectors
-    with equal, non-null values of that column are compared. ``n_links`` counts the other rows linked directly,
-    ``component_id`` is the smallest id reachable by links, and the row with that id is ``kept``.
+    least ``threshold``. With ``within``, only vectors with equal, non-null values of that column are compared.
+    ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id reachable by links, and the
+    row with that id is ``kept``. The work is about linear in the rows, but for crowds whose members are nearly all
+    within twice the longest link of each other: there every pair is compared, in tiles.
 
     Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing; nor do vectors
     of different lengths. Repeated rows link with each other and share their outcome. A null id is the component's
@@ -59,13 +62,10 @@ def find_similar_embeddings(
     distinct = usable.groupBy(*_COPY_KEY, "label").agg(
         F.first("embedding").alias("embedding"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
     )
-    numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "width": F.size("embedding")})
-    coded = StructType([*numbered.schema, StructField("codes", ArrayType(LongType()))])
-    nodes = spool(numbered.mapInArrow(partial(_with_codes, hashing), coded))
+    nodes = spool(with_directions(distinct.withColumn("node", F.monotonically_increasing_id())))
 
-    verify = partial(_verify_tiles, hashing, threshold)
-    found = _candidate_tiles(nodes, hashing, block_rows).mapInArrow(verify, "node BIGINT, parent BIGINT, links BIGINT")
-    found = spool(found)
+    tiles = candidate_tiles(nodes, bucket_entries(nodes, threshold, hashing, _CROWD_BLOCKS * block_rows), block_rows)
+    found = spool(tiles.mapInArrow(partial(_verify_tiles, threshold), "node BIGINT, parent BIGINT, links BIGINT"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = nodes.select("node", "first_id", "copies", *_COPY_KEY).join(links, "node", "left")
     classes = with_components(linked, found.where("parent < node").drop("links"))
@@ -77,31 +77,34 @@ def find_similar_embeddings(
     )
 
 
-def _candidate_tiles(nodes: DataFrame, hashing: CrossPolytope, block_rows: int) -> DataFrame:
-    """The vectors of each bucket that is some vector's home and is visited by another, tile by tile."""
-    entries = nodes.select("node", "label", "width", F.posexplode("codes").alias("slot", "code")).withColumns(
-        {"table": F.expr(f"int(slot DIV {hashing.probes})"), "is_home": F.col("slot") % hashing.probes == 0}
-    )
-    sizes = entries.groupBy(*_BUCKET).agg(F.count("*").alias("n"), F.count_if("is_home").alias("homes"))
-    visitors = F.when(F.col("n") > block_rows, F.col("n") - F.col("homes")).otherwise(0)
-    buckets = sizes.where("n > 1 AND homes > 0").select(
-        *_BUCKET,
-        blocks_needed(F.col("homes"), block_rows).alias("active_blocks"),
-        blocks_needed(visitors, block_rows).alias("passive_blocks"),
-    )
-    # In a crowded bucket the visitors have blocks of their own, which need not meet each other.
-    placed = with_tiles(spread_join(entries, buckets, _BUCKET, "inner"), F.expr("NOT is_home AND passive_blocks > 0"))
-    placed = placed.select("node", "is_home", "block", *_BUCKET, *TILE)
-    return deal_tiles(placed.join(nodes.select("node", "copies", "embedding", "codes"), "node"), _BUCKET)
+def with_directions(vectors: DataFrame) -> DataFrame:
+    """Add to each usable ``embedding`` its ``width`` and its ``direction``, which is all that hashing looks at."""
+
+    def direct(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for width in pc.unique(batch["width"]).to_pylist():
+                alike = batch.filter(pc.equal(batch["width"], width))
+                for rows in portions(np.full(len(alike), width), COMPONENTS_AT_ONCE):
+                    scaled = _scaled(as_matrix(alike["embedding"][rows], width))
+                    directions = np.rint(DIRECTION_SCALE * scaled / np.linalg.norm(scaled, axis=1, keepdims=True))
+                    yield alike[rows].append_column("direction", matrix_rows(directions.astype(np.int16)))
 
+    measured = vectors.withColumn("width", F.size("embedding"))
+    return measured.mapInArrow(direct, StructType([*measured.schema, StructField("direction", ArrayType(ShortType()))]))
 
-def _with_codes(hashing: CrossPolytope, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for width in pc.unique(batch["width"]).to_pylist():
-            alike = batch.filter(pc.equal(batch["width"], width))
-            for rows in portions(np.full(len(alike), width), _COMPONENTS_AT_ONCE):
-                codes = hashing.codes(_scaled(as_matrix(alike["embedding"][rows], width)))
-                yield alike[rows].append_column("codes", matrix_rows(codes.reshape(len(codes), -1)))
+
+def candidate_tiles(nodes: DataFrame, entries: DataFrame, block_rows: int) -> DataFrame:
+    """The vectors of the entries' buckets, tile by tile.
+
+    Each brings its ``haunts``: the codes of all its buckets, with the lowest bit set where it is at home.
+    """
+    visitors = F.when(F.col("n") > block_rows, F.col("n") - F.col("homes")).otherwise(0)
+    blocks = {"active_blocks": F.col("homes"), "passive_blocks": visitors}
+    sized = entries.withColumns({name: blocks_needed(members, block_rows) for name, members in blocks.items()})
+    # In a crowded bucket the visitors have blocks of their own, which need not meet each other.
+    placed = with_tiles(sized, F.expr("NOT is_home AND passive_blocks > 0")).drop("n", "homes")
+    haunts = entries.groupBy("node").agg(F.expr("collect_list(code + int(is_home)) AS haunts"))
+    return deal_tiles(placed.join(nodes.select("node", "copies", "embedding").join(haunts, "node"), "node"), BUCKET)
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -110,34 +113,23 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _verify_tiles(hashing: CrossPolytope, threshold: float, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _verify_tiles(threshold: float, batches: Batches) -> Iterator[pa.RecordBatch]:
     """For each node with links in a tile: how many rows they lead to, and the smallest node that it reaches there."""
-    for tiles in whole_groups(batches, [*_BUCKET, *TILE]):
-        node, copies, table, width = (tiles[name].to_numpy() for name in ("node", "copies", "table", "width"))
+    for tiles in whole_groups(batches, [*BUCKET, *TILE]):
+        node, copies, code, width = (tiles[name].to_numpy() for name in ("node", "copies", "code", "width"))
         is_home, embedding = tiles["is_home"].to_numpy(zero_copy_only=False), tiles["embedding"]
-        codes = tiles["codes"].flatten().to_numpy().reshape(len(tiles), hashing.tables, hashing.probes)
-        first_partner, n_partners = partners(tiles, _BUCKET)
+        first_partner, n_partners = partners(tiles, BUCKET)
         links, parent = np.zeros(len(tiles), np.int64), node.copy()
 
-        for start, stop in pairwise(group_offsets(tiles, [*_BUCKET, *TILE])):
+        for start, stop in pairwise(group_offsets(tiles, [*BUCKET, *TILE])):
             left, right = start + np.flatnonzero(n_partners[start:stop]), np.arange(first_partner[start], stop)
             is_linked = (right >= first_partner[left, None]) & (is_home[left, None] | is_home[right])
             vectors = _scaled(as_matrix(embedding[start:stop], width[start]))
             is_linked &= _cosines(vectors[left - start], vectors[right - start]) >= threshold
-            # A pair counts where it first meets, so no shuffle is needed to count each link once.
-            for earlier in range(table[start]):
-                if is_linked.any():
-                    ours, theirs = codes[left, earlier], codes[right, earlier]
-                    is_linked &= ~(_visits(ours, theirs) | _visits(theirs, ours).T)
+            if is_linked.any():
+                _drop_earlier_meetings(is_linked, left - start, right - start, tiles["haunts"][start:stop], code[start])
             if not is_linked.any():
                 continue
-            # Within a table, the lower node's home comes before the higher one's.
-            ours, theirs = codes[left, table[start]], codes[right, table[start]]
-            is_linked &= np.where(
-                node[left, None] < node[right],
-                is_home[left, None] | ~_visits(theirs, ours).T,
-                is_home[right] | ~_visits(ours, theirs),
-            )
             links[left] += np.einsum("ij,j->i", is_linked, copies[right])
             links[right] += np.einsum("ij,i->j", is_linked, copies[left])
             leaves, centres = dense_spanning_stars(node[left], node[right], is_linked)
@@ -150,7 +142,18 @@ def _cosines(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ones @ others.T / np.sqrt(np.outer(np.vecdot(ones, ones), np.vecdot(others, others)))
 
 
-def _visits(guests: np.ndarray, hosts: np.ndarray) -> np.ndarray:
-    """Whether each guest probes each host's home, given their codes in one table. A crowd has only a few homes."""
-    homes, home_of = np.unique(hosts[:, 0], return_inverse=True)
-    return (guests[:, :, None] == homes).any(axis=1).take(home_of, axis=1)
+def _drop_earlier_meetings(
+    is_linked: np.ndarray, left: np.ndarray, right: np.ndarray, haunts: pa.ListArray, code: int
+) -> None:
+    """Unlink the pairs that also meet in a bucket with a smaller code. So each link counts once, without a shuffle."""
+    marks, member = haunts.flatten().to_numpy(), pc.list_parent_indices(haunts).to_numpy()
+    marks, member = marks[marks < code], member[marks < code]
+    _, bucket, n_members = np.unique(marks >> 1, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero((n_members > 1) & (np.bincount(bucket, marks & 1) > 0))
+    for start in range(0, len(shared), _BUCKETS_AT_ONCE):
+        buckets = shared[start : start + _BUCKETS_AT_ONCE]
+        wanted = np.isin(bucket, buckets)
+        is_there, is_at_home = np.zeros((2, len(haunts), len(buckets)), np.float32)
+        cells = member[wanted], np.searchsorted(buckets, bucket[wanted])
+        is_there[cells], is_at_home[cells] = 1, marks[wanted] & 1
+        is_linked &= np.hstack([is_there, is_at_home])[left] @ np.hstack([is_at_home, is_there])[right].T == 0

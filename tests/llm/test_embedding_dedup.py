@@ -1,10 +1,15 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from stargauge.llm import jobs
+from stargauge.llm.centred_buckets import bucket_entries
 from stargauge.llm.cross_polytope import CrossPolytope, hadamard
-from stargauge.llm.embedding_dedup import find_similar_embeddings
+from stargauge.llm.embedding_dedup import candidate_tiles, find_similar_embeddings, with_directions
+from stargauge.operators.materialize import spool
 from tests.llm.corpora import bag, components, frame, smallest
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
@@ -64,8 +69,10 @@ def test_links_and_components_equal_those_of_all_pairs(any_spark, within, block_
 def test_close_pairs_become_candidates_and_random_pairs_do_not(width, cosine, recall):
     rng = np.random.default_rng(1)
     ones = rng.normal(size=(3000, width))
-    codes = CrossPolytope().codes(ones)
-    near = CrossPolytope().codes(np.array([at_cosine(rng, vector, cosine) for vector in ones]))
+    codes, near = (
+        np.stack([CrossPolytope().table_codes(vectors, 21, table) for table in range(CrossPolytope.tables)], axis=1)
+        for vectors in (ones, np.array([at_cosine(rng, vector, cosine) for vector in ones]))
+    )
 
     def share_that_meets(others):
         return ((codes == others[:, :, :1]) | (others == codes[:, :, :1])).any(axis=(1, 2)).mean()
@@ -74,6 +81,51 @@ def test_close_pairs_become_candidates_and_random_pairs_do_not(width, cosine, re
     assert share_that_meets(near[::-1]) < 0.002
 
 
+def cone(rng, n, mean_cosine):
+    """Unit vectors around a random direction, two of which have about the given cosine."""
+    axis = rng.normal(size=64)
+    return np.array([at_cosine(rng, axis, math.sqrt(mean_cosine)) for _ in range(n)])
+
+
+def work(spark, vectors, crowd_rows=256):
+    """How many pairs are compared, and how many vectors are shuffled for that."""
+    rows = spark.createDataFrame(pa.table({"node": range(len(vectors)), "embedding": vectors.tolist()})).coalesce(4)
+    nodes = spool(with_directions(rows.selectExpr("*", "0 AS label", "1 AS copies")))
+    entries = bucket_entries(nodes, 0.98, CrossPolytope(), crowd_rows)
+    comparisons = entries.where("is_home").selectExpr("sum(n - homes + (homes - 1) / 2)").first()[0]
+    return np.array([comparisons, candidate_tiles(nodes, entries, 64).count()])
+
+
+@pytest.mark.parametrize("mean_cosine", [0.5, 0.8])
+def test_the_work_is_about_linear_for_vectors_that_share_a_direction(spark, mean_cosine):
+    vectors = cone(np.random.default_rng(2), 16_000, mean_cosine)
+    quarter, whole = work(spark, vectors[:4000]), work(spark, vectors)
+    assert (whole <= 5 * quarter).all() and (whole < 2 * len(vectors)).all()
+
+
+def test_hashing_crowded_buckets_again_spares_most_comparisons(spark):
+    rng = np.random.default_rng(3)
+    vectors = np.concatenate([cone(rng, 1000, 0.8) for _ in range(3)])
+    assert work(spark, vectors, crowd_rows=16)[0] < work(spark, vectors, crowd_rows=len(vectors))[0] / 3
+
+
+@pytest.mark.parametrize("mean_cosines", [[0.5], [0.8], [0.93], [0.85] * 3, [0.0, 0.97]], ids=str)
+def test_links_at_the_threshold_are_found_among_vectors_that_share_directions(spark, mean_cosines):
+    rng = np.random.default_rng(4)
+    vectors = np.concatenate([cone(rng, 900 // len(mean_cosines), cosine) for cosine in mean_cosines])
+    vectors = np.concatenate([vectors, [at_cosine(rng, vector, 0.9801) for vector in vectors]])
+    expected = (vectors @ vectors.T >= 0.98).sum(axis=1) - 1
+    rows = frame(spark, [(at, vector, 1) for at, vector in enumerate(vectors.tolist())], SCHEMA)
+    found = np.array([row.n_links for row in sorted(find_similar_embeddings(rows, block_rows=16).collect())])
+    assert (found <= expected).all() and found.sum() >= 0.97 * expected.sum()
+
+
+def test_the_job_links_equal_labels_from_a_cosine_of_098(spark, tmp_path):
+    rows = vectors()
+    pq.write_table(pa.table(list(zip(*rows)), ["vec_id", "embedding", "label"]), tmp_path / "embeddings.parquet")
+    assert bag(jobs.embedding_duplicates(spark, str(tmp_path))) == bag(all_pairs(rows, by_label=True))
+
+
 def test_the_fast_transform_is_an_orthogonal_matrix_of_signs():
     matrix = hadamard(np.eye(16))
     assert set(matrix.ravel()) == {-1, 1} and np.array_equal(matrix @ matrix.T, 16 * np.eye(16))
