@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 
 
@@ -18,6 +19,15 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def parquet_files(uri: str) -> Iterator[pa.Table]:
+    """The content of each Parquet file in a folder, which need not exist."""
+    system, path = _locate(uri)
+    for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        if entry.extension == "parquet":
+            with system.open_input_file(entry.path) as file:
+                yield pq.ParquetFile(file).read(use_threads=False)
+
+
 @contextmanager
 def published_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and rename it once complete, so that a lost task leaves no half file."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import sys
+from array import array
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -22,7 +23,7 @@ from stargauge.llm.arrays import list_array, mix64, mix64_of, offsets_of, ranges
 _SPACE_MARK = "▁"
 _UNKNOWN, _ABSORBED, _NONE = -1, -2, -1
 _OFF_AGENDA = np.iinfo(np.int64).max
-# Words in step wait for the longest of them, so any beyond this get a heap of their own.
+# Words in step wait for the longest of them, so any beyond this are merged on their own.
 _LONGEST_WORD_IN_STEP = 48
 # The agendas take about a hundred bytes per character, and are fastest while they stay in the processor's cache.
 _CHARACTERS_AT_ONCE = 1 << 17
@@ -75,12 +76,13 @@ class Vocabulary:
         ids, n_ids = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
         for start, stop in self._stretches(code_points):
             inside = offsets.clip(start, stop)
-            place_keys = ranges(keys.view(np.int64) + (inside - offsets)[:-1], np.diff(inside))
-            symbols = self._symbols(code_points[start:stop])
-            _Agendas(self, symbols, inside - start, place_keys, dropout).run()
-            stretch_ids, per_character = self._with_fallback(symbols, code_points[start:stop])
-            ids.append(stretch_ids)
-            n_ids += np.diff(offsets_of(per_character)[inside - start])
+            first_keys = keys.view(np.int64) + (inside - offsets)[:-1]
+            symbols = self._merged_symbols(code_points[start:stop], inside - start, first_keys, dropout)
+            for first in range(0, len(symbols), _CHARACTERS_AT_ONCE):
+                part = slice(first, first + _CHARACTERS_AT_ONCE)
+                part_ids, per_character = self._with_fallback(symbols[part], code_points[start:stop][part])
+                ids.append(part_ids)
+                n_ids += np.diff(offsets_of(per_character).take(offsets - start - first, mode="clip"))
         return list_array(np.concatenate(ids), offsets_of(n_ids))
 
     def decode(self, ids: pa.ListArray) -> list[str]:
@@ -90,6 +92,20 @@ class Vocabulary:
         cuts = np.frombuffer(ends, np.int64)[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
         return [str(data[start:stop], "utf-8", "replace").removeprefix(" ") for start, stop in pairwise(cuts.tolist())]
 
+    def _merged_symbols(
+        self, code_points: np.ndarray, text_offsets: np.ndarray, first_keys: np.ndarray, dropout: float
+    ) -> np.ndarray:
+        """The piece that starts at each character of a stretch, if any does."""
+        if len(code_points) <= 2 * _CHARACTERS_AT_ONCE:
+            symbols = self._symbols(code_points)
+            _Agendas(self, symbols, text_offsets, ranges(first_keys, np.diff(text_offsets)), dropout).run()
+            return symbols
+        # Only a huge word makes a stretch this long, and the words beside it may as well share its agenda.
+        symbols = self.character_ids[code_points]
+        for (start, stop), first_key in zip(pairwise(text_offsets), first_keys.tolist()):
+            _LongWord(self, symbols[start:stop], first_key, dropout).run()
+        return symbols
+
     def _symbols(self, code_points: np.ndarray) -> np.ndarray:
         return self.character_ids[code_points].astype(np.int64)
 
@@ -140,7 +156,7 @@ class _Agendas:
         self._offer(np.flatnonzero(self.after >= 0))
         words, lengths = np.column_stack([self.cuts[:-1], self.cuts[1:]]), np.diff(self.cuts)
         for start, stop in words[lengths > _LONGEST_WORD_IN_STEP].tolist():
-            self._run_alone(start, stop)
+            _LongWord(self.vocabulary, self.symbols[start:stop], self.keys.item(start), self.dropout).run()
         words = words[(lengths > 1) & (lengths <= _LONGEST_WORD_IN_STEP)]
         while len(words):
             tops = np.minimum.reduceat(self.priorities, words.ravel())[::2]
@@ -164,36 +180,62 @@ class _Agendas:
         self.before[after[after >= 0]] = followed
         self._offer(np.concatenate([before[before >= 0], followed]))
 
-    def _run_alone(self, start: int, stop: int) -> None:
-        """The same steps and the same hash for one long word, on plain lists and in n log n time."""
-        symbols, place_hashes = self.symbols[start:stop].tolist(), mix64(self.keys[start:stop]).tolist()
-        before, after = [_NONE, *range(len(symbols) - 1)], [*range(1, len(symbols)), _NONE]
-        merges, ranks, heap = self.vocabulary.merges, self.vocabulary.ranks, []
-        skipped_below = _skipped_below(self.dropout)
-
-        def spelled_at(place: int) -> int | None:
-            if place < 0 or after[place] < 0:
-                return None
-            return merges.get(_pair(symbols[place], symbols[after[place]]))
-
-        def offer(place: int) -> None:
-            if (piece := spelled_at(place)) is not None:
-                heapq.heappush(heap, (ranks.item(piece) << 32 | place, place, piece))
-
-        for place in range(len(symbols)):
-            offer(place)
-        while heap:
-            _, place, piece = heapq.heappop(heap)
-            is_stale = spelled_at(place) != piece
-            if is_stale or mix64_of(place_hashes[place] ^ piece) < skipped_below:
-                continue
-            symbols[place], symbols[after[place]] = piece, _ABSORBED
-            after[place] = after[after[place]]
-            if after[place] >= 0:
-                before[after[place]] = place
-            offer(before[place])
-            offer(place)
-        self.symbols[start:stop] = symbols
+
+class _LongWord:
+    """The same steps and the same hash for one word of any length, in n log n time and some 20 bytes per character.
+
+    The word's offers lie on one shelf per rank, as an array of places that is sorted when its turn comes. Only the few
+    offers that a merge makes at or before the present rank go through a heap.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, symbols: np.ndarray, first_key: int, dropout: float):
+        self._merges, self._ranks = vocabulary.merges, memoryview(vocabulary.ranks)
+        self._symbols, self._first_key, self._skipped_below = memoryview(symbols), first_key, _skipped_below(dropout)
+        self._before, self._after = (memoryview(np.arange(at, len(symbols) + at, dtype=np.int32)) for at in (-1, 1))
+        self._shelves, self._shelf_ranks, self._urgent, self._rank = {}, [], [], -1
+
+    def run(self) -> None:
+        """Work off the agenda, leaving the result in the given ``symbols``."""
+        for place in range(len(self._symbols)):
+            self._offer(place)
+        while self._shelf_ranks:
+            self._rank = heapq.heappop(self._shelf_ranks)
+            places = np.frombuffer(self._shelves.pop(self._rank), np.int32)
+            places.sort()
+            for place in memoryview(places):
+                self._take(self._rank, place)
+                # These offers are better than the rest of the shelf, or as good and further left.
+                while self._urgent:
+                    self._take(*heapq.heappop(self._urgent))
+
+    def _spelled_at(self, place: int) -> int | None:
+        if place < 0 or self._after[place] == len(self._symbols):
+            return None
+        return self._merges.get(_pair(self._symbols[place], self._symbols[self._after[place]]))
+
+    def _offer(self, place: int) -> None:
+        if (piece := self._spelled_at(place)) is None:
+            return
+        if (rank := self._ranks[piece]) <= self._rank:
+            heapq.heappush(self._urgent, (rank, place))
+        elif rank in self._shelves:
+            self._shelves[rank].append(place)
+        else:
+            self._shelves[rank] = array("i", [place])
+            heapq.heappush(self._shelf_ranks, rank)
+
+    def _take(self, rank: int, place: int) -> None:
+        piece = self._spelled_at(place)
+        is_stale = piece is None or self._ranks[piece] != rank
+        if is_stale or mix64_of(mix64_of(self._first_key + place) ^ piece) < self._skipped_below:
+            return
+        absorbed = self._after[place]
+        self._symbols[place], self._symbols[absorbed] = piece, _ABSORBED
+        self._after[place] = following = self._after[absorbed]
+        if following < len(self._symbols):
+            self._before[following] = place
+        self._offer(self._before[place])
+        self._offer(place)
 
 
 def _skipped_below(dropout: float) -> int:

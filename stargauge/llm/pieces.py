@@ -1,4 +1,4 @@
-"""SentencePiece encoding with seeded merge dropout (Provilkov et al., 2020), and decoding. Neither shuffles."""
+"""SentencePiece encoding with seeded merge dropout (Provilkov et al., 2020), and decoding. No text is shuffled."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import Batches, in_portions
-from stargauge.llm.frames import broadcast_model, in_small_batches, valid_text
+from stargauge.llm.frames import broadcast_model, in_small_batches, text_or_empty, valid_text
 from stargauge.llm.merge_agenda import Vocabulary
+from stargauge.llm.repeats import count_repeats, placement
 
 _ENCODED_SCHEMA = "doc_id BIGINT, ids ARRAY<INT>, n_pieces BIGINT, lossless BOOLEAN"
 _TEXT_AT_ONCE = 1 << 17
@@ -20,27 +21,32 @@ _TEXT_AT_ONCE = 1 << 17
 def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the ``ids`` of its whole text, ``n_pieces`` and ``lossless``.
 
-    Each candidate merge is skipped with probability ``dropout``, by a hash of the seed, the document's id, the
-    position and the piece. So a rerun or a retried task gives the same ids, another seed gives another segmentation,
-    and no dropout gives the model's usual one. ``lossless`` tells that the ids were decoded and gave the text.
+    Each candidate merge is skipped with probability ``dropout``, by a hash of the seed, the document's id, the number
+    of its repeat, the position and the piece. So a rerun or a retried task gives the same ids, another seed gives
+    another segmentation, and no dropout gives the model's usual one. ``lossless`` tells that the ids were decoded and
+    gave the text. The rows keep their partitions and order.
 
-    A null text is empty, and has no ids. Repeated rows get the same ids, and a null id is a key like any other.
-    Bytes that are not UTF-8 count as U+FFFD. Further columns are ignored, and an empty table gives no rows.
+    A null text is empty, and has no ids. Each copy of a repeated row gets its own segmentation, provided that ``docs``
+    is read in the same order twice, as a stored table is. A null id is a key like any other, and bytes that are not
+    UTF-8 count as U+FFFD. A very long text takes about twelve times its size in memory, or forty times and three
+    seconds per megabyte if it is all one word. Further columns are ignored, and an empty table gives no rows.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be from 0 to 1.")
-    vocabulary = broadcast_model(docs.sparkSession, Vocabulary(model_path))
+    vocabulary, doc_id = broadcast_model(docs.sparkSession, Vocabulary(model_path)), F.col("doc_id").cast("long")
+    key = F.xxhash64(F.lit(seed).cast("long"), doc_id).alias("key")
+    keyed = docs.select(doc_id, valid_text(), key, *placement(F.xxhash64(doc_id, text_or_empty())))
+    repeats = count_repeats(keyed)
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches, "text", _TEXT_AT_ONCE):
+        for batch, repeat in repeats.numbered(in_portions(batches, "text", _TEXT_AT_ONCE)):
             texts = batch["text"].to_pylist()
-            ids = vocabulary.value.encode(texts, batch["key"].to_numpy(), dropout)
+            # Positions are added to the key, and never reach the bits that hold the repeat.
+            ids = vocabulary.value.encode(texts, batch["key"].to_numpy() + (repeat << 32), dropout)
             n_pieces = ids.value_lengths().cast(pa.int64())
             lossless = list(map(eq, vocabulary.value.decode(ids), texts))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "n_pieces": n_pieces, "lossless": lossless})
 
-    doc_id = F.col("doc_id").cast("long")
-    keyed = docs.select(doc_id, valid_text(), F.xxhash64(F.lit(seed).cast("long"), doc_id).alias("key"))
     return in_small_batches(keyed).mapInArrow(encode, _ENCODED_SCHEMA)
 
 

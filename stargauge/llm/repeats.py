@@ -1,0 +1,67 @@
+"""Numbering the copies of repeated rows without moving the rows, so that a shuffled corpus keeps its order.
+
+Only hashes and positions are shuffled. The numbers of all second and later copies are then stored in one folder per
+input partition, where the task that reads that partition picks them up.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stargauge.llm.arrays import Batches
+from stargauge.llm.files import parquet_files
+from stargauge.operators.materialize import spool
+from stargauge.operators.ordering import SLICE, running_totals
+from stargauge.session import shared_dir
+from stargauge.sources.files import Folder
+
+
+def placement(identity: Column) -> list[Column]:
+    """The columns by which rows are recognised again: a hash that copies share, and where each is read."""
+    place = F.monotonically_increasing_id().alias("place")
+    return [identity.alias("identity"), F.spark_partition_id().alias(SLICE), place]
+
+
+@dataclass(frozen=True)
+class Repeats:
+    """Where the numbers of some rows' copies are stored; nowhere if no row repeats."""
+
+    folder: str | None
+
+    def numbered(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """Each batch of the counted rows, with how many copies of each row come before it."""
+        partition, numbers = None, {}
+        for batch in batches:
+            repeats = np.zeros(len(batch), np.int64)
+            rows = zip(*(batch[name].to_pylist() for name in (SLICE, "identity", "place"))) if self.folder else ()
+            for row, (own_partition, *key) in enumerate(rows):
+                if own_partition != partition:
+                    partition, numbers = own_partition, self._numbers_in(own_partition)
+                repeats[row] = numbers.get(tuple(key), 0)
+            yield batch, repeats
+
+    def _numbers_in(self, partition: int) -> dict[tuple[int, int], int]:
+        tables = parquet_files(f"{self.folder}/partition={partition}")
+        return {(row["identity"], row["place"]): row["copies_before"] for table in tables for row in table.to_pylist()}
+
+
+def count_repeats(rows: DataFrame) -> Repeats:
+    """Number the copies among rows that have their :func:`placement`. A much-repeated row is counted where it lies.
+
+    The rows must come in the same order when they are read again, as those of a stored table do. A copy that turns up
+    elsewhere counts as a first one.
+    """
+    spark, placed = rows.sparkSession, spool(rows.select("identity", SLICE, "place"))
+    if placed.groupBy("identity").count().where("count > 1").isEmpty():
+        return Repeats(None)
+    later = running_totals(placed, ["identity"], ["place"], {"copies": F.lit(1)}).where("copies_before > 0")
+    later = later.select(F.col(SLICE).alias("partition"), "identity", "place", "copies_before")
+    folder = Folder(spark, Folder(spark, shared_dir(spark)).new_scratch_folder()).uri
+    later.repartition("partition").write.mode("append").parquet(folder, partitionBy="partition")
+    return Repeats(folder)

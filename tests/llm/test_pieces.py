@@ -1,5 +1,8 @@
 import random
+import subprocess
+import sys
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,7 +12,9 @@ from stargauge.llm import merge_agenda
 from stargauge.llm.jobs import PIECE_MODEL, tokenizer_file
 from stargauge.llm.merge_agenda import Vocabulary, is_skipped
 from stargauge.llm.pieces import decode_pieces, encode_pieces
+from stargauge.sources.tables import local_frame
 from tests.llm.corpora import ODD_TEXTS, bag, documents, frame, odd_documents, prose
+from tests.support import plan_of
 
 MODEL = tokenizer_file(PIECE_MODEL)
 LIBRARY = SentencePieceProcessor(model_file=MODEL)
@@ -94,6 +99,39 @@ def test_segmentations_vary_with_seed_and_id_but_not_with_partitions(spark):
     assert len({*first.values(), *segmentations(2, partitions=1).values()}) == 20
 
 
+def test_every_copy_of_a_row_gets_its_own_segmentation_wherever_it_lies(any_spark):
+    rng = random.Random(0)
+    rows = [(doc_id, prose(rng, 200)) for doc_id in (None, 1, 1, 2)]
+    once = encode_pieces(documents(any_spark, rows), MODEL).collect()
+
+    def segmentations(docs):
+        encoded = encode_pieces(docs, MODEL)
+        assert "Exchange" not in plan_of(encoded)
+        found = [(row.doc_id, *row.ids) for row in encoded.collect() if row.lossless]
+        assert [row[0] for row in found] == [row.doc_id for row in docs.collect()]
+        return set(found)
+
+    repeated = [*rows, *rows[:3], *rows[:1] * 30]
+    shuffled = local_frame(any_spark, rng.sample(repeated, len(repeated)), "doc_id BIGINT, text STRING")
+    first = segmentations(documents(any_spark, repeated))
+    assert len(first) == len(repeated) and first == segmentations(shuffled)
+    assert first > {(row.doc_id, *row.ids) for row in once}
+
+
+def test_a_huge_word_gives_the_librarys_ids_in_little_memory():
+    program = f"""
+import random, tracemalloc, numpy, sentencepiece
+from stargauge.llm.merge_agenda import Vocabulary
+word, vocabulary = "".join(random.Random(0).choices("aeinrst", k=300_000)), Vocabulary({MODEL!r})
+tracemalloc.start()
+ids = vocabulary.encode([word], numpy.arange(1), 0)
+assert tracemalloc.get_traced_memory()[1] < 50 * len(word)
+assert ids.to_pylist() == sentencepiece.SentencePieceProcessor(model_file={MODEL!r}).encode([word])
+"""
+    # Other tests run beside this one, so memory is measured in a process of its own.
+    subprocess.run([sys.executable, "-c", program], check=True, cwd=Path(__file__).parents[2])
+
+
 def test_nothing_encodes_and_decodes_to_nothing(spark):
     assert encode_pieces(documents(spark, []), MODEL).count() == 0
     assert encode_pieces(documents(spark, [(1, None)]), MODEL).first() == (1, [], 0, True)
