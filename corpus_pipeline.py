@@ -2,7 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
 the stage before it kept. All but the last return the columns of ``docs``. In every stage a null text is empty,
-further columns pass through under any name, and an empty table gives an empty one.
+further columns pass through under any name, and an empty table gives an empty one. A very long text is processed
+whole, by a task that holds a multiple of its size: about fifteen for toxicity, twelve to forty for encoding, and a few
+for the other stages.
 """
 
 from __future__ import annotations
@@ -11,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.llm import exact_dedup, jobs, mixing, pieces, simhash, toxicity
 from stargauge.session import output_folder
-from stargauge.sources.tables import read_table
+from stargauge.sources.stages import StagedRun
+from stargauge.sources.tables import read_table, table_path
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row as SentencePiece ids with merge dropout, and check that they decode to its text."""
+    """Encode every row as SentencePiece ids with merge dropout, each repeat differently, and check the round trip."""
     return pieces.encode_pieces(docs, jobs.tokenizer_file(jobs.PIECE_MODEL), jobs.MERGE_DROPOUT)
 
 
@@ -49,9 +52,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to a new Parquet folder and read again."""
-    folder, docs = output_folder(spark, output_dir, "corpus_pipeline"), read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``. Each result is stored as Parquet, in a table of its name, and read again.
+
+    Run again on the same ``output_dir``, it skips the finished stages, unless the input files or the settings have
+    changed. A stage that was stopped halfway has left nothing that is read.
+    """
+    inputs = [table_path(sf_dir, name) for name in ("documents", "labels")]
+    stored = StagedRun(spark, output_folder(spark, output_dir, "corpus_pipeline"), inputs, **_settings())
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        (docs,) = stored.stage([name], lambda: {name: stage(spark, docs, sf_dir)})
     return docs
+
+
+def _settings() -> dict[str, object]:
+    return {
+        "stages": [name for name, _ in STAGES],
+        "toxicity": [jobs.TOXIC_FROM, jobs.TOXICITY_HOLDOUT],
+        "exact_copies": jobs.EXACT_COPIES | {"normalize": jobs.EXACT_COPIES["normalize"].__name__},
+        "near_copies": jobs.NEAR_COPIES,
+        "mix": vars(jobs.MIX) | {"weights": jobs.SOURCE_WEIGHTS},
+        "pieces": [jobs.PIECE_MODEL, jobs.MERGE_DROPOUT],
+    }

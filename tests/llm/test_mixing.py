@@ -1,15 +1,19 @@
 import random
-import re
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stargauge.llm import jobs
 from stargauge.llm.mixing import Recipe, mix_sources, plan_mix, repeating_weights
 from stargauge.llm.splitting_tree import SplittingTree
 from tests.llm.corpora import bag, documents, odd_documents, prose
+from tests.llm.plain import mix_plan, mix_targets, size
+from tests.support import assert_rows
 
 RECIPE = Recipe(repeating_weights(5, 2, 1), volume=1.5, max_epochs=2, n_shards=5, block_words=40)
 
@@ -20,10 +24,6 @@ def corpus():
     return [(1000 + at, prose(rng, rng.randint(1, 30)), source) for at, source in enumerate(sources)]
 
 
-def size(text):
-    return len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
-
-
 def test_what_a_source_cannot_give_is_shared_by_weight():
     assert RECIPE.targets({"a": 100, "b": 150, "c": 600, None: 1150}) == pytest.approx(
         {"a": 200, "b": 300, "c": 2500 / 6, None: 2500 * 5 / 6}
@@ -31,6 +31,20 @@ def test_what_a_source_cannot_give_is_shared_by_weight():
     assert Recipe({"a": 1, "b": 0}, volume=9, max_epochs=2).targets({"a": 5, "b": 5, "c": 5}) == dict(a=10, b=0, c=0)
 
 
+def test_targets_equal_sharing_the_excess_again_and_again():
+    rng = random.Random(0)
+    for n_sources in range(1, 40):
+        sources = [*map(chr, range(n_sources)), None]
+        sizes = {source: rng.choice([0, 1, 30, 900]) * rng.randint(1, 9) for source in sources}
+        assert RECIPE.targets(sizes) == pytest.approx(mix_targets(sizes))
+
+
+def test_the_job_takes_what_plain_loops_take(spark, tmp_path):
+    rows = [*odd_documents(), *corpus(), *[(3, "a hot row", "é")] * 300]
+    pq.write_table(pa.table(list(zip(*rows)), ["doc_id", "text", "source"]), tmp_path / "documents.parquet")
+    assert_rows(jobs.source_mix_plan(spark, str(tmp_path)), mix_plan(rows))
+
+
 @pytest.mark.parametrize("quotas, n_shards", [((1000, 0, 1, 37, 256), 13), ((2, 1), 8), ((5,), 1), ((0,), 3)])
 def test_every_block_goes_to_exactly_one_shard_and_shards_are_even(quotas, n_shards):
     shards = [list(zip(*SplittingTree(quotas, n_shards, seed=1).blocks(shard))) for shard in range(n_shards)]

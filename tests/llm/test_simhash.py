@@ -1,11 +1,12 @@
 import random
-import re
 from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
+from stargauge.llm import jobs
 from stargauge.llm.components import with_components
 from stargauge.llm.simhash import (
     drop_near_duplicates,
@@ -16,16 +17,10 @@ from stargauge.llm.simhash import (
     stray_tiles,
 )
 from stargauge.sources.tables import local_frame
+from tests.llm import plain
 from tests.llm.corpora import bag, components, documents, odd_documents, prose, smallest
 
 
-def plain_fingerprint(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, 1))] if words else []
-    hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
 def corpus():
     rng = random.Random(2)
     words, edited = prose(rng, 600).split(), []
@@ -35,14 +30,9 @@ def corpus():
     return [*odd_documents(), *edited]
 
 
-def expected_components(rows):
-    prints = [plain_fingerprint(text) for _, text, _ in rows]
-    return prints, components(len(rows), lambda one, other: (prints[one] ^ prints[other]).bit_count() <= 4)
-
-
-def test_components_equal_those_of_all_pairs(any_spark):
+def test_components_equal_those_of_all_pairs(any_spark, tmp_path):
     rows = corpus()
-    prints, groups = expected_components(rows)
+    prints, groups = plain.near_copies(rows)
     assert max(len({prints[at] for at in group}) for group in groups) > 5
     expected = [
         (row[0], f"{value:016x}", smallest(rows[at][0] for at in group))
@@ -50,6 +40,8 @@ def test_components_equal_those_of_all_pairs(any_spark):
     ]
     found = find_near_duplicates(documents(any_spark, rows), block_rows=3)
     assert bag(found.select("doc_id", "fingerprint", "component_id")) == bag(expected)
+    pq.write_table(pa.table(list(zip(*rows)), ["doc_id", "text", "source"]), tmp_path / "documents.parquet")
+    assert bag(jobs.simhash_duplicates(any_spark, str(tmp_path))) == bag(expected)
 
 
 @pytest.mark.parametrize("max_distance, block_rows", [(0, 1024), (3, 1024), (4, 16), (7, 64)])
@@ -100,7 +92,7 @@ def test_some_grid_ignores_any_four_segments(n_points):
 @pytest.mark.parametrize("length, gap, n_words", [(1, 1, 120_001), (99_999, 1, 3), (70_000, 3, 9), (2, 150_000, 5)])
 def test_shingles_run_on_through_a_long_text(length, gap, n_words):
     text = (" " * gap).join(letter * length for letter in random.Random(4).choices("aBcDe", k=n_words))
-    assert simhash(text.encode(), 4) % 2**64 == plain_fingerprint(text)
+    assert simhash(text.encode(), 4) % 2**64 == plain.fingerprint(text)
 
 
 def test_a_single_shingle_has_the_hash_that_spark_computes(spark):
@@ -112,7 +104,7 @@ def test_dropping_leaves_one_whole_row_of_each_component(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    groups = set(map(frozenset, expected_components(rows)[1]))
+    groups = set(map(frozenset, plain.near_copies(rows)[1]))
     assert bag(kept.select("doc_id")) == bag([smallest(rows[at][0] for at in group)] for group in groups)
 
 
