@@ -33,7 +33,7 @@ COMPONENTS_AT_ONCE = 1 << 17
 
 # The bits that a table gains when its group doubles. One would not do, as a bit less than halves the chance meetings.
 _BITS_PER_DOUBLING = 1.5
-_LEAST_BITS = 14
+_SPARE_BITS, _LEAST_BITS = 2, 14
 # Vectors are innermost up to this many times the longest link from the mean.
 _INNERMOST = 1.35
 # What is still crowded after this many hashings is compared as it is.
@@ -46,7 +46,7 @@ def bucket_entries(nodes: DataFrame, threshold: float, hashing: CrossPolytope, c
     """Each ``node`` in each :data:`BUCKET` where it has company, with ``is_home`` and the bucket's ``n`` and ``homes``.
 
     ``nodes`` have a ``label``, a ``width`` and a ``direction``. Two of them meet where both are and one is at home. A
-    bucket is crowded if over ``crowd_rows`` are at home in it. A code's lowest bit is always zero.
+    bucket is crowded if it makes for over ``crowd_rows`` squared meetings. A code's lowest bit is always zero.
     """
     members, settled = nodes.withColumns({"code": F.lit(0).cast("long"), "is_home": F.lit(True)}), []
     schema = members.select("node", *BUCKET, "is_home", F.lit(True).alias("is_innermost")).schema
@@ -55,7 +55,7 @@ def bucket_entries(nodes: DataFrame, threshold: float, hashing: CrossPolytope, c
         entries = spool(centred.mapInArrow(_Rehashing(hashing, threshold, depth).entries, schema))
         sizes = entries.groupBy(*BUCKET).agg(F.count("*").alias("n"), F.count_if("is_home").alias("homes"))
         sized = attach(entries, Lookup.computed(sizes.where("n > 1 AND homes > 0"), *BUCKET)).where("n IS NOT NULL")
-        is_crowded = (F.col("homes") > crowd_rows) & ~F.col("is_innermost") & F.lit(depth + 1 < _HASHINGS)
+        is_crowded = F.expr(f"homes > {crowd_rows**2} / n AND NOT is_innermost") & F.lit(depth + 1 < _HASHINGS)
         sized, counted = materialize_with(sized, spool, crowded=F.count_if(is_crowded))
         settled.append(sized.where(~is_crowded).drop("is_innermost"))
         if not counted["crowded"]:
@@ -83,7 +83,7 @@ class _Rehashing:
 
     def entries(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            all_bits = np.ceil(_BITS_PER_DOUBLING * np.log2(batch["homes"].to_numpy())).astype(np.int64) + 1
+            all_bits = np.ceil(_SPARE_BITS + _BITS_PER_DOUBLING * np.log2(batch["homes"].to_numpy())).astype(np.int64)
             shapes = np.column_stack([batch["width"].to_numpy(), np.maximum(all_bits, _LEAST_BITS)])
             for width, bits in np.unique(shapes, axis=0).tolist():
                 alike, step = batch.filter((shapes == (width, bits)).all(axis=1)), COMPONENTS_AT_ONCE // width + 1

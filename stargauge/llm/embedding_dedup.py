@@ -26,7 +26,7 @@ from stargauge.llm.tiles import TILE, blocks_needed, deal_tiles, partners, with_
 from stargauge.operators.materialize import spool
 
 _COPY_KEY = ("hash_high", "hash_low")
-# Beyond this many blocks, hashing a bucket again is cheaper than copying its vectors to all their tiles.
+# A bucket with more work than this many blocks by as many is hashed again instead of being cut into tiles.
 _CROWD_BLOCKS = 4
 _BUCKETS_AT_ONCE = 256
 
