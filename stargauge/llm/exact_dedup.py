@@ -34,7 +34,8 @@ def find_exact_duplicates(
     digest recurs are compared. So a hash collision costs time but never merges different texts.
 
     A null text is empty. Repeated rows each count, and share their outcome. A null id is kept only if its group
-    has no other. Further columns are ignored, and an empty table gives no rows.
+    has no other. Bytes that are not UTF-8 are compared as they are. A very long text is held a few times over.
+    Further columns are ignored, and an empty table gives no rows.
     """
     content = (normalize(text_or_empty()) if normalize else text_or_empty()).cast("binary").alias("content")
 

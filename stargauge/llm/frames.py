@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark import Broadcast, cloudpickle
@@ -87,12 +87,14 @@ def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return null_safe_join(salting.salted(rows), salting.replicated(table), [*keys, SALT], how).drop(SALT)
 
 
-def one_per_group(docs: DataFrame, outcomes: DataFrame, group: Sequence[str]) -> DataFrame:
+def one_per_group(
+    docs: DataFrame, outcomes: DataFrame, group: Sequence[str], join: Callable[[DataFrame, Lookup], DataFrame] = attach
+) -> DataFrame:
     """Exactly one row of ``docs`` for each group, with all its columns.
 
     ``outcomes`` has every row's :data:`DOCUMENT_KEY` and ``group``, and whether it is ``kept``. Where rows share an
     id a group has several of those, and the smallest text hash decides. Only the rows that go or tie are looked up,
-    so the texts are not shuffled as long as that list is measured to be small.
+    by ``join``. The default shuffles the texts unless that list is measured to be small.
     """
     outcomes, key = spool(outcomes.select(*DOCUMENT_KEY, *group, "kept")), F.struct(*DOCUMENT_KEY)
     keepers, losers = outcomes.where("kept"), outcomes.where("NOT kept")
@@ -103,7 +105,7 @@ def one_per_group(docs: DataFrame, outcomes: DataFrame, group: Sequence[str]) ->
         contested = contested.union(tied.select(*DOCUMENT_KEY, key == F.col("chosen")))
 
     keyed = docs.select("doc_id", text_hash(), packed(docs))
-    marked = attach(keyed, Lookup.computed(contested.distinct(), *DOCUMENT_KEY))
+    marked = join(keyed, Lookup.computed(contested.distinct(), *DOCUMENT_KEY))
     staying = marked.where("kept IS NULL")
     if has_ties:
         staying = staying.union(marked.where("kept").dropDuplicates(list(DOCUMENT_KEY)))

@@ -25,7 +25,8 @@ from xxhash import xxh3_128_digest
 
 from stargauge.llm.arrays import Batches, in_portions, utf8_of
 from stargauge.llm.frames import DOCUMENT_KEY, in_small_batches, spread_join, text_hash, text_or_empty
-from stargauge.operators.lookup import Lookup, attach
+from stargauge.llm.side_tables import attach_in_place
+from stargauge.operators.lookup import Lookup
 from stargauge.operators.materialize import spool
 from stargauge.session import shared_dir, shuffle_partitions
 from stargauge.sources.files import Folder
@@ -110,9 +111,9 @@ class LineIndex:
             F.flatten(F.collect_set("positions")).alias("dropped")
         )
         texts = docs.select(F.col("doc_id").cast("long"), text_hash(), text_or_empty())
-        marked = attach(texts, Lookup.computed(dropped, *DOCUMENT_KEY)).withColumn("lines", F.split("text", "\n"))
+        marked = attach_in_place(texts, Lookup.computed(dropped, *DOCUMENT_KEY))
         kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at])")
-        return marked.select(
+        return marked.withColumn("lines", F.split("text", "\n")).select(
             "doc_id",
             F.when(F.isnull("dropped"), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
             F.size("lines").cast("long").alias("n_lines"),
@@ -157,7 +158,8 @@ def drop_common_lines(
     them before any is cleaned, so the result does not depend on the batches.
 
     A null or empty text is one empty line. Every row counts as a document, also if it is repeated or has no id.
-    Further columns are ignored, and an empty table gives no rows.
+    A very long text is held a few times over, with some 300 bytes for each different line. Further columns are
+    ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     index = LineIndex(spark, Folder(spark, shared_dir(spark)).new_scratch_folder(), min_documents, min_length, fan_in)

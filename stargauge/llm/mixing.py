@@ -79,8 +79,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     rows and the recipe, and not on their order or partitions. One total per source passes through the application.
 
     A null source is a source like any other. A null text has no words, and documents without any are not taken.
-    Repeated rows and rows without an id are documents of their own. Further columns are ignored, and an empty
-    table gives no rows.
+    Repeated rows and rows without an id are documents of their own. A very long text is held a few times over while
+    its words are counted. Further columns are ignored, and an empty table gives no rows.
     """
     rows = spool(docs.select(*_described(recipe)))
     sources, placements = _place(rows, recipe)

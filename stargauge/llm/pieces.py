@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import Batches, in_portions
-from stargauge.llm.frames import broadcast_model, in_small_batches, text_or_empty, valid_text
+from stargauge.llm.frames import broadcast_model, in_small_batches, valid_text
 from stargauge.llm.merge_agenda import Vocabulary
-from stargauge.llm.repeats import count_repeats, placement
+from stargauge.llm.side_tables import SideTable, number_repeats
 
 _ENCODED_SCHEMA = "doc_id BIGINT, ids ARRAY<INT>, n_pieces BIGINT, lossless BOOLEAN"
 _TEXT_AT_ONCE = 1 << 17
@@ -35,14 +35,12 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
         raise ValueError("dropout must be from 0 to 1.")
     vocabulary, doc_id = broadcast_model(docs.sparkSession, Vocabulary(model_path)), F.col("doc_id").cast("long")
     key = F.xxhash64(F.lit(seed).cast("long"), doc_id).alias("key")
-    keyed = docs.select(doc_id, valid_text(), key, *placement(F.xxhash64(doc_id, text_or_empty())))
-    repeats = count_repeats(keyed)
+    keyed, repeats = number_repeats(docs.select(doc_id, valid_text(), key), F.xxhash64("doc_id", "text"))
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch, repeat in repeats.numbered(in_portions(batches, "text", _TEXT_AT_ONCE)):
+        for batch in in_portions(_rekeyed(batches, repeats) if repeats else batches, "text", _TEXT_AT_ONCE):
             texts = batch["text"].to_pylist()
-            # Positions are added to the key, and never reach the bits that hold the repeat.
-            ids = vocabulary.value.encode(texts, batch["key"].to_numpy() + (repeat << 32), dropout)
+            ids = vocabulary.value.encode(texts, batch["key"].to_numpy(), dropout)
             n_pieces = ids.value_lengths().cast(pa.int64())
             lossless = list(map(eq, vocabulary.value.decode(ids), texts))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "n_pieces": n_pieces, "lossless": lossless})
@@ -64,3 +62,10 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     lists = encoded.select(F.col("doc_id").cast("long"), "ids")
     return in_small_batches(lists).mapInArrow(decode, "doc_id BIGINT, text STRING")
+
+
+def _rekeyed(batches: Batches, repeats: SideTable) -> Iterator[pa.RecordBatch]:
+    """Add the number of each row's repeat to its key, above the bits that positions within the text are added to."""
+    for batch in batches:
+        keys = batch["key"].to_numpy() + (repeats.values_at(batch)["copies_before"].fill_null(0).to_numpy() << 32)
+        yield batch.drop_columns("key").append_column("key", pa.array(keys))

@@ -30,6 +30,7 @@ from xxhash import xxh64_intdigest
 from stargauge.llm.arrays import Batches, in_portions, portions, ranges, utf8_of, whole_groups
 from stargauge.llm.components import EDGE_SCHEMA, component_roots, spanning_stars, with_components
 from stargauge.llm.frames import in_small_batches, one_per_group, spread_join, text_hash
+from stargauge.llm.side_tables import attach_in_place
 from stargauge.llm.tiles import TILE, blocks_needed, deal_tiles, partners, with_tiles
 from stargauge.operators.lookup import Lookup, attach, keep_matching
 from stargauge.operators.materialize import spool
@@ -142,7 +143,8 @@ def find_near_duplicates(
     fingerprints enter the join as one.
 
     A null text is empty. Rows with repeated or null ids link by their own texts, and a component with only null
-    ids has a null ``component_id``. Further columns are ignored, and an empty table gives no rows.
+    ids has a null ``component_id``. A very long text is fingerprinted in stretches, with little memory beyond its own.
+    Further columns are ignored, and an empty table gives no rows.
     """
     members = spool(fingerprints(docs, shingle_words))
     nodes = spool(members.groupBy("node").agg(F.min("doc_id").alias("first_id")))
@@ -154,7 +156,7 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The row with the smallest id of each component, with all its columns. Of repeated rows one stays."""
     found = find_near_duplicates(docs, shingle_words, max_distance)
-    return one_per_group(docs, found.withColumn("kept", F.expr("doc_id <=> component_id")), ["root"])
+    return one_per_group(docs, found.withColumn("kept", F.expr("doc_id <=> component_id")), ["root"], attach_in_place)
 
 
 def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:

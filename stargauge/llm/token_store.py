@@ -140,8 +140,9 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     Ids take two bytes each if the vocabulary allows, and else four. A null text is empty, so it has only the end
     id. Rows that share an id are all stored, ordered by a hash of their text, and the index leads to the first.
-    Rows with a null id come last and are not indexed. Bytes that are not UTF-8 count as U+FFFD. Further columns are
-    ignored, and an empty table gives an empty store.
+    Rows with a null id come last and are not indexed. Bytes that are not UTF-8 count as U+FFFD. A very long text takes
+    about fifteen times its size in memory, and more if it is all one word. Further columns are ignored, and an empty
+    table gives an empty store.
     """
     spark, encoder = docs.sparkSession, WordEncoder(tokenizer_path)
     folder = Folder(spark, path)

@@ -22,8 +22,9 @@ from pyspark.sql.types import StructType
 from stargauge.llm.arrays import Batches, in_portions, portions
 from stargauge.llm.files import open_file, published_file
 from stargauge.llm.frames import in_small_batches, spread_join
+from stargauge.llm.side_tables import attach_in_place
 from stargauge.llm.warc_format import decode_record, encode_record, gzip_members
-from stargauge.operators.lookup import Lookup, attach
+from stargauge.operators.lookup import Lookup
 from stargauge.operators.materialize import spool
 from stargauge.sources.files import Folder
 
@@ -76,7 +77,7 @@ def deduplicate(captures: DataFrame, min_bytes: int = 0) -> DataFrame:
         .drop("captures")
     )
     is_revisit = F.col("original") != F.col("own")
-    return attach(records, Lookup.computed(originals, "sha1")).select(
+    return attach_in_place(records, Lookup.computed(originals, "sha1")).select(
         "own.*",
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id("own").alias("record_id"),
@@ -93,7 +94,7 @@ def write_archives(records: DataFrame, path: str, level: int = 1) -> int:
     """Write each partition as one ``.warc.gz`` into a new or empty folder, and return the number of records.
 
     A task that runs again replaces its own file. ``_SUCCESS`` appears last. Control characters and spaces in a
-    url are percent-encoded. No rows give no archives.
+    url are percent-encoded. A very long payload is held a few times over. No rows give no archives.
     """
     folder = Folder(records.sparkSession, path)
     uri = folder.create_empty()
