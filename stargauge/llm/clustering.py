@@ -10,7 +10,6 @@ All arithmetic is on integers. So the result depends neither on the partitions n
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass
 from hashlib import sha256
 
@@ -33,7 +32,8 @@ _BOUNDS_AT_ONCE = 1 << 16
 class Clustering:
     """The final ``centroids``, and every vector's ``vec_id, cluster, distance, n_candidates``.
 
-    ``distance`` is squared. ``n_candidates`` is 1 where the approximation alone has settled the cluster.
+    ``distance`` is squared, and null if that exceeds 64 bits. ``n_candidates`` is 1 where the approximation alone has
+    settled the cluster.
     """
 
     centroids: np.ndarray
@@ -45,7 +45,8 @@ class Clustering:
         An inertia is the sum of the distances, or null if that exceeds 64 bits. The digest is that of the centroid's
         components as decimal integers, joined by commas.
         """
-        sums = self.assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38, 0)"))).collect()
+        distance = F.expr(f"coalesce(cast(distance AS DECIMAL(38, 0)), {2**63})")
+        sums = self.assigned.groupBy("cluster").agg(F.sum(distance)).collect()
         overall = _if_it_fits(sum(int(total) for _, total in sums))
         digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in self.centroids.tolist()]
         clusters = local_frame(
@@ -61,17 +62,17 @@ class Clustering:
 def integer_vectors(embeddings: DataFrame, width: int, scale: float) -> DataFrame:
     """``vec_id, vector`` of the rows whose ``embedding`` has ``width`` finite components, each as ``floor(scale * x)``.
 
-    Components stop at plus or minus :func:`largest_component`, beyond which a distance might not fit 64 bits.
+    Components stop at plus or minus :func:`largest_component`, beyond which a distance might not fit 38 digits.
     """
     is_usable = (F.array_size("embedding") == width) & F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     limit = F.lit(float(largest_component(width)))
     vector = F.transform("embedding", lambda x: F.floor(F.greatest(-limit, F.least(limit, x.cast("double") * scale))))
-    return embeddings.where(is_usable).select(F.col("vec_id").cast("long"), vector.cast("array<int>").alias("vector"))
+    return embeddings.where(is_usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
 def largest_component(width: int) -> int:
-    """How far from zero integer components may lie: some 190 million for 64 of them."""
-    return math.isqrt((2**63 - 1) // width) // 2 - 1
+    """How far from zero integer components may lie: a power of two, which is over 10 ** 17 for 64 of them."""
+    return 1 << min(58, (124 - width.bit_length()) // 2)
 
 
 def cluster_embeddings(
@@ -101,7 +102,7 @@ def cluster_embeddings(
     for _ in range(rounds):
         centroids = _means(_assign(stored, grid, centroids), centroids)
     assigned = _assign(stored, grid, centroids)
-    distance = _distance(centroids, F.col("cluster")).alias("distance")
+    distance = _distance(grid, centroids, F.col("cluster")).try_cast("long").alias("distance")
     return Clustering(centroids, spool(assigned.select("vec_id", "cluster", distance, "n_candidates")))
 
 
@@ -130,25 +131,28 @@ def _assign(stored: DataFrame, grid: Grid, centroids: np.ndarray) -> DataFrame:
         is_candidate = np.concatenate([tables.value.candidates(part) for part in parts])
         return list_array(np.nonzero(is_candidate)[1].astype(np.int32), offsets_of(is_candidate.sum(axis=1)))
 
-    measured = F.transform("candidates", lambda at: F.struct(_distance(centroids, at), at.alias("cluster")))
+    measured = F.transform("candidates", lambda at: F.struct(_distance(grid, centroids, at), at.alias("cluster")))
     cluster = F.when(F.size("candidates") == 1, F.col("candidates")[0]).otherwise(F.array_min(measured)["cluster"])
     filtered = stored.withColumn("candidates", F.arrow_udf(candidates, "array<int>")("cells"))
     return filtered.withColumns({"cluster": cluster, "n_candidates": F.size("candidates")})
 
 
-def _distance(centroids: np.ndarray, number: Column) -> Column:
+def _distance(grid: Grid, centroids: np.ndarray, number: Column) -> Column:
     """The exact squared distance of the full ``vector`` from one of the centroids."""
     centroid = F.from_json(F.lit(json.dumps(centroids.tolist())), "array<array<bigint>>")[number]
-    gaps = F.zip_with("vector", centroid, lambda x, c: x - c)
-    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap * gap)
+    gap_type, total_type = ("decimal(18, 0)", "decimal(38, 0)") if grid.is_wide else ("bigint", "bigint")
+    gaps = F.zip_with("vector", centroid, lambda x, c: (x - c).cast(gap_type))
+    return F.aggregate(gaps, F.lit(0).cast(total_type), lambda total, gap: total + gap * gap)
 
 
 def _means(assigned: DataFrame, centroids: np.ndarray) -> np.ndarray:
     components = assigned.select("cluster", F.posexplode("vector").alias("dimension", "x"))
-    sums = components.groupBy("cluster", "dimension").agg(F.sum("x").alias("total"), F.count("*").alias("n")).toArrow()
-    cluster, dimension, total, n = (column.to_numpy() for column in sums.columns)
+    # Components are summed twenty bits at a time, which cannot overflow and is much faster than decimals.
+    parts = [F.expr(f"sum({part})") for part in ("x >> 40", "(x >> 20) & 1048575", "x & 1048575")]
+    sums = components.groupBy("cluster", "dimension").agg(*parts, F.count("*")).toArrow()
+    cluster, dimension, high, middle, low, n = (column.to_numpy() for column in sums.columns)
     means = centroids.copy()
-    means[cluster, dimension] = total // n
+    means[cluster, dimension] = ((((high.astype(object) << 20) + middle) << 20) + low) // n
     return means
 
 

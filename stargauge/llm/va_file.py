@@ -36,6 +36,11 @@ class Grid:
         """The size of one vector's approximation."""
         return -(-len(self.marks) * self.bits // 8)
 
+    @property
+    def is_wide(self) -> bool:
+        """Whether a squared distance within the grid might not fit 64 bits."""
+        return sum((end - start) ** 2 for start, end in self.marks[:, [0, -1]].tolist()) >= 2**63
+
     def approximate(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's cell numbers, packed into a row of :attr:`n_bytes`."""
         cells = [np.searchsorted(marks[1:-1], values, "right") for marks, values in zip(self.marks, vectors.T)]
@@ -57,14 +62,15 @@ class DistanceTables:
     """
 
     def __init__(self, grid: Grid, centroids: np.ndarray):
-        self.grid, middle = grid, centroids.sum(axis=0)[:, None, None] // len(centroids)
-        ends = grid.marks[:, :-1, None], grid.marks[:, 1:, None] - 1
+        self.grid, marks = grid, grid.marks.astype(object if grid.is_wide else np.int64)
+        middle = (centroids.sum(axis=0, dtype=object) // len(centroids)).astype(np.int64)[:, None, None]
+        ends = marks[:, :-1, None], marks[:, 1:, None] - 1
         at_ends = [np.square(end - centroids.T[:, None, :]) - np.square(end - middle) for end in ends]
         self.least, self.most = np.minimum(*at_ends), np.maximum(*at_ends)
 
     def intervals(self, approximations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lower and upper bounds, by vector and centroid."""
-        lower, upper = np.zeros((2, len(approximations), self.least.shape[2]), np.int64)
+        lower, upper = np.zeros((2, len(approximations), self.least.shape[2]), self.least.dtype)
         for least, most, cells in zip(self.least, self.most, self.grid.cells(approximations).T):
             lower += least[cells]
             upper += most[cells]

@@ -13,6 +13,10 @@ from tests.llm.corpora import bag, frame
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 
 
+def as_long(number):
+    return number if number < 2**63 else None
+
+
 def lloyd(rows, width, k, rounds, scale, seed):
     """The report's first six columns, by plain loops over Python integers."""
     limit = largest_component(width)
@@ -34,9 +38,9 @@ def lloyd(rows, width, k, rounds, scale, seed):
         centroids = [[sum(xs) // len(xs) for xs in zip(*own)] or old for own, old in zip(members, centroids)]
     found = [nearest(vector) for _, vector in kept]
     totals = [sum(distance for distance, cluster in found if cluster == at) for at in range(len(centroids))]
-    *inertia, overall = [total if total < 2**63 else None for total in [*totals, sum(totals)]]
+    *inertia, overall = map(as_long, [*totals, sum(totals)])
     digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
-    return [(row[0], at, distance, inertia[at], overall, digests[at]) for row, (distance, at) in zip(kept, found)]
+    return [(row[0], at, as_long(gap), inertia[at], overall, digests[at]) for row, (gap, at) in zip(kept, found)]
 
 
 def clustered(spark, rows, **settings):
@@ -84,6 +88,13 @@ def test_the_job_equals_plain_loops_and_seldom_needs_a_full_vector(spark, sample
     assert fine.count() < len(rows) / 10 < coarse.count()
 
 
+def test_distances_beyond_64_bits_are_still_compared_exactly(spark):
+    far = [[1e7, 0.0, 0.5], [1e15, -1e15, 0.25], [1e15, -1e15, 0.5], [-3e12, 1.0, 1.0]]
+    rows, settings = [*odd_vectors()[:12], *enumerate(far, start=50)], {"width": 3, "rounds": 2, "scale": 64, "seed": 1}
+    for k in 2, 8:
+        assert bag(clustered(spark, rows, k=k, **settings).drop("n_candidates")) == bag(lloyd(rows, k=k, **settings))
+
+
 def test_huge_components_stop_at_the_limit_instead_of_overflowing(spark):
     rows = [(at, [sign * 1e300, sign * 1e30]) for at, sign in enumerate([1, -1] * 20)]
     settings = {"width": 2, "k": 1, "rounds": 1, "scale": 64, "seed": 1}
