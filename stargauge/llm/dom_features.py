@@ -25,21 +25,27 @@ PRIOR_WEIGHTS = {
     "text_in_core": 5.5,
     "text_in_declared_core": 1.0,
     "text_in_peer_article": 6.5,
+    "text_in_twin_of_core": 4.5,
+    "text_heads_core": 7.0,
     "text_beside_core": -1.5,
     "text_beside_declared_core": -5.0,
 }
 
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
-_TYPICAL_BLOCK_CHARS = 40
+_TYPICAL_BLOCK_CHARS, _CHAPTER_CHARS = 40, 300
+# A heading may stand this many blocks before the text that it belongs to.
+_HEADING_REACH = 3
 # A list is a menu, and a block a mere link, above the first share of links. A chapter stays below the second.
 _MOSTLY_LINKS, _FEW_LINKS = 0.8, 0.25
-# How much a word counts that may name a chapter's topic, or that names only a part of a sentence.
+# How much a word counts that may name a chapter's topic, or that names only a heading or a part of a sentence.
 _FAINT = 0.2
 # By what factors prose counts more towards the core: in declared content, and in a container that is an article, has
 # the page's top heading, or is named as content. A container also gets a share of the prose of those just inside it.
 _DECLARED, _ARTICLE, _TITLED, _NAMED, _SHARE_OF_INNER = 8.0, 3.0, 4.0, 2.5, 0.6
-# Suspicion of this many log odds makes prose count e times less, and beyond the second only a top heading outweighs it.
-_SUSPICION_SCALE, _GRAVE_SUSPICION = 12.0, -40.0
+# Suspicion of this many log odds makes prose count e times less.
+_SUSPICION_SCALE = 12.0
+# One plain word among three is mildly suspicious. One on its own is gravely so, and only a top heading outweighs it.
+_MILD_SUSPICION, _GRAVE_SUSPICION = -20.0, -40.0
 
 
 class Features:
@@ -57,12 +63,7 @@ class Features:
         blocks = _Blocks(forest)
         layout = _Layout(forest, blocks, self.names, word_weights)
         self.columns = _columns(forest, blocks, layout)
-
-        nodes = self.names.nodes
-        strength = np.select([layout.is_wrapper[nodes], blocks.is_part_of_line[nodes]], [0, _FAINT], 1)
-        is_section = self.names.where(lambda element, _: element.tag == "section")
-        is_chapter = (is_section | blocks.opens_with_heading)[nodes] & (blocks.link_share[nodes] < _FEW_LINKS)
-        self._strengths = np.column_stack([strength, np.where(is_chapter, np.minimum(strength, _FAINT), strength)])
+        self._strengths = _word_strengths(forest, blocks, layout, self.names)
 
     def __matmul__(self, weights: np.ndarray) -> np.ndarray:
         own = np.zeros(len(self.forest.kind))
@@ -110,25 +111,40 @@ class _Layout:
         is_declared, self._is_article = self._is_main | is_article, is_article & ~self._is_teaser()
 
         holds_main = forest.holds(self._is_main)
+        own_suspicion = np.where(holds_main, 0, names.suspicion(word_weights))
         # Rounding takes out the noise that summing over the other pages leaves.
-        suspicion = forest.sum_above(np.where(holds_main, 0, names.suspicion(word_weights))).round(6)
+        suspicion = forest.sum_above(own_suspicion).round(6)
         cores = forest.best_of_page(self._core_scores(is_declared, suspicion))
         enclosing = forest.nearest(is_declared)[cores]
         regions = np.where(is_declared[enclosing], enclosing, cores)
         self.is_core, self.is_declared = self._marked(regions), is_declared[regions][forest.page]
         self.in_core = forest.is_within(self.is_core)
         self.in_peer = forest.is_within(self._is_peer(regions[forest.page])) & ~self.in_core
+        self.in_twin = forest.is_within(self._is_twin(regions[forest.page]))
+        distance = (forest.block[regions] * ~blocks.opens_with_heading[regions])[forest.page] - forest.block
+        self.heads_core = (blocks.kind == HEADING) & (0 < distance) & (distance <= _HEADING_REACH)
 
         # A page of nothing but furniture has a core too. Its wrappers are excused only if it looks like an article.
         has_sign = is_declared[regions] | (forest.holds(forest.kind == HEADING) | self._is_named)[cores]
         is_credible = forest.holds(self._is_title)[regions] | (has_sign & (suspicion[cores] > _GRAVE_SUSPICION))
-        self.is_wrapper = holds_main | forest.holds(self._marked(cores[is_credible]))
+        holds_core = forest.holds(self._marked(cores))
+        holds_article = holds_core | forest.holds(self._is_only_prose(own_suspicion * ~holds_core))
+        self.is_wrapper = holds_main | (holds_article & is_credible[forest.page])
 
     def _marked(self, nodes: np.ndarray) -> np.ndarray:
         is_marked = np.zeros(len(self._prose), bool)
         is_marked[nodes] = True
         return is_marked
 
+    def _is_only_prose(self, below_core: np.ndarray) -> np.ndarray:
+        """The mildly suspect prose of a core that has no other, since page builders call every paragraph a widget.
+
+        ``below_core`` is each node's own suspicion, or zero if it holds the core.
+        """
+        forest, is_prose = self._forest, self.in_core & (self._blocks.kind != HEADING) & (self._prose > 0)
+        has_other = forest.holds(is_prose & ~forest.is_within(below_core < 0))[forest.roots]
+        return is_prose & ~has_other[forest.page] & ~forest.is_within(below_core < _MILD_SUSPICION)
+
     def _is_teaser(self) -> np.ndarray:
         """Whether each node is a link with at most two blocks of text, none of them a top heading."""
         forest, is_link = self._forest, self._blocks.link_share > _MOSTLY_LINKS
@@ -160,6 +176,25 @@ class _Layout:
         is_level &= self._is_main[main] | (forest.parent == forest.parent[region])
         return self._is_article & (is_level | (2 * prose >= prose[region])) & ~forest.holds(self.is_core)
 
+    def _is_twin(self, region: np.ndarray) -> np.ndarray:
+        """Whether each node is styled like the core and lies as deep, as the parts of a divided article are."""
+        forest, styles = self._forest, {("div", ""): 0, ("td", ""): 0, ("", ""): 0}
+        style = np.array([styles.setdefault((tag, classes), len(styles)) for tag, _, classes, _ in forest.elements])
+        style = style[forest.element]
+        return (style > 0) & (style == style[region]) & (forest.depth == forest.depth[region])
+
+
+def _word_strengths(forest: Forest, blocks: _Blocks, layout: _Layout, names: Names) -> np.ndarray:
+    """For each node that has words, how much its other words count, and how much its topical ones."""
+    is_slight = blocks.is_part_of_line | ~forest.holds((forest.kind == TEXT) & (blocks.kind != HEADING))
+    is_chapter = (blocks.link_share < _FEW_LINKS) & (
+        names.where(lambda element, _: element.tag == "section")
+        | (names.where(lambda element, _: bool(element.id)) & blocks.opens_with_heading)
+        | (forest.sum_below(forest.chars) >= _CHAPTER_CHARS)
+    )
+    strength = np.select([layout.is_wrapper[names.nodes], is_slight[names.nodes]], [0, _FAINT], 1)
+    return np.column_stack([strength, np.where(is_chapter[names.nodes], np.minimum(strength, _FAINT), strength)])
+
 
 def _columns(forest: Forest, blocks: _Blocks, layout: _Layout) -> dict[str, np.ndarray]:
     is_text, ends_sentence = forest.kind == TEXT, np.zeros(len(forest.kind), bool)
@@ -180,6 +215,8 @@ def _columns(forest: Forest, blocks: _Blocks, layout: _Layout) -> dict[str, np.n
         "text_in_core": is_text & layout.in_core,
         "text_in_declared_core": is_text & layout.in_core & layout.is_declared,
         "text_in_peer_article": is_text & layout.in_peer,
+        "text_in_twin_of_core": is_beside & layout.in_twin,
+        "text_heads_core": is_beside & layout.heads_core,
         "text_beside_core": is_beside,
         "text_beside_declared_core": is_beside & layout.is_declared,
     }

@@ -23,7 +23,10 @@ _LIKELY_FURNITURE = (
     " navigation notice recommended related replies reply share sharing side social sponsor"
 ).split()
 # What each word adds to the log odds of all text below its element, before training. Any other word starts at zero.
-PRIOR_WORDS = dict.fromkeys(_PLAIN_FURNITURE, -48.0) | dict.fromkeys(_LIKELY_FURNITURE, -16.0)
+_PLAIN_WEIGHT, _LIKELY_WEIGHT = -48.0, -16.0
+PRIOR_WORDS = dict.fromkeys(_PLAIN_FURNITURE, _PLAIN_WEIGHT) | dict.fromkeys(_LIKELY_FURNITURE, _LIKELY_WEIGHT)
+# A name is this many times more suspicious if all its words stand for furniture.
+_UNANIMOUS = 3
 
 # Words for the element that holds the main content.
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
@@ -38,11 +41,13 @@ def words_of(element: Element) -> dict[str, bool]:
     words = {}
     names = [element.id, *element.classes.split(), element.tag if "-" in element.tag else ""]
     for place, name in enumerate(names):
-        parts = [] if _DESCRIBING_NAME.match(name) else _NAME_WORD.findall(name)
-        is_phrase = len(parts) > 1 and (place == 0 or element.tag == "section")
+        parts = [] if _DESCRIBING_NAME.match(name) else [part.lower() for part in _NAME_WORD.findall(name)]
+        is_phrase = len(parts) > 1 and not all(part in PRIOR_WORDS for part in parts)
         is_topical = is_phrase or (place == 0 and element.tag in _ANCHOR_TAGS)
-        for word in map(str.lower, parts):
+        for word in parts:
             words[word] = words.get(word, True) and is_topical
+    if element.tag in ("thead", "tr", "th"):
+        words.pop("header", None)
     if f"<{element.tag}>" in PRIOR_WORDS:
         words[f"<{element.tag}>"] = False
     return words | ({f"role={element.role}": False} if element.role else {})
@@ -85,6 +90,7 @@ class Names:
 
         def of(words: dict[str, bool]) -> float:
             named = [weights.get(word, 0) for word in words if word.isalpha()]
-            return sum(weights.get(word, 0) for word in words if not word.isalpha()) + sum(named) / max(len(named), 1)
+            of_name = max(_UNANIMOUS * sum(named), _PLAIN_WEIGHT) if all(named) else sum(named) / len(named)
+            return of_name + sum(weights.get(word, 0) for word in words if not word.isalpha())
 
         return np.array(list(map(of, self.words)), np.float64)[self._forest.element]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from stargauge.llm.arrays import Batches, in_portions, mix64
-from stargauge.llm.dom import INLINE, Forest
+from stargauge.llm.dom import INLINE, Element, Forest
 from stargauge.llm.dom_names import words_of
 from stargauge.llm.frames import broadcast_model, in_small_batches, valid_text
 from stargauge.llm.tree_model import UNLABELLED
@@ -45,7 +45,7 @@ class SitePages:
 
     def __init__(self, sites: Sequence[int], pages: Sequence[str]):
         self.forest = forest = Forest(pages)
-        names = [" ".join(word for word, topical in words_of(each).items() if not topical) for each in forest.elements]
+        names = list(map(_lasting_name, forest.elements))
         steps = _hashed([f"{element.tag} {name}" for element, name in zip(forest.elements, names)])[forest.element]
         paths = forest.sum_above(mix64(steps + forest.depth)).view(np.int64)
         self.slot = paths ^ np.array(sites, np.int64)[forest.page]
@@ -120,5 +120,11 @@ def judge_slots(pages: DataFrame, wanted: np.ndarray) -> dict[int, Slot]:
     return {slot: Slot(*judged) for slot, *judged, _ in slots.where(F.col("titles") >= _LEAST_TITLES).collect()}
 
 
+def _lasting_name(element: Element) -> str:
+    """An element's words, without those of an id that may well be made from this page's text."""
+    own = words_of(element._replace(id=""))
+    return " ".join(word for word, is_topical in words_of(element).items() if word in own or not is_topical)
+
+
 def _hashed(texts: Sequence[str]) -> np.ndarray:
     return np.array([xxh3_64_intdigest(text.encode()) for text in texts], np.uint64).view(np.int64)

@@ -55,6 +55,16 @@ MISLEADING = {
     f'<article><p>{FIRST} <span class="advert">Buy now!</span> {SECOND}': f"{FIRST} {SECOND}",
     "<article><p>On the <em class=side>left</em> <b class=x>bank</b>.<amp-ad>Buy</amp-ad>": "On the left bank.",
     "<article><pre>x = 1 <span class=comment># one</span></pre>": "x = 1 # one",
+    f"<article>{STORY}<div class=social-history><p>{OTHER}<p>{OTHER}": f"{STORY_TEXT}\n{OTHER}\n{OTHER}",
+    f"<article>{STORY}<div class=notice-box><h4>Notice</h4><p>We have moved.</div>": STORY_TEXT,
+    f"<article>{STORY}<div class=cookie-notice><p>{OTHER}<p>{OTHER}</div>": STORY_TEXT,
+    f"<article>{STORY}<h2 class=section-header>Sums</h2><table><tr class=header><th>Year": f"{STORY_TEXT}\nSums\nYear",
+    "<article><h1>Title</h1>"
+    f"<div class='builder-widget text-editor'><p>{FIRST}</div><div class='builder-widget text-editor'><p>{SECOND}</div>"
+    f"<div class=comments-area><p>{OTHER}": STORY_TEXT,
+    f"<div class='widget Blog'><h3>Title</h3><div class=post-body>{FIRST}<br>{SECOND}</div></div><p>Theme": STORY_TEXT,
+    f"<section>{STORY}</section><section><h2>More</h2><p>{OTHER}</section><div>Imprint": f"{STORY_TEXT}\nMore\n{OTHER}",
+    f"<div id=cookie-consent><h2>Cookies</h2>{f'<p>{OTHER}' * 9}</div><div><h2>Title</h2><p>{FIRST}": f"Title\n{FIRST}",
     f"<aside><h3>About</h3><p>{OTHER}</aside><section id=comments><article><p>{FIRST}</article></section>": "",
 }
 
