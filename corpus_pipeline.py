@@ -3,8 +3,8 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
 the stage before it kept. All but the last return the columns of ``docs``. In every stage a null text is empty,
 further columns pass through under any name, and an empty table gives an empty one. A very long text is processed
-whole, by a task that holds a multiple of its size: about fifteen for toxicity, twelve to forty for encoding, and a few
-for the other stages.
+whole, by a task that holds a multiple of its size: about fifteen for toxicity, twelve to twenty for encoding, and a
+few for the other stages.
 """
 
 from __future__ import annotations

@@ -26,8 +26,6 @@ _FEATURE_LEEWAY, _WORD_LEEWAY = 0.4, 8.0
 _TRUST_IN_SITES = 6.0
 # A word is never learnt as furniture if over this share of its elements hold content, as ``row`` or ``box`` would.
 _MOSTLY_FURNITURE = 0.1
-# Message passing takes a step per level, hundreds of times over in training. Deeper pages are not sampled for that.
-_DEEPEST_EXAMPLE = 200
 
 
 @dataclass(frozen=True)
@@ -76,19 +74,28 @@ PRIOR_MODEL = ContentModel(
 
 
 def fit_content_model(
-    labelled: DataFrame, max_pages: int = 500, max_bytes: int = 32 << 20, start: ContentModel = PRIOR_MODEL
+    labelled: DataFrame,
+    max_pages: int = 500,
+    max_bytes: int = 32 << 20,
+    max_depth: int = 200,
+    start: ContentModel = PRIOR_MODEL,
 ) -> ContentModel:
     """Train on rows of ``html, main_text``. A block is content if it is the next line of the main text.
 
     The sample is drawn by hash until it has ``max_pages`` or ``max_bytes`` of html. It leaves out rows with a null,
-    pages with over a sixteenth of those bytes, and pages nested over 200 deep. Without any page, ``start`` remains.
+    pages with over a sixteenth of those bytes, and pages nested beyond ``max_depth``, since training steps through
+    every level hundreds of times. These bounds apply to training alone. Without any page, ``start`` remains.
     """
     rows = _drawn(labelled.select("html", "main_text"), max_pages, max_bytes)
-    return _trained(start, [(html, _labels_by_text(html, main_text)) for html, main_text in rows], CERTAIN)
+    return _trained(start, [(html, _labels_by_text(html, main_text)) for html, main_text in rows], CERTAIN, max_depth)
 
 
 def fit_on_sites(
-    pages: DataFrame, max_pages: int = 500, max_bytes: int = 32 << 20, start: ContentModel = PRIOR_MODEL
+    pages: DataFrame,
+    max_pages: int = 500,
+    max_bytes: int = 32 << 20,
+    max_depth: int = 200,
+    start: ContentModel = PRIOR_MODEL,
 ) -> ContentModel:
     """Train on rows of ``url, html`` that nobody has labelled, sampled as by :func:`fit_content_model`.
 
@@ -103,7 +110,7 @@ def fit_on_sites(
     sample = SitePages(sites, htmls)
     neighbours = pages.select(site, "html").where(F.col("site").isin(*set(sites)))
     slots = judge_slots(neighbours, sample.slot[sample.forest.runs])
-    return _trained(start, list(zip(htmls, sample.labels(slots))), _TRUST_IN_SITES)
+    return _trained(start, list(zip(htmls, sample.labels(slots))), _TRUST_IN_SITES, max_depth)
 
 
 def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float = 0.5) -> DataFrame:
@@ -150,12 +157,14 @@ def _labels_by_text(html: str, main_text: str) -> np.ndarray:
     return np.isin(forest.block[forest.runs], content).astype(np.int64)
 
 
-def _trained(start: ContentModel, examples: Sequence[tuple[str, np.ndarray]], trust: float) -> ContentModel:
+def _trained(
+    start: ContentModel, examples: Sequence[tuple[str, np.ndarray]], trust: float, max_depth: int
+) -> ContentModel:
     """Learn from pages and the labels of their runs."""
     usable = [
         (html, labels)
         for html, labels in examples
-        if (labels != UNLABELLED).any() and Forest([html]).depth.max() <= _DEEPEST_EXAMPLE
+        if (labels != UNLABELLED).any() and Forest([html]).depth.max() <= max_depth
     ]
     if not usable:
         return start

@@ -28,7 +28,7 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
 
     A null text is empty, and has no ids. Each copy of a repeated row gets its own segmentation, provided that ``docs``
     is read in the same order twice, as a stored table is. A null id is a key like any other, and bytes that are not
-    UTF-8 count as U+FFFD. A very long text takes about twelve times its size in memory, or forty times and three
+    UTF-8 count as U+FFFD. A very long text takes about twelve times its size in memory, or twenty times and a few
     seconds per megabyte if it is all one word. Further columns are ignored, and an empty table gives no rows.
     """
     if not 0 <= dropout <= 1:
