@@ -50,7 +50,8 @@ class Blocks:
 
     def attach(self, *lookups: Lookup) -> DataFrame:
         """What :func:`~stargauge.operators.lookup.attach` gives, but without moving a row."""
-        rows = self._stored
+        is_routed = not all(lookup.fits_broadcast for lookup in lookups)
+        rows = with_settings(self._stored, _BUCKET_SETTINGS) if is_routed else self._stored
         for lookup in lookups:
             if lookup.fits_broadcast:
                 rows = attach(rows, lookup)
@@ -130,6 +131,6 @@ def _bucketed(rows: DataFrame, column: str, n_buckets: int, order: str) -> DataF
     writer = rows.repartition(n_buckets, column).write.bucketBy(n_buckets, column).sortBy(order)
     writer.saveAsTable(name, "parquet", path=f"{path}/rows")
     try:
-        return with_settings(spark.table(name), _BUCKET_SETTINGS)
+        return spark.table(name)
     finally:
         spark.sql(f"DROP TABLE {name}")
