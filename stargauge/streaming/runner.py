@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
@@ -61,6 +61,23 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return events.agg(*values, (F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 
+def rising_maxima(feed: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """A row for each key whose greatest ``value`` a batch raises: the ``new`` one, and the ``old`` one or null.
+
+    A streaming aggregate reports a key once per batch, but not what it held before. So a second one counts those
+    turns, and a third keeps the maxima of the odd and of the even ones, which are the last two. All three have one
+    entry of fixed size per key and share one shuffle, before which a hot key is reduced.
+    """
+    greatest = feed.groupBy(*keys).agg(F.max(value).alias("_value"))
+    turns = greatest.groupBy(*keys).agg(F.max("_value").alias("_value"), (F.count("*") % 2).alias("_parity"))
+    last_two = turns.groupBy(*keys).agg(
+        F.expr("max(_value) FILTER (WHERE _parity = 1) AS _odd"),
+        F.expr("max(_value) FILTER (WHERE _parity = 0) AS _even"),
+    )
+    old = F.when(F.isnotnull("_even"), F.least("_odd", "_even")).alias("old")
+    return last_two.where("_odd IS DISTINCT FROM _even").select(*keys, F.greatest("_odd", "_even").alias("new"), old)
+
+
 def start_upserts(changes: DataFrame, table: Table, key: str, every: str | None = None) -> StreamingQuery:
     """Mirror a streaming aggregate in a table. Its state lies with Spark, so a batch never reads the table."""
 
@@ -76,7 +93,7 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Defaults for a query's state, which it fixes when it starts. Whatever the session has set is respected."""
     # State grows with the events, so it is kept on disk and not on the executors' heaps.
     defaults = {_STATE_STORE: _ROCKSDB}
-    # Spark distrusts an aggregate that follows another. But first deliveries are never revised, and none is too late.
+    # Spark distrusts an aggregate that follows another. But ours are meant to get updates, and none is too late.
     defaults[_CHECK_CHAINED_STATE] = "false"
     if spark.sparkContext.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

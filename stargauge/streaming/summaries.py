@@ -14,8 +14,7 @@ from stargauge.operators.ordering import top_k
 from stargauge.operators.summaries import weekly_mean
 from stargauge.sources.store import Table
 from stargauge.sources.tables import RATING_COLUMNS
-from stargauge.streaming.latest_task import CHANGE_SCHEMA, STATE_SCHEMA, drop_superseded, follow_rating
-from stargauge.streaming.runner import first_deliveries, is_behind, start_query, start_upserts
+from stargauge.streaming.runner import first_deliveries, is_behind, rising_maxima, start_query, start_upserts
 
 
 def start_weekly_mean(feed: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -52,12 +51,13 @@ def start_weekly_chart(
 def start_current_item_means(feed: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``item_means`` over each user's current rating: ``item_id, n_users, total, avg_rating``.
 
-    Spark's state has one entry per user and movie, so that the rating which a new one replaces can be taken off again.
+    Spark keeps state per user and movie, so that the rating which a new one replaces can be taken off again.
     A batch reads and writes only the entries of its own pairs and movies, however long the history is.
     """
     table = Table(feed.sparkSession, f"{output_dir}/item_means")
     events = feed.select("event_id", *RATING_COLUMNS).dropna()
-    pairs = events.mapInArrow(drop_superseded, events.schema).groupBy(*PAIR)
-    changes = pairs.applyInPandasWithState(follow_rating, CHANGE_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
-    sums = changes.groupBy("item_id").agg(F.sum("n_users").alias("n_users"), F.sum("total").alias("total"))
+    changes = rising_maxima(events, PAIR, F.struct("ts", "event_id", "rating"))
+    sums = changes.groupBy("item_id").agg(
+        F.expr("count_if(old IS NULL) AS n_users"), F.expr("sum(new.rating - coalesce(old.rating, 0)) AS total")
+    )
     return start_upserts(sums.withColumn("avg_rating", F.expr("total / n_users")), table, "item_id", every)

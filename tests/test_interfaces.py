@@ -12,7 +12,6 @@ from stargauge.models.estimator import BiasEstimator
 from stargauge.models.sweep_task import SweepTask
 from stargauge.operators.neighbours_task import search_block
 from stargauge.sources.tables import local_frame
-from stargauge.streaming.latest_task import drop_superseded, follow_ratings
 from tests import brute_force
 from tests.support import assert_rows
 
@@ -55,5 +54,5 @@ def test_the_estimator_works_in_a_saved_pipeline(spark, tmp_path):
 
 def test_task_code_loads_where_the_package_is_not_installed():
     load = "import pickle, sys; sys.modules['stargauge'] = None; pickle.load(sys.stdin.buffer)"
-    tasks = [SweepTask, search_block, drop_superseded, follow_ratings]
+    tasks = [SweepTask, search_block]
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), check=True)
