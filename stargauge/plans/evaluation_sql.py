@@ -1,5 +1,7 @@
 """The results of :mod:`stargauge.plans.evaluation` in DuckDB SQL."""
 
+from functools import reduce
+
 from stargauge.plans.shared_sql import (
     CALENDAR_YEAR,
     FOUR_KEYS,
@@ -69,3 +71,25 @@ SELECT test_year, n_train, count(*) AS n_test, count(*) - count(prediction) AS n
     {rmse("fallback")} AS rmse, {rmse("mu")} AS mean_rmse
 FROM scored WHERE is_test AND n_train > 0 GROUP BY ALL
 """
+
+_MEAN_AND_EFFECTS = ["mu", *(f"{term}_effect" for term in FOUR_KEYS)]
+
+
+def _with_refitted_effect(rows: str, term: str) -> str:
+    others = " + ".join(name for name in _MEAN_AND_EFFECTS if name != f"{term}_effect")
+    of_key = f"FILTER (NOT is_test) OVER (PARTITION BY {FOUR_KEYS[term]})"
+    effect = f"sum(rating - ({others})) {of_key} / (count(*) {of_key} + lam)"
+    return f"SELECT * REPLACE ({effect} AS {term}_effect) FROM ({rows})"
+
+
+ERRORS_BY_BACKFIT_ROUND = f"""
+WITH RECURSIVE rounds AS (
+    ({_SCORED_PROBE} SELECT 1 AS round_no, * FROM scored WHERE NOT is_test OR ({KNOWN_WEEK}))
+    UNION ALL
+    SELECT * REPLACE (round_no + 1 AS round_no)
+    FROM ({reduce(_with_refitted_effect, FOUR_KEYS, "FROM rounds WHERE round_no < 10")})
+)
+SELECT round_no, {rmse(" + ".join(_MEAN_AND_EFFECTS), "NOT is_test")} AS train_rmse,
+    {rmse(" + ".join(_MEAN_AND_EFFECTS), "is_test")} AS test_rmse
+FROM (SELECT unnest(range(1, 11))::INT AS round_no) LEFT JOIN rounds USING (round_no) GROUP BY round_no
+"""

@@ -1,5 +1,7 @@
 """The final tables of :mod:`stargauge.plans.streams` in DuckDB SQL."""
 
+from functools import reduce
+
 from stargauge.plans.effects_sql import REQUEST_PREDICTIONS
 from stargauge.plans.ingest_sql import PARSED_RATING_LINES
 from stargauge.plans.shared_sql import EVENTS, FOUR_KEYS, ITEM_KEY, WEEK, experiment, fitted, rmse
@@ -44,6 +46,29 @@ SELECT week, count(*) AS n, count(*) FILTER (n_missing > 0) AS n_cold, avg(ratin
 FROM scored WHERE is_test AND rating IS NOT NULL AND ts IS NOT NULL GROUP BY week
 """
 
+_EARLIER = "ORDER BY logged_at, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_EVENTS_WITH_MEAN_SO_FAR = f"""
+SELECT * REPLACE (
+    (coalesce(mu * n_train, 0) + coalesce(sum(rating) OVER earlier, 0))
+        / nullif(coalesce(n_train, 0) + count(*) OVER earlier, 0) AS prediction)
+FROM scored WHERE is_test AND rating IS NOT NULL WINDOW earlier AS ({_EARLIER})
+"""
+
+
+def _with_effect_so_far(events: str, term: str) -> str:
+    earlier = f"(PARTITION BY {FOUR_KEYS[term]} {_EARLIER})"
+    total = f"coalesce({term}_effect * ({term}_n + lam), 0) + coalesce(sum(rating - prediction) OVER {earlier}, 0)"
+    n = f"coalesce({term}_n, 0) + count(*) OVER {earlier}"
+    return f"SELECT * REPLACE (prediction + ({total}) / ({n} + lam) AS prediction) FROM ({events})"
+
+
+# A view does not tell files apart, so this holds for a feed in one file, or in files that follow ``logged_at``.
+ONLINE_PREDICTIONS = f"""
+{fitted(experiment(EVENTS), FOUR_KEYS)}
+SELECT event_id, user_id, item_id, rating, ts, prediction
+FROM ({reduce(_with_effect_so_far, FOUR_KEYS, _EVENTS_WITH_MEAN_SO_FAR)})
+"""
+
 REQUEST_OUTCOMES = """
 SELECT request_id, event_id, rating, e.ts - r.ts AS wait_seconds
 FROM score_requests r JOIN rating_feed e USING (user_id, item_id)
