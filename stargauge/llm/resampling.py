@@ -20,14 +20,32 @@ from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import Batches, offsets_of, utf8_of
 from stargauge.llm.frames import in_small_batches, valid_text
+from stargauge.llm.side_tables import LOCATION, HeavyRows
 from stargauge.llm.word_windows import HashedRuns
 from stargauge.operators.materialize import materialize_with, spool
 from stargauge.operators.ordering import with_position
 
 # Gains, weights and scores count this many units to one of the natural logarithm.
 _UNITS = 1000
-_HISTOGRAM_SCHEMA = "doc_id BIGINT, n_words BIGINT, n_used BIGINT, buckets BINARY, counts BINARY"
-_WEIGHT_COLUMNS = ["doc_id", "n_words", "n_features", "weight"]
+_HISTOGRAM = ("n_used", "buckets", "counts")
+
+
+def resample(
+    docs: DataFrame,
+    target: DataFrame,
+    share: float,
+    min_words: int = 0,
+    seed: int = 0,
+    features: HashedRuns = HashedRuns(),
+) -> DataFrame:
+    """The rows that :func:`draw_by_weight` draws by their :func:`importance_weights`, with all their columns.
+
+    Texts from Parquet files are read a second time for this, and not shuffled.
+    """
+    heavy = HeavyRows(docs, F.col("doc_id").cast("long"), "text")
+    weights = spool(_weighed(heavy.notes, target, features))
+    drawn = draw_by_weight(weights, share, min_words, seed).where("rank IS NOT NULL")
+    return heavy.attached_to(drawn.select(*LOCATION, "rank"), weights).select("row.*")
 
 
 def importance_weights(docs: DataFrame, target: DataFrame, features: HashedRuns = HashedRuns()) -> DataFrame:
@@ -41,17 +59,7 @@ def importance_weights(docs: DataFrame, target: DataFrame, features: HashedRuns
     rows and rows without an id each count. An empty target stands for the uniform distribution, further columns are
     ignored, and an empty table gives no rows.
     """
-    histograms = spool(_histograms(docs.select(F.col("doc_id").cast("long"), "text"), features))
-    wanted = _histograms(target.select(F.lit(None).cast("long").alias("doc_id"), "text"), features)
-    gains = bucket_gains(_totals(wanted, features.n_buckets), _totals(histograms, features.n_buckets))
-
-    def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            (buckets, counts), ends = _unpacked(batch), offsets_of(batch["n_used"].to_numpy())
-            sums = [np.diff(offsets_of(values)[ends]) for values in (counts, counts * gains[buckets])]
-            yield pa.record_batch([batch["doc_id"], batch["n_words"], *sums], _WEIGHT_COLUMNS)
-
-    return histograms.mapInArrow(weigh, ", ".join(f"{name} BIGINT" for name in _WEIGHT_COLUMNS))
+    return _weighed(docs.select(F.col("doc_id").cast("long"), "text"), target, features)
 
 
 def draw_by_weight(weights: DataFrame, share: float, min_words: int = 0, seed: int = 0) -> DataFrame:
@@ -64,7 +72,7 @@ def draw_by_weight(weights: DataFrame, share: float, min_words: int = 0, seed: i
     if not 0 <= share <= 1:
         raise ValueError("share must be from 0 to 1.")
     is_eligible = F.col("n_words") >= min_words
-    scored = weights.select(*_WEIGHT_COLUMNS, (F.col("weight") + _gumbel_noise(seed)).alias("score"))
+    scored = weights.drop("rank").withColumn("score", F.col("weight") + _gumbel_noise(seed))
     scored, counted = materialize_with(scored, spool, eligible=F.count_if(is_eligible))
     n_drawn = math.floor(Fraction(str(share)) * counted["eligible"])
 
@@ -82,21 +90,33 @@ def bucket_gains(target: np.ndarray, corpus: np.ndarray) -> np.ndarray:
     return np.array([math.floor(_UNITS * math.log(ratio)) for ratio in ratios.tolist()], np.int64)
 
 
+def _weighed(texts: DataFrame, target: DataFrame, features: HashedRuns) -> DataFrame:
+    """Rows with ``n_words, n_features, weight`` in place of their ``text``."""
+    histograms, wanted = spool(_histograms(texts, features)), _histograms(target.select("text"), features)
+    gains = bucket_gains(_totals(wanted, features.n_buckets), _totals(histograms, features.n_buckets))
+    schema = histograms.drop(*_HISTOGRAM).schema.add("n_features", "long").add("weight", "long")
+
+    def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (buckets, counts), ends = _unpacked(batch), offsets_of(batch["n_used"].to_numpy())
+            sums = [np.diff(offsets_of(values)[ends]) for values in (counts, counts * gains[buckets])]
+            yield pa.record_batch([*batch.drop_columns(list(_HISTOGRAM)).columns, *sums], schema.names)
+
+    return histograms.mapInArrow(weigh, schema)
+
+
 def _histograms(texts: DataFrame, features: HashedRuns) -> DataFrame:
+    """Rows with ``n_words`` and a :data:`_HISTOGRAM` in place of their ``text``."""
+    schema = texts.drop("text").schema.add("n_words", "long").add("n_used", "long")
+    schema = schema.add("buckets", "binary").add("counts", "binary").toNullable()
+
     def tally(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             n_words, buckets, counts = zip(*map(features.histogram, utf8_of(batch["text"])))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_words": n_words,
-                    "n_used": list(map(len, buckets)),
-                    "buckets": list(map(_packed, buckets)),
-                    "counts": list(map(_packed, counts)),
-                }
-            )
+            histogram = list(map(len, buckets)), list(map(_packed, buckets)), list(map(_packed, counts))
+            yield pa.record_batch([*batch.drop_columns("text").columns, n_words, *histogram], schema.names)
 
-    return in_small_batches(texts.select("doc_id", valid_text())).mapInArrow(tally, _HISTOGRAM_SCHEMA)
+    return in_small_batches(texts.withColumn("text", valid_text())).mapInArrow(tally, schema)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -121,7 +141,7 @@ def _totals(histograms: DataFrame, n_buckets: int) -> np.ndarray:
             np.add.at(totals, *_unpacked(batch))
         yield pa.record_batch({"bucket": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    per_task = histograms.drop("doc_id", "n_words").mapInArrow(add_up, "bucket BIGINT, n BIGINT")
+    per_task = histograms.select(*_HISTOGRAM).mapInArrow(add_up, "bucket BIGINT, n BIGINT")
     summed, totals = per_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow(), np.zeros(n_buckets, np.int64)
     totals[summed["bucket"].to_numpy()] = summed["n"].to_numpy()
     return totals

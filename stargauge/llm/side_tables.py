@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stargauge.llm.arrays import group_offsets
 from stargauge.llm.files import parquet_files
+from stargauge.llm.frames import packed, spread_join
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.materialize import spool
 from stargauge.operators.ordering import SLICE, running_totals
@@ -37,6 +38,15 @@ class SideTable:
         shelved = entries.withColumnRenamed("_shelf", "shelf").repartition("shelf")
         shelved.write.mode("append").parquet(self._folder, partitionBy="shelf")
 
+    def attached_to(self, located: DataFrame) -> DataFrame:
+        """Rows with their values in place of their locations. Only the locations leave the JVM."""
+
+        def fetch(shelves: pa.Array, addresses: pa.Array) -> pa.Array:
+            return self.values_at(pa.record_batch([shelves, addresses], LOCATION)).to_struct_array().combine_chunks()
+
+        fetched = located.withColumn("_values", F.arrow_udf(fetch, self.schema)(*LOCATION))
+        return fetched.select("*", "_values.*").drop("_values", *LOCATION)
+
     def values_at(self, locations: pa.RecordBatch) -> pa.Table:
         """Within a task, the values of some rows; null where there is no entry. One shelf is held at a time."""
         parts = [to_arrow_schema(self.schema).empty_table()]
@@ -55,6 +65,31 @@ class SideTable:
         return self._open[1:]
 
 
+class HeavyRows:
+    """Documents for which a plan is made from light ``notes``: some columns derived from each, and its location."""
+
+    def __init__(self, docs: DataFrame, *notes: Column | str):
+        hashes = F.xxhash64("text"), F.xxhash64(F.struct(docs.drop("text")["*"]).cast("string"))
+        # Rows that lie in no file are located by their content.
+        rows = docs.select(*notes, packed(docs), hashes[0].alias("_shelf"), F.hex(hashes[1]).alias("_address"))
+        in_files = _located_in_files(rows, F.xxhash64(*LOCATION))
+        self._is_in_files, rows = in_files is not None, rows if in_files is None else in_files
+        self.notes, self._whole = rows.drop("row"), rows.select(*LOCATION, "row")
+
+    def attached_to(self, plan: DataFrame, stored_notes: DataFrame) -> DataFrame:
+        """Each row of ``plan`` with the whole ``row`` in place of its location. It may name a document a few times.
+
+        Documents from Parquet files stay where they are, in their order. Others are shuffled, and so are all if some
+        share a location, as the copies that ``explode`` makes do. One of those then stands in for the rest.
+        """
+        is_shared = not stored_notes.groupBy(*LOCATION).count().where("count > 1").isEmpty()
+        if self._is_in_files and not is_shared:
+            uses = plan.groupBy(*LOCATION).agg(F.collect_list(F.struct(*plan.drop(*LOCATION).columns)).alias("uses"))
+            return SideTable(uses).attached_to(self._whole).select(F.inline("uses"), "row")
+        whole = self._whole.dropDuplicates(list(LOCATION)) if is_shared else self._whole
+        return spread_join(spool(plan), whole, LOCATION, "inner").drop(*LOCATION)
+
+
 def attach_in_place(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """What :func:`~stargauge.operators.lookup.attach` gives, but rows from Parquet files never enter a shuffle.
 
@@ -66,13 +101,7 @@ def attach_in_place(rows: DataFrame, lookup: Lookup) -> DataFrame:
     names = lookup.frame.drop(*lookup.keys).columns
     places = spool(located.select(*LOCATION, *lookup.keys).distinct())
     matched = attach(places, lookup.select(*names, F.lit(True).alias("_matched"))).where("_matched")
-    table = SideTable(matched.select(*LOCATION, *names))
-
-    def fetch(shelves: pa.Array, addresses: pa.Array) -> pa.Array:
-        return table.values_at(pa.record_batch([shelves, addresses], LOCATION)).to_struct_array().combine_chunks()
-
-    fetched = located.withColumn("_values", F.arrow_udf(fetch, table.schema)(*LOCATION))
-    return fetched.select("*", "_values.*").drop("_values", *LOCATION)
+    return SideTable(matched.select(*LOCATION, *names)).attached_to(located)
 
 
 def number_repeats(rows: DataFrame, identity: Column) -> tuple[DataFrame, SideTable | None]:

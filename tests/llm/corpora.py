@@ -10,7 +10,7 @@ from stargauge.sources.tables import local_frame
 # Names that the operators use for their own columns.
 CLASHING = (
     "row rows node root key content digest text_hash size score ticket shard position lines dropped ids part origin"
-    " row_id payload own sha1 hash label width kept _salt"
+    " row_id payload own sha1 hash label width kept _salt _shelf _address"
 ).split()
 
 ODD_TEXTS = [
@@ -54,6 +54,12 @@ def documents(spark, rows, partitions=3):
     return frame(spark, [(*row, "web")[:3] for row in rows], "doc_id BIGINT, text STRING, source STRING", partitions)
 
 
+def stored(spark, folder, rows):
+    """The documents as a Parquet table of small row groups."""
+    documents(spark, rows).write.option("parquet.block.size", 1).parquet(str(folder / "a table"))
+    return spark.read.parquet(str(folder / "a table"))
+
+
 def bag(table):
     """The rows of a DataFrame, Arrow table or iterable, in no order."""
     if hasattr(table, "toArrow"):

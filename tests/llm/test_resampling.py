@@ -7,10 +7,11 @@ from zlib import crc32
 import pytest
 
 from stargauge.llm import jobs
-from stargauge.llm.resampling import draw_by_weight, importance_weights
+from stargauge.llm.resampling import draw_by_weight, importance_weights, resample
 from stargauge.llm.word_windows import HashedRuns
 from stargauge.sources.tables import read_table
-from tests.llm.corpora import ODD_TEXTS, bag, documents, frame, odd_documents
+from tests.llm.corpora import ODD_TEXTS, bag, documents, frame, odd_documents, stored
+from tests.support import plan_of
 
 WEIGHT_SCHEMA = "doc_id BIGINT, n_words BIGINT, n_features BIGINT, weight BIGINT"
 
@@ -64,6 +65,18 @@ def test_odd_rows_are_weighed_and_drawn_as_by_plain_loops(any_spark, max_words):
     assert bag(result) == bag(resampled(rows, target, max_words, 500, 70, 3, 5))
 
 
+def test_the_drawn_rows_come_whole_and_stored_texts_are_not_shuffled(strained_spark, tmp_path):
+    # The cut falls among the copies of the last row.
+    rows, target = [*odd_documents(), *[(3, "one one", "web")] * 60], ["one two"]
+    ranks = [row[-1] for row in resampled(rows, target, 2, 10_000, 50, 0, 0)]
+    expected = bag(row for row, rank in zip(rows, ranks) if rank)
+    assert 0 < expected[rows[-1]] < 60 and len(expected) > 1
+    for docs in documents(strained_spark, rows), stored(strained_spark, tmp_path, rows):
+        drawn = resample(docs, frame(strained_spark, [target], "text STRING"), share=0.5)
+        assert drawn.dtypes == docs.dtypes and bag(drawn.select("doc_id", "text", "source")) == expected
+    assert "Exchange" not in plan_of(drawn)
+
+
 def test_the_job_equals_plain_loops(spark, sample_dir):
     rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     target = [row.text for row in read_table(spark, sample_dir, "benchmark").collect()]
@@ -87,5 +100,6 @@ def test_documents_are_drawn_in_proportion_to_their_likelihood_ratio(spark):
 def test_empty_tables(spark):
     rows, nothing = [(1, "a b a"), (2, None)], documents(spark, [])
     assert draw_by_weight(importance_weights(nothing, documents(spark, rows)), 0.5).count() == 0
+    assert resample(nothing, nothing, 0.5).count() == 0
     result = draw_by_weight(importance_weights(documents(spark, rows), nothing), 0.5).drop("n_words")
     assert bag(result) == bag(resampled(rows, [], 2, 10_000, 50, 0, 0))

@@ -6,15 +6,10 @@ from stargauge.operators.lookup import Lookup, attach
 from stargauge.session import with_settings
 from stargauge.sources.tables import local_frame
 from tests.llm import test_line_dedup, test_simhash, test_warc
-from tests.llm.corpora import bag, documents
+from tests.llm.corpora import bag, documents, stored
 from tests.support import plan_of
 
 
-def stored(spark, folder, rows):
-    documents(spark, rows).write.option("parquet.block.size", 1).parquet(str(folder / "a table"))
-    return spark.read.parquet(str(folder / "a table"))
-
-
 def test_values_find_their_rows_however_the_files_are_split_or_filtered(strained_spark, tmp_path):
     docs = stored(strained_spark, tmp_path, [(None if at % 7 == 0 else at % 400, "text", "web") for at in range(1000)])
     rows = docs.selectExpr("explode(array(doc_id, doc_id, -doc_id)) AS doc_id", "`a.b`")
