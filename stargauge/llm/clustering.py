@@ -1,6 +1,6 @@
 """Exact k-means over integer vectors, assigned through their :mod:`approximations <stargauge.llm.va_file>`.
 
-Each vector is stored once, beside its approximation. A round scans the approximations, which name each vector's
+Each vector is stored beside its approximation. A round scans the approximations, which name each vector's
 candidate centroids. Only where there are several is the full vector fetched to decide between them. The means are
 summed where the vectors lie, so no round shuffles more than one sum per task, centroid and dimension.
 
@@ -76,13 +76,24 @@ def largest_component(width: int) -> int:
 
 
 def cluster_embeddings(
-    embeddings: DataFrame, width: int, k: int = 16, rounds: int = 3, scale: float = 64, bits: int = 6, seed: int = 1
+    embeddings: DataFrame,
+    width: int,
+    k: int = 16,
+    rounds: int = 3,
+    scale: float = 64,
+    bits: int = 6,
+    seed: int = 1,
+    start: np.ndarray | None = None,
 ) -> Clustering:
     """Cluster the :func:`integer_vectors` of ``embeddings`` (``vec_id, embedding``) with Lloyd's algorithm.
 
     The centroids start as the ``k`` vectors with the smallest SHA-256 of ``<seed>:<vec_id>``, in that order. Each round
     assigns every vector to the nearest centroid, the smaller number on ties, and moves each centroid to the rounded-
     down mean of its vectors. One without vectors stays. After the rounds all vectors are assigned once more.
+    Once a round moves nothing, the rest are skipped.
+
+    With ``start``, the centroids of an earlier clustering are used instead. That carries on from it, or with no
+    ``rounds`` sorts new vectors into its clusters.
 
     Vectors that are null, of another length, or have a null or non-finite component are left out. Repeated rows each
     count, and may start several centroids. A null id hashes as no digits. With fewer than ``k`` vectors there are as
@@ -90,26 +101,36 @@ def cluster_embeddings(
     """
     if min(width, k) < 1 or rounds < 0:
         raise ValueError("width and k must be positive, and rounds not negative.")
+    if start is not None and (start.dtype != np.int64 or start.shape[1:] != (width,) or not len(start)):
+        raise ValueError(f"start must have at least one row, of {width} 64-bit integers.")
     vectors = spool(integer_vectors(embeddings, width, scale))
-    lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))), 256)
-    first = vectors.withColumn("lot", lot).orderBy("lot", "vector").take(k)
-    centroids = np.array([row.vector for row in first], np.int64).reshape(-1, width)
-    if not first:
+    centroids = _drawn_by_hash(vectors, k, seed).reshape(-1, width) if start is None else start
+    if vectors.isEmpty():
         return Clustering(centroids, local_frame(embeddings.sparkSession, [], _ASSIGNED_SCHEMA))
 
-    grid = _fit_grid(vectors, bits)
+    grid = _fit_grid(vectors, centroids, bits)
     stored = spool(vectors.withColumn("cells", _approximation(grid)))
     for _ in range(rounds):
-        centroids = _means(_assign(stored, grid, centroids), centroids)
+        before, centroids = centroids, _means(_assign(stored, grid, centroids), centroids)
+        if np.array_equal(before, centroids):
+            break
     assigned = _assign(stored, grid, centroids)
     distance = _distance(grid, centroids, F.col("cluster")).try_cast("long").alias("distance")
     return Clustering(centroids, spool(assigned.select("vec_id", "cluster", distance, "n_candidates")))
 
 
-def _fit_grid(vectors: DataFrame, bits: int) -> Grid:
+def _drawn_by_hash(vectors: DataFrame, k: int, seed: int) -> np.ndarray:
+    lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))), 256)
+    return np.array([row.vector for row in vectors.withColumn("lot", lot).orderBy("lot", "vector").take(k)], np.int64)
+
+
+def _fit_grid(vectors: DataFrame, centroids: np.ndarray, bits: int) -> Grid:
+    """A grid that also reaches the centroids, so that its extent bounds every distance."""
     components = vectors.select(F.posexplode("vector").alias("dimension", "x")).groupBy("dimension")
     _, *moments = zip(*sorted(components.agg(F.min("x"), F.max("x"), F.avg("x"), F.stddev_pop("x")).collect()))
-    return Grid.fit(*map(np.array, moments), bits)
+    least, most, mean, deviation = map(np.array, moments)
+    extremes = np.vstack([least, most, centroids])
+    return Grid.fit(extremes.min(axis=0), extremes.max(axis=0), mean, deviation, bits)
 
 
 def _approximation(grid: Grid) -> Column:

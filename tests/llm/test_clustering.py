@@ -17,7 +17,7 @@ def as_long(number):
     return number if number < 2**63 else None
 
 
-def lloyd(rows, width, k, rounds, scale, seed):
+def lloyd(rows, width, k, rounds, scale, seed, start=None):
     """The report's first six columns, by plain loops over Python integers."""
     limit = largest_component(width)
     kept = [
@@ -26,7 +26,7 @@ def lloyd(rows, width, k, rounds, scale, seed):
         if vector and len(vector) == width and all(x is not None and math.isfinite(x) for x in vector)
     ]
     lots = [(sha256(f"{seed}:{'' if vec_id is None else vec_id}".encode()).hexdigest(), v) for vec_id, v in kept]
-    centroids = [vector for _, vector in sorted(lots)[:k]]
+    centroids = [vector for _, vector in sorted(lots)[:k]] if start is None else start.tolist()
 
     def nearest(vector):
         return min((sum((x - c) ** 2 for x, c in zip(vector, centre)), at) for at, centre in enumerate(centroids))
@@ -88,6 +88,22 @@ def test_the_job_equals_plain_loops_and_seldom_needs_a_full_vector(spark, sample
     assert fine.count() < len(rows) / 10 < coarse.count()
 
 
+def test_a_clustering_can_be_carried_on_until_it_settles(spark):
+    settings = {"width": 3, "k": 4, "scale": 4, "seed": 3}
+    start = cluster_embeddings(frame(spark, odd_vectors(), SCHEMA), rounds=1, **settings).centroids
+    settled = clustered(spark, odd_vectors(), rounds=10**6, start=start, **settings)
+    assert bag(settled.drop("n_candidates")) == bag(lloyd(odd_vectors(), rounds=50, **settings))
+
+
+def test_new_vectors_are_sorted_into_given_clusters_however_far_away(spark):
+    start = np.array([[2**40, 0, 0], [1, 1, 1], [1, 1, 1], [-3, 0, 2], [2**32, 0, 0]])
+    settings = {"width": 3, "k": 16, "rounds": 0, "scale": 4, "seed": 1}
+    result = clustered(spark, odd_vectors(), start=start, **settings)
+    assert bag(result.drop("n_candidates")) == bag(lloyd(odd_vectors(), start=start, **settings))
+    with pytest.raises(ValueError, match="start"):
+        clustered(spark, odd_vectors(), start=start[:, :2], **settings)
+
+
 def test_distances_beyond_64_bits_are_still_compared_exactly(spark):
     far = [[1e7, 0.0, 0.5], [1e15, -1e15, 0.25], [1e15, -1e15, 0.5], [-3e12, 1.0, 1.0]]
     rows, settings = [*odd_vectors()[:12], *enumerate(far, start=50)], {"width": 3, "rounds": 2, "scale": 64, "seed": 1}
