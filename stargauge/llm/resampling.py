@@ -44,7 +44,7 @@ def resample(
     """
     heavy = HeavyRows(docs, F.col("doc_id").cast("long"), "text")
     weights = spool(_weighed(heavy.notes, target, features))
-    drawn = draw_by_weight(weights, share, min_words, seed).where("rank IS NOT NULL")
+    drawn = _drawn(weights, share, min_words, seed).where("rank IS NOT NULL")
     return heavy.attached_to(drawn.select(*LOCATION, "rank"), weights).select("row.*")
 
 
@@ -69,10 +69,22 @@ def draw_by_weight(weights: DataFrame, share: float, min_words: int = 0, seed: i
     noise depends on ``seed`` and id alone. Ties go to the smaller id, and a null id comes last. Repeated rows have
     the same score and consecutive ranks. Ranks come from a range sort, so no task sees more than its own range.
     """
+    return _drawn(weights.select("doc_id", "n_words", "n_features", "weight"), share, min_words, seed)
+
+
+def bucket_gains(target: np.ndarray, corpus: np.ndarray) -> np.ndarray:
+    """Each bucket's gain, rounded down, from the two histograms."""
+    n_target, n_corpus = (float(counts.sum() + len(counts)) for counts in (target, corpus))
+    ratios = (target + 1.0) * n_corpus / ((corpus + 1.0) * n_target)
+    # NumPy's logarithm differs in the last place from one processor to the next.
+    return np.array([math.floor(_UNITS * math.log(ratio)) for ratio in ratios.tolist()], np.int64)
+
+
+def _drawn(weights: DataFrame, share: float, min_words: int, seed: int) -> DataFrame:
     if not 0 <= share <= 1:
         raise ValueError("share must be from 0 to 1.")
     is_eligible = F.col("n_words") >= min_words
-    scored = weights.drop("rank").withColumn("score", F.col("weight") + _gumbel_noise(seed))
+    scored = weights.withColumn("score", F.col("weight") + _gumbel_noise(seed))
     scored, counted = materialize_with(scored, spool, eligible=F.count_if(is_eligible))
     n_drawn = math.floor(Fraction(str(share)) * counted["eligible"])
 
@@ -82,14 +94,6 @@ def draw_by_weight(weights: DataFrame, share: float, min_words: int = 0, seed: i
     return drawn.unionByName(scored.where(~is_eligible), allowMissingColumns=True)
 
 
-def bucket_gains(target: np.ndarray, corpus: np.ndarray) -> np.ndarray:
-    """Each bucket's gain, rounded down, from the two histograms."""
-    n_target, n_corpus = (float(counts.sum() + len(counts)) for counts in (target, corpus))
-    ratios = (target + 1.0) * n_corpus / ((corpus + 1.0) * n_target)
-    # NumPy's logarithm differs in the last place from one processor to the next.
-    return np.array([math.floor(_UNITS * math.log(ratio)) for ratio in ratios.tolist()], np.int64)
-
-
 def _weighed(texts: DataFrame, target: DataFrame, features: HashedRuns) -> DataFrame:
     """Rows with ``n_words, n_features, weight`` in place of their ``text``."""
     histograms, wanted = spool(_histograms(texts, features)), _histograms(target.select("text"), features)
