@@ -46,17 +46,25 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
 }
 
+# Further attributes that say what a container is.
+_NAMING_ATTRIBUTES = ("aria-label", "data-component", "data-testid", "itemprop")
+
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NODES_AT_ONCE = 1 << 16
 
 
 class Element(NamedTuple):
-    """How the markup describes an element. ``role`` is its ARIA role, or else its ``itemprop``."""
+    """How the markup describes an element.
+
+    ``role`` is its ARIA role, or else its ``itemprop``. ``aliases`` are the names that other attributes give to a
+    container.
+    """
 
     tag: str = ""
     role: str = ""
     classes: str = ""
     id: str = ""
+    aliases: tuple[str, ...] = ()
 
 
 class _Node(NamedTuple):
@@ -262,4 +270,5 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 def _described(tag: str, attributes: dict[str, str]) -> Element:
     role = attributes.get("role") or attributes.get("itemprop", "")
-    return Element(tag, role.lower(), attributes.get("class", ""), attributes.get("id", ""))
+    aliases = filter(None, map(attributes.get, _NAMING_ATTRIBUTES)) if _KIND_OF_TAG.get(tag) == CONTAINER else ()
+    return Element(tag, role.lower(), attributes.get("class", ""), attributes.get("id", ""), tuple(aliases))

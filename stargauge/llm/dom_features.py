@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 import numpy as np
 
@@ -22,6 +22,8 @@ PRIOR_WEIGHTS = {
     "text_in_paragraph": 0.5,
     "text_in_heading": 1.0,
     "text_in_menu": -12.0,
+    "text_in_byline": -12.0,
+    "text_in_reply": -12.0,
     "text_in_core": 5.5,
     "text_in_declared_core": 1.0,
     "text_in_peer_article": 6.5,
@@ -62,8 +64,9 @@ class Features:
         self.forest, self.names = forest, Names(forest)
         blocks = _Blocks(forest)
         layout = _Layout(forest, blocks, self.names, word_weights)
-        self.columns = _columns(forest, blocks, layout)
-        self._strengths = _word_strengths(forest, blocks, layout, self.names)
+        trimmings = _Trimmings(forest, blocks, layout, self.names, word_weights)
+        self.columns = _columns(forest, blocks, layout, trimmings)
+        self._strengths = _word_strengths(forest, blocks, self.names, layout.is_wrapper | trimmings.is_own_header)
 
     def __matmul__(self, weights: np.ndarray) -> np.ndarray:
         own = np.zeros(len(self.forest.kind))
@@ -98,6 +101,13 @@ class _Blocks:
             forest.sum_below(forest.chars) < np.append(self.chars[runs], 0)[first_run]
         )
 
+        # The ids that are generated for chapters merely spell their headings.
+        has_id = np.array([bool(element.id) for element in forest.elements])[forest.element]
+        self.is_named_by_heading = has_id & self.opens_with_heading
+        for node in np.flatnonzero(self.is_named_by_heading).tolist():
+            name, heading = forest.elements[forest.element[node]].id, forest.texts[first_run[node]]
+            self.is_named_by_heading[node] = _letters(name) == _letters(heading)
+
 
 class _Layout:
     """Each page's *core*, the container that most likely holds its article, and the regions that follow from it."""
@@ -106,7 +116,7 @@ class _Layout:
         self._forest, self._blocks, self._prose = forest, blocks, forest.chars - forest.link_chars
         self._is_main = names.where(lambda element, _: "main" in (element.tag, element.role))
         self._is_title = names.where(lambda element, _: element.tag == "h1") & (blocks.link_share <= _MOSTLY_LINKS)
-        self._is_named = names.is_named_content()
+        self.is_named = names.is_named_content()
         is_article = names.where(lambda element, _: not {"article", "articlebody"}.isdisjoint(element[:2]))
         is_declared, self._is_article = self._is_main | is_article, is_article & ~self._is_teaser()
 
@@ -117,18 +127,22 @@ class _Layout:
         cores = forest.best_of_page(self._core_scores(is_declared, suspicion))
         enclosing = forest.nearest(is_declared)[cores]
         regions = np.where(is_declared[enclosing], enclosing, cores)
-        self.is_core, self.is_declared = self._marked(regions), is_declared[regions][forest.page]
+        self.is_core, self.region = self._marked(regions), regions.astype(np.int32)[forest.page]
+        self.is_declared, self.in_declared = is_declared[self.region], forest.is_within(is_declared)
         self.in_core = forest.is_within(self.is_core)
-        self.in_peer = forest.is_within(self._is_peer(regions[forest.page])) & ~self.in_core
-        self.in_twin = forest.is_within(self._is_twin(regions[forest.page]))
+        self.in_peer = forest.is_within(self._is_peer(self.region)) & ~self.in_core
+        self.in_twin = forest.is_within(self._is_twin(self.region))
         distance = (forest.block[regions] * ~blocks.opens_with_heading[regions])[forest.page] - forest.block
         self.heads_core = (blocks.kind == HEADING) & (0 < distance) & (distance <= _HEADING_REACH)
+        prose = forest.sum_below(self._prose * (blocks.kind != HEADING))
+        self.is_bulk = 2 * prose > prose[self.region]
 
         # A page of nothing but furniture has a core too. Its wrappers are excused only if it looks like an article.
-        has_sign = is_declared[regions] | (forest.holds(forest.kind == HEADING) | self._is_named)[cores]
+        has_sign = is_declared[regions] | (forest.holds(forest.kind == HEADING) | self.is_named)[cores]
         is_credible = forest.holds(self._is_title)[regions] | (has_sign & (suspicion[cores] > _GRAVE_SUSPICION))
         holds_core = forest.holds(self._marked(cores))
         holds_article = holds_core | forest.holds(self._is_only_prose(own_suspicion * ~holds_core))
+        holds_article |= self.in_core & self.is_bulk & names.has_content_class() & (own_suspicion > _MILD_SUSPICION)
         self.is_wrapper = holds_main | (holds_article & is_credible[forest.page])
 
     def _marked(self, nodes: np.ndarray) -> np.ndarray:
@@ -165,7 +179,7 @@ class _Layout:
         np.add.at(scores, outer, _SHARE_OF_INNER * scores[inner] * (in_declared[inner] == in_declared[outer]))
         scores[self._is_article] *= _ARTICLE
         scores[forest.parent[self._is_title]] *= _TITLED
-        scores[self._is_named & ~in_declared] *= _NAMED
+        scores[self.is_named & ~in_declared] *= _NAMED
         return scores
 
     def _is_peer(self, region: np.ndarray) -> np.ndarray:
@@ -179,12 +193,36 @@ class _Layout:
     def _is_twin(self, region: np.ndarray) -> np.ndarray:
         """Whether each node is styled like the core and lies as deep, as the parts of a divided article are."""
         forest, styles = self._forest, {("div", ""): 0, ("td", ""): 0, ("", ""): 0}
-        style = np.array([styles.setdefault((tag, classes), len(styles)) for tag, _, classes, _ in forest.elements])
+        style = np.array([styles.setdefault((tag, classes), len(styles)) for tag, _, classes, *_ in forest.elements])
         style = style[forest.element]
         return (style > 0) & (style == style[region]) & (forest.depth == forest.depth[region])
 
 
-def _word_strengths(forest: Forest, blocks: _Blocks, layout: _Layout, names: Names) -> np.ndarray:
+class _Trimmings:
+    """What HTML puts within an article without it being part of the text."""
+
+    def __init__(self, forest: Forest, blocks: _Blocks, layout: _Layout, names: Names, known: Collection[str]):
+        has_heading, is_prose = forest.holds(forest.kind == HEADING), blocks.kind != HEADING
+
+        # A header within declared content is not the site's. It holds a heading of the text, and often a byline.
+        is_header = names.where(lambda _, words: {word.strip("<>") for word in words if word in known} == {"header"})
+        is_header &= has_heading & ~forest.holds(layout.is_core)
+        self.is_own_header = is_header & (layout.in_declared | layout.is_named)
+        self.in_byline = forest.is_within(self.is_own_header & ~layout.is_bulk) & is_prose
+
+        # Readers' replies are untitled articles, grouped within the article that they follow.
+        is_article, region = names.where(lambda element, _: element[:2] == ("article", "")), layout.region
+        is_nested = is_article & is_article[region] & layout.in_core & (forest.depth > forest.depth[region] + 1)
+        chars_before = np.cumsum(forest.chars * (is_prose & ~forest.is_within(is_nested)))
+        is_late = chars_before - chars_before[region] >= _CHAPTER_CHARS
+        self.in_reply = forest.is_within(is_nested & is_late & ~has_heading & ~layout.is_named)
+
+
+def _letters(text: str) -> str:
+    return "".join(filter(str.isalpha, text.lower()))
+
+
+def _word_strengths(forest: Forest, blocks: _Blocks, names: Names, is_excused: np.ndarray) -> np.ndarray:
     """For each node that has words, how much its other words count, and how much its topical ones."""
     is_slight = blocks.is_part_of_line | ~forest.holds((forest.kind == TEXT) & (blocks.kind != HEADING))
     is_chapter = (blocks.link_share < _FEW_LINKS) & (
@@ -192,11 +230,12 @@ def _word_strengths(forest: Forest, blocks: _Blocks, layout: _Layout, names: Nam
         | (names.where(lambda element, _: bool(element.id)) & blocks.opens_with_heading)
         | (forest.sum_below(forest.chars) >= _CHAPTER_CHARS)
     )
-    strength = np.select([layout.is_wrapper[names.nodes], is_slight[names.nodes]], [0, _FAINT], 1)
+    is_slight |= is_chapter & blocks.is_named_by_heading
+    strength = np.select([is_excused[names.nodes], is_slight[names.nodes]], [0, _FAINT], 1)
     return np.column_stack([strength, np.where(is_chapter[names.nodes], np.minimum(strength, _FAINT), strength)])
 
 
-def _columns(forest: Forest, blocks: _Blocks, layout: _Layout) -> dict[str, np.ndarray]:
+def _columns(forest: Forest, blocks: _Blocks, layout: _Layout, trimmings: _Trimmings) -> dict[str, np.ndarray]:
     is_text, ends_sentence = forest.kind == TEXT, np.zeros(len(forest.kind), bool)
     ends_sentence[forest.runs] = [text.rstrip().endswith(_SENTENCE_ENDS) for text in forest.texts]
     is_menu = (forest.kind == LIST) & (blocks.link_share > _MOSTLY_LINKS) & (forest.sum_below(blocks.is_last_run) > 1)
@@ -212,12 +251,14 @@ def _columns(forest: Forest, blocks: _Blocks, layout: _Layout) -> dict[str, np.n
         "text_in_paragraph": is_text & (blocks.kind == PARAGRAPH),
         "text_in_heading": is_text & (blocks.kind == HEADING),
         "text_in_menu": is_text & forest.is_within(is_menu),
+        "text_in_byline": is_text & trimmings.in_byline,
+        "text_in_reply": is_text & trimmings.in_reply,
         "text_in_core": is_text & layout.in_core,
         "text_in_declared_core": is_text & layout.in_core & layout.is_declared,
         "text_in_peer_article": is_text & layout.in_peer,
         "text_in_twin_of_core": is_beside & layout.in_twin,
         "text_heads_core": is_beside & layout.heads_core,
         "text_beside_core": is_beside,
-        "text_beside_declared_core": is_beside & layout.is_declared,
+        "text_beside_declared_core": is_beside & layout.is_declared & ~(layout.heads_core & layout.in_declared),
     }
     return {name: columns[name] for name in PRIOR_WEIGHTS}

@@ -1,4 +1,4 @@
-"""The words by which authors name the parts of a page: in tags, roles, classes and ids."""
+"""The words by which authors name the parts of a page: in tags, roles, classes, ids and labels."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ _ANCHOR_TAGS = frozenset("a span h1 h2 h3 h4 h5 h6".split())
 def words_of(element: Element) -> dict[str, bool]:
     """An element's words, each with whether it might name a topic, as in ``<section id="side-effects">``."""
     words = {}
-    names = [element.id, *element.classes.split(), element.tag if "-" in element.tag else ""]
+    names = [element.id, *element.classes.split(), *element.aliases, element.tag if "-" in element.tag else ""]
     for place, name in enumerate(names):
         parts = [] if _DESCRIBING_NAME.match(name) else [part.lower() for part in _NAME_WORD.findall(name)]
         is_phrase = len(parts) > 1 and not all(part in PRIOR_WORDS for part in parts)
@@ -74,6 +74,14 @@ class Names:
         """Whether each node is called something like ``post`` or ``story``."""
         return self.where(lambda _, words: not _CONTENT_WORDS.isdisjoint(words))
 
+    def has_content_class(self) -> np.ndarray:
+        """Whether one of each node's classes says nothing else, as in ``class="post-body ads-enabled"``."""
+
+        def is_plain(name: str) -> bool:
+            return set() < set(map(str.lower, _NAME_WORD.findall(name))) <= _CONTENT_WORDS
+
+        return self.where(lambda element, _: any(map(is_plain, element.classes.split())))
+
     def sums(self, weights: np.ndarray) -> np.ndarray:
         """For each of the ``nodes``, the summed weights of its other words and of its topical ones."""
         per_element = np.bincount(self._cell, weights[self._word], 2 * len(self.words)).reshape(-1, 2)

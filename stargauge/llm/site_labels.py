@@ -121,8 +121,8 @@ def judge_slots(pages: DataFrame, wanted: np.ndarray) -> dict[int, Slot]:
 
 
 def _lasting_name(element: Element) -> str:
-    """An element's words, without those of an id that may well be made from this page's text."""
-    own = words_of(element._replace(id=""))
+    """An element's words, without those of an id or alias that may well be made from this page's text."""
+    own = words_of(element._replace(id="", aliases=()))
     return " ".join(word for word, is_topical in words_of(element).items() if word in own or not is_topical)
 
 

@@ -66,6 +66,23 @@ MISLEADING = {
     f"<section>{STORY}</section><section><h2>More</h2><p>{OTHER}</section><div>Imprint": f"{STORY_TEXT}\nMore\n{OTHER}",
     f"<div id=cookie-consent><h2>Cookies</h2>{f'<p>{OTHER}' * 9}</div><div><h2>Title</h2><p>{FIRST}": f"Title\n{FIRST}",
     f"<aside><h3>About</h3><p>{OTHER}</aside><section id=comments><article><p>{FIRST}</article></section>": "",
+    f"<header><h1>Site</h1></header><article><header><h1>Title</h1><p>By us</header><p>{FIRST}<p>{SECOND}": STORY_TEXT,
+    f"<div><div class=post-header><h1>Title</h1>By us</div><div class=post-body><p>{FIRST}<p>{SECOND}": STORY_TEXT,
+    f"<article>{STORY}<section><header><h2>More</h2></header><p>{OTHER}": f"{STORY_TEXT}\nMore\n{OTHER}",
+    f"<article>{STORY}<header class=comments-header><h2>Your views</h2><p>Be kind.</header>": STORY_TEXT,
+    f"<article><header>{STORY}</header></article>": STORY_TEXT,
+    f"<article>{STORY}<section id=cookies><h2>2. Cookies</h2><p>{OTHER}": f"{STORY_TEXT}\n2. Cookies\n{OTHER}",
+    f"<article>{STORY}<section id=cookies><h2>Your choice</h2><p>{OTHER}": STORY_TEXT,
+    f"<article>{STORY}<section id=comments><h2>Comments</h2>{f'<p>{OTHER}' * 20}": STORY_TEXT,
+    f"<article>{STORY}<section>{f'<article><p>{OTHER}</article>' * 9}": STORY_TEXT,
+    f"<article><h1>Title</h1><div><article><p>{FIRST}</article><article><p>{SECOND}</article>": STORY_TEXT,
+    f"<article>{STORY}<div><article><h2>More</h2><p>{OTHER}</article>": f"{STORY_TEXT}\nMore\n{OTHER}",
+    f"<article>{STORY}<div itemprop=comment><p>{OTHER}</div><div aria-label=Advertisement><p>{OTHER}": STORY_TEXT,
+    f"<article>{STORY}<div data-component=ad-slot>Buy</div><div data-comment-id=2>End.": f"{STORY_TEXT}\nEnd.",
+    f"<article><h1>Title</h1><p>Lead.<div class='article-body ad-enabled'><p>{FIRST}": f"Title\nLead.\n{FIRST}",
+    f"<article>{STORY}<div class=post-comments-area>{f'<p>{OTHER}' * 9}": STORY_TEXT,
+    f"<h2>Site</h2><main><h1>Title</h1><div><article><p>{FIRST}<p>{SECOND}": STORY_TEXT,
+    f"<article>{STORY}<section aria-label='The social side'><p>{OTHER}": f"{STORY_TEXT}\n{OTHER}",
 }
 
 # Sites whose names no word list knows. The unseen ones arrange the same parts in other ways.
