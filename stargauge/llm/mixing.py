@@ -3,7 +3,7 @@
 A source's documents are lined up in a seeded random order, again and again if its target asks for more than it
 has, and the line ends at the target. It is cut into blocks of equally many words, and a document belongs to the
 block that holds its middle. A :mod:`splitting tree <stargauge.llm.splitting_tree>` deals those blocks to the shards,
-each of which shuffles its own documents. All of that is planned on ids and sizes; the texts join at the end.
+each of which shuffles its own documents. All of that is planned on ids and sizes; the texts move at the end.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import Batches
-from stargauge.llm.frames import packed, spread_join, text_hash, text_or_empty
+from stargauge.llm.frames import text_hash, text_or_empty
+from stargauge.llm.side_tables import LOCATION, HeavyRows
 from stargauge.llm.splitting_tree import MAX_BLOCKS, SplittingTree
 from stargauge.operators.lookup import Lookup, attach
 from stargauge.operators.materialize import spool
@@ -94,27 +95,21 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows that :func:`plan_mix` takes, with all their columns and as often as it takes them.
 
-    Each shard lies within one partition, in its shuffled order.
+    Each shard lies within one partition, in its shuffled order. Texts from Parquet files go straight to their shards,
+    in a single shuffle.
     """
-    others = F.xxhash64(F.struct(docs.drop("text")["*"]).cast("string")).alias("others_hash")
-    rows, key = spool(docs.select(*_described(recipe), others)), ["ticket", "others_hash"]
-    placements = spool(_place(rows, recipe)[1].select(*key, "shard", "position"))
-    whole = docs.select(_ticket(recipe), others, packed(docs))
-    if not rows.groupBy(*key).count().where("count > 1").isEmpty():
-        # Repeated rows have their own placements, for all of which one of them stands in.
-        whole = whole.dropDuplicates(key)
-    mixed = spread_join(placements, whole, key, "inner").repartitionById(_n_shards(docs, recipe), "shard")
+    heavy = HeavyRows(docs, *_described(recipe))
+    rows = spool(heavy.notes)
+    placements = _place(rows, recipe)[1].select(*LOCATION, "shard", "position")
+    mixed = heavy.attached_to(placements, rows).repartitionById(_n_shards(docs, recipe), "shard")
     return mixed.sortWithinPartitions("shard", "position").select("row.*")
 
 
-def _ticket(recipe: Recipe) -> Column:
-    return F.xxhash64(F.lit(recipe.seed), "doc_id", text_hash()).alias("ticket")
-
-
 def _described(recipe: Recipe) -> list[Column | str]:
     """What planning needs of a row. The ``row_id`` tells repeated rows apart, and is fixed by storing it."""
     row_id = F.monotonically_increasing_id().alias("row_id")
-    return [row_id, "doc_id", F.col("source").cast("string"), word_count(), _ticket(recipe)]
+    ticket = F.xxhash64(F.lit(recipe.seed), "doc_id", text_hash()).alias("ticket")
+    return [row_id, "doc_id", F.col("source").cast("string"), word_count(), ticket]
 
 
 def _n_shards(df: DataFrame, recipe: Recipe) -> int:

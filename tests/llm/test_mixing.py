@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from stargauge.llm import jobs
 from stargauge.llm.mixing import Recipe, mix_sources, plan_mix, repeating_weights
 from stargauge.llm.splitting_tree import SplittingTree
-from tests.llm.corpora import bag, documents, odd_documents, prose
+from tests.llm.corpora import bag, documents, odd_documents, prose, stored
 from tests.llm.plain import mix_plan, mix_targets, size
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 RECIPE = Recipe(repeating_weights(5, 2, 1), volume=1.5, max_epochs=2, n_shards=5, block_words=40)
 
@@ -88,6 +88,18 @@ def test_shards_hold_the_planned_rows_well_shuffled(spark):
     assert sum(one.source != other.source for one, other in zip(mixed, mixed[1:])) > len(mixed) / 2
 
 
+def test_stored_texts_reach_the_same_places_in_a_single_shuffle(spark, strained_spark, tmp_path):
+    rows = [*odd_documents(), *corpus(), *[(3, "a hot row", "web")] * 700]
+    mixed = mix_sources(stored(strained_spark, tmp_path, rows), RECIPE)
+    assert plan_of(mixed).count("Exchange") == 1
+    assert mixed.collect() == mix_sources(documents(spark, rows), RECIPE).collect()
+
+
+def test_copies_made_of_one_stored_row_are_documents_of_their_own(spark, tmp_path):
+    docs = stored(spark, tmp_path, corpus()).withColumn("size", F.explode(F.lit(["extra", "extra", "other"])))
+    assert bag(mix_sources(docs, replace(RECIPE, volume=2))) == bag(docs.union(docs))
+
+
 def test_odd_rows_are_mixed_whole(any_spark):
     rows = [*odd_documents(), (3, "a hot row", "é"), *[(3, "a hot row", "web")] * 700]
     docs = documents(any_spark, rows).withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
@@ -97,7 +109,7 @@ def test_odd_rows_are_mixed_whole(any_spark):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "web")]])
-def test_nothing_is_taken_where_there_are_no_words(spark, rows):
+def test_nothing_is_taken_where_there_are_no_words(spark, tmp_path, rows):
     docs = documents(spark, rows)
     assert bag(plan_mix(docs, RECIPE).select("doc_id", "target", "taken")) == bag((row[0], 0, 0) for row in rows)
-    assert mix_sources(docs, RECIPE).count() == 0
+    assert mix_sources(docs, RECIPE).count() == mix_sources(stored(spark, tmp_path, rows), RECIPE).count() == 0
