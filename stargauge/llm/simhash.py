@@ -46,6 +46,8 @@ _SAME_COUNT = 3 / 8
 _COMPARISONS_PER_SHUFFLED_POINT = 50
 # A point in a crowded cell is first compared with about this many others.
 _FIRST_BLOCK_ROWS = 256
+# Cells are sized up from a sample, of which a barely crowded one has about this many points.
+_SAMPLED_PER_CROWD = 64
 
 _TEXT_AT_ONCE = 4 << 20
 _PAIRS_AT_ONCE = 500_000
@@ -98,15 +100,17 @@ def grid_masks(n_points: int, max_distance: int) -> list[int]:
 def link_fingerprints(nodes: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
     """Edges that connect the distinct fingerprints in ``node`` just as all links within ``max_distance`` would.
 
-    Cells of over ``block_rows`` points count as crowded. A task reports spanning stars instead of pairs.
+    Cells that a sample puts at over ``block_rows`` points count as crowded. That only decides how the work is divided,
+    and every point takes part. A task reports spanning stars instead of pairs.
     """
 
     def links_in(tiles: DataFrame) -> DataFrame:
         dealt = deal_tiles(tiles.select("node", "point", "cell", "block", *TILE), ["cell"])
         return dealt.mapInArrow(partial(_link_within_tiles, max_distance), EDGE_SCHEMA)
 
-    entries = _grid_entries(nodes, max_distance)
-    cells = entries.groupBy("cell").count().where(F.col("count") > block_rows)
+    entries, one_in = _grid_entries(nodes, max_distance), max(block_rows // _SAMPLED_PER_CROWD, 1)
+    sample = entries.where(F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0)
+    cells = sample.groupBy("cell").agg((F.count("*") * one_in).alias("count")).where(F.col("count") > block_rows)
     blocks = F.ceil(F.col("count") / min(block_rows, _FIRST_BLOCK_ROWS)).cast("int").alias("blocks")
     crowded = Lookup.computed(cells.select("cell", blocks), "cell")
     # With the cell in the hash, a point has other companions in every grid.

@@ -64,13 +64,14 @@ def test_the_range_join_misses_no_link_and_adds_none(spark, max_distance, block_
     assert bag(found.select("first_id", "component_id")) == bag(enumerate(map(min, groups)))
 
 
-def test_a_crowded_cell_with_few_links_loses_none(spark):
+@pytest.mark.parametrize("block_rows", [8, 128], ids=["counted", "sampled"])
+def test_a_crowded_cell_with_few_links_loses_none(spark, block_rows):
     rng = random.Random(3)
     # Every segment has one bit set, so these share a cell in every grid. Swapping two segments' bits just links.
     loners = [int("01" + "".join(rng.choices(["01", "10"], k=31)), 2) for _ in range(120)]
     values = [*loners, *[value ^ 0b1111 << 2 * rng.randrange(30) for value in loners]]
     nodes = local_frame(spark, [(value, at) for at, value in enumerate(values)], "node BIGINT, first_id BIGINT")
-    found = with_components(nodes, link_fingerprints(nodes, 4, block_rows=8))
+    found = with_components(nodes, link_fingerprints(nodes, 4, block_rows))
     assert bag(found.select("first_id", "component_id")) == bag((at, at % 120) for at in range(240))
 
 
