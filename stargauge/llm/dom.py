@@ -18,10 +18,11 @@ from stargauge.llm.html_tokens import END, START, tokens
 # What a node is. An inline element is a node only if it has a name, and then cuts its block of text into runs.
 TEXT, PARAGRAPH, HEADING, LIST, CONTAINER, INLINE = KINDS = range(6)
 
+_HEADINGS = "h1 h2 h3 h4 h5 h6".split()
 # The HTML elements that start a new block of text. All others are inline.
 _KIND_OF_TAG = {
     **dict.fromkeys("p pre blockquote figcaption caption".split(), PARAGRAPH),
-    **dict.fromkeys("h1 h2 h3 h4 h5 h6".split(), HEADING),
+    **dict.fromkeys(_HEADINGS, HEADING),
     **dict.fromkeys("ul ol li dl dt dd menu".split(), LIST),
     **dict.fromkeys(
         "address article aside center details dialog div fieldset figure footer form header hgroup legend main nav"
@@ -32,12 +33,14 @@ _KIND_OF_TAG = {
 # Elements that have no end tag, and elements whose content is not text of the page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INVISIBLE = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    "annotation annotation-xml audio button canvas datalist iframe noembed noframes noscript object script select style"
+    " svg template textarea title video".split()
 )
 # The open elements that a start tag ends, and those beyond which it does not look for them.
-_END_OF_PARAGRAPH = ({"p"}, _INVISIBLE)
+_ENDS_BEFORE_BLOCKS = [({"svg"}, {"desc", "foreignobject"}), ({"p"}, _INVISIBLE)]
 _IMPLIED_ENDS = {
-    "a": ({"a"}, set()),
+    **{tag: ({tag}, set()) for tag in ("a", "button", "select")},
+    **dict.fromkeys(["thead", "tbody", "tfoot"], ({"caption", "thead", "tbody", "tfoot"}, {"table"})),
     "li": ({"li"}, {"ul", "ol", "menu"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
@@ -49,7 +52,7 @@ _IMPLIED_ENDS = {
 # Further attributes that say what a container is.
 _NAMING_ATTRIBUTES = ("aria-label", "data-component", "data-testid", "itemprop")
 
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_STYLE_OF_DISPLAY = re.compile(r"(?<![\w-])(display|visibility)\s*+:\s*+([\w-]+)")
 _NODES_AT_ONCE = 1 << 16
 
 
@@ -190,13 +193,13 @@ class _TreeBuilder:
 
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
         kind = _KIND_OF_TAG.get(tag, INLINE)
+        self._end_implied(tag)
         if (kind != INLINE or tag in ("br", "hr")) and not self._stack[-1].is_hidden:
             self._end_block()
         if tag in _VOID:
             return
-        self._end_implied(tag)
         _, node, block_node, depth, is_hidden, is_link = self._stack[-1]
-        is_hidden = is_hidden or tag in _INVISIBLE or _is_hidden(attributes)
+        is_hidden = is_hidden or _is_hidden(tag, attributes)
         if not is_hidden and (kind != INLINE or self._is_named(tag, attributes)):
             self._end_run()
             element = self.elements.setdefault(_described(tag, attributes), len(self.elements))
@@ -212,7 +215,7 @@ class _TreeBuilder:
         return has_name and tag not in ("html", "body") and not (self._innermost("pre") or self._innermost("code"))
 
     def _end(self, tag: str) -> None:
-        place = self._innermost(tag)
+        place = max(map(self._innermost, _HEADINGS)) if tag in _HEADINGS else self._innermost(tag)
         if not place and tag in ("br", "p") and not self._stack[-1].is_hidden:
             self._end_block()
         # An inline element cannot end a block that began inside it.
@@ -235,7 +238,8 @@ class _TreeBuilder:
         return places[-1] if places else 0
 
     def _end_implied(self, tag: str) -> None:
-        for ended, limits in filter(None, [tag in _KIND_OF_TAG and _END_OF_PARAGRAPH, _IMPLIED_ENDS.get(tag)]):
+        general = _ENDS_BEFORE_BLOCKS if tag in _KIND_OF_TAG else []
+        for ended, limits in filter(None, [*general, _IMPLIED_ENDS.get(tag)]):
             place = max(map(self._innermost, ended))
             if place and place > max(map(self._innermost, limits), default=0):
                 self._end(self._stack[place].tag)
@@ -264,8 +268,17 @@ class _TreeBuilder:
         self.nodes[node * len(_Node._fields) + _Node._fields.index("end")] = self._n_nodes
 
 
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or ("style" in attributes and bool(_HIDING_STYLE.search(attributes["style"])))
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether a reader never sees an element's text.
+
+    A whole page is hidden only until its scripts have run, and a folded chapter only until it is opened.
+    """
+    if tag in ("html", "body"):
+        return False
+    if tag in _INVISIBLE or ("hidden" in attributes and attributes["hidden"].lower() != "until-found"):
+        return True
+    style = dict(_STYLE_OF_DISPLAY.findall(attributes["style"].lower())) if "style" in attributes else {}
+    return style.get("display") == "none" or style.get("visibility") == "hidden"
 
 
 def _described(tag: str, attributes: dict[str, str]) -> Element:

@@ -28,6 +28,7 @@ PRIOR_WEIGHTS = {
     "text_in_declared_core": 1.0,
     "text_in_peer_article": 6.5,
     "text_in_twin_of_core": 4.5,
+    "text_in_sequel_of_core": 4.5,
     "text_heads_core": 7.0,
     "text_beside_core": -1.5,
     "text_beside_declared_core": -5.0,
@@ -37,6 +38,8 @@ _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 _TYPICAL_BLOCK_CHARS, _CHAPTER_CHARS = 40, 300
 # A heading may stand this many blocks before the text that it belongs to.
 _HEADING_REACH = 3
+# A title with its lead has at most this many blocks.
+_LEAD_BLOCKS = 3
 # A list is a menu, and a block a mere link, above the first share of links. A chapter stays below the second.
 _MOSTLY_LINKS, _FEW_LINKS = 0.8, 0.25
 # How much a word counts that may name a chapter's topic, or that names only a heading or a part of a sentence.
@@ -132,6 +135,7 @@ class _Layout:
         self.in_core = forest.is_within(self.is_core)
         self.in_peer = forest.is_within(self._is_peer(self.region)) & ~self.in_core
         self.in_twin = forest.is_within(self._is_twin(self.region))
+        self.in_sequel = forest.is_within(self._is_sequel(self.region)) & ~self.is_declared
         distance = (forest.block[regions] * ~blocks.opens_with_heading[regions])[forest.page] - forest.block
         self.heads_core = (blocks.kind == HEADING) & (0 < distance) & (distance <= _HEADING_REACH)
         prose = forest.sum_below(self._prose * (blocks.kind != HEADING))
@@ -197,6 +201,14 @@ class _Layout:
         style = style[forest.element]
         return (style > 0) & (style == style[region]) & (forest.depth == forest.depth[region])
 
+    def _is_sequel(self, region: np.ndarray) -> np.ndarray:
+        """Whether each node is the body after a core of only a title and a lead: a longer neighbour with no heading."""
+        forest, blocks, prose = self._forest, self._blocks, self._forest.sum_below(self._prose)
+        is_lead = forest.holds(self._is_title) & (forest.sum_below(blocks.is_last_run) <= _LEAD_BLOCKS)
+        follows = (forest.parent == forest.parent[region]) & (forest.end > forest.end[region])
+        is_plain = (forest.kind == CONTAINER) & ~blocks.opens_with_heading & (blocks.link_share < _FEW_LINKS)
+        return is_lead[region] & follows & is_plain & (prose > prose[region])
+
 
 class _Trimmings:
     """What HTML puts within an article without it being part of the text."""
@@ -257,6 +269,7 @@ def _columns(forest: Forest, blocks: _Blocks, layout: _Layout, trimmings: _Trimm
         "text_in_declared_core": is_text & layout.in_core & layout.is_declared,
         "text_in_peer_article": is_text & layout.in_peer,
         "text_in_twin_of_core": is_beside & layout.in_twin,
+        "text_in_sequel_of_core": is_beside & layout.in_sequel & ~layout.in_twin,
         "text_heads_core": is_beside & layout.heads_core,
         "text_beside_core": is_beside,
         "text_beside_declared_core": is_beside & layout.is_declared & ~(layout.heads_core & layout.in_declared),

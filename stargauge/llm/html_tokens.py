@@ -23,10 +23,11 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""", re.ASCII)
-# The elements whose content is neither markup nor text of the page, each with the tag that ends it.
+# The elements besides scripts whose content is neither markup nor text of the page, each with the tag that ends it.
 _END_OF_RAW_TEXT = {
-    tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE | re.ASCII) for tag in ("script", "style", "textarea", "title")
+    tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE | re.ASCII) for tag in ("style", "textarea", "title")
 }
+_MARK_IN_SCRIPT = re.compile(r"<!(?=--)|-->|</?script[\s/>]", re.IGNORECASE | re.ASCII)
 # Eight digits already lie beyond the last code point, and Python refuses to convert thousands.
 _ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -35,9 +36,9 @@ def tokens(html: str) -> Iterator[tuple[int, str, dict[str, str] | None]]:
     """``(START, tag, attributes)``, ``(END, tag, None)`` and ``(DATA, text, None)``, in page order.
 
     Names are lower case, and the character references in text are decoded. Comments, declarations, scripts and
-    styles give no text. A tag that closes itself is a start and an end.
+    styles give no text, nor does a byte order mark at the start. A tag that closes itself is a start and an end.
     """
-    at = 0
+    at = int(html.startswith("\ufeff"))
     while match := _MARKUP.search(html, at):
         if match.start() > at:
             yield DATA, _decoded(html[at : match.start()]), None
@@ -49,6 +50,8 @@ def tokens(html: str) -> Iterator[tuple[int, str, dict[str, str] | None]]:
             yield START, tag, _parsed(attributes) if attributes else {}
         if slash or close == "/>":
             yield END, tag, None
+        elif tag == "script":
+            at = _end_of_script(html, at)
         elif tag in _END_OF_RAW_TEXT:
             end = _END_OF_RAW_TEXT[tag].search(html, at)
             at = end.start() if end else len(html)
@@ -56,6 +59,23 @@ def tokens(html: str) -> Iterator[tuple[int, str, dict[str, str] | None]]:
         yield DATA, _decoded(html[at:]), None
 
 
+def _end_of_script(html: str, start: int) -> int:
+    """Where a script's end tag is. A script within comment marks may write out another, with an end tag of its own."""
+    is_commented = is_nested = False
+    for mark in _MARK_IN_SCRIPT.finditer(html, start):
+        if mark[0] == "<!":
+            is_commented = True
+        elif mark[0] == "-->":
+            is_commented = is_nested = False
+        elif not mark[0].startswith("</"):
+            is_nested = is_commented
+        elif is_nested:
+            is_nested = False
+        else:
+            return mark.start()
+    return len(html)
+
+
 def _parsed(attributes: str) -> dict[str, str]:
     """Of attributes with the same name, the first counts."""
     return {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(attributes))}

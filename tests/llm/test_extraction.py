@@ -293,6 +293,45 @@ def test_odd_markup(spark):
     assert extracted(spark, cases) == list(cases.values())
 
 
+def test_only_what_a_reader_never_sees_counts_as_hidden(spark):
+    cases = {
+        f'<body style="display:none"><article>{STORY}': STORY_TEXT,
+        f"<html hidden><article>{STORY}": STORY_TEXT,
+        f'<div style="-webkit-backface-visibility: hidden; --menu-display: none"><article>{STORY}': STORY_TEXT,
+        f'<article style="display: none; display: block">{STORY}': STORY_TEXT,
+        f"<article>{STORY}<section hidden=until-found><p>{OTHER}": f"{STORY_TEXT}\n{OTHER}",
+        f'<article>{STORY}<p style="color:red;DISPLAY : None !important">no<p style="visibility:hidden">no': STORY_TEXT,
+        f"<article>{STORY}<noframes>no</noframes><noembed>no</noembed><datalist><option>no</datalist>": STORY_TEXT,
+        "<article><p>It is <math><mi>x</mi><annotation>{x}</annotation></math>.": "It is x.",
+        f"\ufeff<!doctype html>{STORY}": STORY_TEXT,
+    }
+    assert extracted(spark, cases) == list(cases.values())
+
+
+def test_elements_that_are_left_open_end_where_a_browser_ends_them(spark):
+    cases = {
+        f'<article><svg><path d="M0 0">{STORY}': STORY_TEXT,
+        f"<article>{STORY}<svg><foreignObject><p>no</p></foreignObject><text>no</svg>": STORY_TEXT,
+        f"<button>Menu<button>Search</button><article>{STORY}": STORY_TEXT,
+        f"<select><option>a<select><option>b</select><article>{STORY}": STORY_TEXT,
+        f"<article><h1>Title</h2>{FIRST}<p>{SECOND}": STORY_TEXT,
+        f"<article>{STORY}<table><thead hidden><tr><th>no<tbody><tr><td>{OTHER}": f"{STORY_TEXT}\n{OTHER}",
+        f'<article><script><!-- write("<script>a()</script>"); b() //--></script>{STORY}': STORY_TEXT,
+        f'<article><script><!-- a()</script><script><!--> "<script>"</script>{STORY}': STORY_TEXT,
+    }
+    assert extracted(spark, cases) == list(cases.values())
+
+
+def test_a_body_in_a_box_of_its_own_stays_with_its_title_and_lead(spark):
+    lead, body = f"<div><div class=a><h1>Title</h1><p>{FIRST}</div><div class=ad>Buy</div>", f"<p>{SECOND}<p>{OTHER}"
+    cases = {
+        f"{lead}<div class=b>{body}</div><div class=c><p>Imprint": f"{STORY_TEXT}\n{OTHER}",
+        f"{lead}<div class=comments>{body}": f"Title\n{FIRST}",
+        f"{lead}<div class=b><h3>Your views</h3>{body}": f"Title\n{FIRST}",
+    }
+    assert extracted(spark, cases) == list(cases.values())
+
+
 def test_tags_attributes_and_text_are_told_apart():
     page = """<!doctype html><A HREF=/ title='a>b' title=c hidden>1 < 2<br/><script>"</p>"</script ><![odd]></a><b x"""
     assert list(tokens(page)) == [
@@ -306,7 +345,7 @@ def test_character_references_may_have_any_number_of_digits():
     assert list(tokens(f"&#{'0' * 5000}65;&#{'9' * 5000};&#0;")) == [(DATA, "A\ufffd\ufffd", None)]
 
 
-@pytest.mark.parametrize("opening", ["<a ", "<!--", "</", "<a b='", "<![", "<?", "<script>", "<a b = / "])
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "</", "<a b='", "<![", "<?", "<script>", "<script><!--", "<a b = / "])
 def test_markup_that_is_opened_again_and_again_takes_no_time(opening):
     started = time.thread_time()
     assert Forest(["<p>kept" + opening * 100_000]).texts[-1] == "kept"
