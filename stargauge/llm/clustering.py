@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import as_matrix, list_array, offsets_of
 from stargauge.llm.frames import broadcast_model
-from stargauge.llm.va_file import DistanceTables, Grid
+from stargauge.llm.va_file import CandidateFilter, Grid
 from stargauge.operators.materialize import spool
 from stargauge.sources.tables import local_frame
 
 _ASSIGNED_SCHEMA = "vec_id BIGINT, cluster INT, distance BIGINT, n_candidates INT"
-_BOUNDS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -97,7 +96,8 @@ def cluster_embeddings(
 
     Vectors that are null, of another length, or have a null or non-finite component are left out. Repeated rows each
     count, and may start several centroids. A null id hashes as no digits. With fewer than ``k`` vectors there are as
-    many centroids as vectors. Further columns are ignored, and an empty table gives no rows.
+    many centroids as vectors. Further columns are ignored, and an empty table gives no rows. What is broadcast or
+    collected is a few numbers for each of the centroids' components, however many vectors there are.
     """
     if min(width, k) < 1 or rounds < 0:
         raise ValueError("width and k must be positive, and rounds not negative.")
@@ -143,14 +143,14 @@ def _approximation(grid: Grid) -> Column:
 
 def _assign(stored: DataFrame, grid: Grid, centroids: np.ndarray) -> DataFrame:
     """Add each vector's ``cluster`` and ``n_candidates``. Only the approximations leave the JVM."""
-    tables = broadcast_model(stored.sparkSession, DistanceTables(grid, centroids))
-    rows_at_once = max(1, _BOUNDS_AT_ONCE // len(centroids))
+    # Of equal centroids only the first can win, and the rest would make a candidate list of every vector near them.
+    numbers = np.sort(np.unique(centroids, axis=0, return_index=True)[1]).astype(np.int32)
+    shared = broadcast_model(stored.sparkSession, CandidateFilter(grid, centroids[numbers]))
 
     def candidates(cells: pa.Array) -> pa.Array:
         packed = np.frombuffer(b"".join(cells.to_pylist()), np.uint8).reshape(len(cells), grid.n_bytes)
-        parts = np.array_split(packed, len(packed) // rows_at_once + 1)
-        is_candidate = np.concatenate([tables.value.candidates(part) for part in parts])
-        return list_array(np.nonzero(is_candidate)[1].astype(np.int32), offsets_of(is_candidate.sum(axis=1)))
+        rows, found = shared.value.candidates(packed)
+        return list_array(numbers[found], offsets_of(np.bincount(rows, minlength=len(cells))))
 
     measured = F.transform("candidates", lambda at: F.struct(_distance(grid, centroids, at), at.alias("cluster")))
     cluster = F.when(F.size("candidates") == 1, F.col("candidates")[0]).otherwise(F.array_min(measured)["cluster"])

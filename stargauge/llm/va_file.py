@@ -1,18 +1,21 @@
 """Vector approximations, after Weber, Schek and Blott's VA-file (1998): a few bits per dimension name a cell.
 
-A cell bounds what its dimension adds to the distance from each centroid. Those bounds are tabulated once per set of
-centroids, so a vector's distance intervals are sums of table entries. A centroid whose interval starts above the end
-of another's cannot be the nearest.
+A cell bounds what its dimension adds to the distance from each centroid. Those bounds are tabulated, so a vector's
+distance intervals are sums of table entries. A centroid whose interval starts above the end of another's cannot be the
+nearest.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 # The inner cells of a dimension share this many standard deviations on either side of its mean.
 _REACH = 3.0
+_BOUNDS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -56,27 +59,64 @@ class Grid:
 class DistanceTables:
     """The least and the most that each cell of each dimension adds to the squared distance from each centroid.
 
-    Distances are taken less that from the centroids' own mean. This changes no comparison between them, and takes
-    out of the intervals the large part of their width that all centroids have in common. What is left is linear
+    Distances are taken less that from an ``origin`` amid the centroids. This changes no comparison between them, and
+    takes out of the intervals the large part of their width that all centroids have in common. What is left is linear
     within a cell, so its extremes lie at the cell's ends.
     """
 
-    def __init__(self, grid: Grid, centroids: np.ndarray):
-        self.grid, marks = grid, grid.marks.astype(object if grid.is_wide else np.int64)
-        middle = (centroids.sum(axis=0, dtype=object) // len(centroids)).astype(np.int64)[:, None, None]
+    def __init__(self, grid: Grid, centroids: np.ndarray, origin: np.ndarray):
+        marks = grid.marks.astype(object if grid.is_wide else np.int64)
         ends = marks[:, :-1, None], marks[:, 1:, None] - 1
-        at_ends = [np.square(end - centroids.T[:, None, :]) - np.square(end - middle) for end in ends]
-        self.least, self.most = np.minimum(*at_ends), np.maximum(*at_ends)
-
-    def intervals(self, approximations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lower and upper bounds, by vector and centroid."""
-        lower, upper = np.zeros((2, len(approximations), self.least.shape[2]), self.least.dtype)
-        for least, most, cells in zip(self.least, self.most, self.grid.cells(approximations).T):
-            lower += least[cells]
-            upper += most[cells]
+        at_ends = [np.square(end - centroids.T[:, None, :]) - np.square(end - origin[:, None, None]) for end in ends]
+        self.least, self.most = np.minimum(*at_ends, order="C"), np.maximum(*at_ends, order="C")
+
+    def intervals(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lower and upper bounds for some vectors' :meth:`~Grid.cells`, by vector and centroid."""
+        lower, upper = np.zeros((2, len(cells), self.least.shape[2]), self.least.dtype)
+        for least, most, cell in zip(self.least, self.most, cells.T):
+            lower += least[cell]
+            upper += most[cell]
         return lower, upper
 
-    def candidates(self, approximations: np.ndarray) -> np.ndarray:
-        """Whether each centroid's interval overlaps the one that ends first. The nearest and all its ties do."""
-        lower, upper = self.intervals(approximations)
-        return lower <= upper.min(axis=1, keepdims=True)
+
+@dataclass(frozen=True)
+class CandidateFilter:
+    """Rules out centroids by their distance intervals, however many there are.
+
+    Tables are a hundred times larger than their centroids. So they are never sent anywhere, but built where they are
+    used, for as many centroids at a time as fit into ``table_entries``. That size changes no result.
+    """
+
+    grid: Grid
+    centroids: np.ndarray
+    table_entries: int = 1 << 21
+
+    def candidates(self, approximations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row numbers and centroid numbers, in order, whose interval overlaps the one that ends first in its row.
+
+        The nearest centroid and all its ties are among them.
+        """
+        if not len(approximations):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        cells, found = self.grid.cells(approximations), []
+        first_end = np.full(len(cells), math.inf, object) if self.grid.is_wide else np.full(len(cells), 2**63 - 1)
+        for first, tables in self._blocks():
+            rows_at_once = max(1, _BOUNDS_AT_ONCE // tables.least.shape[2])
+            for start in range(0, len(cells), rows_at_once):
+                rows = slice(start, start + rows_at_once)
+                lower, upper = tables.intervals(cells[rows])
+                first_end[rows] = np.minimum(first_end[rows], upper.min(axis=1))
+                row, centroid = np.nonzero(lower <= first_end[rows, None])
+                found.append((start + row, first + centroid, lower[row, centroid]))
+        # A later block may have ruled out what an earlier one let through.
+        row, centroid, lower = map(np.concatenate, zip(*found))
+        kept = np.flatnonzero(lower <= first_end[row])
+        kept = kept[np.argsort(row[kept], kind="stable")]
+        return row[kept], centroid[kept]
+
+    def _blocks(self) -> Iterator[tuple[int, DistanceTables]]:
+        """The number of each block's first centroid, and its tables. All have one origin, and so can be compared."""
+        origin = self.centroids.mean(axis=0).astype(np.int64).clip(self.grid.marks[:, 0], self.grid.marks[:, -1] - 1)
+        per_block = max(1, self.table_entries // self.grid.marks.size)
+        for first in range(0, len(self.centroids), per_block):
+            yield first, DistanceTables(self.grid, self.centroids[first : first + per_block], origin)

@@ -1,4 +1,5 @@
 import math
+import pickle
 from hashlib import sha256
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 
 from stargauge.llm import jobs
 from stargauge.llm.clustering import cluster_embeddings, largest_component
-from stargauge.llm.va_file import DistanceTables, Grid
+from stargauge.llm.va_file import CandidateFilter, DistanceTables, Grid
 from stargauge.sources.tables import read_table
 from tests.llm.corpora import bag, frame
 
@@ -47,6 +48,10 @@ def clustered(spark, rows, **settings):
     return cluster_embeddings(frame(spark, rows, SCHEMA), **settings).report()
 
 
+def grid_of(vectors, bits):
+    return Grid.fit(vectors.min(axis=0), vectors.max(axis=0), vectors.mean(axis=0), vectors.std(axis=0), bits)
+
+
 def odd_vectors():
     """Few different values, so that ties abound, a third of the rows alike, and every kind of unusable vector."""
     rows = list(enumerate((np.random.default_rng(0).integers(-3, 4, (200, 3)) / 2).tolist()))
@@ -60,17 +65,43 @@ def test_intervals_hold_the_distances_and_candidates_the_nearest(bits):
     rng = np.random.default_rng(bits)
     vectors = np.column_stack([np.rint(rng.standard_t(2, (500, 4)) * 20), np.full(500, -7)]).astype(np.int64)
     centroids = vectors[[0, 1, 2, 3, 3]]
-    grid = Grid.fit(vectors.min(axis=0), vectors.max(axis=0), vectors.mean(axis=0), vectors.std(axis=0), bits)
-    packed, tables = grid.approximate(vectors), DistanceTables(grid, centroids)
+    grid, origin = grid_of(vectors, bits), centroids.sum(axis=0) // 5
+    packed, tables = grid.approximate(vectors), DistanceTables(grid, centroids, origin)
     assert packed.shape == (500, math.ceil(5 * bits / 8))
     cells, each = grid.cells(packed).astype(int), np.arange(5)
     assert ((grid.marks[each, cells] <= vectors) & (vectors < grid.marks[each, cells + 1])).all()
 
     distances = np.square(vectors[:, None] - centroids).sum(axis=2)
-    relative = distances - np.square(vectors - centroids.sum(axis=0) // 5).sum(axis=1, keepdims=True)
-    lower, upper = tables.intervals(packed)
+    relative = distances - np.square(vectors - origin).sum(axis=1, keepdims=True)
+    lower, upper = tables.intervals(cells)
     assert ((lower <= relative) & (relative <= upper)).all()
-    assert tables.candidates(packed)[distances == distances.min(axis=1, keepdims=True)].all()
+    nearest = np.nonzero(distances == distances.min(axis=1, keepdims=True))
+    assert set(zip(*nearest)) <= set(zip(*CandidateFilter(grid, centroids).candidates(packed)))
+
+
+@pytest.mark.parametrize("spread", [50, 10**12], ids=["narrow", "wide"])
+def test_candidates_do_not_depend_on_how_many_centroids_share_a_table(spread):
+    vectors = np.random.default_rng(1).integers(-spread, spread, (400, 6))
+    grid, centroids = grid_of(vectors, 3), vectors[:200]
+    packed = grid.approximate(vectors)
+    whole, *in_blocks = (CandidateFilter(grid, centroids, n).candidates(packed) for n in (10**6, 400, 1))
+    assert len(vectors) < len(whole[0]) < len(vectors) * len(centroids) / 5
+    assert all(np.array_equal(whole, found) for found in in_blocks)
+    assert [len(part) for part in CandidateFilter(grid, centroids).candidates(packed[:0])] == [0, 0]
+
+
+def test_many_long_centroids_travel_without_their_tables():
+    centroids = np.random.default_rng(2).integers(-99, 99, (512, 768))
+    sieve = CandidateFilter(grid_of(centroids, 6), centroids)
+    rows, found = sieve.candidates(sieve.grid.approximate(centroids[::64]))
+    assert np.array_equal(found, 64 * rows) and len(rows) == 8
+    assert len(pickle.dumps(sieve)) < 1.2 * centroids.nbytes
+
+
+def test_a_much_repeated_vector_needs_no_full_vector_although_it_starts_several_centroids(spark):
+    rows = [(at, [float(at % 3), 0.0]) for at in range(90)]
+    settings = {"width": 2, "k": 12, "rounds": 1, "scale": 64, "seed": 1}
+    assert bag(clustered(spark, rows, **settings)) == bag((*row, 1) for row in lloyd(rows, **settings))
 
 
 @pytest.mark.parametrize("bits", [1, 6])
