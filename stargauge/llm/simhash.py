@@ -7,7 +7,7 @@ distance of their fingerprints. Two-bit segments keep that bound tight; wider on
 A grid over all 32 axes would have far too many neighbouring cells. The axes are therefore dealt into groups. Points
 within distance ``d`` differ in at most ``d`` groups, so they share a cell in the grid that leaves those groups out.
 The join visits every such grid, applies the Manhattan bound within each cell and verifies the survivors bit by bit.
-It misses no link.
+It misses no link. A large corpus needs hundreds of grids, so they are visited in waves of a fixed number.
 
 Many near copies of one text crowd a cell. Such a cell is first linked within small blocks, which already connects
 nearly all of it. Only the points that are left outside its largest component are then compared with the whole cell.
@@ -17,9 +17,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import combinations
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ from stargauge.llm.side_tables import attach_in_place
 from stargauge.llm.tiles import TILE, blocks_needed, deal_tiles, partners, with_tiles
 from stargauge.operators.lookup import Lookup, attach, keep_matching
 from stargauge.operators.materialize import spool
-from stargauge.session import shuffle_partitions
+from stargauge.session import shuffle_partitions, with_settings
 
 HASH_SEED = 42
 
@@ -48,6 +48,8 @@ _COMPARISONS_PER_SHUFFLED_POINT = 50
 _FIRST_BLOCK_ROWS = 256
 # Cells are sized up from a sample, of which a barely crowded one has about this many points.
 _SAMPLED_PER_CROWD = 64
+# With this, Spark frees a query's shuffle files when it ends, and not at some later garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _TEXT_AT_ONCE = 4 << 20
 _PAIRS_AT_ONCE = 500_000
@@ -97,32 +99,18 @@ def grid_masks(n_points: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def link_fingerprints(nodes: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+def link_fingerprints(nodes: DataFrame, max_distance: int, block_rows: int, grids_at_once: int = 16) -> DataFrame:
     """Edges that connect the distinct fingerprints in ``node`` just as all links within ``max_distance`` would.
 
     Cells that a sample puts at over ``block_rows`` points count as crowded. That only decides how the work is divided,
     and every point takes part. A task reports spanning stars instead of pairs.
-    """
-
-    def links_in(tiles: DataFrame) -> DataFrame:
-        dealt = deal_tiles(tiles.select("node", "point", "cell", "block", *TILE), ["cell"])
-        return dealt.mapInArrow(partial(_link_within_tiles, max_distance), EDGE_SCHEMA)
 
-    entries, one_in = _grid_entries(nodes, max_distance), max(block_rows // _SAMPLED_PER_CROWD, 1)
-    sample = entries.where(F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0)
-    cells = sample.groupBy("cell").agg((F.count("*") * one_in).alias("count")).where(F.col("count") > block_rows)
-    blocks = F.ceil(F.col("count") / min(block_rows, _FIRST_BLOCK_ROWS)).cast("int").alias("blocks")
-    crowded = Lookup.computed(cells.select("cell", blocks), "cell")
-    # With the cell in the hash, a point has other companions in every grid.
-    block = F.pmod(F.hash("node", "cell"), F.coalesce("blocks", F.lit(1)))
-    edges = links_in(attach(entries, crowded).withColumns(dict.fromkeys(["block", *TILE], block)))
-    if crowded.frame.isEmpty():
-        return edges
-
-    roots = component_roots(edges)
-    crowds = keep_matching(entries, crowded).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    stars = roots.where("root < node").withColumnRenamed("root", "parent")
-    return stars.unionByName(links_in(stray_tiles(spool(crowds), block_rows)))
+    Each wave of ``grids_at_once`` stores its edges and frees its shuffle files before the next begins. So the disk that
+    a fingerprint takes on the executors does not grow with the corpus, and a lost executor costs at most one wave.
+    """
+    waves, nodes = batched(grid_masks(nodes.count(), max_distance), grids_at_once), with_settings(nodes, _FREE_SHUFFLES)
+    stored = [spool(_links_in_grids(nodes, masks, max_distance, block_rows)) for masks in waves]
+    return reduce(lambda edges, more: edges.unionByName(more), stored)
 
 
 def stray_tiles(crowds: DataFrame, block_rows: int) -> DataFrame:
@@ -175,16 +163,40 @@ def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
         yield [b" ".join(words)]
 
 
-def _grid_entries(nodes: DataFrame, max_distance: int) -> DataFrame:
-    """Each ``node`` with its ``point``, once for its ``cell`` in every grid."""
+def _links_in_grids(nodes: DataFrame, masks: Sequence[int], max_distance: int, block_rows: int) -> DataFrame:
+    """Edges that stand for all links whose ends share a cell in one of some grids."""
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        dealt = deal_tiles(tiles.select("node", "point", "cell", "block", *TILE), ["cell"])
+        return dealt.mapInArrow(partial(_link_within_tiles, max_distance), EDGE_SCHEMA)
+
+    entries, one_in = _grid_entries(nodes, masks), max(block_rows // _SAMPLED_PER_CROWD, 1)
+    sample = entries.where(F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0)
+    cells = sample.groupBy("cell").agg((F.count("*") * one_in).alias("count")).where(F.col("count") > block_rows)
+    blocks = F.ceil(F.col("count") / min(block_rows, _FIRST_BLOCK_ROWS)).cast("int").alias("blocks")
+    crowded = Lookup.computed(cells.select("cell", blocks), "cell")
+    # With the cell in the hash, a point has other companions in every grid.
+    block = F.pmod(F.hash("node", "cell"), F.coalesce("blocks", F.lit(1)))
+    edges = links_in(attach(entries, crowded).withColumns(dict.fromkeys(["block", *TILE], block)))
+    if crowded.frame.isEmpty():
+        return edges
+
+    roots = component_roots(edges)
+    crowds = keep_matching(entries, crowded).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    stars = roots.where("root < node").withColumnRenamed("root", "parent")
+    return stars.unionByName(links_in(stray_tiles(spool(crowds), block_rows)))
+
+
+def _grid_entries(nodes: DataFrame, masks: Sequence[int]) -> DataFrame:
+    """Each ``node`` with its ``point``, once for its ``cell`` in each of some grids."""
     low, high = f"(node & {_LOW_BITS})", f"(shiftrightunsigned(node, 1) & {_LOW_BITS})"
     # The counts 0, 1 and 2 are written 00, 01 and 11, so a Manhattan distance is the number of differing bits.
     point = F.expr(f"({low} | {high}) | shiftleft({low} & {high}, 1)").alias("point")
-    masks = F.array(*[F.lit(mask).cast("long") for mask in grid_masks(nodes.count(), max_distance)])
+    grids = F.array(*[F.lit(mask).cast("long") for mask in masks])
     cell = F.xxhash64("mask", F.col("point").bitwiseAND(F.col("mask"))).alias("cell")
     # Fingerprints are tiny and fan out over all grids, so they must not stay in their few input splits.
     spread = nodes.select("node").repartition(shuffle_partitions(nodes.sparkSession), "node")
-    return spread.select("node", point, F.explode(masks).alias("mask")).select("node", "point", cell)
+    return spread.select("node", point, F.explode(grids).alias("mask")).select("node", "point", cell)
 
 
 def _link_within_tiles(max_distance: int, batches: Batches) -> Iterator[pa.RecordBatch]:

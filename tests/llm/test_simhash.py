@@ -1,5 +1,6 @@
 import random
-from itertools import combinations
+from itertools import accumulate, combinations
+from operator import xor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -75,6 +76,16 @@ def test_a_crowded_cell_with_few_links_loses_none(spark, block_rows):
     assert bag(found.select("first_id", "component_id")) == bag((at, at % 120) for at in range(240))
 
 
+def test_a_chain_holds_together_when_each_link_is_found_in_another_wave(spark):
+    # Each step flips one bit in each of four of the six groups of axes, so only one grid has both its ends in a cell.
+    steps = [sum(1 << 2 * (group + at % 5 * 6) for group in four) for at, four in enumerate(combinations(range(6), 4))]
+    chain = list(accumulate(steps, xor, initial=0))
+    nodes = local_frame(spark, [(value, at) for at, value in enumerate([*chain, -1])], "node BIGINT, first_id BIGINT")
+    assert len(grid_masks(nodes.count(), 4)) == len(steps) == len(set(chain)) - 1
+    found = with_components(nodes, link_fingerprints(nodes, 4, 1024, grids_at_once=4))
+    assert bag(found.select("first_id", "component_id")) == bag([*[(at, 0) for at in range(16)], (16, 16)])
+
+
 def test_the_connected_part_of_a_crowd_meets_only_the_strays(spark):
     crowds = spark.range(4000).selectExpr("id AS node", "id DIV 2000 AS cell", "least(id, 5) AS root")
     tiles = stray_tiles(crowds, block_rows=10)
