@@ -158,9 +158,10 @@ class Forest:
 
 
 class _Open(NamedTuple):
-    """An open tag, with the innermost node and the innermost block-level node that its content belongs to."""
+    """An open tag, with its number in the page, and the innermost node and block-level node of its content."""
 
     tag: str
+    number: int
     node: int
     block_node: int
     depth: int
@@ -169,19 +170,34 @@ class _Open(NamedTuple):
 
 
 class _TreeBuilder:
-    """Collects the nodes of pages. Like a browser, it supplies missing end tags and ignores stray ones."""
+    """Collects the nodes of pages. Like a browser, it supplies missing end tags and ignores stray ones.
+
+    Unlike a browser, it ends an inline element that is never closed before its first block. Otherwise one lost end tag
+    would make a link or an advert of the rest of an article. That shows only later, so such a page is read twice.
+    """
 
     def __init__(self):
         self.nodes, self.texts, self.elements = array("i"), [], {Element(): 0}
         self._stack, self._places, self._n_nodes = [], defaultdict(list), 0
         self._parts, self._link_chars, self._block, self._has_text = [], 0, 0, False
+        # Tags by number: those that may take no further block, the inline ones without an end tag, and the last block.
+        self._ending, self._left_open, self._last_block_tag, self._needs_mending = set(), set(), 0, False
 
     def add_page(self, html: str) -> None:
+        n_nodes, n_texts, block = self._n_nodes, len(self.texts), self._block
+        self._read(html, ending=set())
+        if self._needs_mending:
+            del self.nodes[n_nodes * len(_Node._fields) :], self.texts[n_texts:]
+            self._n_nodes, self._block = n_nodes, block
+            self._read(html, ending=self._left_open)
+
+    def _read(self, html: str, ending: set[int]) -> None:
         root = self._add(-1, 0, CONTAINER)
-        self._stack, self._places = [_Open("", root, root, 0, False, False)], defaultdict(list)
-        for token, value, attributes in tokens(html):
+        self._stack, self._places = [_Open("", 0, root, root, 0, False, False)], defaultdict(list)
+        self._ending, self._left_open, self._last_block_tag, self._needs_mending = ending, set(), 0, False
+        for number, (token, value, attributes) in enumerate(tokens(html), start=1):
             if token == START:
-                self._start(value, attributes)
+                self._start(value, number, attributes)
             elif token == END:
                 self._end(value)
             elif not self._stack[-1].is_hidden:
@@ -191,14 +207,18 @@ class _TreeBuilder:
         self._end_block()
         self._finish(root)
 
-    def _start(self, tag: str, attributes: dict[str, str]) -> None:
+    def _start(self, tag: str, number: int, attributes: dict[str, str]) -> None:
         kind = _KIND_OF_TAG.get(tag, INLINE)
         self._end_implied(tag)
+        if kind != INLINE:
+            while self._stack[-1].number in self._ending:
+                self._close_down_to(len(self._stack) - 1)
+            self._last_block_tag = number
         if (kind != INLINE or tag in ("br", "hr")) and not self._stack[-1].is_hidden:
             self._end_block()
         if tag in _VOID:
             return
-        _, node, block_node, depth, is_hidden, is_link = self._stack[-1]
+        _, _, node, block_node, depth, is_hidden, is_link = self._stack[-1]
         is_hidden = is_hidden or _is_hidden(tag, attributes)
         if not is_hidden and (kind != INLINE or self._is_named(tag, attributes)):
             self._end_run()
@@ -207,7 +227,7 @@ class _TreeBuilder:
             block_node = block_node if kind == INLINE else node
         is_link = is_link or (tag == "a" and "href" in attributes)
         self._places[tag].append(len(self._stack))
-        self._stack.append(_Open(tag, node, block_node, depth, is_hidden, is_link))
+        self._stack.append(_Open(tag, number, node, block_node, depth, is_hidden, is_link))
 
     def _is_named(self, tag: str, attributes: dict[str, str]) -> bool:
         """Whether an inline element says what it is. Names on the whole page, or within program code, do not."""
@@ -218,8 +238,13 @@ class _TreeBuilder:
         place = max(map(self._innermost, _HEADINGS)) if tag in _HEADINGS else self._innermost(tag)
         if not place and tag in ("br", "p") and not self._stack[-1].is_hidden:
             self._end_block()
+        if place:
+            self._ending.add(self._stack[place].number)
+            self._close(place)
+
+    def _close(self, place: int) -> None:
         # An inline element cannot end a block that began inside it.
-        if place and (tag in _KIND_OF_TAG or self._stack[place].block_node == self._stack[-1].block_node):
+        if self._stack[place].tag in _KIND_OF_TAG or self._stack[place].block_node == self._stack[-1].block_node:
             self._close_down_to(place)
 
     def _close_down_to(self, place: int) -> None:
@@ -230,6 +255,11 @@ class _TreeBuilder:
                 if top.node == top.block_node:
                     self._end_block()
                 self._finish(top.node)
+            if top.number in self._ending:
+                self._ending.remove(top.number)
+            elif _can_end_early(top, self._stack[-2]):
+                self._left_open.add(top.number)
+                self._needs_mending |= top.number < self._last_block_tag
             self._places[self._stack.pop().tag].pop()
 
     def _innermost(self, tag: str) -> int:
@@ -242,7 +272,7 @@ class _TreeBuilder:
         for ended, limits in filter(None, [*general, _IMPLIED_ENDS.get(tag)]):
             place = max(map(self._innermost, ended))
             if place and place > max(map(self._innermost, limits), default=0):
-                self._end(self._stack[place].tag)
+                self._close(place)
 
     def _end_run(self) -> None:
         if self._parts:
@@ -268,6 +298,12 @@ class _TreeBuilder:
         self.nodes[node * len(_Node._fields) + _Node._fields.index("end")] = self._n_nodes
 
 
+def _can_end_early(element: _Open, parent: _Open) -> bool:
+    """Whether an element is inline, and ending it lays bare nothing that a browser would hide. It shows a button."""
+    is_inline = element.tag not in _KIND_OF_TAG and element.tag not in ("html", "head", "body")
+    return is_inline and (element.is_hidden == parent.is_hidden or element.tag == "button")
+
+
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     """Whether a reader never sees an element's text.
 

@@ -120,9 +120,10 @@ def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float =
     line, with character references decoded and white space collapsed. A line break in the markup ends a block.
 
     Null html is empty, and a page without content has the empty text. Broken markup is mended as a browser would,
-    and bytes that are not UTF-8 become U+FFFD. A page may have any length and depth. Time is linear in both, and memory
-    is a few times its size plus some 150 bytes per element and run of text. Ids and urls pass through as they are,
-    null or repeated. Further columns are ignored, and an empty table gives no rows.
+    except that an inline element that is never closed ends before the next block. Bytes that are not UTF-8 become
+    U+FFFD. A page may have any length and depth. Time is linear in both, and memory is a few times its size plus some
+    150 bytes per element and run of text. Ids and urls pass through as they are, null or repeated. Further columns are
+    ignored, and an empty table gives no rows.
     """
     shared = broadcast_model(pages.sparkSession, model)
 

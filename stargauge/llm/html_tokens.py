@@ -27,6 +27,11 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\
 _END_OF_RAW_TEXT = {
     tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE | re.ASCII) for tag in ("style", "textarea", "title")
 }
+# Fallback content, and code after a tag that seems to close itself, is skipped if the next tag of its name ends it.
+_NEXT_OF_NAME = {
+    tag: re.compile(rf"<(?P<slash>/?){tag}[\s/>]", re.IGNORECASE | re.ASCII)
+    for tag in ("iframe", "noembed", "noframes", "noscript", "script", "style")
+}
 _MARK_IN_SCRIPT = re.compile(r"<!(?=--)|-->|</?script[\s/>]", re.IGNORECASE | re.ASCII)
 # Eight digits already lie beyond the last code point, and Python refuses to convert thousands.
 _ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -46,15 +51,19 @@ def tokens(html: str) -> Iterator[tuple[int, str, dict[str, str] | None]]:
         if not close:
             continue
         tag = tag.lower()
-        if not slash:
-            yield START, tag, _parsed(attributes) if attributes else {}
-        if slash or close == "/>":
+        if slash:
             yield END, tag, None
-        elif tag == "script":
+            continue
+        yield START, tag, _parsed(attributes) if attributes else {}
+        if close == ">" and tag == "script":
             at = _end_of_script(html, at)
-        elif tag in _END_OF_RAW_TEXT:
+        elif close == ">" and tag in _END_OF_RAW_TEXT:
             end = _END_OF_RAW_TEXT[tag].search(html, at)
             at = end.start() if end else len(html)
+        elif tag in _NEXT_OF_NAME and (end := _NEXT_OF_NAME[tag].search(html, at)) and end["slash"]:
+            at = end.start()
+        elif close == "/>":
+            yield END, tag, None
     if at < len(html):
         yield DATA, _decoded(html[at:]), None
 

@@ -139,6 +139,11 @@ def extracted(spark, pages, model=PRIOR_MODEL):
     return [row.text for row in sorted(extract_main_text(frame(spark, rows, SCHEMA), model).collect())]
 
 
+def plain_texts(pages):
+    forest = Forest(pages)
+    return forest.joined(PRIOR_MODEL.content(forest) >= 0.5)
+
+
 def wrong_layouts(spark, model):
     names, pages, expected = zip(*labelled_pages(15, seed=2))
     return [name for name, text, wanted in zip(names, extracted(spark, pages, model), expected) if text != wanted]
@@ -322,6 +327,53 @@ def test_elements_that_are_left_open_end_where_a_browser_ends_them(spark):
     assert extracted(spark, cases) == list(cases.values())
 
 
+def test_an_inline_element_that_is_never_closed_claims_no_block_after_it():
+    steps, more = f"<ul><li>{FIRST}<li>{OTHER}</ul>", f"{STORY_TEXT}\n{FIRST}\n{OTHER}"
+    cases = {
+        f"<a href=/>Home<article>{STORY}{steps}": more,
+        f"<a href=/><img src=logo><b>Home<article>{STORY}{steps}<p>See <a href=x>this</a>.": f"{more}\nSee this.",
+        f"<article>{STORY}<a href=/><img src=x>{steps}<a href=/><img src=y></a></article>": more,
+        f"<article>{STORY}<span class=share>Share<p>{FIRST}<p>{OTHER}</article>": more,
+        f"<article>{STORY}<ins class=adsbygoogle><noscript><div>no</div></noscript>{steps}": more,
+        f"<button><span>Menu<article>{STORY}{steps}": more,
+        f"<article>{STORY}<span hidden>{steps}": STORY_TEXT,
+    }
+    assert plain_texts(cases) == [text for page in cases for text in plain_texts([page])] == list(cases.values())
+
+
+def test_an_inline_element_keeps_the_blocks_before_its_end_tag_and_no_others():
+    steps, more = f"<ul><li>{FIRST}<li>{OTHER}</ul>", f"{STORY_TEXT}\n{FIRST}\n{OTHER}"
+    cases = {
+        f"<article>{STORY}<a href=/>{steps}</a>": STORY_TEXT,
+        f"<article>{STORY}<span class=advert><p>{OTHER}</p></span>{steps}": more,
+        f"<article>{STORY}<span class=advert><p>{OTHER}</span></p>{steps}": more,
+        f"<article>{STORY}<span class=advert><p>{OTHER}</span>{steps}": more,
+    }
+    assert plain_texts(cases) == list(cases.values())
+    forest = Forest(["<a href=/><h2>linked</a></h2><p>plain"])
+    assert forest.link_chars[forest.runs].tolist() == [6, 0]
+
+
+@pytest.mark.parametrize("tag", ["iframe", "noembed", "noframes", "noscript"])
+def test_broken_fallback_content_ends_with_its_element(tag):
+    before = [f"<{tag}><!-- no</{tag}>", f"<{tag}><a b='no</{tag}>", f"<{tag}/>", f"<div><{tag}>no</div>"]
+    pages = [f"<article>{start}{STORY}<{tag}>no</{tag}>" for start in before]
+    assert plain_texts(pages) == [STORY_TEXT] * len(pages)
+
+
+@pytest.mark.parametrize("tag", ["script", "style"])
+def test_code_after_a_tag_that_only_seems_to_close_itself_is_no_text(tag):
+    pages = [f"<article>{STORY}<{tag}/>no()</{tag}>", f"<article><{tag}/>{STORY}<{tag}>no()</{tag}>"]
+    assert plain_texts(pages) == [STORY_TEXT] * 2
+
+
+def test_thousands_of_elements_left_open_are_mended_in_linear_time():
+    started = time.thread_time()
+    forest = Forest(["<span class=share><a href=/><p>kept</p>" * 20_000])
+    assert time.thread_time() - started < 5
+    assert forest.texts == ["kept"] * 20_000 and forest.depth.max() == 2 and not forest.link_chars.any()
+
+
 def test_a_body_in_a_box_of_its_own_stays_with_its_title_and_lead(spark):
     lead, body = f"<div><div class=a><h1>Title</h1><p>{FIRST}</div><div class=ad>Buy</div>", f"<p>{SECOND}<p>{OTHER}"
     cases = {
