@@ -374,6 +374,34 @@ def test_thousands_of_elements_left_open_are_mended_in_linear_time():
     assert forest.texts == ["kept"] * 20_000 and forest.depth.max() == 2 and not forest.link_chars.any()
 
 
+def test_a_page_gives_the_same_text_whichever_inline_end_tag_is_lost():
+    page = (
+        "<a href=/><img src=logo></a><nav><ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul></nav>"
+        "<button><span>Search</span></button><article><h1>Title</h1><span class=share><b>Share</b></span>"
+        f"<p>{FIRST}</p><ins class=adsbygoogle></ins><a href=/c><img src=c></a><ul><li>{SECOND}<li>{OTHER}</ul>"
+        "</article><footer><a href=/d>Imprint</a></footer>"
+    )
+    damaged = [page[: tag.start()] + page[tag.end() :] for tag in re.finditer("</(a|b|button|ins|span)>", page)]
+    assert len(damaged) == 10 and set(plain_texts([page, *damaged])) == {f"{STORY_TEXT}\n{OTHER}"}
+
+
+def test_any_jumble_of_tags_gives_sound_trees_that_hold_every_word_once():
+    rng, tags = random.Random(0), "a span b p div li ul h1 h2 table tr td article body pre".split()
+
+    def piece(number):
+        tag, rest = rng.choice(tags), rng.choice(["", " class=share", " href=x", "/"])
+        return rng.choice([f"<{tag}{rest}>", f"</{tag}>", f" w{number} "])
+
+    pages = ["".join(map(piece, range(rng.randint(0, 60)))) for _ in range(1000)]
+    forest = Forest(pages)
+    child = np.flatnonzero(forest.parent >= 0)
+    parent = forest.parent[child]
+    assert ((parent < child) & (forest.end[child] <= forest.end[parent])).all()
+    assert (forest.depth[child] == forest.depth[parent] + 1).all()
+    texts = forest.joined(np.ones(len(forest.kind), bool))
+    assert [text.split() for text in texts] == [re.findall(r"w\d+", page) for page in pages]
+
+
 def test_a_body_in_a_box_of_its_own_stays_with_its_title_and_lead(spark):
     lead, body = f"<div><div class=a><h1>Title</h1><p>{FIRST}</div><div class=ad>Buy</div>", f"<p>{SECOND}<p>{OTHER}"
     cases = {
