@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from stargauge.operators import neighbours
 from stargauge.operators.blocks import Blocks
 from stargauge.operators.neighbours import top_inner_products
 from stargauge.sources.tables import local_frame
@@ -34,3 +35,17 @@ def test_top_lists_get_their_base_and_are_not_shuffled(spark):
     best = top_inner_products(queries, vectors(spark, [[3.0, 0.0], [2.0, 1.0], [0.0, 4.0]]), 2)
     assert_rows(best, [(0, 1, 0, 3.0), (0, 2, 1, 2.0), (1, 1, 2, 18.0), (1, 2, 1, 12.0)])
     assert "hashpartitioning" not in plan_of(best)
+
+
+def test_a_group_is_sent_only_the_targets_in_its_reach(strained_spark, monkeypatch):
+    sent, search = strained_spark.sparkContext.accumulator(0), neighbours.search_block
+
+    def counted(group, block, k):
+        sent.add(len(block))
+        return search(group, block, k)
+
+    monkeypatch.setattr(neighbours, "search_block", counted)
+    targets = vectors(strained_spark, [[9.0, 9.0]] * 50 + [[9.0, 0.0]] + [[0.1, 0.0]] * 49)
+    barred = local_frame(strained_spark, [(0, target) for target in range(49)], "query BIGINT, target BIGINT")
+    assert_rows(top_inner_products(vectors(strained_spark, [[1.0, 0.0]]), targets, 1, barred), [(0, 1, 49, 9.0)])
+    assert sent.value == 50 + 1
