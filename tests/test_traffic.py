@@ -5,11 +5,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from stargauge.models.bias import BiasModel
+from stargauge.models.terms import ITEM, USER
 from stargauge.operators import neighbours
 from stargauge.operators.blocks import Blocks
+from stargauge.operators.lookup import Lookup
 from stargauge.operators.neighbours import top_inner_products
+from stargauge.session import broadcast_bytes
 from stargauge.sources.tables import local_frame
-from tests.support import assert_rows, plan_of, rows_of
+from tests.support import assert_rows, plan_of, rows_of, steps_above
 
 
 def vectors(spark, rows):
@@ -49,3 +53,13 @@ def test_a_group_is_sent_only_the_targets_in_its_reach(strained_spark, monkeypat
     barred = local_frame(strained_spark, [(0, target) for target in range(49)], "query BIGINT, target BIGINT")
     assert_rows(top_inner_products(vectors(strained_spark, [[1.0, 0.0]]), targets, 1, barred), [(0, 1, 49, 9.0)])
     assert sent.value == 50 + 1
+
+
+def test_rows_are_shuffled_before_they_gain_the_columns_of_small_tables(spark):
+    sizes = {ITEM: 1, USER: broadcast_bytes(spark) + 1}
+    tables = {term: local_frame(spark, [(1, 2, 0.5)], f"{term.key} BIGINT, n BIGINT, effect DOUBLE") for term in sizes}
+    model = BiasModel(spark, 3.0, 2, 0.0, {term: Lookup(tables[term], (term.key,), sizes[term]) for term in sizes})
+    scored = model.predict(spark.range(2).selectExpr("id AS user_id", "id AS item_id"))
+    (steps,) = steps_above(scored, "Range")
+    assert steps.index("Exchange") < steps.index("BroadcastHashJoin")
+    assert_rows(scored.select("user_id", "prediction"), [(0, None), (1, 4.0)])
