@@ -23,10 +23,9 @@ from stargauge.models.bias import (
     model_table,
 )
 from stargauge.models.terms import FOUR_TERMS, ITEM, USER, WEEK, YEAR, Term
-from stargauge.operators.blocks import TwoWayBlocks
+from stargauge.operators.blocks import Blocks
 from stargauge.operators.joins import null_safe_join, stack
 from stargauge.operators.lookup import Lookup, attach
-from stargauge.operators.skew import HotKeys
 
 log = logging.getLogger(__name__)
 
@@ -34,16 +33,15 @@ _MOMENTS = {"n": "1L", "total": "rating", "squares": "rating * rating"}
 
 
 class Backfitter:
-    """Training rows, summed by their keys and laid out once, so that no round shuffles them again.
+    """Training rows, laid out once by user, so that no round shuffles them or the users' effects.
 
     ``years`` has each item's ``release_year``.
     """
 
     def __init__(self, rows: DataFrame, years: DataFrame, lam: float = DEFAULT_LAM):
         self.years = Lookup.computed(years, ITEM.key)
-        moments = [F.expr(f"sum({value}) AS {name}") for name, value in _MOMENTS.items()]
-        alike, hot_keys = labelled(rows).groupBy(USER.key, ITEM.key, WEEK.key).agg(*moments), HotKeys(rows)
-        self.sums = TwoWayBlocks(attach(alike, self.years, hot_keys=hot_keys), USER.key, ITEM.key, hot_keys)
+        rows = _with_moments(rows).select(USER.key, ITEM.key, WEEK.key, *_MOMENTS)
+        self.sums = Blocks(attach(rows, self.years), USER.key, source=rows)
         self._mean_only = mean_of_sums(self.sums.rows, lam)
         self.is_empty = self._mean_only.n == 0
 
@@ -97,8 +95,7 @@ def errors_by_round(fitter: Backfitter, test: DataFrame, rounds: int) -> DataFra
     for number in range(1, rounds + 1):
         model = models[f"round_{number}"] = fitter.step(model)
 
-    test = labelled(test).withColumns({name: F.expr(value) for name, value in _MOMENTS.items()})
-    effects = merged_effects(models)
+    test, effects = _with_moments(test), merged_effects(models)
     sets = {"train": fitter.sums.attach(*effects), "test": attach(test, fitter.years, *effects)}
     scored = add_up_each(models, stack(sets, "part")).dropna(subset=list(models))
 
@@ -142,6 +139,10 @@ def fit_jointly(
     raise RuntimeError(f"The effects have not settled after {max_rounds} rounds; run again to continue from {path}.")
 
 
+def _with_moments(rows: DataFrame) -> DataFrame:
+    return labelled(rows).withColumns({name: F.expr(value) for name, value in _MOMENTS.items()})
+
+
 def _greatest_move(before: BiasModel, after: BiasModel, term: Term) -> float:
     old = before.effects[term].select(F.col("effect").alias("old"))
     return attach(after.effects[term].frame, old, skewed=False).selectExpr("max(abs(effect - old))").first()[0]

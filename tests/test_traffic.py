@@ -5,15 +5,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stargauge.models.bias import BiasModel
+from stargauge.models.backfit import Backfitter
+from stargauge.models.bias import BiasModel, merged_effects
 from stargauge.models.terms import ITEM, USER
 from stargauge.operators import neighbours
 from stargauge.operators.blocks import Blocks
 from stargauge.operators.lookup import Lookup
 from stargauge.operators.neighbours import top_inner_products
-from stargauge.session import broadcast_bytes
+from stargauge.plans.inputs import Inputs
+from stargauge.session import BROADCAST_BYTES, broadcast_bytes, session_with
 from stargauge.sources.tables import local_frame
-from tests.support import assert_rows, plan_of, rows_of, steps_above
+from tests.support import assert_rows, plan_of, rows_of, steps_above, write_tables
 
 
 def vectors(spark, rows):
@@ -63,3 +65,19 @@ def test_rows_are_shuffled_before_they_gain_the_columns_of_small_tables(spark):
     (steps,) = steps_above(scored, "Range")
     assert steps.index("Exchange") < steps.index("BroadcastHashJoin")
     assert_rows(scored.select("user_id", "prediction"), [(0, None), (1, 4.0)])
+
+
+def many_users(spark, folder):
+    """A small log in a session that may broadcast all of its effects but the users'."""
+    ratings = [(at % 400, at % 3, 1 + at % 7 / 2, at % 2 * 10**6) for at in range(1000)]
+    tables = {"ratings": ratings, "movies": [(0, "A (1990)", None), (1, "B (2000)", None)]}
+    return Inputs(session_with(spark, {BROADCAST_BYTES: "5000"}), write_tables(folder, tables))
+
+
+def test_the_user_effects_of_all_backfitting_rounds_stay_in_their_blocks(spark, tmp_path):
+    data = many_users(spark, tmp_path)
+    fitter = Backfitter(data.train, data.years)
+    first = fitter.step(None)
+    users, *_ = merged_effects({"first": first, "second": first.refit(fitter.sums, [USER])})
+    assert users.keys == (USER.key,) and users.frame.dropna().count() == 400
+    assert "Exchange" not in plan_of(fitter.sums.attach(users))
