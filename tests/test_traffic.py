@@ -81,3 +81,10 @@ def test_the_user_effects_of_all_backfitting_rounds_stay_in_their_blocks(spark,
     users, *_ = merged_effects({"first": first, "second": first.refit(fitter.sums, [USER])})
     assert users.keys == (USER.key,) and users.frame.dropna().count() == 400
     assert "Exchange" not in plan_of(fitter.sums.attach(users))
+
+
+def test_rebalanced_user_effects_stay_in_their_blocks(spark, tmp_path):
+    data = many_users(spark, tmp_path)
+    fitter = Backfitter(data.train, data.years)
+    joined = fitter.sums.attach(fitter._rebalanced(fitter.step(None)).effects[USER].select("effect"))
+    assert "Exchange" not in plan_of(joined) and joined.dropna(subset="effect").count() == 1000
