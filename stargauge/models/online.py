@@ -21,8 +21,8 @@ from stargauge.models.terms import Term
 from stargauge.operators.joins import stack
 from stargauge.operators.lookup import Lookup, size_in_bytes
 from stargauge.operators.materialize import materialize, materialize_with
-from stargauge.operators.ordering import in_slices, running_totals
-from stargauge.session import task_rows
+from stargauge.operators.ordering import in_fixed_slices, running_totals
+from stargauge.session import in_session, task_rows
 from stargauge.sources.store import Table
 
 _MOST_FOLDERS = 4096
@@ -54,8 +54,12 @@ class OnlineModel:
             raise RuntimeError(f"Another job has replaced the model at {self.table.path}; open it again.")
         wanted = stack({term.name: events.select(term.key) for term in self._terms}, "term").distinct()
         rows = self.table.matching(Lookup.computed(wanted, *self._keys))
-        rows, measured = materialize_with(rows, size=size_in_bytes(rows))
-        return BiasModel.from_frame(rows, described | {"sizes": {term.name: measured["size"] for term in self._terms}})
+        counts = {f"n_{at}": F.count_if(F.col("term") == term.name) for at, term in enumerate(self._terms)}
+        rows, measured = materialize_with(rows, size=size_in_bytes(rows), n=F.count("*"), **counts)
+        # Each term is sized by its own keys, so that many users do not make the events shuffle for a few weeks.
+        row_bytes = math.ceil(measured["size"] / max(measured["n"], 1))
+        sizes = {term.name: row_bytes * measured[name] for term, name in zip(self._terms, counts)}
+        return BiasModel.from_frame(rows, described | {"sizes": sizes})
 
     def update(self, changes: BiasModel, **properties: Any) -> None:
         """Take over a model's mean and keys in one step, leaving all other keys as they are."""
@@ -68,7 +72,7 @@ def learn_in_order(model: BiasModel, events: DataFrame, order: Sequence[str]) ->
     Returns the events with the ``prediction`` made just before each, and a model of the new mean and the
     changed keys, for :meth:`OnlineModel.update`. An unseen key starts with an effect of zero.
     """
-    rows = in_slices(model.attach_effects(labelled(events)), order)
+    rows = in_fixed_slices(model.attach_effects(labelled(events)), order)
     known_total = model.n * (model.mu or 0.0)
     mean_so_far = F.try_divide(known_total + F.col("_sum_before"), model.n + F.col("_n_before"))
     rows = _running(rows, [], order, F.col("rating")).withColumn("prediction", mean_so_far).drop(*_RUNNING)
@@ -76,6 +80,7 @@ def learn_in_order(model: BiasModel, events: DataFrame, order: Sequence[str]) ->
         rows = _learn_term(materialize(rows), term, order, model.lam)
 
     rows, batch = materialize_with(rows, n=F.count("*"), total=or_zero(F.sum("rating")), size=size_in_bytes(rows))
+    rows = in_session(rows, events.sparkSession)
     changed = {
         term: Lookup(
             rows.groupBy(term.key).agg(F.max(term.support).alias("n"), F.max(term.effect).alias("effect")),

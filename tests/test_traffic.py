@@ -11,7 +11,9 @@ from stargauge.models.terms import ITEM, USER
 from stargauge.operators import neighbours
 from stargauge.operators.blocks import Blocks
 from stargauge.operators.lookup import Lookup
+from stargauge.operators.materialize import materialize
 from stargauge.operators.neighbours import top_inner_products
+from stargauge.operators.ordering import in_fixed_slices, running_totals
 from stargauge.plans.inputs import Inputs
 from stargauge.session import BROADCAST_BYTES, broadcast_bytes, session_with
 from stargauge.sources.tables import local_frame
@@ -88,3 +90,12 @@ def test_rebalanced_user_effects_stay_in_their_blocks(spark, tmp_path):
     fitter = Backfitter(data.train, data.years)
     joined = fitter.sums.attach(fitter._rebalanced(fitter.step(None)).effects[USER].select("effect"))
     assert "Exchange" not in plan_of(joined) and joined.dropna(subset="effect").count() == 1000
+
+
+def test_running_totals_leave_fixed_slices_in_place(strained_spark):
+    rows = strained_spark.range(300).selectExpr("id", "nullif(id % 3, 0) AS key")
+    once = running_totals(in_fixed_slices(rows, ["id"]), ["key"], ["id"], {"n": F.lit(1)})
+    twice = running_totals(materialize(once), ["key"], ["id"], {"sum": F.col("id")})
+    assert "Exchange" not in steps_above(twice, "ExistingRDD")[0]
+    expected = [(at, at // 3, sum(range(at % 3, at, 3))) for at in range(300)]
+    assert_rows(twice.select("id", "n_before", "sum_before"), expected)
