@@ -19,6 +19,7 @@ from stargauge.models.evaluation import challenge, final_score, measurable, sele
 from stargauge.models.tuning import best_lambda, compare_models, lambda_sweep
 from stargauge.operators.distributions import box_stats, log_histogram
 from stargauge.operators.features import with_features, with_week
+from stargauge.operators.materialize import spool
 from stargauge.operators.ordering import preview
 from stargauge.operators.splits import holdout_split, train_test_split
 from stargauge.operators.summaries import activity, matrix_density, rating_rate, weekly_mean
@@ -124,8 +125,11 @@ def retrain_and_promote(
     incumbent = data.stored_model(live.path, lam=lam)
     if live.properties.get("origin", [None])[0] != run.fingerprint and not _is_same_fit(incumbent, models["current"]):
         models = {"live": incumbent} | models
-    events = data.table("rating_feed").select("event_id", *RATING_COLUMNS).distinct().drop("event_id")
-    retrain = partial(fit_bias_model, data.train.union(with_week(events)), lam=lam, catalogue=data.years)
+
+    def retrain() -> BiasModel:
+        events = spool(data.table("rating_feed").select("event_id", *RATING_COLUMNS).distinct().drop("event_id"))
+        return fit_bias_model(data.train.union(with_week(events)), lam=lam, catalogue=data.years)
+
     models["candidate"] = _refit(run, retrain, "models/candidate")
 
     if "live" in models or not run.finished("comparison"):

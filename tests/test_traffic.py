@@ -9,7 +9,7 @@ from stargauge.models.backfit import Backfitter
 from stargauge.models.bias import BiasModel, merged_effects
 from stargauge.models.terms import ITEM, USER
 from stargauge.operators import neighbours
-from stargauge.operators.blocks import Blocks
+from stargauge.operators.blocks import Blocks, Resident
 from stargauge.operators.lookup import Lookup
 from stargauge.operators.materialize import materialize
 from stargauge.operators.neighbours import top_inner_products
@@ -99,3 +99,10 @@ def test_running_totals_leave_fixed_slices_in_place(strained_spark):
     assert "Exchange" not in steps_above(twice, "ExistingRDD")[0]
     expected = [(at, at // 3, sum(range(at % 3, at, 3))) for at in range(300)]
     assert_rows(twice.select("id", "n_before", "sum_before"), expected)
+
+
+def test_a_fit_with_too_many_users_to_broadcast_keeps_them_in_blocks(spark, tmp_path):
+    data = many_users(spark, tmp_path)
+    large, small = data.fit(), Inputs(spark, data.data_dir).fit()
+    assert isinstance(large.effects[USER], Resident) and not isinstance(small.effects[USER], Resident)
+    assert_rows(large.listing(), rows_of(small.listing()))
