@@ -9,9 +9,18 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import double, squared_error
 from stargauge.models.backfit import fit_jointly
-from stargauge.models.bias import DEFAULT_LAM, BiasModel, fit_bias_model, labelled, predict_with_each, shrunk_mean
+from stargauge.models.bias import (
+    DEFAULT_LAM,
+    BiasModel,
+    fit_bias_model,
+    labelled,
+    outgrows_broadcast,
+    predict_with_each,
+    shrunk_mean,
+)
 from stargauge.models.terms import FOUR_TERMS, ITEM, ITEM_USER, USER, Term
 from stargauge.models.tuning import fit_candidates
+from stargauge.operators.blocks import Blocks
 from stargauge.operators.features import enrich_ratings, with_titles, with_week
 from stargauge.operators.ordering import top_k
 from stargauge.operators.recommend import by_score
@@ -69,8 +78,12 @@ def score_with_saved_model(
 def rating_residuals(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
     """Take the mean and then all four effects off every rating, leaving what the model does not explain."""
     data = Inputs(spark, data_dir)
-    model, rating = data.fit(lam=lam), F.col("rating")
-    return model.predict(labelled(data.train), data.years).select(
+    log = labelled(data.train)
+    if outgrows_broadcast(log, USER):
+        # One shuffle then serves both the fit and the predictions.
+        log = Blocks(log, USER.key)
+    model, rating = fit_bias_model(log, FOUR_TERMS, lam, catalogue=data.years), F.col("rating")
+    return model.predict(log, data.years).select(
         *RATING_COLUMNS, (rating - double(model.mu)).alias("centered"), (rating - F.col("prediction")).alias("residual")
     )
 

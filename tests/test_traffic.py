@@ -14,10 +14,12 @@ from stargauge.operators.lookup import Lookup
 from stargauge.operators.materialize import materialize
 from stargauge.operators.neighbours import top_inner_products
 from stargauge.operators.ordering import in_fixed_slices, running_totals
+from stargauge.plans.effects import rating_residuals
+from stargauge.plans.effects_sql import RATING_RESIDUALS
 from stargauge.plans.inputs import Inputs
 from stargauge.session import BROADCAST_BYTES, broadcast_bytes, session_with
 from stargauge.sources.tables import local_frame
-from tests.support import assert_rows, plan_of, rows_of, steps_above, write_tables
+from tests.support import assert_rows, assert_same_rows, plan_of, rows_of, run_sql, steps_above, write_tables
 
 
 def vectors(spark, rows):
@@ -106,3 +108,10 @@ def test_a_fit_with_too_many_users_to_broadcast_keeps_them_in_blocks(spark, tmp_
     large, small = data.fit(), Inputs(spark, data.data_dir).fit()
     assert isinstance(large.effects[USER], Resident) and not isinstance(small.effects[USER], Resident)
     assert_rows(large.listing(), rows_of(small.listing()))
+
+
+def test_residuals_are_taken_where_the_fit_has_left_the_ratings(spark, tmp_path):
+    data = many_users(spark, tmp_path)
+    residuals = rating_residuals(data.spark, data.data_dir)
+    assert "hashpartitioning" not in plan_of(residuals)
+    assert_same_rows(residuals, run_sql(RATING_RESIDUALS, data.data_dir))
