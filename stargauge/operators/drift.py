@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.numeric import double, is_finite, or_zero
@@ -11,8 +11,19 @@ from stargauge.operators.joins import stack
 from stargauge.operators.lookup import Lookup, keep_matching
 from stargauge.operators.materialize import materialize_with, spool
 from stargauge.operators.merges import PAIR
+from stargauge.session import session_with, shuffle_partitions, with_settings
 from stargauge.sources.tables import RATING_COLUMNS
 
+# Nearly all rows differ, and one takes over ten times as much in a task's hash table as in a file or a shuffle.
+_SPLIT_BYTES = 8 << 20
+
+
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which a task reads about a million ratings at most. Read the sets of a tally with it."""
+    most = min(_SPLIT_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    sizes = {"spark.sql.files.maxPartitionBytes": most, "spark.sql.adaptive.advisoryPartitionSizeInBytes": most}
+    return session_with(spark, {name: str(size) for name, size in sizes.items()})
+
 
 class SetTally:
     """How often each different row occurs in a training set, ``a``, and in its holdout, ``b``.
@@ -20,6 +31,8 @@ class SetTally:
     Each set is scanned once, and the two are shuffled together once. Everything else rolls up from the stored tally:
     pairs from rows, users and movies from pairs, and years from movies. Every row counts, and null is a value like any
     other. ``years`` supplies each item's ``release_year``, unless the sets carry their titles.
+
+    Shuffles get at least as many partitions as the sets have splits, so no task tallies much more than a split.
     """
 
     def __init__(self, train: DataFrame, holdout: DataFrame, years: DataFrame | None = None):
@@ -28,12 +41,17 @@ class SetTally:
             train, holdout, carried = with_release_year(train), with_release_year(holdout), ["release_year"]
         columns = [*RATING_COLUMNS, *carried]
         both = train.selectExpr(*columns, "1 AS a", "0 AS b").union(holdout.selectExpr(*columns, "0", "1"))
+        n_splits = max(both.rdd.getNumPartitions(), 1)
+        n_partitions = max(n_splits, shuffle_partitions(both.sparkSession))
+        both = with_settings(both, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_partitions)})
         totals = {"train": or_zero(F.sum("a")), "holdout": or_zero(F.sum("b"))}
         self._rows, self.sizes = materialize_with(_counted(both, *columns), spool, **totals)
 
         rated = F.when(is_finite(F.col("rating")), F.col("a"))
         sums = F.sum(rated).alias("n"), F.sum(rated * F.col("rating")).alias("total")
-        self._pairs = spool(_counted(self._rows, *PAIR, *carried, further=sums))
+        # In ranges, a user's pairs stay together, so that many small tasks do not each send a sum for every user.
+        n_ranges = max(n_splits, both.sparkSession.sparkContext.defaultParallelism)
+        self._pairs = spool(_counted(self._rows.repartitionByRange(n_ranges, *PAIR), *PAIR, *carried, further=sums))
 
     @property
     def train_sums(self) -> DataFrame:

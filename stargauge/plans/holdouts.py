@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.operators import splits
-from stargauge.operators.drift import SetTally
+from stargauge.operators.drift import SetTally, with_small_splits
 from stargauge.operators.features import release_years
 from stargauge.operators.joins import stack
 from stargauge.operators.ordering import preview
@@ -77,6 +77,7 @@ def holdout_audit(
     The sets are input tables or stored results in ``data_dir``, such as a study's ``dev`` and ``validation``.
     Stored beside the audit are their shapes and first rows, the training set's histograms and the leaked ratings.
     """
+    spark = with_small_splits(spark)
     sets = {"train": _read_set(spark, data_dir, train), "holdout": _read_set(spark, data_dir, holdout)}
     has_titles = all("title" in rows.columns for rows in sets.values())
     years = None if has_titles else release_years(read_table(spark, data_dir, "movies"))

@@ -10,6 +10,7 @@ from stargauge.models.bias import BiasModel, merged_effects
 from stargauge.models.terms import ITEM, USER
 from stargauge.operators import neighbours
 from stargauge.operators.blocks import Blocks, Resident
+from stargauge.operators.drift import SetTally, with_small_splits
 from stargauge.operators.lookup import Lookup
 from stargauge.operators.materialize import materialize
 from stargauge.operators.neighbours import top_inner_products
@@ -18,7 +19,7 @@ from stargauge.plans.effects import rating_residuals
 from stargauge.plans.effects_sql import RATING_RESIDUALS
 from stargauge.plans.inputs import Inputs
 from stargauge.session import BROADCAST_BYTES, broadcast_bytes, session_with
-from stargauge.sources.tables import local_frame
+from stargauge.sources.tables import RATING_COLUMNS, local_frame
 from tests.support import assert_rows, assert_same_rows, plan_of, rows_of, run_sql, steps_above, write_tables
 
 
@@ -115,3 +116,11 @@ def test_residuals_are_taken_where_the_fit_has_left_the_ratings(spark, tmp_path)
     residuals = rating_residuals(data.spark, data.data_dir)
     assert "hashpartitioning" not in plan_of(residuals)
     assert_same_rows(residuals, run_sql(RATING_RESIDUALS, data.data_dir))
+
+
+def test_a_tally_has_as_many_tasks_as_its_sets_have_splits(spark):
+    narrow = with_small_splits(spark)
+    assert narrow.conf.get("spark.sql.files.maxPartitionBytes") == str(8 << 20)
+    rows = narrow.range(2000, numPartitions=10).selectExpr("id", "id % 9", "3D", "id").toDF(*RATING_COLUMNS)
+    tally = SetTally(rows, rows, local_frame(narrow, [], "item_id BIGINT, release_year INT"))
+    assert tally.train_sums.count() == 2000 and len(tally.train_sums.inputFiles()) >= 20
