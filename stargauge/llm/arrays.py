@@ -52,10 +52,16 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def in_portions(batches: Batches, column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each holds at most ``n_bytes`` of a text column, or a single row."""
+    """Cut batches between rows, so that each holds at most ``n_bytes`` of a text column, or a single row.
+
+    After each batch, the memory that the work on it has freed goes back to the operating system. Workers outlive their
+    tasks, and would otherwise carry the peak of one stage through all later ones.
+    """
     for batch in batches:
         for rows in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy(), n_bytes):
             yield batch[rows]
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def gathered(batches: Batches, n_rows: int) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,8 @@ from stargauge.llm.toxicity_features import (
 from stargauge.operators.materialize import spool
 
 _FOLDS = 4
-_TEXT_AT_ONCE = 8 << 20
+# Words and their features take some twenty times the size of their text, outside the executor's heap.
+_TEXT_AT_ONCE = 3 << 20
 # Documents count as near copies if they share this many of their MinHash values.
 _SHARED_MINHASHES = 3
 # A term's strength is taken this many standard errors below its estimate.
