@@ -41,7 +41,10 @@ class Backfitter:
     def __init__(self, rows: DataFrame, years: DataFrame, lam: float = DEFAULT_LAM):
         self.years = Lookup.computed(years, ITEM.key)
         rows = _with_moments(rows).select(USER.key, ITEM.key, WEEK.key, *_MOMENTS)
-        self.sums = Blocks(attach(rows, self.years), USER.key, source=rows)
+        if self.years.fits_broadcast:
+            self.sums = Blocks(attach(rows, self.years), USER.key, source=rows)
+        else:
+            self.sums = Blocks(rows, USER.key).extended(self.years)
         self._mean_only = mean_of_sums(self.sums.rows, lam)
         self.is_empty = self._mean_only.n == 0
 

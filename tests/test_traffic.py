@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from stargauge.models.backfit import Backfitter
 from stargauge.models.bias import BiasModel, merged_effects
-from stargauge.models.terms import ITEM, USER
+from stargauge.models.terms import ITEM, USER, YEAR
 from stargauge.operators import neighbours
-from stargauge.operators.blocks import Blocks, Resident
+from stargauge.operators.blocks import BLOCK, Blocks, Resident
 from stargauge.operators.drift import SetTally, with_small_splits
+from stargauge.operators.joins import join_within
 from stargauge.operators.lookup import Lookup
 from stargauge.operators.materialize import materialize
 from stargauge.operators.neighbours import top_inner_products
@@ -20,6 +21,7 @@ from stargauge.plans.effects_sql import RATING_RESIDUALS
 from stargauge.plans.inputs import Inputs
 from stargauge.session import BROADCAST_BYTES, broadcast_bytes, session_with
 from stargauge.sources.tables import RATING_COLUMNS, local_frame
+from tests import brute_force
 from tests.support import assert_rows, assert_same_rows, plan_of, rows_of, run_sql, steps_above, write_tables
 
 
@@ -95,6 +97,48 @@ def test_rebalanced_user_effects_stay_in_their_blocks(spark, tmp_path):
     assert "Exchange" not in plan_of(joined) and joined.dropna(subset="effect").count() == 1000
 
 
+def long_tail(spark):
+    """Blocks that all have the items null, -1 and 1, and one each of 100 others. A quarter of them may be broadcast."""
+    session = session_with(spark, {BROADCAST_BYTES: "1200"})
+    cells = [(user, item) for user in range(100) for item in (None, -1, 1, 10 + user)]
+    return cells, Blocks(local_frame(session, cells, "user BIGINT, item BIGINT"), "user")
+
+
+def test_only_the_rare_keys_of_a_large_table_are_routed(strained_spark, monkeypatch):
+    (cells, blocks), routed = long_tail(strained_spark), []
+
+    def recorded(bucket, left, right, *rest):
+        if bucket == BLOCK:
+            routed.extend(rows_of(right.select("item")))
+        return join_within(bucket, left, right, *rest)
+
+    monkeypatch.setattr("stargauge.operators.blocks.join_within", recorded)
+    values = {None: (0.5, None), -1: (None, 2)} | {item: (item / 2, item) for item in range(11, 120)}
+    table = local_frame(blocks.spark, [(item, *value) for item, value in values.items()], "item INT, x DOUBLE, y INT")
+    joined = blocks.attach(Lookup.stored(table, "item"))
+    assert Counter(rows_of(joined)) == Counter((*cell, *values.get(cell[1], (None, None))) for cell in cells)
+    assert routed == [(item,) for item in range(11, 110)]
+    (steps,) = steps_above(joined, r"FileScan .*\[user#\d+L,item#")
+    assert "Exchange" not in "".join(steps)
+
+
+def test_common_keys_are_routed_too_if_their_entries_are_too_long_to_broadcast(strained_spark):
+    cells, blocks = long_tail(strained_spark)
+    names = {item: "x" * (2000 if item == 1 else 1) for _, item in cells}
+    joined = blocks.attach(Lookup.stored(local_frame(blocks.spark, names.items(), "item BIGINT, name STRING"), "item"))
+    assert Counter(rows_of(joined)) == Counter((*cell, names[cell[1]]) for cell in cells)
+    assert "Broadcast" not in plan_of(joined)
+
+
+def test_the_log_is_not_shuffled_for_a_catalogue_too_large_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("stargauge.operators.lookup._shuffle_join", lambda *_: pytest.fail("The log is shuffled."))
+    limit = Lookup.stored(Inputs(spark, awkward_dir).years, ITEM.key).n_bytes - 1
+    data = Inputs(session_with(spark, {BROADCAST_BYTES: str(limit)}), awkward_dir)
+    stored = Backfitter(data.train, data.years).sums.rows.select(USER.key, ITEM.key, YEAR.key, "total")
+    rated = brute_force.Model(brute_force.load(awkward_dir)).rows
+    assert Counter(rows_of(stored)) == Counter((row.user, row.item, row.year, row.rating) for row in rated)
+
+
 def test_running_totals_leave_fixed_slices_in_place(strained_spark):
     rows = strained_spark.range(300).selectExpr("id", "nullif(id % 3, 0) AS key")
     once = running_totals(in_fixed_slices(rows, ["id"]), ["key"], ["id"], {"n": F.lit(1)})
