@@ -29,8 +29,6 @@ from stargauge.operators.lookup import Lookup, attach
 
 log = logging.getLogger(__name__)
 
-_MOMENTS = {"n": "1L", "total": "rating", "squares": "rating * rating"}
-
 
 class Backfitter:
     """Training rows, laid out once by user, so that no round shuffles them or the users' effects.
@@ -40,9 +38,9 @@ class Backfitter:
 
     def __init__(self, rows: DataFrame, years: DataFrame, lam: float = DEFAULT_LAM):
         self.years = Lookup.computed(years, ITEM.key)
-        rows = _with_moments(rows).select(USER.key, ITEM.key, WEEK.key, *_MOMENTS)
+        rows = _as_sums(rows).select(USER.key, ITEM.key, WEEK.key, "total")
         if self.years.fits_broadcast:
-            self.sums = Blocks(attach(rows, self.years), USER.key, source=rows)
+            self.sums = Blocks(rows, USER.key, small=self.years)
         else:
             self.sums = Blocks(rows, USER.key).extended(self.years)
         self._mean_only = mean_of_sums(self.sums.rows, lam)
@@ -98,13 +96,12 @@ def errors_by_round(fitter: Backfitter, test: DataFrame, rounds: int) -> DataFra
     for number in range(1, rounds + 1):
         model = models[f"round_{number}"] = fitter.step(model)
 
-    test, effects = _with_moments(test), merged_effects(models)
+    test, effects = _as_sums(test), merged_effects(models)
     sets = {"train": fitter.sums.attach(*effects), "test": attach(test, fitter.years, *effects)}
     scored = add_up_each(models, stack(sets, "part")).dropna(subset=list(models))
 
     def error(prediction: str, name: str) -> Column:
-        squares, rows = f"squares - {prediction} * (2 * total - n * {prediction})", f"FILTER (WHERE part = '{name}')"
-        return F.expr(f"sqrt(abs(sum({squares}) {rows}) / sum(n) {rows}) AS {name}_rmse")
+        return F.expr(f"sqrt(avg(pow(total - {prediction}, 2)) FILTER (WHERE part = '{name}')) AS {name}_rmse")
 
     errors = [
         F.struct(F.lit(number).alias("round_no"), *[error(column, name) for name in sets])
@@ -142,8 +139,9 @@ def fit_jointly(
     raise RuntimeError(f"The effects have not settled after {max_rounds} rounds; run again to continue from {path}.")
 
 
-def _with_moments(rows: DataFrame) -> DataFrame:
-    return labelled(rows).withColumns({name: F.expr(value) for name, value in _MOMENTS.items()})
+def _as_sums(rows: DataFrame) -> DataFrame:
+    """Each rating as the ``total`` of itself alone, which needs no count beside it."""
+    return labelled(rows).withColumn("total", F.col("rating"))
 
 
 def _greatest_move(before: BiasModel, after: BiasModel, term: Term) -> float:

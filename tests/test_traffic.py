@@ -2,12 +2,13 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stargauge.models.backfit import Backfitter
 from stargauge.models.bias import BiasModel, merged_effects
-from stargauge.models.terms import ITEM, USER, YEAR
+from stargauge.models.terms import ITEM, USER, WEEK, YEAR
 from stargauge.operators import neighbours
 from stargauge.operators.blocks import BLOCK, Blocks, Resident
 from stargauge.operators.drift import SetTally, with_small_splits
@@ -97,6 +98,22 @@ def test_rebalanced_user_effects_stay_in_their_blocks(spark, tmp_path):
     assert "Exchange" not in plan_of(joined) and joined.dropna(subset="effect").count() == 1000
 
 
+def test_backfitting_shuffles_bare_ratings_and_adds_their_years_afterwards(spark, tmp_path, monkeypatch):
+    data, stored, store = many_users(spark, tmp_path), [], Blocks._store
+    monkeypatch.setattr(Blocks, "_store", lambda blocks, rows: stored.append(rows) or store(blocks, rows))
+    rows = Backfitter(data.train, data.years).sums.rows
+    assert set(rows.columns) == {USER.key, ITEM.key, WEEK.key, YEAR.key, "total"}
+    expected = [(at % 400, at % 3, [1990, 2000, None][at % 3], 1 + at % 7 / 2) for at in range(1000)]
+    assert_rows(rows.select(USER.key, ITEM.key, YEAR.key, "total"), expected)
+    (steps,) = [steps for written in stored for steps in steps_above(written, r"FileScan .*\[user_id#")]
+    assert steps.count("Exchange") == 1 and steps.index("Exchange") < steps.index("BroadcastHashJoin")
+
+
+def test_blocks_are_stored_tightly_compressed(spark):
+    files = Blocks(spark.range(100), "id").rows.inputFiles()
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def long_tail(spark):
     """Blocks that all have the items null, -1 and 1, and one each of 100 others. A quarter of them may be broadcast."""
     session = session_with(spark, {BROADCAST_BYTES: "1200"})
